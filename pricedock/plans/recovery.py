@@ -1,0 +1,31 @@
+"""A restart drill: stop a load in the middle of a run, to show that a new loader can finish it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricedock.layout import CSV
+from pricedock.operators.sequences import number_rows
+from pricedock.plans.loader import Loader
+
+
+def stop_midway(loader: Loader, runs: DataFrame) -> None:
+    """Load ``runs`` up to their middle CSV stage, and leave that stage in the worst state.
+
+    All stages before it are written and recorded. Its own types have lost their old rows and not
+    yet got their new ones, as when the application dies while a write is being committed. If no
+    CSV stage loads, nothing is written.
+    """
+    files = loader.validate(runs)
+    stages = files.where(f"route = '{CSV}'").select("route", "triggered_at", "run_id").distinct()
+    n_stages = stages.count()
+    if n_stages == 0:
+        return
+    numbered = number_rows(stages, ["route"], ["triggered_at", "run_id"], "stage_count")
+    middle = numbered.where(F.col("stage_count") == (n_stages + 1) // 2)
+    micros, run_id = middle.selectExpr("unix_micros(triggered_at)", "run_id").first()
+
+    reached = files.where(f"(unix_micros(triggered_at), run_id) <= ({micros}L, {run_id}L)")
+    is_interrupted = F.expr(f"run_id = {run_id}L AND route = '{CSV}'")
+    loader.write(reached.where(~is_interrupted))
+    loader.record(reached.where(~is_interrupted))
+    loader.warehouse.prices.delete_partitions(reached.where(is_interrupted))
