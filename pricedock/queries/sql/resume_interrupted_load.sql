@@ -1,0 +1,3 @@
+-- A load that is stopped and restarted leaves what an unbroken one does.
+-- uses: load_all_runs
+SELECT * FROM load_all_runs
