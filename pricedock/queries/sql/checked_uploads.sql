@@ -1,11 +1,10 @@
 -- Each upload with its type, the latest month end, and the reason why it is not loaded, if any.
--- uses: download_status download_records run_as_of_dates
+-- uses: download_status download_records name_types run_as_of_dates
 SELECT
     item_id,
     file_name,
     download_url,
-    split_part(split_part(file_name, '.csv', 1), 'Price', 2) AS raw,
-    nullif(upper(raw[1]) || lower(raw[2:]), '') AS price_type,
+    price_type,
     (
         SELECT arg_max(date_as_of, (triggered_at, run_id))
         FROM run_as_of_dates
@@ -18,6 +17,7 @@ SELECT
          WHEN (SELECT count(date_as_of) FROM run_as_of_dates) = 0 THEN 'no_date'
     END AS reason
 FROM download_status
+LEFT JOIN (SELECT * FROM name_types WHERE route = 'csv') USING (file_name)
 LEFT JOIN (
     SELECT
         download_url,

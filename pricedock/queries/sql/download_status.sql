@@ -1,6 +1,7 @@
 -- Where the newest descriptor of each upload leads.
+-- uses: json_members
 WITH newest AS (
-    SELECT item_id, if(json_valid(payload), payload, NULL) AS document
+    SELECT item_id, payload
     FROM file_descriptors
     QUALIFY 1 = row_number() OVER (
         PARTITION BY item_id ORDER BY fetched_at DESC, payload DESC NULLS LAST
@@ -8,11 +9,11 @@ WITH newest AS (
 ), described AS (
     SELECT
         item_id,
-        if(json_type(document, '/name') = 'VARCHAR', document ->> '/name', NULL) AS file_name,
-        CASE WHEN json_type(document, '/@drive.downloadUrl') = 'VARCHAR'
-            THEN document ->> '/@drive.downloadUrl'
-        END AS download_url
+        max(member ->> '$') FILTER (member_name = 'name') AS file_name,
+        max(member ->> '$') FILTER (member_name = '@drive.downloadUrl') AS download_url
     FROM newest
+    LEFT JOIN (SELECT * FROM json_members WHERE json_type(member) = 'VARCHAR') USING (payload)
+    GROUP BY item_id
 )
 SELECT DISTINCT
     item_id,

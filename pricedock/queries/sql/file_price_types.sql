@@ -1,13 +1,5 @@
 -- The type that each price file's name gives.
--- uses: manifest_files
-SELECT run_id, file_name, item_id, route, nullif(upper(raw[1]) || lower(raw[2:]), '') AS price_type
-FROM (
-    SELECT
-        *,
-        CASE route
-            WHEN 'workbook' THEN split_part(split_part(file_name, '.xlsx', 1), '- ', 2)
-            ELSE split_part(split_part(file_name, '.csv', 1), 'Price', 2)
-        END AS raw
-    FROM manifest_files
-    WHERE route <> 'lookup'
-)
+-- uses: manifest_files name_types
+SELECT run_id, file_name, item_id, route, price_type
+FROM manifest_files
+JOIN name_types USING (file_name, route)

@@ -6,7 +6,8 @@ SELECT
     run_id,
     make_timestamp(epoch_us(triggered_at))::DATE AS loaded_on,
     try_strptime(
-        regexp_extract(due_cell, '^ *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}) *$', 1), '%m/%d/%Y'
+        regexp_extract(replace(due_cell, '0000', '?'), '^ *(\d\d?/\d\d?/\d{4}) *$', 1),
+        '%m/%d/%Y'
     )::DATE AS due_on,
     (loaded_on - due_on)::INT AS days_late
 FROM (

@@ -3,9 +3,12 @@
 SELECT
     run_id,
     file_name,
-    try_cast(regexp_extract(fields[2], '^ *([0-9]{4}-[0-9]{2}-[0-9]{2}) *$', 1) AS DATE) AS file_date,
+    try_cast(
+        regexp_extract(replace(fields[2], '0000', '?'), '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE
+    ) AS file_date,
     try_strptime(
-        regexp_extract(date_as_of, '^ *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}) *$', 1), '%m/%d/%Y'
+        regexp_extract(replace(date_as_of, '0000', '?'), '^ *(\d\d?/\d\d?/\d{4}) *$', 1),
+        '%m/%d/%Y'
     )::DATE AS run_date,
     CASE WHEN file_date = run_date THEN 'match'
          WHEN file_date <> run_date THEN 'mismatch'

@@ -5,7 +5,8 @@ WITH marks AS (
         price_type,
         geneva_sycode,
         try_strptime(
-            regexp_extract(date_as_of, '^ *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}) *$', 1), '%m/%d/%Y'
+            regexp_extract(replace(date_as_of, '0000', '?'), '^ *(\d\d?/\d\d?/\d{4}) *$', 1),
+            '%m/%d/%Y'
         )::DATE AS month_end,
         max(try_cast(
             regexp_extract(ag_mark, '^ *(-?[0-9]{1,12}(\.[0-9]{1,6})?) *$', 1) AS DECIMAL(18, 6)

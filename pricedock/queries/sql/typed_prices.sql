@@ -20,7 +20,8 @@ FROM (
             regexp_extract(cell, '^ *(-?[0-9]{1,12}(\.[0-9]{1,6})?) *$', 1) AS DECIMAL(18, 6)
         ) FOR cell IN cells] AS amounts,
         try_strptime(
-            regexp_extract(date_as_of, '^ *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}) *$', 1), '%m/%d/%Y'
+            regexp_extract(replace(date_as_of, '0000', '?'), '^ *(\d\d?/\d\d?/\d{4}) *$', 1),
+            '%m/%d/%Y'
         )::DATE AS month_end,
         len([cell FOR cell IN cells || [date_as_of] IF trim(cell, ' ') <> '']) AS n_filled
     FROM stored_prices
