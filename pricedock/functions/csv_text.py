@@ -4,7 +4,8 @@ A field that starts with a double quote is quoted up to the next undoubled quote
 follows that quote is kept as it is. Elsewhere quotes and backslashes are ordinary characters.
 ``from_csv`` needs the width in advance and cannot report an unclosed quote, and those are the two
 things a file is refused for, so the grammar is stated as patterns instead. Their quantifiers are
-possessive: matching takes linear time and constant stack, however long the text.
+possessive: matching takes linear time and constant stack, however long the text. Most lines hold
+no quote and never meet a pattern.
 """
 
 from pyspark.sql import Column
@@ -26,9 +27,15 @@ def is_unclosed(line: str) -> Column:
     return F.expr(f"""(contains({line}, '"') AND NOT {line} RLIKE r'{_CLOSED_LINE}') IS TRUE""")
 
 
+def closes_quote(line: str) -> Column:
+    """Whether the line, if it starts inside quotes, ends outside them."""
+    return F.expr(f"""(contains({line}, '"') AND '"' || {line} RLIKE r'{_CLOSED_LINE}') IS TRUE""")
+
+
 def has_content(line: str) -> Column:
-    """Whether any field of the line is not empty; decided without splitting it."""
-    return F.expr(f"({line} RLIKE r'{_BLANK_LINE}') IS FALSE")
+    """Whether any field of the line is not empty. The first character mostly settles it."""
+    starts_filled = f"""left({line}, 1) NOT IN ('', ',', '"')"""
+    return F.expr(f"({starts_filled} OR NOT {line} RLIKE r'{_BLANK_LINE}') IS TRUE")
 
 
 def field_count(line: str) -> Column:
@@ -43,18 +50,19 @@ def field_count(line: str) -> Column:
 
 def split_fields(line: str) -> Column:
     """The unquoted fields: none for a null or empty line, null for an unclosed one."""
-    quoted = rf'\A"({_INSIDE_QUOTES})"'
-    unquoted = f"""replace(regexp_extract(field, r'{quoted}'), '""', '"')
-        || regexp_replace(field, r'{quoted}', '')"""
     return F.expr(f"""
         CASE WHEN coalesce({line}, '') = '' THEN array()
              WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'{_CLOSED_LINE}' THEN transform(
-                 regexp_extract_all(',' || {line}, r',({_FIELD})'),
-                 field -> if(startswith(field, '"'), {unquoted}, field))
+             ELSE {_unquoted_fields(line)}
         END""")
 
 
+def first_field(line: str) -> Column:
+    """The first unquoted field, or null for a null or unclosed line."""
+    plain = f"substring_index({line}, ',', 1)"
+    return F.expr(f"""if(contains({line}, '"'), {_unquoted_fields(line)}[0], {plain})""")
+
+
 def decode_utf8(content: str) -> Column:
     """Bytes as text, or null unless they are strictly valid UTF-8. A byte order mark stays."""
     return F.expr(f"try_validate_utf8(CAST({content} AS STRING))")
@@ -70,3 +78,13 @@ def split_records(text: Column | str) -> Column:
     record = rf"(?!\z)({_SPANNING_FIELD}(?:,{_SPANNING_FIELD})*+){_LINE_END}"
     records = F.regexp_extract_all(text, F.lit(record))
     return F.transform(records, lambda lines: F.regexp_replace(lines, f"[{_BREAKS}]", ""))
+
+
+def _unquoted_fields(line: str) -> str:
+    quoted_part = rf'\A"({_INSIDE_QUOTES})"'
+    unquoted = f"""replace(regexp_extract(raw, r'{quoted_part}'), '""', '"')
+        || regexp_replace(raw, r'{quoted_part}', '')"""
+    return f"""if({line} RLIKE r'{_CLOSED_LINE}',
+        transform(regexp_extract_all(',' || {line}, r',({_FIELD})'),
+                  raw -> if(startswith(raw, '"'), {unquoted}, raw)),
+        NULL)"""

@@ -1,4 +1,4 @@
-"""The cleaning that all files share: cells by position, no nulls, no blank rows, no repeats."""
+"""The cleaning that all files share: cells by position, no nulls and no blank rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame
 IS_FILLED = "concat_ws('', cells) != ''"
 
 
-def distinct_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Spread the array ``cells`` over ``columns`` by position and drop repeats within ``keys``.
-
-    Null and absent cells become empty strings. The shuffle is on the whole row, so even a file that
-    holds most of the data is spread evenly.
-    """
+def by_position(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``keys``, and the array ``cells`` spread over ``columns``; null and absent ones are empty."""
     cells = (f"coalesce(get(cells, {place}), '') AS {name}" for place, name in enumerate(columns))
-    return rows.selectExpr(*keys, *cells).distinct()
+    return rows.selectExpr(*keys, *cells)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricedock.functions.csv_text import field_count, has_content, split_fields
 from pricedock.layout import HEADER_LINE, PRICE_COLUMNS
-from pricedock.operators.cleaning import distinct_rows
+from pricedock.operators.cleaning import by_position
 from pricedock.operators.joins import JoinSide
 
 
@@ -44,10 +44,18 @@ def csv_verdicts(lines: DataFrame, key: str = "item_id") -> DataFrame:
     )
 
 
-def clean_lines(lines: DataFrame, key: str = "item_id") -> DataFrame:
-    """The clean price rows of each file, which is taken to be sound."""
+def line_rows(lines: DataFrame, key: str = "item_id") -> DataFrame:
+    """The price row of every data line that is not blank, repeats included."""
     rows = lines.where(_is_price_row()).withColumn("cells", split_fields("line_text"))
-    return distinct_rows(rows, [key], PRICE_COLUMNS)
+    return by_position(rows, [key], PRICE_COLUMNS)
+
+
+def clean_lines(lines: DataFrame, key: str = "item_id") -> DataFrame:
+    """The distinct price rows of each file, which is taken to be sound.
+
+    The shuffle is on the whole row, so even a file that holds most of the data is spread evenly.
+    """
+    return line_rows(lines, key).distinct()
 
 
 def rejected_files(lines: DataFrame) -> JoinSide:

@@ -14,12 +14,15 @@ from pricedock.session import checkpoint
 
 BROADCAST_SETTING = "spark.pricedock.broadcastMaxBytes"
 _BROADCAST_MAX_BYTES = 64 << 20
-_LITERALS_MAX_BYTES = 64 << 10
+_LITERALS_MAX_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
 class JoinSide:
-    """Rows of a known greatest size: broadcast if that is small, otherwise joined by shuffle."""
+    """Rows of a known greatest size: broadcast if that is small, otherwise joined by shuffle.
+
+    Left to itself, Spark learns the size only after it has shuffled the larger side as well.
+    """
 
     rows: DataFrame
     max_bytes: int
@@ -48,19 +51,18 @@ class JoinSide:
         """The rows, to be passed to ``join``."""
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
-    def prefilter(self, key: str) -> Callable[[DataFrame], DataFrame]:
-        """A filter that drops rows with other keys early, where that takes no shuffle.
+    def filter_by(self, key: str) -> Callable[[DataFrame], DataFrame]:
+        """A transformation that keeps the rows whose ``key`` occurs here.
 
-        A handful of keys is pushed into the scan, where it skips row groups. If there are too many
-        to broadcast, all rows pass, so the filter saves work but does not replace the join.
+        A handful of keys, such as the files of one run, is pushed into the scan and skips row
+        groups there. More keys take a semi join.
         """
-        if not self.is_small:
-            return lambda table: table
         keys = self.rows.select(key)
-        if self.max_bytes > _LITERALS_MAX_BYTES:
-            return lambda table: table.join(F.broadcast(keys), key, "left_semi")
-        is_wanted = F.col(key).isin(sorted({value for (value,) in keys.collect()}))
-        return lambda table: table.where(is_wanted)
+        if self.is_small and self.max_bytes <= _LITERALS_MAX_BYTES:
+            is_wanted = F.col(key).isin([value for (value,) in keys.collect()])
+            return lambda table: table.where(is_wanted)
+        wanted = self.reduced_to(keys if self.is_small else splittable(keys.distinct()))
+        return lambda table: table.join(wanted.hinted, key, "left_semi")
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

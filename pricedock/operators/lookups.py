@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedock.layout import CALENDAR_SHEET, EXCLUSION_SHEET, LOOKUP_COLUMNS
-from pricedock.operators.cleaning import distinct_rows
+from pricedock.operators.cleaning import by_position
 from pricedock.operators.joins import JoinSide, splittable
 from pricedock.operators.manifests import lookup_files
 from pricedock.operators.sheets import SHEET_KEY, filled_rows, sheet_names
 
+_FIXED_SHEETS = {"pricing_days": CALENDAR_SHEET, "exclusions": EXCLUSION_SHEET}
+
 # From a workbook's sheet ``names``, a row per lookup table with the sheet that feeds it, or null.
 _CHOOSE_SHEETS = f"""explode(map(
     'pricing_days', if(array_contains(names, '{CALENDAR_SHEET}'), '{CALENDAR_SHEET}', NULL),
@@ -37,28 +39,33 @@ def lookup_sheets(sheet_lists: DataFrame) -> DataFrame:
     return chosen.selectExpr("item_id", _CHOOSE_SHEETS)
 
 
+def lookup_table_rows(sheets: DataFrame, table: str, trader_sheet: str) -> DataFrame:
+    """The clean rows that the ``sheets`` of one sound workbook hold for a lookup ``table``."""
+    sheet = sheets.where(F.col("sheet_name") == _FIXED_SHEETS.get(table, trader_sheet))
+    return by_position(filled_rows(sheet), [], LOOKUP_COLUMNS[table]).distinct()
+
+
 def lookup_item_rows(
     sheet_ranges: DataFrame, workbooks: JoinSide, tables: Sequence[str] = tuple(LOOKUP_COLUMNS)
 ) -> DataFrame:
-    """The clean rows that sound ``workbooks`` hold for the lookup ``tables``, by ``item_id``.
+    """The same for many sound ``workbooks`` and ``tables`` at once, by ``item_id``.
 
     Each row fills the columns of its ``lookup_table`` and leaves those of the others null.
     """
+    fixed = ", ".join(f"'{table}', '{sheet}'" for table, sheet in _FIXED_SHEETS.items())
     sheets = workbooks.rows.selectExpr(
-        "item_id",
-        f"""explode(map('pricing_days', '{CALENDAR_SHEET}', 'exclusions', '{EXCLUSION_SHEET}',
-                        'traders', trader_sheet)) AS (lookup_table, sheet_name)""",
+        "item_id", f"explode(map({fixed}, 'traders', trader_sheet)) AS (lookup_table, sheet_name)"
     )
     wanted = workbooks.reduced_to(sheets.where(F.col("lookup_table").isin(*tables)).distinct())
-    payloads = workbooks.prefilter("item_id")(sheet_ranges).join(wanted.hinted, SHEET_KEY)
+    keys = ["item_id", "lookup_table"]
     cells = [f"cell_{place}" for place in range(max(map(len, LOOKUP_COLUMNS.values())))]
+    rows = by_position(filled_rows(sheet_ranges.join(wanted.hinted, SHEET_KEY)), keys, cells)
     named = (
         f"if(lookup_table = '{table}', {cell}, NULL) AS {column}"
         for table in tables
         for cell, column in zip(cells, LOOKUP_COLUMNS[table])
     )
-    keys = ["item_id", "lookup_table"]
-    return distinct_rows(filled_rows(payloads), keys, cells).selectExpr(*keys, *named)
+    return rows.distinct().selectExpr(*keys, *named)
 
 
 def _names(sheet_lists: DataFrame) -> DataFrame:

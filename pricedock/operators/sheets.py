@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricedock.functions.cells import column_name
 from pricedock.functions.json_values import scalar_grid, string_member_of_each
 from pricedock.layout import CALENDAR_SHEET, PRICE_COLUMNS, PRICE_SHEET
-from pricedock.operators.cleaning import IS_FILLED, distinct_rows
+from pricedock.operators.cleaning import IS_FILLED, by_position
 
 SHEET_KEY = ["item_id", "sheet_name"]
 DATA_ROWS = "slice(grid, 2, size(grid))"
@@ -118,17 +118,18 @@ def sound_price_grids(sheet_ranges: DataFrame) -> DataFrame:
     )
 
 
-def workbook_price_rows(sheet_ranges: DataFrame) -> DataFrame:
-    """The clean price rows of every sound price workbook, by ``item_id``."""
+def sheet_price_rows(sheet_ranges: DataFrame) -> DataFrame:
+    """The price rows of every sound price sheet that are not blank, repeats included."""
     rows = sound_price_grids(sheet_ranges).selectExpr("item_id", f"explode({DATA_ROWS}) AS cells")
-    return distinct_rows(rows.where(IS_FILLED), ["item_id"], PRICE_COLUMNS)
+    return by_position(rows.where(IS_FILLED), ["item_id"], PRICE_COLUMNS)
+
+
+def workbook_price_rows(sheet_ranges: DataFrame) -> DataFrame:
+    """The distinct price rows of every sound price workbook, by ``item_id``."""
+    return sheet_price_rows(sheet_ranges).distinct()
 
 
 def _both_forms(sheet_ranges: DataFrame) -> DataFrame:
-    forms = F.create_map(
-        F.lit("values"),
-        scalar_grid("payload", "values"),
-        F.lit("text"),
-        scalar_grid("payload", "text"),
-    )
-    return sheet_ranges.select(*SHEET_KEY, F.explode(forms).alias("cell_form", "grid"))
+    forms = ["values", "text"]
+    grids = F.map_from_arrays(F.lit(forms), F.array([scalar_grid("payload", f) for f in forms]))
+    return sheet_ranges.select(*SHEET_KEY, F.explode(grids).alias("cell_form", "grid"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricedock.functions.cells import displayed_date
 from pricedock.functions.times import utc_month
 from pricedock.layout import PRICE_TABLE_COLUMNS
 from pricedock.operators.joins import JoinSide
@@ -16,20 +17,21 @@ from pricedock.plans.stages import (
     sound_lookup_files,
     stage_order,
     stamped_rows,
+    stamped_rows_with_repeats,
+    without_rows,
 )
 from pricedock.session import checkpoint
 from pricedock.sinks.tables import Table, TableSpec, strings
 from pricedock.sources.landing import Landing
 
+# Both price histories are partitioned by month, so a new load leaves earlier months untouched.
 PRICE_ARCHIVE = TableSpec(
     "price_archive",
     {"run_id": "bigint", **strings("file_name", *PRICE_TABLE_COLUMNS, "run_month")},
     partition_by="run_month",
 )
-# Not partitioned by month end too: types times months would be more than a catalog handles well,
-# and a folder name cannot tell a null date from an empty one.
 MONTH_END_HISTORY = TableSpec(
-    "month_end_history", strings(*PRICE_TABLE_COLUMNS), partition_by="price_type"
+    "month_end_history", strings(*PRICE_TABLE_COLUMNS, "month"), partition_by="month"
 )
 TRADER_HISTORY = TableSpec(
     "trader_history",
@@ -44,7 +46,7 @@ TRADER_HISTORY = TableSpec(
 )
 
 _MONTH_END_KEY = ["price_type", "date_as_of"]
-_SECURITY_KEY = ["price_type", "geneva_sycode"]
+_SECURITY_KEY = ["geneva_sycode", "price_type"]
 
 
 def start_archive(archive: Table, prices: DataFrame) -> None:
@@ -55,35 +57,47 @@ def start_archive(archive: Table, prices: DataFrame) -> None:
 
 def archive_runs(archive: Table, landing: Landing, runs: DataFrame) -> None:
     """Append all that ``runs`` load, skipping the runs that the archive already holds."""
-    new_runs = runs.join(archive.read().select("run_id").distinct(), "run_id", "left_anti")
-    checked = checked_files(landing, JoinSide.of(manifest_files(new_runs)))
-    files = loaded_price_files(checked).withColumn("run_month", utc_month("triggered_at"))
+    run_month = {"run_month": utc_month("triggered_at")}
+    held = archive.read_partitions(archive.partitions(among=runs.withColumns(run_month)))
+    new_runs = runs.join(held.select("run_id").distinct(), "run_id", "left_anti")
+    files = _loaded_files(landing, new_runs).withColumns(run_month)
     archive.append(stamped_rows(landing, JoinSide.of(files)))
 
 
-def backfill_month_ends(history: Table, landing: Landing) -> None:
-    """Give each type and month end of ``history`` the rows of the last stage that loaded it."""
-    files = _last_files_per_month_end(landing)
-    history.merge(stamped_rows(landing, files), _MONTH_END_KEY, keys=files)
+def start_month_ends(history: Table, prices: DataFrame) -> None:
+    """Create the month-end history, unless it exists, from the current prices."""
+    history.create_as(_with_month(prices))
+
+
+def backfill_month_ends(history: Table, landing: Landing, runs: DataFrame | None = None) -> None:
+    """Give each type and month end of ``history`` the rows of the last stage that loaded it.
+
+    ``runs`` default to all landed ones. Pass only those since the last backfill to keep it current.
+    """
+    files = _last_files_per_month_end(landing, runs)
+    rowless = without_rows(files.rows, "month")
+    history.merge(stamped_rows(landing, files), files, _MONTH_END_KEY, rowless)
 
 
-def month_end_rows(history: DataFrame, landing: Landing) -> DataFrame:
-    """What :func:`backfill_month_ends` would leave, without writing it."""
+def month_end_marks(history: DataFrame, landing: Landing) -> DataFrame:
+    """The marks that :func:`backfill_month_ends` would leave, give or take repeated rows."""
     files = _last_files_per_month_end(landing)
     kept = history.join(files.hinted, _MONTH_END_KEY, "left_anti")
-    return stamped_rows(landing, files).select(*PRICE_TABLE_COLUMNS).unionByName(kept)
+    columns = *_MONTH_END_KEY, "geneva_sycode", "ag_mark"
+    return stamped_rows_with_repeats(landing, files).select(*columns).union(kept.select(*columns))
 
 
-def upsert_by_code(prices: Table, landing: Landing) -> None:
+def upsert_by_code(prices: Table, landing: Landing, runs: DataFrame | None = None) -> None:
     """Replace only the securities that files bring, and keep the rest of their types.
 
-    Each security of a type gets all its rows from the last stage that has any.
+    Each security of a type gets all its rows from the last stage of ``runs`` that has any. A window
+    would hold all rows of a catch-all code in one task, so that stage is found by an aggregate.
     """
-    files = loaded_price_files(checked_files(landing)).withColumn("stage", stage_order())
-    rows = stamped_rows(landing, JoinSide.of(files))
-    # A window would hold all rows of a catch-all code in one task; this join can be split.
-    latest = rows.groupBy(*_SECURITY_KEY).agg(F.expr("max(stage) AS stage"))
-    prices.merge(rows.join(latest, [*_SECURITY_KEY, "stage"], "left_semi"), _SECURITY_KEY)
+    files = JoinSide.of(_loaded_files(landing, runs).withColumn("stage", stage_order()))
+    by_security = stamped_rows_with_repeats(landing, files).groupBy(*_SECURITY_KEY)
+    latest = JoinSide.of(by_security.agg(F.expr("max(stage) AS stage")))
+    rows = stamped_rows(landing, files).join(latest.hinted, [*_SECURITY_KEY, "stage"], "left_semi")
+    prices.merge(rows, latest, _SECURITY_KEY)
 
 
 def trader_assignments(landing: Landing) -> DataFrame:
@@ -96,20 +110,30 @@ def trader_assignments(landing: Landing) -> DataFrame:
     listed = (
         lookup_item_rows(landing.sheet_ranges, workbooks, ["traders"])
         .where("sycode != ''")
-        .groupBy("item_id", "sycode")
+        .groupBy("sycode", "item_id")
         .agg(F.expr("sort_array(collect_list(nullif(trader, ''))) AS traders"))
         .join(workbooks.hinted, "item_id")
         .select("sycode", "triggered_at", "run_id", "traders")
     )
-    numbered = number_stretches(listed, ["sycode"], ["triggered_at", "run_id"], "traders", "version")
     versions = checkpoint(
-        numbered.groupBy("sycode", F.expr("int(version) AS version"), "traders").agg(
-            F.expr("count(*) AS n_runs"), F.expr("min(triggered_at) AS valid_from")
-        )
+        number_stretches(listed, ["sycode"], ["triggered_at", "run_id"], "traders", "version")
+        .groupBy("sycode", F.expr("int(version) AS version"), "traders")
+        .agg(F.expr("count(*) AS n_runs"), F.expr("min(triggered_at) AS valid_from"))
     )
     ends = versions.selectExpr("sycode", "version - 1 AS version", "valid_from AS valid_to")
     return versions.join(ends.where("version > 0"), ["sycode", "version"], "left")
 
 
-def _last_files_per_month_end(landing: Landing) -> JoinSide:
-    return JoinSide.of(of_last_stage(loaded_price_files(checked_files(landing)), *_MONTH_END_KEY))
+def _loaded_files(landing: Landing, runs: DataFrame | None) -> DataFrame:
+    named = None if runs is None else JoinSide.of(manifest_files(runs))
+    return loaded_price_files(checked_files(landing, named))
+
+
+def _last_files_per_month_end(landing: Landing, runs: DataFrame | None = None) -> JoinSide:
+    return JoinSide.of(_with_month(of_last_stage(_loaded_files(landing, runs), *_MONTH_END_KEY)))
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    """Add the ``month`` of ``date_as_of`` as YYYY-MM, or empty if that is no date."""
+    month = F.date_format(displayed_date("date_as_of"), "yyyy-MM")
+    return rows.withColumn("month", F.coalesce(month, F.lit("")))

@@ -10,19 +10,20 @@ One loader at a time may write to a warehouse.
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricedock.layout import LOOKUP, LOOKUP_COLUMNS, PRICE_STAGES, STAGES
 from pricedock.operators.cleaning import union_all
 from pricedock.operators.joins import JoinSide
-from pricedock.operators.lookups import lookup_item_rows
+from pricedock.operators.lookups import lookup_table_rows
 from pricedock.operators.manifests import manifest_files
 from pricedock.operators.validation import all_faults
-from pricedock.plans.stages import checked_files, cleared_types, of_last_stage, stamped_rows
+from pricedock.plans.stages import checked_files, of_last_stage, stamped_rows, without_rows
 from pricedock.session import checkpoint, side_by_side
 from pricedock.sinks.tables import TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
@@ -40,6 +41,23 @@ FAULT_LOG = TableSpec(
 )
 
 
+class RunFailed(Exception):
+    """A run was stopped by its manifest or by a file. Its earlier stages stand."""
+
+    def __init__(self, run_id: int, faults: Sequence[Row]):
+        found = (f"{row.file_name or row.stage!r} ({row.fault})" for row in faults)
+        super().__init__(f"run {run_id} was stopped by {', '.join(sorted(found))}")
+        self.faults = faults
+
+
+@dataclass(frozen=True)
+class Validation:
+    """The ``files`` of the stages that may load, and the ``faults`` that stop the others."""
+
+    files: DataFrame
+    faults: DataFrame
+
+
 class Loader:
     """Loads runs from a landing area into a warehouse.
 
@@ -55,39 +73,44 @@ class Loader:
         self.stages = tuple(stage for stage in STAGES if stage in stages)
         self.journal = warehouse.table(JOURNAL)
         self.fault_log = warehouse.table(FAULT_LOG)
-        self._price_stages = [stage for stage in PRICE_STAGES if stage in stages]
 
     def load_manifest(
         self, manifest: str, run_id: int, triggered_at: datetime | None = None
     ) -> dict[str, int]:
-        """Load one run, given its manifest; the id must be new unless the run is being retried."""
+        """Load one run, given its manifest; the id must be new unless the run is being retried.
+
+        Returns the row totals, or raises :class:`RunFailed` so that a scheduler notices.
+        """
         run = self.warehouse.spark.sql(
             "SELECT bigint(?) AS run_id, ? AS triggered_at, string(?) AS manifest",
             [run_id, triggered_at or datetime.now(UTC), manifest],
         )
-        return self.load(run)
+        faults = self.apply(run).faults.collect()
+        totals = self.totals()
+        if faults:
+            raise RunFailed(run_id, faults)
+        return totals
 
     def load(self, runs: DataFrame) -> dict[str, int]:
-        """Load any number of runs, and return the row totals of the tables they may change."""
+        """Load any number of runs and return the row totals. A faulty run stops no other."""
         self.apply(runs)
-        targets = ["prices"] if self._price_stages else []
-        if LOOKUP in self.stages:
-            targets += LOOKUP_COLUMNS
-        return self.warehouse.totals(targets)
+        return self.totals()
 
-    def apply(self, runs: DataFrame) -> None:
+    def apply(self, runs: DataFrame) -> Validation:
         """Leave the tables as if these and all earlier ``runs`` had been applied in order."""
-        files = self.validate(runs)
-        self.write(files)
-        self.record(files)
+        validation = self.validate(runs)
+        self.write(validation.files)
+        self.record(validation.files)
+        return validation
 
-    def validate(self, runs: DataFrame) -> DataFrame:
-        """Check the runs' unfinished stages, log their faults and return the files that load."""
+    def validate(self, runs: DataFrame) -> Validation:
+        """Check the runs' unfinished stages and log their faults."""
         files = JoinSide.of(self._unfinished_files(runs))
         checked = checkpoint(checked_files(self.landing, files, self.stages))
-        self.fault_log.append(all_faults(runs, checked).subtract(self.fault_log.read()))
+        faults = all_faults(runs, checked)
+        self.fault_log.append(faults.subtract(self.fault_log.read()))
         log.info("faults are logged in %s", self.fault_log.name)
-        return checked.where("is_due AND status = 'loaded'")
+        return Validation(checked.where("is_due AND is_read AND status = 'loaded'"), faults)
 
     def write(self, files: DataFrame) -> None:
         """Write what no later stage supersedes, be it among ``files`` or in the journal."""
@@ -96,7 +119,7 @@ class Loader:
         current = JoinSide.of(latest.where("item_id IS NOT NULL").select(*needed))
         side_by_side(
             self.warehouse.spark,
-            partial(self._refresh_lookups, current.where(f"route = '{LOOKUP}'")),
+            partial(self._refresh_lookups, current.rows.where(f"route = '{LOOKUP}'")),
             partial(self._replace_prices, current.where(f"route != '{LOOKUP}'")),
         )
 
@@ -104,27 +127,40 @@ class Loader:
         """Mark the stages of ``files`` as finished."""
         self.journal.append(files.select(*JOURNAL.columns).distinct())
 
+    def totals(self) -> dict[str, int]:
+        """The row totals of the tables that this loader's stages write."""
+        targets = ["prices"] if set(self.stages) & set(PRICE_STAGES) else []
+        if LOOKUP in self.stages:
+            targets += LOOKUP_COLUMNS
+        return self.warehouse.totals(targets)
+
     def _unfinished_files(self, runs: DataFrame) -> DataFrame:
         """The files that are due, and the lookup workbooks of their runs."""
-        finished = self.journal.read().selectExpr("run_id", "route", "true AS finished").distinct()
-        files = manifest_files(runs).join(finished, ["run_id", "route"], "left")
-        is_due = F.expr("finished IS NULL") & F.col("route").isin(*self.stages)
+        finished = self.journal.read().groupBy("run_id").agg(F.expr("collect_set(route) AS done"))
+        files = manifest_files(runs.dropDuplicates(["run_id"])).join(finished, "run_id", "left")
+        is_open = F.expr("array_contains(done, route) IS NOT TRUE")
         return (
-            files.withColumn("is_due", is_due)
+            files.withColumn("is_due", is_open & F.col("route").isin(*self.stages))
             .selectExpr("*", "bool_or(is_due) OVER (PARTITION BY run_id) AS run_is_due")
             .where(f"is_due OR (run_is_due AND route = '{LOOKUP}')")
-            .drop("finished", "run_is_due")
+            .drop("done", "run_is_due")
         )
 
-    def _refresh_lookups(self, workbook: JoinSide) -> None:
-        if LOOKUP not in self.stages or workbook.rows.isEmpty():
+    def _refresh_lookups(self, files: DataFrame) -> None:
+        """Only the last lookup stage counts, so ``files`` is a single workbook or none."""
+        workbook = files.first()
+        if workbook is None:
             return
-        rows = checkpoint(lookup_item_rows(self.landing.sheet_ranges, workbook))
-        for name in LOOKUP_COLUMNS:
-            self.warehouse.target(name).overwrite(rows.where(f"lookup_table = '{name}'"))
+        sheets = self.landing.sheet_ranges.where(F.col("item_id") == workbook.item_id)
+
+        def refresh(table: str) -> None:
+            rows = lookup_table_rows(sheets, table, workbook.trader_sheet)
+            self.warehouse.target(table).refresh(rows)
+
+        side_by_side(self.warehouse.spark, *(partial(refresh, table) for table in LOOKUP_COLUMNS))
 
     def _replace_prices(self, files: JoinSide) -> None:
-        if not self._price_stages or files.rows.isEmpty():
-            return
-        self.warehouse.prices.overwrite(stamped_rows(self.landing, files, self._price_stages))
-        self.warehouse.prices.delete_partitions(cleared_types(files.rows))
+        routes = {route for (route,) in files.rows.select("route").distinct().collect()}
+        if routes:
+            rows = stamped_rows(self.landing, files, routes)
+            self.warehouse.prices.replace_partitions(rows, clear=without_rows(files.rows))

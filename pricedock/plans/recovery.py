@@ -15,7 +15,7 @@ def stop_midway(loader: Loader, runs: DataFrame) -> None:
     yet got their new ones, as when the application dies while a write is being committed. If no
     CSV stage loads, nothing is written.
     """
-    files = loader.validate(runs)
+    files = loader.validate(runs).files
     stages = files.where(f"route = '{CSV}'").select("route", "triggered_at", "run_id").distinct()
     n_stages = stages.count()
     if n_stages == 0:

@@ -4,21 +4,23 @@ Replaying runs one by one would write most rows only to replace them again. Sinc
 its types entirely, only the last loaded stage of each type matters, and only its files are read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedock.functions.file_names import stage_number
-from pricedock.layout import CSV, LOOKUP, PRICE_COLUMNS, PRICE_STAGES, STAGES, WORKBOOK
+from pricedock.layout import CSV, LOOKUP, PRICE_STAGES, STAGES, WORKBOOK
 from pricedock.operators.cleaning import union_all
-from pricedock.operators.csv_files import clean_lines
+from pricedock.operators.csv_files import line_rows
 from pricedock.operators.joins import JoinSide, splittable
 from pricedock.operators.manifests import lookup_files, manifest_files
-from pricedock.operators.sheets import workbook_price_rows
+from pricedock.operators.sheets import sheet_price_rows
 from pricedock.operators.validation import check_files, item_verdicts, month_ends
 from pricedock.sources.landing import Landing
 
+# One item may serve as a workbook in one manifest and as a CSV file in another.
+ITEM_KEY = ["route", "item_id"]
 # What is known of a price file once it has been checked.
 PRICE_FILE_COLUMNS = (
     "run_id",
@@ -33,16 +35,16 @@ PRICE_FILE_COLUMNS = (
 
 
 def checked_files(
-    landing: Landing, files: JoinSide | None = None, routes: Sequence[str] = STAGES
+    landing: Landing, files: JoinSide | None = None, routes: Collection[str] = STAGES
 ) -> DataFrame:
     """Manifest ``files`` of the given routes with their faults, dates and stage status.
 
-    Without ``files``, those of all landed runs are checked against the whole landing area.
+    Without ``files``, those of all landed runs are checked. If they are too many to broadcast,
+    every landed item is judged where it lies, which is cheaper than a shuffle to pick some out.
     """
-    if files is None:
-        named = manifest_files(landing.load_runs)
-    else:
-        named, landing = files.rows, landing.through(files.prefilter("item_id"))
+    named = manifest_files(landing.load_runs) if files is None else files.rows
+    if files is not None and files.is_small:
+        landing = landing.through(files.filter_by("item_id"))
     lines = landing.csv_lines if CSV in routes else None
     return check_files(named, item_verdicts(landing.sheet_lists, landing.sheet_ranges, lines))
 
@@ -80,30 +82,35 @@ def of_last_stage(files: DataFrame, *keys: str) -> DataFrame:
     return files.withColumn("age", F.rank().over(latest_first)).where("age = 1").drop("age")
 
 
-def item_rows(landing: Landing, files: JoinSide, routes: Sequence[str] = PRICE_STAGES) -> DataFrame:
-    """Clean price rows by ``route`` and ``item_id``, for at least the sound ``files``."""
-    landing = landing.through(files.prefilter("item_id"))
-    readers = {
-        WORKBOOK: lambda: workbook_price_rows(landing.sheet_ranges),
-        CSV: lambda: clean_lines(landing.csv_lines),
-    }
-    return union_all(
-        readers[route]().selectExpr(f"'{route}' AS route", "item_id", *PRICE_COLUMNS)
-        for route in routes
-    )
+def item_rows(
+    landing: Landing, files: JoinSide, routes: Collection[str] = PRICE_STAGES
+) -> DataFrame:
+    """The price rows of the items that the sound ``files`` name, repeats included."""
+    landing = landing.through(files.filter_by("item_id"))
+    by_route = {}
+    if WORKBOOK in routes:
+        by_route[WORKBOOK] = sheet_price_rows(landing.sheet_ranges)
+    if CSV in routes:
+        by_route[CSV] = line_rows(landing.csv_lines)
+    return union_all(rows.withColumn("route", F.lit(route)) for route, rows in by_route.items())
 
 
 def stamped_rows(
-    landing: Landing, files: JoinSide, routes: Sequence[str] = PRICE_STAGES
+    landing: Landing, files: JoinSide, routes: Collection[str] = PRICE_STAGES
 ) -> DataFrame:
-    """The clean rows of the sound ``files``, each with the columns of its file.
+    """The distinct rows of each of the sound ``files``, with the columns of that file.
 
     An item is cleaned once, however many files name it.
     """
-    return item_rows(landing, files, routes).join(files.hinted, ["route", "item_id"])
+    return item_rows(landing, files, routes).distinct().join(files.hinted, ITEM_KEY)
+
+
+def stamped_rows_with_repeats(landing: Landing, files: JoinSide) -> DataFrame:
+    """:func:`stamped_rows` less one shuffle, for results that repeated rows cannot change."""
+    return item_rows(landing, files).join(files.hinted, ITEM_KEY)
 
 
-def cleared_types(files: DataFrame) -> DataFrame:
-    """The price types that ``files`` name without bringing a single row."""
-    types = files.groupBy("price_type").agg(F.expr("bool_or(has_rows) AS has_rows"))
-    return types.where("NOT has_rows")
+def without_rows(files: DataFrame, key: str = "price_type") -> DataFrame:
+    """The values of ``key`` that ``files`` name without bringing a single row."""
+    named = files.groupBy(key).agg(F.expr("bool_or(has_rows) AS has_rows"))
+    return named.where("NOT has_rows").select(key)

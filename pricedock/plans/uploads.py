@@ -10,7 +10,7 @@ from pricedock.layout import CSV
 from pricedock.operators.csv_files import clean_lines, csv_verdicts
 from pricedock.operators.downloads import download_records, download_status
 from pricedock.operators.joins import JoinSide, splittable
-from pricedock.plans.stages import cleared_types, run_dates
+from pricedock.plans.stages import run_dates, without_rows
 from pricedock.sinks.tables import TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
 from pricedock.sources.landing import Landing
@@ -29,15 +29,14 @@ def load_uploads(landing: Landing, warehouse: Warehouse) -> None:
     that this load left out.
     """
     uploads = JoinSide.of(checked_uploads(landing, latest_month_end(landing)))
+    accepted, rejected = uploads.where("fault IS NULL"), uploads.where("fault IS NOT NULL")
     quarantine = warehouse.table(UPLOAD_QUARANTINE)
-    quarantine.overwrite(uploads.rows.where("fault IS NOT NULL").withColumnRenamed("fault", "reason"))
+    quarantine.refresh(rejected.rows.withColumnRenamed("fault", "reason"))
     log.info("uploads that were not loaded are listed in %s", quarantine.name)
 
-    accepted = uploads.where("fault IS NULL")
-    records = download_records(accepted.prefilter("download_url")(landing.csv_downloads))
+    records = download_records(landing.csv_downloads.transform(accepted.filter_by("download_url")))
     rows = clean_lines(records, "download_url").join(accepted.hinted, "download_url")
-    warehouse.prices.overwrite(rows)
-    warehouse.prices.delete_partitions(cleared_types(accepted.rows))
+    warehouse.prices.replace_partitions(rows, clear=without_rows(accepted.rows))
 
 
 def checked_uploads(landing: Landing, date_as_of: str | None) -> DataFrame:

@@ -108,15 +108,15 @@ def append_price_archive(spark: SparkSession, folder: str) -> DataFrame:
 def month_end_history(spark: SparkSession, folder: str) -> DataFrame:
     """A price history that keeps the last load of each type for every month end."""
     table = Warehouse.scratch(spark).table(history.MONTH_END_HISTORY)
-    table.append(read_stored(spark, folder, "prices"))
+    history.start_month_ends(table, read_stored(spark, folder, "prices"))
     history.backfill_month_ends(table, Landing.at(spark, folder))
-    return table.read()
+    return table.read().drop("month")
 
 
 def trader_assignment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Who answered for each security, and from when to when."""
     table = Warehouse.scratch(spark).table(history.TRADER_HISTORY)
-    table.overwrite(history.trader_assignments(Landing.at(spark, folder)))
+    table.refresh(history.trader_assignments(Landing.at(spark, folder)))
     return table.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricedock.models import actions, marks
-from pricedock.plans.history import month_end_rows
+from pricedock.plans.history import month_end_marks
 from pricedock.reports import quality, review
 from pricedock.sinks import warehouse
 from pricedock.sources.landing import Landing, read_stored
@@ -78,7 +78,7 @@ def marks_by_round(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Securities whose mark stayed the same over three or more successive month ends."""
-    history = month_end_rows(read_stored(spark, folder, "prices"), Landing.at(spark, folder))
+    history = month_end_marks(read_stored(spark, folder, "prices"), Landing.at(spark, folder))
     return review.stale_marks(history)
 
 

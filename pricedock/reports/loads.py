@@ -10,11 +10,13 @@ from pricedock.layout import CSV, PRICE_COLUMNS, WORKBOOK
 from pricedock.operators.joins import JoinSide, splittable
 from pricedock.operators.sequences import with_previous
 from pricedock.plans.stages import (
+    ITEM_KEY,
     checked_files,
     item_rows,
     loaded_price_files,
     of_last_stage,
     stamped_rows,
+    stamped_rows_with_repeats,
 )
 from pricedock.session import checkpoint
 from pricedock.sources.landing import Landing
@@ -79,7 +81,6 @@ def workbook_csv_differences(landing: Landing) -> DataFrame:
         .where("has_both_routes")
         .select(*_LOAD_KEY, "item_id")
     )
-    rows = stamped_rows(landing, JoinSide.of(contested)).where("geneva_sycode != ''")
     marks = (
         F.expr(f"""if(bool_or(route = '{route}'),
                       sort_array(collect_set(mark) FILTER (WHERE route = '{route}')),
@@ -87,12 +88,18 @@ def workbook_csv_differences(landing: Landing) -> DataFrame:
         for route in (WORKBOOK, CSV)
     )
     return (
-        rows.withColumn("mark", number("ag_mark"))
-        .groupBy("run_id", "price_type", "geneva_sycode")
+        stamped_rows_with_repeats(landing, JoinSide.of(contested))
+        .where("geneva_sycode != ''")
+        .withColumn("mark", number("ag_mark"))
+        .groupBy("geneva_sycode", "run_id", "price_type")
         .agg(*marks)
         .where("NOT workbook_marks <=> csv_marks")
         .selectExpr(
-            "*",
+            "run_id",
+            "price_type",
+            "geneva_sycode",
+            "workbook_marks",
+            "csv_marks",
             """CASE WHEN csv_marks IS NULL THEN 'workbook_only'
                     WHEN workbook_marks IS NULL THEN 'csv_only'
                     ELSE 'marks_differ'
@@ -149,10 +156,11 @@ def _with_content(landing: Landing, files: JoinSide) -> DataFrame:
     """Add each file's ``n_rows`` and a ``checksum`` that ignores order and adds up over files."""
     contents = (
         item_rows(landing, files)
-        .groupBy("route", "item_id")
+        .distinct()
+        .groupBy(ITEM_KEY)
         .agg(F.expr("count(*) AS n_rows"), F.sum(F.hash(*PRICE_COLUMNS)).alias("checksum"))
     )
-    joined = files.rows.join(splittable(contents), ["route", "item_id"], "left")
+    joined = files.rows.join(splittable(contents), ITEM_KEY, "left")
     return joined.fillna(0, ["n_rows", "checksum"])
 
 

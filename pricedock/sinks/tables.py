@@ -1,7 +1,7 @@
 """A file-based catalog table and the ways the jobs change one.
 
 Every write goes through Spark's commit protocol: files are staged, and become visible only when
-all tasks have succeeded. A failed task or lost executor therefore leaves the table as it was.
+all tasks have succeeded. A failed task or lost executor therefore never leaves part of a write.
 """
 
 import json
@@ -16,6 +16,7 @@ from pricedock.operators.joins import JoinSide
 from pricedock.session import checkpoint
 
 _OVERWRITE_SETTING = "spark.sql.sources.partitionOverwriteMode"
+# The folder name under which Spark stores an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DROPS_PER_STATEMENT = 200
 
@@ -42,6 +43,7 @@ class Table:
         self.spec = spec
         self.name = f"`{schema}`.`{spec.name}`"
         self._file_format = file_format
+        self._key = spec.partition_by
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -50,73 +52,93 @@ class Table:
         """All rows, in the declared column order; the catalog moves the partition column last."""
         if not self.exists():
             return self.spark.sql(_no_rows(self.spec.columns))
-        key = self.spec.partition_by
         # An empty partition value is stored as if it were null.
-        columns = (f"coalesce({c}, '') AS {c}" if c == key else c for c in self.spec.columns)
+        columns = (f"coalesce({c}, '') AS {c}" if c == self._key else c for c in self.spec.columns)
         return self.spark.table(self.name).selectExpr(*columns)
 
     def read_partitions(self, values: Sequence[str]) -> DataFrame:
-        """The rows of some partitions. The others are not even listed."""
-        return self.read().where(F.col(self.spec.partition_by).isin(list(values)))
+        """The rows of some partitions. The files of the others are not even listed."""
+        return self.read().where(F.col(self._key).isin(list(values)))
+
+    def partitions(self, among: DataFrame | None = None) -> list[str]:
+        """The stored partition values, or those of them that occur in ``among``.
+
+        They come from the catalog, so there are never more of them than it holds in any case.
+        """
+        if not self.exists():
+            return []
+        # Folder names are percent-encoded, but a plus sign stands for itself.
+        value = "url_decode(replace(substring_index(partition, '=', -1), '+', '%2B'))"
+        stored = self.spark.sql(f"SHOW PARTITIONS {self.name}").selectExpr(
+            f"coalesce(nullif({value}, '{_EMPTY_PARTITION}'), '') AS {self._key}"
+        )
+        if among is not None:
+            stored = stored.join(among.select(self._key).distinct(), self._key, "left_semi")
+        return [value for (value,) in stored.collect()]
 
     def create_as(self, rows: DataFrame) -> None:
         """Create the table from ``rows``. If it exists already, nothing changes."""
-        writer = self._clustered(rows.select(*self.spec.columns)).write
-        writer.saveAsTable(
+        self._clustered(rows.select(*self.spec.columns)).write.saveAsTable(
             self.name,
             format=self._file_format,
             mode="ignore",
-            partitionBy=self.spec.partition_by,
+            partitionBy=self._key,
             partitionOverwriteMode="dynamic",
         )
 
     def attach(self, folder: str) -> None:
         """Register the files that an earlier session wrote for this table."""
         self._create(location=folder)
-        if self.spec.partition_by:
+        if self._key:
             self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
         self._insert(self._clustered(rows), overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, or all rows of an unpartitioned table."""
+    def refresh(self, rows: DataFrame) -> None:
+        """Replace all rows of an unpartitioned table.
+
+        Spark empties such a table before it runs the query. So the rows are computed first, and a
+        query that fails leaves the old ones in place.
+        """
+        if self._key:
+            raise ValueError(f"{self.name} is partitioned, and is replaced partition by partition")
+        self._insert(checkpoint(rows) if self.exists() else rows, overwrite=True)
+
+    def replace_partitions(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, and delete those that ``clear`` names."""
+        cleared = [] if clear is None else self.partitions(among=clear)
         self._insert(self._clustered(rows), overwrite=True)
+        self._drop(cleared)
 
     def write_partition(self, value: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Write ``rows`` to one partition, which takes no shuffle."""
-        self._insert(rows.withColumn(self.spec.partition_by, F.lit(value)), overwrite)
+        self._insert(rows.withColumn(self._key, F.lit(value)), overwrite)
 
-    def delete_all(self) -> None:
-        """Delete every row and keep the table."""
-        if not self.exists():
-            return
-        if self.spec.partition_by:
-            self._drop(self._stored_partitions())
-        else:
-            self.overwrite(self.spark.sql(_no_rows(self.spec.columns)))
+    def merge(
+        self, rows: DataFrame, keys: JoinSide, on: Sequence[str], rowless: DataFrame | None = None
+    ) -> None:
+        """Replace the stored rows that match one of ``keys`` on the columns ``on`` by ``rows``.
+
+        Only the partitions that ``keys`` name are read and rewritten. ``rowless`` names those of
+        them in which none of ``rows`` falls, and which may therefore end up empty.
+        """
+        touched = self.read_partitions(self.partitions(among=keys.rows))
+        kept = touched.join(keys.hinted, list(on), "left_anti")
+        emptied = None if rowless is None else rowless.subtract(kept.select(self._key).distinct())
+        self.replace_partitions(rows.select(*self.spec.columns).unionByName(kept), clear=emptied)
 
     def delete_partitions(self, keys: DataFrame) -> None:
         """Delete the partitions whose value occurs in ``keys``, without reading their rows."""
-        self._drop(self._stored_partitions(among=keys))
-
-    def merge(self, rows: DataFrame, on: Sequence[str], keys: JoinSide | None = None) -> None:
-        """Replace the stored rows that match one of ``keys`` on the columns ``on`` by ``rows``.
+        self._drop(self.partitions(among=keys))
 
-        The keys default to those of ``rows``; a key without rows is a plain delete. They must
-        include the partition column: only partitions that hold a key are read and rewritten.
-        """
-        rows = checkpoint(rows.select(*self.spec.columns))
-        keys = keys or JoinSide.of(rows.select(*on).distinct())
-        touched = self.read_partitions(self._stored_partitions(among=keys.rows))
-        merged = rows.unionByName(touched.join(keys.hinted, list(on), "left_anti"))
-        key = self.spec.partition_by
-        emptied = self._stored_partitions(
-            among=keys.rows.select(key).distinct().subtract(merged.select(key).distinct())
-        )
-        self.overwrite(merged)
-        self._drop(emptied)
+    def delete_all(self) -> None:
+        """Delete every row and keep the table."""
+        if self._key:
+            self._drop(self.partitions())
+        elif self.exists():
+            self._insert(self.spark.sql(_no_rows(self.spec.columns)), overwrite=True)
 
     def _create(self, location: str | None = None) -> None:
         columns = ", ".join(f"{name} {kind}" for name, kind in self.spec.columns.items())
@@ -124,27 +146,30 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self._file_format}",
             "OPTIONS (partitionOverwriteMode 'dynamic')",
         ]
-        if self.spec.partition_by:
-            clauses.append(f"PARTITIONED BY ({self.spec.partition_by})")
+        if self._key:
+            clauses.append(f"PARTITIONED BY ({self._key})")
         if location:
             clauses.append("LOCATION :location")
         self.spark.sql(" ".join(clauses), {"location": location} if location else None)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files for a small partition, and as many tasks as it takes for a large one."""
-        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
+        return rows.hint("rebalance", self._key) if self._key else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if not self.exists():
             self._create()
-        elif overwrite and self.spec.partition_by:
-            self._require_dynamic_overwrite()
+        elif overwrite and self._key:
+            self._require_partition_overwrite()
         by_position = rows.selectExpr(*self.spark.table(self.name).columns)
         by_position.write.insertInto(self.name, overwrite=overwrite)
 
-    def _require_dynamic_overwrite(self) -> None:
-        """In static mode, which a table created elsewhere may have, all partitions would go."""
-        stored = self._description().get("storage_properties", {})
+    def _require_partition_overwrite(self) -> None:
+        """A table created elsewhere may be set up so that an overwrite takes all of its rows."""
+        description = self._description()
+        if [name.lower() for name in description.get("partition_columns", [])] != [self._key]:
+            raise ValueError(f"{self.name} must be partitioned by {self._key}")
+        stored = description.get("storage_properties", {})
         options = {name.lower(): value for name, value in stored.items()}
         mode = options.get("partitionoverwritemode", self.spark.conf.get(_OVERWRITE_SETTING))
         if mode.lower() != "dynamic":
@@ -153,39 +178,23 @@ class Table:
     def _description(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
 
-    def _stored_partitions(self, among: DataFrame | None = None) -> list[str]:
-        """Partition values from the catalog, so never more of them than it holds in any case."""
-        if not self.exists():
-            return []
-        key = self.spec.partition_by
-        # Folder names are percent-encoded, but a plus sign stands for itself.
-        value = "url_decode(replace(substring_index(partition, '=', -1), '+', '%2B'))"
-        stored = self.spark.sql(f"SHOW PARTITIONS {self.name}").selectExpr(
-            f"coalesce(nullif({value}, '{_EMPTY_PARTITION}'), '') AS {key}"
-        )
-        if among is not None:
-            stored = stored.join(among.select(key).distinct(), key, "left_semi")
-        return [value for (value,) in stored.collect()]
-
     def _drop(self, values: Sequence[str]) -> None:
         if not values:
             return
-        key = self.spec.partition_by
         values = [value or _EMPTY_PARTITION for value in values]
         if self._description()["type"] != "MANAGED":
-            self._empty_folders(values)
+            self._overwrite_with_nothing(values)
         for batch in batched(values, _DROPS_PER_STATEMENT):
             arguments = {f"value{place}": value for place, value in enumerate(batch)}
-            partitions = ", ".join(f"PARTITION ({key} = :{name})" for name in arguments)
+            partitions = ", ".join(f"PARTITION ({self._key} = :{name})" for name in arguments)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}", arguments)
 
-    def _empty_folders(self, values: Sequence[str]) -> None:
-        """A dropped partition of an external table keeps its files, and could be attached again."""
-        key = self.spec.partition_by
-        nothing = _no_rows({name: kind for name, kind in self.spec.columns.items() if name != key})
+    def _overwrite_with_nothing(self, values: Sequence[str]) -> None:
+        """A dropped partition of an external table keeps its rows, and could be attached again."""
+        cells = {name: kind for name, kind in self.spec.columns.items() if name != self._key}
+        overwrite = f"INSERT OVERWRITE {self.name} PARTITION ({self._key} = :value)"
         for value in values:
-            statement = f"INSERT OVERWRITE {self.name} PARTITION ({key} = :value) {nothing}"
-            self.spark.sql(statement, {"value": value})
+            self.spark.sql(f"{overwrite} {_no_rows(cells)}", {"value": value})
 
 
 def _no_rows(columns: Mapping[str, str]) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricedock.operators.cleaning import union_all
 from pricedock.operators.joins import JoinSide
 from pricedock.sinks.tables import Table, TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
@@ -24,11 +23,16 @@ def for_each_batch(
     It polls at the interval ``every``, such as ``"1 minute"``. Without one it handles what has
     arrived and then stops.
     """
+    spark, view = warehouse.spark, f"{warehouse.schema}_{name}"
 
     def in_warehouse_session(batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own copy of the session, whose writes would leave the
-        # file listings cached by the warehouse's session out of date.
-        handle(union_all([warehouse.spark.range(0).select().limit(0), batch]), batch_id)
+        # file listings cached by the warehouse's session out of date. A global view hands it over.
+        batch.createOrReplaceGlobalTempView(view)
+        try:
+            handle(spark.table(f"global_temp.`{view}`"), batch_id)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
 
     writer = stream.writeStream.foreachBatch(in_warehouse_session)
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -46,21 +50,32 @@ class Delivery:
     """One micro-batch of rows that belong to files, some of which earlier batches had as well.
 
     A row can only repeat within its own file. An index of which batches touched which file thus
-    names the few partitions that can hold a repeat, however long ago they were written, and the
-    work of a batch does not grow with the rows stored so far.
+    names the few partitions that can hold a repeat, however long ago they were written, and no
+    others are read.
     """
 
     def __init__(self, stream_name: str, warehouse: Warehouse, batch: DataFrame, batch_id: int):
         self.batch_id = str(batch_id)
         index = warehouse.table(TableSpec(f"{stream_name}_index", strings("item_id", "batch_id")))
         items = JoinSide.of(batch.select("item_id").distinct())
-        earlier = index.read().join(items.hinted, "item_id", "left_semi").select("batch_id")
-        self._partitions = [self.batch_id, *(value for (value,) in earlier.distinct().collect())]
-        self._of_these_items = items.prefilter("item_id")
-        # Indexed before any row is stored, so the index never lacks a partition.
+        self._of_these_items = items.filter_by("item_id")
+        touched = index.read().transform(self._of_these_items).select("batch_id").distinct()
+        self._partitions = [value for (value,) in touched.collect()]
+        # Indexed before any row is stored, so a batch that is run again finds its own partition.
         index.append(items.rows.withColumn("batch_id", F.lit(self.batch_id)))
 
     def add_unseen(self, table: Table, rows: DataFrame) -> None:
-        """Store those of the distinct, null-free ``rows`` that the batch table lacks."""
-        seen = self._of_these_items(table.read_partitions(self._partitions))
-        table.write_partition(self.batch_id, rows.join(seen, rows.columns, "left_anti"))
+        """Store each of the ``rows`` that the batch table lacks, once.
+
+        One aggregate over new and stored rows drops repeats and known rows in a single shuffle.
+        """
+        columns = rows.columns
+        stored = table.read_partitions(self._partitions).transform(self._of_these_items)
+        unseen = (
+            rows.selectExpr(*columns, "false AS is_stored")
+            .union(stored.selectExpr(*columns, "true AS is_stored"))
+            .groupBy(columns)
+            .agg(F.expr("bool_or(is_stored) AS is_stored"))
+            .where("NOT is_stored")
+        )
+        table.write_partition(self.batch_id, unseen)

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricedock.functions.csv_text import field_count
 from pricedock.layout import HEADER_LINE, PRICE_COLUMNS
-from pricedock.operators.csv_files import clean_lines
-from pricedock.operators.sheets import price_sheets, workbook_price_rows, workbook_verdicts
+from pricedock.operators.csv_files import line_rows
+from pricedock.operators.sheets import price_sheets, sheet_price_rows, workbook_verdicts
 from pricedock.session import side_by_side
 from pricedock.sinks.tables import strings
 from pricedock.sinks.warehouse import Warehouse
@@ -41,8 +41,8 @@ def stage_csv_lines(
         delivery = Delivery(CSV_STAGING.name, warehouse, data, batch_id)
         side_by_side(
             warehouse.spark,
-            partial(delivery.add_unseen, staging, clean_lines(data.where(fits))),
-            partial(delivery.add_unseen, quarantine, bad.distinct()),
+            partial(delivery.add_unseen, staging, line_rows(data.where(fits))),
+            partial(delivery.add_unseen, quarantine, bad),
         )
 
     return for_each_batch(CSV_STAGING.name, lines, warehouse, stage, every)
@@ -59,8 +59,9 @@ def stage_workbooks(
         delivery = Delivery(WORKBOOK_STAGING.name, warehouse, batch, batch_id)
         side_by_side(
             warehouse.spark,
-            partial(delivery.add_unseen, staging, workbook_price_rows(batch)),
+            partial(delivery.add_unseen, staging, sheet_price_rows(batch)),
             partial(delivery.add_unseen, quarantine, bad),
         )
 
-    return for_each_batch(WORKBOOK_STAGING.name, price_sheets(sheet_ranges), warehouse, stage, every)
+    sheets = price_sheets(sheet_ranges)
+    return for_each_batch(WORKBOOK_STAGING.name, sheets, warehouse, stage, every)
