@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -18,4 +19,5 @@ def with_holdout(prices: DataFrame) -> DataFrame:
 
     The split is by code, so that near-copies of a test row in other types cannot be learned from.
     """
-    return prices.selectExpr("*", "mod(crc32(binary(coalesce(geneva_sycode, ''))), 5) = 0 AS is_test")
+    fifth = F.expr("mod(crc32(binary(coalesce(geneva_sycode, ''))), 5)")
+    return prices.withColumn("is_test", fifth == 0)

@@ -29,5 +29,5 @@ def with_deviation(prices: DataFrame) -> DataFrame:
         " + ".join(f"int({name}_micros > 0)" for name in QUOTE_COLUMNS) + " AS n_quotes",
         " + ".join(f"{name}_micros" for name in QUOTE_COLUMNS) + " AS quote_sum",
     )
-    gap = "if(ag_mark_micros > 0 AND n_quotes > 0, abs(ag_mark_micros * n_quotes - quote_sum), NULL)"
-    return quoted.selectExpr("*", f"{gap} AS gap").selectExpr("*", "try_divide(gap, quote_sum) AS deviation")
+    gap = F.expr("abs(nullif(ag_mark_micros * n_quotes, 0) - quote_sum)")
+    return quoted.withColumn("gap", gap).selectExpr("*", "try_divide(gap, quote_sum) AS deviation")

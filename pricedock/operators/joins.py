@@ -15,6 +15,8 @@ from pricedock.session import checkpoint
 BROADCAST_SETTING = "spark.pricedock.broadcastMaxBytes"
 _BROADCAST_MAX_BYTES = 64 << 20
 _LITERALS_MAX_BYTES = 16 << 10
+# A Bloom filter has at most this many rows of two numbers, 32 MB in all, however many keys.
+_BLOOM_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -51,20 +53,30 @@ class JoinSide:
         """The rows, to be passed to ``join``."""
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
-    def filter_by(self, key: str) -> Callable[[DataFrame], DataFrame]:
-        """A transformation that keeps the rows whose ``key`` occurs here.
+    def prefilter(self, key: str) -> Callable[[DataFrame], DataFrame]:
+        """A transformation that drops rows whose ``key`` does not occur here, without a shuffle.
 
         A handful of keys, such as the files of one run, is pushed into the scan and skips row
-        groups there. More keys take a semi join.
+        groups there. Of keys too many to broadcast only a Bloom filter is, which lets some other
+        rows pass: it saves work, but does not replace the join.
         """
         keys = self.rows.select(key)
-        if self.is_small and self.max_bytes <= _LITERALS_MAX_BYTES:
-            is_wanted = F.col(key).isin([value for (value,) in keys.collect()])
-            return lambda table: table.where(is_wanted)
-        wanted = self.reduced_to(keys if self.is_small else splittable(keys.distinct()))
-        return lambda table: table.join(wanted.hinted, key, "left_semi")
+        if not self.is_small:
+            return _bloom_filter(keys, key)
+        if self.max_bytes > _LITERALS_MAX_BYTES:
+            return lambda table: table.join(F.broadcast(keys), key, "left_semi")
+        is_wanted = F.col(key).isin([value for (value,) in keys.collect()])
+        return lambda table: table.where(is_wanted)
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
     """An aggregate, to be joined on its own key without being measured first."""
     return aggregate.hint("rebalance")
+
+
+def _bloom_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    word = f"pmod(shiftright(xxhash64({key}), 6), {_BLOOM_WORDS})"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    masks = keys.groupBy(F.expr(f"{word} AS bloom_word")).agg(F.expr(f"bit_or({bit}) AS bloom"))
+    may_occur = F.expr(f"{word} = bloom_word AND (bloom & {bit}) != 0")
+    return lambda table: table.join(F.broadcast(masks), may_occur, "left_semi")

@@ -1,33 +1,48 @@
 """CSV records whose quoted cells run over several lines.
 
-Whether a line starts a record depends on every line before it, yet a file may be too large for
-one task. So files are cut into blocks of lines. Each block is read twice over, as if it were
-entered outside quotes and as if inside. One summary row per block then settles which of the two
-holds and how many records came before.
+Whether a line starts a record depends on every line before it, yet a file may be too large for one
+task. The way out is that a reader has just two states: 0 outside quotes and 1 inside. Any stretch
+of lines can be summed up, for both states it may be entered in, by the state it ends in and the
+number of records it starts. That is done for words of 64 lines and again for blocks of words. A
+pass over each file's blocks then settles which case holds, and no text has to be sorted.
+
+Arrays in this module hold one value for each state of entry.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedock.functions.csv_text import is_unclosed, split_fields
-
-BLOCK_LINES = 1 << 14
+from pricedock.functions.csv_text import closes_quote, is_unclosed, split_fields
+from pricedock.operators.joins import JoinSide
+from pricedock.operators.line_masks import BIT, WORD, line_masks
+from pricedock.session import checkpoint
 
-_LINES_OF_BLOCK = "PARTITION BY item_id, block ORDER BY line_no"
-_BLOCKS_OF_FILE = "PARTITION BY item_id ORDER BY block"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+BLOCK_WORDS = 1 << 14
 
 
-def multiline_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def multiline_records(lines: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per record, numbered within its file, with its first and last line and its fields.
 
     The pieces of a cell are joined with nothing between them. If a file ends inside quotes, its
     last record keeps the text read so far and is marked ``unclosed``.
     """
-    numbered = _number_records(lines, block_lines)
-    single = numbered.where("is_whole").selectExpr(
-        "item_id", "record_no", "line_no AS first_line", "line_no AS last_line", "text"
+    words = JoinSide.of(_settled_words(lines, block_words))
+    numbered = (
+        lines.withColumn("word", F.expr(WORD))
+        .join(words.hinted, ["item_id", "word"])
+        .selectExpr(
+            "item_id",
+            f"records_before + bit_count(shiftleft(starts, 63 - {BIT})) AS record_no",
+            "line_no",
+            "coalesce(line_text, '') AS text",
+            f"bit_get(starts & ~ends_quoted, {BIT}) = 1 AS is_whole",
+        )
+    )
+    single = (
+        numbered.where("is_whole")
+        .distinct()
+        .selectExpr("item_id", "record_no", "line_no AS first_line", "line_no AS last_line", "text")
+        .withColumn("unclosed", F.lit(False))
     )
     joined = (
         numbered.where("NOT is_whole")
@@ -35,78 +50,77 @@ def multiline_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
         .agg(
             F.expr("min(line_no) AS first_line"),
             F.expr("max(line_no) AS last_line"),
-            F.expr("concat_ws('', sort_array(collect_list(struct(line_no, text))).text) AS text"),
+            F.expr("concat_ws('', sort_array(collect_set(struct(line_no, text))).text) AS text"),
         )
         .withColumn("unclosed", is_unclosed("text"))
         .withColumn("text", F.expr("""if(unclosed, text || '"', text)"""))
     )
-    records = single.withColumn("unclosed", F.lit(False)).unionByName(joined)
-    return records.withColumn("fields", split_fields("text")).select(
-        "item_id", "record_no", "first_line", "last_line", "fields", "unclosed"
-    )
+    records = single.unionByName(joined).withColumn("fields", split_fields("text"))
+    return records.select("item_id", "record_no", "first_line", "last_line", "fields", "unclosed")
 
 
-def _number_records(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Each distinct line with its ``record_no``, and ``is_whole`` if it is a record by itself."""
-    steps = (
-        lines.selectExpr("item_id", "line_no", "coalesce(line_text, '') AS text")
-        .distinct()
-        .withColumns(
-            {
-                "block": F.expr(f"line_no div {block_lines}"),
-                "opens": is_unclosed("text"),
-                "stays_open": F.expr("""NOT contains(text, '"')""")
-                | is_unclosed("""concat('"', text)"""),
-            }
-        )
+def _settled_words(lines: DataFrame, block_words: int) -> DataFrame:
+    """Per word: the records before it, and masks of the lines that start one or end in quotes."""
+    in_blocks = _words(lines).selectExpr("*", f"word div {block_words} AS block")
+    words = checkpoint(_walk(in_blocks, "PARTITION BY item_id, block ORDER BY word"))
+    summaries = words.groupBy("item_id", "block").agg(
+        F.expr(f"{_per_state('max_by(exit[entry[{state}]], word)')} AS exit"),
+        F.expr(f"{_per_state('sum(n_starts[entry[{state}]])')} AS n_starts"),
     )
-    scanned = _track_quotes(steps, _LINES_OF_BLOCK).selectExpr(
-        "*",
-        f"count_if(NOT quoted_if_closed) OVER ({_LINES_OF_BLOCK} {_SO_FAR}) AS starts_if_closed",
-        f"count_if(NOT quoted_if_open) OVER ({_LINES_OF_BLOCK} {_SO_FAR}) AS starts_if_open",
+    blocks = _walk(summaries, "PARTITION BY item_id ORDER BY block").selectExpr(
+        "item_id", "block", "entry[0] AS block_entry", "n_before[0] AS n_before_block"
     )
-    return scanned.join(_block_entries(scanned), ["item_id", "block"]).selectExpr(
+    return words.join(blocks, ["item_id", "block"]).selectExpr(
         "item_id",
-        "line_no",
-        "text",
-        "records_before + if(entered_open, starts_if_open, starts_if_closed) AS record_no",
-        "NOT (opens OR if(entered_open, quoted_if_open, quoted_if_closed)) AS is_whole",
+        "word",
+        "n_before_block + n_before[block_entry] AS records_before",
+        "starts[entry[block_entry]] AS starts",
+        "ends_quoted[entry[block_entry]] AS ends_quoted",
     )
 
 
-def _block_entries(scanned: DataFrame) -> DataFrame:
-    """Per block, whether it is entered inside quotes and how many records start before it."""
-    blocks = scanned.groupBy("item_id", "block").agg(
-        F.expr("max_by(if(quoted_if_closed, stays_open, opens), line_no) AS opens"),
-        F.expr("max_by(if(quoted_if_open, stays_open, opens), line_no) AS stays_open"),
-        F.expr("max(starts_if_closed) AS starts_if_closed"),
-        F.expr("max(starts_if_open) AS starts_if_open"),
+def _words(lines: DataFrame) -> DataFrame:
+    """Each word read line by line. A line number that is not in use leaves the state as it is."""
+    masks = line_masks(
+        lines,
+        ["item_id"],
+        used=F.lit(True),
+        opening=is_unclosed("line_text"),
+        closing=closes_quote("line_text"),
     )
-    starts = "if(quoted_if_closed, starts_if_open, starts_if_closed)"
-    return _track_quotes(blocks, _BLOCKS_OF_FILE).selectExpr(
-        "item_id",
-        "block",
-        "quoted_if_closed AS entered_open",
-        f"coalesce(sum({starts}) OVER ({_BLOCKS_OF_FILE} {_BEFORE}), 0) AS records_before",
+    line_by_line = """aggregate(sequence(0, 63), 0L, (mask, place) -> mask | (shiftleft(1L, place)
+        & if(bit_get(shiftleft(mask, 1) | {state}, place) = 1, ~closing, opening)))"""
+    never_changes = "if({state} = 0, opening, closing) = 0"
+    ends_quoted = f"if({never_changes}, -{{state}}L, {line_by_line})"
+    starts = "used & ~(shiftleft(ends_quoted[{state}], 1) | {state})"
+    return (
+        masks.selectExpr("item_id", "word", "used", f"{_per_state(ends_quoted)} AS ends_quoted")
+        .selectExpr("item_id", "word", "ends_quoted", f"{_per_state(starts)} AS starts")
+        .selectExpr(
+            "*",
+            f"{_per_state('bit_get(ends_quoted[{state}], 63)')} AS exit",
+            f"{_per_state('bit_count(starts[{state}])')} AS n_starts",
+        )
     )
 
 
-def _track_quotes(steps: DataFrame, window: str) -> DataFrame:
-    """Add whether each step begins inside quotes, had its window begun outside or inside them.
+def _walk(steps: DataFrame, order: str) -> DataFrame:
+    """Add the ``entry`` state of each word or block, and ``n_before``: the records started so far.
 
-    A step, be it a line or a block, ``opens`` if it ends inside quotes when entered outside, and
-    ``stays_open`` if it does so when entered inside. Where the two agree the step resets the
-    state; otherwise it keeps or flips it. So the state before a step is that of the last reset,
-    flipped once for every flip since.
+    A step resets the state if its ``exit`` is the same for both entries; otherwise it keeps or
+    flips it. So a step is entered in the state of the last reset, flipped once per flip since.
     """
-    flips = f"count_if(opens AND NOT stays_open) OVER ({window} {_BEFORE})"
-    reset = f"last(if(opens = stays_open, int(opens) - flips, NULL), true) OVER ({window} {_BEFORE})"
+    before = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reset = f"last(if(exit[0] = exit[1], exit[0] - flips, NULL), true) {before}"
+    entry = "int((coalesce(reset, {state}) + flips) & 1)"
+    n_before = f"coalesce(sum(n_starts[entry[{{state}}]]) {before}, 0)"
     return (
-        steps.withColumn("flips", F.expr(flips))
-        .withColumn("reset", F.expr(reset))
-        .selectExpr(
-            "* EXCEPT (flips, reset)",
-            "((coalesce(reset, 0) + flips) & 1) = 1 AS quoted_if_closed",
-            "((coalesce(reset, 1) + flips) & 1) = 1 AS quoted_if_open",
-        )
+        steps.selectExpr("*", f"count_if(exit[0] > exit[1]) {before} AS flips")
+        .selectExpr("*", f"{reset} AS reset")
+        .selectExpr("* EXCEPT (flips, reset)", f"{_per_state(entry)} AS entry")
+        .selectExpr("*", f"{_per_state(n_before)} AS n_before")
     )
+
+
+def _per_state(template: str) -> str:
+    return f"array({template.format(state=0)}, {template.format(state=1)})"

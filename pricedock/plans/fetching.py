@@ -28,6 +28,8 @@ from pricedock.sources.store import (
 )
 
 RANGE_BYTES = 8 << 20
+# A file whose descriptor states no size is asked for in one range.
+_NO_END = 1 << 62
 
 _OUTCOME = "if(status = 200, 'landed', 'http_' || status)"
 
@@ -72,7 +74,8 @@ class Fetcher:
         ``kind`` is ``sheet_list``, ``sheet_range``, ``descriptor`` or ``content``. ``outcome`` is
         ``landed``, ``http_<status>``, ``no_link``, ``wrong_size`` or ``not_utf8``.
         """
-        items = checkpoint(manifest_files(runs).where("is_read").select("route", "item_id").distinct())
+        files = manifest_files(runs).where("is_read")
+        items = checkpoint(files.select("route", "item_id").distinct())
         lookups, workbooks, csv_files = (
             items.where(f"route = '{route}'").select("item_id") for route in (LOOKUP, WORKBOOK, CSV)
         )
@@ -121,26 +124,11 @@ class Fetcher:
         last_start = "greatest(coalesce(size, 0) - 1, 0)"
         ranges = links.selectExpr(
             "*", f"explode(sequence(0L, {last_start}, {self._range_bytes}L)) AS start"
-        ).selectExpr("*", f"if(size IS NULL, {1 << 62}, start + {self._range_bytes}) AS end")
+        ).selectExpr("*", f"if(size IS NULL, {_NO_END}, start + {self._range_bytes}) AS end")
         parts = checkpoint(fetch_line_ranges(self._store, ranges)).withColumn(
             "lines", split_lines(decode_utf8("body"))
         )
-        of_file = "OVER (PARTITION BY item_id)"
-        measured = parts.selectExpr(
-            "item_id", "size", "start", "status", "length(body) AS n", "array_size(lines) AS n_lines"
-        ).selectExpr(
-            "item_id",
-            "start",
-            "sum(n_lines) OVER (PARTITION BY item_id ORDER BY start) - n_lines AS lines_before",
-            f"sum(n) {of_file} AS n_bytes",
-            f"""CASE WHEN bool_or(status != 200) {of_file}
-                         THEN 'http_' || max(nullif(status, 200)) {of_file}
-                     WHEN sum(n) {of_file} != size THEN 'wrong_size'
-                     WHEN bool_or(n_lines IS NULL) {of_file} THEN 'not_utf8'
-                     ELSE 'landed'
-                END AS outcome""",
-        )
-        judged = JoinSide.of(measured)
+        judged = JoinSide.of(_judged_parts(parts))
         lines = (
             parts.join(judged.where("outcome = 'landed'").hinted, ["item_id", "start"])
             .selectExpr("item_id", "lines_before", "posexplode(lines) AS (pos, line_text)")
@@ -162,6 +150,26 @@ class Fetcher:
         append_landed(delivered, self._folder, name)
 
 
+def _judged_parts(parts: DataFrame) -> DataFrame:
+    """For each part of a download, the lines before it and the ``outcome`` of its whole file."""
+    of_file = "OVER (PARTITION BY item_id)"
+    measured = parts.selectExpr(
+        "* EXCEPT (body, lines)", "length(body) AS part_bytes", "array_size(lines) AS n_lines"
+    )
+    return measured.selectExpr(
+        "item_id",
+        "start",
+        "sum(n_lines) OVER (PARTITION BY item_id ORDER BY start) - n_lines AS lines_before",
+        f"sum(part_bytes) {of_file} AS n_bytes",
+        f"""CASE WHEN bool_or(status != 200) {of_file}
+                     THEN 'http_' || max(nullif(status, 200)) {of_file}
+                 WHEN sum(part_bytes) {of_file} != size THEN 'wrong_size'
+                 WHEN bool_or(n_lines IS NULL) {of_file} THEN 'not_utf8'
+                 ELSE 'landed'
+            END AS outcome""",
+    )
+
+
 def _listed_sheets(sheet_lists: DataFrame) -> DataFrame:
     return sheet_catalog(sheet_lists).select(SHEET_KEY).dropna().distinct()
 

@@ -22,6 +22,7 @@ from pricedock.plans.stages import (
 )
 from pricedock.session import checkpoint
 from pricedock.sinks.tables import Table, TableSpec, strings
+from pricedock.sinks.warehouse import Warehouse
 from pricedock.sources.landing import Landing
 
 # Both price histories are partitioned by month, so a new load leaves earlier months untouched.
@@ -49,6 +50,13 @@ _MONTH_END_KEY = ["price_type", "date_as_of"]
 _SECURITY_KEY = ["geneva_sycode", "price_type"]
 
 
+def update_histories(landing: Landing, warehouse: Warehouse) -> None:
+    """Bring the archive, the month-end history and the trader history up to the landed runs."""
+    archive_runs(warehouse.table(PRICE_ARCHIVE), landing, landing.load_runs)
+    backfill_month_ends(warehouse.table(MONTH_END_HISTORY), landing)
+    warehouse.table(TRADER_HISTORY).refresh(trader_assignments(landing))
+
+
 def start_archive(archive: Table, prices: DataFrame) -> None:
     """Create the archive, unless it exists, from prices whose run and file are not known."""
     unknown = "bigint(NULL) AS run_id", "string(NULL) AS file_name", "'' AS run_month"

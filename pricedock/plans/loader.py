@@ -11,7 +11,7 @@ One loader at a time may write to a warehouse.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -27,7 +27,7 @@ from pricedock.plans.stages import checked_files, of_last_stage, stamped_rows, w
 from pricedock.session import checkpoint, side_by_side
 from pricedock.sinks.tables import TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
-from pricedock.sources.landing import Landing
+from pricedock.sources.landing import Landing, one_run
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +81,7 @@ class Loader:
 
         Returns the row totals, or raises :class:`RunFailed` so that a scheduler notices.
         """
-        run = self.warehouse.spark.sql(
-            "SELECT bigint(?) AS run_id, ? AS triggered_at, string(?) AS manifest",
-            [run_id, triggered_at or datetime.now(UTC), manifest],
-        )
+        run = one_run(self.warehouse.spark, manifest, run_id, triggered_at)
         faults = self.apply(run).faults.collect()
         totals = self.totals()
         if faults:

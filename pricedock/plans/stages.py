@@ -39,12 +39,12 @@ def checked_files(
 ) -> DataFrame:
     """Manifest ``files`` of the given routes with their faults, dates and stage status.
 
-    Without ``files``, those of all landed runs are checked. If they are too many to broadcast,
-    every landed item is judged where it lies, which is cheaper than a shuffle to pick some out.
+    Without ``files``, those of all landed runs are checked against the whole landing area.
     """
-    named = manifest_files(landing.load_runs) if files is None else files.rows
-    if files is not None and files.is_small:
-        landing = landing.through(files.filter_by("item_id"))
+    if files is None:
+        named = manifest_files(landing.load_runs)
+    else:
+        named, landing = files.rows, landing.through(files.prefilter("item_id"))
     lines = landing.csv_lines if CSV in routes else None
     return check_files(named, item_verdicts(landing.sheet_lists, landing.sheet_ranges, lines))
 
@@ -85,8 +85,8 @@ def of_last_stage(files: DataFrame, *keys: str) -> DataFrame:
 def item_rows(
     landing: Landing, files: JoinSide, routes: Collection[str] = PRICE_STAGES
 ) -> DataFrame:
-    """The price rows of the items that the sound ``files`` name, repeats included."""
-    landing = landing.through(files.filter_by("item_id"))
+    """The price rows of at least the items that the sound ``files`` name, repeats included."""
+    landing = landing.through(files.prefilter("item_id"))
     by_route = {}
     if WORKBOOK in routes:
         by_route[WORKBOOK] = sheet_price_rows(landing.sheet_ranges)

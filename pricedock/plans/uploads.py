@@ -34,7 +34,7 @@ def load_uploads(landing: Landing, warehouse: Warehouse) -> None:
     quarantine.refresh(rejected.rows.withColumnRenamed("fault", "reason"))
     log.info("uploads that were not loaded are listed in %s", quarantine.name)
 
-    records = download_records(landing.csv_downloads.transform(accepted.filter_by("download_url")))
+    records = download_records(landing.csv_downloads.transform(accepted.prefilter("download_url")))
     rows = clean_lines(records, "download_url").join(accepted.hinted, "download_url")
     warehouse.prices.replace_partitions(rows, clear=without_rows(accepted.rows))
 

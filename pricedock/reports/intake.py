@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedock.functions.cells import column_name, displayed_date, iso_date, number
-from pricedock.functions.csv_text import has_content, split_fields
+from pricedock.functions.csv_text import first_field, has_content, split_fields
 from pricedock.functions.json_values import scalar_grid
 from pricedock.functions.times import utc_date
 from pricedock.layout import (
@@ -19,12 +19,14 @@ from pricedock.layout import (
 from pricedock.operators.cleaning import IS_FILLED, union_all
 from pricedock.operators.csv_files import clean_lines, csv_verdicts
 from pricedock.operators.joins import splittable
+from pricedock.operators.line_masks import line_masks
 from pricedock.operators.sheets import (
     DATA_ROWS,
     price_sheets,
     sound_price_grids,
     workbook_price_rows,
 )
+from pricedock.session import checkpoint
 
 # 2^14 registers give a relative standard error of 0.8% in at most 8 KB per sketch.
 _SKETCH_LOG_SIZE = 14
@@ -70,8 +72,9 @@ def header_drift(sheet_ranges: DataFrame, csv_lines: DataFrame) -> DataFrame:
 
     Cells are loaded by position, so a renamed or swapped header means prices in the wrong column.
     """
+    sheet_header = scalar_grid("payload", "values")[0]
     of_workbooks = price_sheets(sheet_ranges).select(
-        F.lit(WORKBOOK).alias("route"), "item_id", scalar_grid("payload", "values")[0].alias("found")
+        F.lit(WORKBOOK).alias("route"), "item_id", sheet_header.alias("found")
     )
     of_csv_files = csv_lines.where(f"line_no = {HEADER_LINE}").select(
         F.lit(CSV).alias("route"), "item_id", split_fields("line_text").alias("found")
@@ -171,20 +174,19 @@ def approx_distinct_securities(csv_lines: DataFrame) -> DataFrame:
 
     Each day is summed up in a HyperLogLog sketch, and the overall figure comes from their union.
     """
-    coded = (
-        csv_lines.where(f"line_no > {HEADER_LINE}")
-        .select(
-            "item_id",
-            "line_no",
-            utc_date("landed_at").alias("day"),
-            F.explode(F.slice(split_fields("line_text"), 1, 1)).alias("code"),
-        )
-        .where("code != ''")
-        .distinct()
+    coded = csv_lines.where(f"line_no > {HEADER_LINE}").withColumns(
+        {"day": utc_date("landed_at"), "code": first_field("line_text")}
+    )
+    has_code = F.expr("code != ''")
+    counts = (
+        line_masks(coded, ["day", "item_id"], with_code=has_code)
+        .groupBy("day")
+        .agg(F.expr("sum(bit_count(with_code)) AS n_lines"))
     )
-    days = coded.groupBy("day").agg(
-        F.expr("count(*) AS n_lines"), F.expr(f"hll_sketch_agg(code, {_SKETCH_LOG_SIZE}) AS sketch")
+    sketches = coded.groupBy("day").agg(
+        F.hll_sketch_agg(F.when(has_code, F.col("code")), _SKETCH_LOG_SIZE).alias("sketch")
     )
+    days = checkpoint(counts.where("n_lines > 0").join(sketches, "day"))
     per_day = days.selectExpr(
         "string(day) AS period", "n_lines", "hll_sketch_estimate(sketch) AS approx_codes"
     )
@@ -206,11 +208,10 @@ def _workbook_rows_read(sheet_ranges: DataFrame) -> DataFrame:
 
 
 def _csv_rows_read(csv_lines: DataFrame) -> DataFrame:
+    data = csv_lines.where(f"line_no > {HEADER_LINE}")
     counted = (
-        csv_lines.where(f"line_no > {HEADER_LINE}")
-        .select("item_id", "line_no", has_content("line_text").alias("is_filled"))
-        .distinct()
+        line_masks(data, ["item_id"], seen=F.lit(True), filled=has_content("line_text"))
         .groupBy("item_id")
-        .agg(F.expr("count(*) AS n_read"), F.expr("count_if(is_filled) AS n_filled"))
+        .agg(F.expr("sum(bit_count(seen)) AS n_read"), F.expr("sum(bit_count(filled)) AS n_filled"))
     )
     return csv_verdicts(csv_lines).where("fault IS NULL").join(counted, "item_id", "left")

@@ -125,8 +125,8 @@ def unchanged_reloads(landing: Landing) -> DataFrame:
         )
         .withColumn("stage_no", stage_number("route"))
     )
-    successive = with_previous(loads, ["price_type"], ["triggered_at", "run_id", "stage_no"])
-    alike = checkpoint(successive.where("n_rows = previous.n_rows AND checksum = previous.checksum"))
+    paired = with_previous(loads, ["price_type"], ["triggered_at", "run_id", "stage_no"])
+    alike = checkpoint(paired.where("n_rows = previous.n_rows AND checksum = previous.checksum"))
     return alike.join(_differing_loads(landing, alike), _LOAD_KEY, "left_anti").selectExpr(
         *_LOAD_KEY,
         "previous.run_id AS previous_run_id",

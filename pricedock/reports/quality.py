@@ -127,8 +127,8 @@ def security_identity_groups(prices: DataFrame) -> DataFrame:
         .select("node", "identifier")
         .distinct()
     )
-    shared = claims.groupBy("identifier").agg(F.expr("min(node) AS b"), F.expr("count(*) AS n"))
-    edges = claims.join(splittable(shared.where("n > 1")), "identifier").selectExpr("node AS a", "b")
+    hubs = claims.groupBy("identifier").agg(F.expr("min(node) AS b"), F.expr("count(*) AS n"))
+    edges = claims.join(splittable(hubs.where("n > 1")), "identifier").selectExpr("node AS a", "b")
 
     members = checkpoint(connected_components(edges))
     groups = members.groupBy("component").agg(

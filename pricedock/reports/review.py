@@ -21,17 +21,26 @@ _QUANTILE_ACCURACY = 2000
 def prices_for_review(
     prices: DataFrame, pricing_days: DataFrame, exclusions: DataFrame, traders: DataFrame
 ) -> DataFrame:
-    """The prices that are not excluded, each with its ``traders`` and its month's due days."""
+    """The prices that are not excluded, each with its ``traders`` and its month's due days.
+
+    The lookups are first folded into one row per code and month end, so no price is multiplied.
+    """
     calendar = (
         pricing_days.fillna("")
         .where("me_date != ''")
         .groupBy(F.expr("me_date AS date_as_of"))
         .agg(F.expr("min(struct(day1, day2)) AS due"))
     )
+    codes = (
+        union_all([_assignments(traders), _excluded(exclusions).selectExpr("*", "true AS is_out")])
+        .groupBy("geneva_sycode")
+        .agg(F.expr("sort_array(collect_set(trader)) AS traders"), F.expr("max(is_out) AS is_out"))
+    )
     return (
-        _assigned(prices, exclusions, traders)
+        prices.join(JoinSide.of(codes).hinted, "geneva_sycode", "left")
+        .where("is_out IS NULL")
         .join(JoinSide.of(calendar).hinted, "date_as_of", "left")
-        .select(*PRICE_TABLE_COLUMNS, "traders", "due.day1", "due.day2")
+        .selectExpr(*PRICE_TABLE_COLUMNS, "coalesce(traders, array()) AS traders", "due.*")
     )
 
 
@@ -40,20 +49,29 @@ def mark_deviations_by_trader(
 ) -> DataFrame:
     """Per trader and type, how far marks lie from quotes and how often beyond ``limit``.
 
-    A row counts for each of its traders, or for the empty string if it has none.
+    A row counts for each of its traders, or for the empty string if it has none. Rows are summed up
+    by security first, so a catch-all code meets its traders once per type and not once per row.
     """
-    rows = with_deviation(_assigned(prices, exclusions, traders)).select(
-        F.expr("explode(if(size(traders) = 0, array(''), traders)) AS trader"),
-        "price_type",
-        "deviation",
-        (F.col("gap") > F.col("quote_sum") * limit).alias("is_breach"),
+    securities = (
+        with_deviation(prices)
+        .groupBy("geneva_sycode", "price_type")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(deviation) AS n_compared"),
+            F.count_if(F.col("gap") > F.col("quote_sum") * limit).alias("n_breaches"),
+            F.expr("sum(deviation) AS total"),
+            F.expr("max(deviation) AS greatest"),
+        )
     )
-    return rows.groupBy("trader", "price_type").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(deviation) AS n_compared"),
-        F.expr("count_if(is_breach) AS n_breaches"),
-        F.expr("avg(deviation) AS mean_deviation"),
-        F.expr("max(deviation) AS max_deviation"),
+    return (
+        securities.join(_excluded(exclusions).distinct(), "geneva_sycode", "left_anti")
+        .join(_assignments(traders).distinct(), "geneva_sycode", "left")
+        .groupBy(F.expr("coalesce(trader, '') AS trader"), "price_type")
+        .agg(
+            *(F.sum(count).alias(count) for count in ("n_rows", "n_compared", "n_breaches")),
+            F.expr("try_divide(sum(total), sum(n_compared)) AS mean_deviation"),
+            F.expr("max(greatest) AS max_deviation"),
+        )
     )
 
 
@@ -62,20 +80,16 @@ def top_mark_deviations(prices: DataFrame, exclusions: DataFrame, places: int =
 
     Each task keeps only its own best ``places`` of a type before the ranking shuffle.
     """
-    worst = (
+    place = "row_number() OVER (PARTITION BY price_type ORDER BY deviation DESC, geneva_sycode)"
+    return (
         with_deviation(prices.where("geneva_sycode != ''"))
         .groupBy("price_type", "geneva_sycode")
         .agg(F.expr("max(deviation) AS deviation"))
         .where("deviation IS NOT NULL")
+        .join(_excluded(exclusions).distinct(), "geneva_sycode", "left_anti")
+        .selectExpr("price_type", f"{place} AS place", "geneva_sycode", "deviation")
+        .where(F.col("place") <= places)
     )
-    excluded = JoinSide.of(exclusions.select("geneva_sycode").distinct())
-    ranked = worst.join(excluded.hinted, "geneva_sycode", "left_anti").selectExpr(
-        "price_type",
-        "row_number() OVER (PARTITION BY price_type ORDER BY deviation DESC, geneva_sycode) AS place",
-        "geneva_sycode",
-        "deviation",
-    )
-    return ranked.where(F.col("place") <= places)
 
 
 def approx_deviation_quantiles(prices: DataFrame) -> DataFrame:
@@ -120,11 +134,11 @@ def stale_marks(history: DataFrame, min_dates: int = 3) -> DataFrame:
     """
     marks = (
         history.where("geneva_sycode != ''")
-        .groupBy("price_type", "geneva_sycode", displayed_date("date_as_of").alias("day"))
+        .groupBy("geneva_sycode", "price_type", displayed_date("date_as_of").alias("day"))
         .agg(F.max(number("ag_mark")).alias("mark"))
         .dropna()
     )
-    in_time = "OVER (PARTITION BY price_type, geneva_sycode ORDER BY day)"
+    in_time = "OVER (PARTITION BY geneva_sycode, price_type ORDER BY day)"
     return (
         marks.selectExpr("*", f"mark != lag(mark) {in_time} AS has_moved")
         .selectExpr("*", f"count_if(has_moved) {in_time} AS stretch")
@@ -140,28 +154,10 @@ def stale_marks(history: DataFrame, min_dates: int = 3) -> DataFrame:
     )
 
 
-def _assigned(prices: DataFrame, exclusions: DataFrame, traders: DataFrame) -> DataFrame:
-    """The prices that are not excluded, with their ``traders``.
+def _assignments(traders: DataFrame) -> DataFrame:
+    filled = traders.where("sycode != '' AND trader != ''")
+    return filled.selectExpr("sycode AS geneva_sycode", "trader")
 
-    Both lists are first folded into one row per code. So prices are never multiplied, and they pass
-    through a single join, which Spark can split at a catch-all code.
-    """
-    mentions = union_all(
-        [
-            traders.selectExpr("sycode AS geneva_sycode", "nullif(trader, '') AS trader"),
-            exclusions.selectExpr("geneva_sycode", "true AS is_excluded"),
-        ]
-    )
-    codes = (
-        mentions.where("geneva_sycode != ''")
-        .groupBy("geneva_sycode")
-        .agg(
-            F.expr("sort_array(collect_set(trader)) AS traders"),
-            F.expr("bool_or(is_excluded) AS is_excluded"),
-        )
-    )
-    return (
-        prices.join(JoinSide.of(codes).hinted, "geneva_sycode", "left")
-        .where("is_excluded IS NULL")
-        .selectExpr(*prices.columns, "coalesce(traders, array()) AS traders")
-    )
+
+def _excluded(exclusions: DataFrame) -> DataFrame:
+    return exclusions.where("geneva_sycode != ''").select("geneva_sycode")

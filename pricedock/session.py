@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Streams checkpoint in every micro-batch; Spark removes what is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles a few hundred pieces of code, and every micro-batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -76,6 +76,19 @@ class Table:
             stored = stored.join(among.select(self._key).distinct(), self._key, "left_semi")
         return [value for (value,) in stored.collect()]
 
+    def create(self, location: str | None = None) -> None:
+        """Create the table without rows. If it exists already, nothing changes."""
+        columns = ", ".join(f"{name} {kind}" for name, kind in self.spec.columns.items())
+        clauses = [
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self._file_format}",
+            "OPTIONS (partitionOverwriteMode 'dynamic')",
+        ]
+        if self._key:
+            clauses.append(f"PARTITIONED BY ({self._key})")
+        if location:
+            clauses.append("LOCATION :location")
+        self.spark.sql(" ".join(clauses), {"location": location} if location else None)
+
     def create_as(self, rows: DataFrame) -> None:
         """Create the table from ``rows``. If it exists already, nothing changes."""
         self._clustered(rows.select(*self.spec.columns)).write.saveAsTable(
@@ -88,7 +101,7 @@ class Table:
 
     def attach(self, folder: str) -> None:
         """Register the files that an earlier session wrote for this table."""
-        self._create(location=folder)
+        self.create(location=folder)
         if self._key:
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -140,25 +153,13 @@ class Table:
         elif self.exists():
             self._insert(self.spark.sql(_no_rows(self.spec.columns)), overwrite=True)
 
-    def _create(self, location: str | None = None) -> None:
-        columns = ", ".join(f"{name} {kind}" for name, kind in self.spec.columns.items())
-        clauses = [
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self._file_format}",
-            "OPTIONS (partitionOverwriteMode 'dynamic')",
-        ]
-        if self._key:
-            clauses.append(f"PARTITIONED BY ({self._key})")
-        if location:
-            clauses.append("LOCATION :location")
-        self.spark.sql(" ".join(clauses), {"location": location} if location else None)
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files for a small partition, and as many tasks as it takes for a large one."""
         return rows.hint("rebalance", self._key) if self._key else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if not self.exists():
-            self._create()
+            self.create()
         elif overwrite and self._key:
             self._require_partition_overwrite()
         by_position = rows.selectExpr(*self.spark.table(self.name).columns)

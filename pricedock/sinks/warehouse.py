@@ -5,13 +5,14 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedock.layout import LOOKUP_COLUMNS, PRICE_TABLE_COLUMNS
 from pricedock.operators.cleaning import union_all
-from pricedock.session import path_exists, scratch_path, shared_folder
+from pricedock.session import path_exists, scratch_path
 from pricedock.sinks.tables import Table, TableSpec, strings
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,8 @@ TARGETS = {
 class Warehouse:
     """A schema of the session's catalog, created if absent.
 
-    Given a ``location``, tables found there are attached on first use. So the warehouse carries on
-    from its files alone, also where the catalog does not outlive the session.
+    Tables found in its folder are attached on first use. So the warehouse carries on from its files
+    alone, also where the catalog does not outlive the session.
     """
 
     def __init__(
@@ -40,13 +41,13 @@ class Warehouse:
             raise ValueError(f"not a schema name: {schema!r}")
         self.spark = spark
         self.schema = schema
-        self.location = location
         self._file_format = file_format
         create = f"CREATE SCHEMA IF NOT EXISTS `{schema}`"
         if location:
             spark.sql(f"{create} LOCATION :location", {"location": location})
         else:
             spark.sql(create)
+        self.location = unquote(spark.catalog.getDatabase(f"`{schema}`").locationUri)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -56,7 +57,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         table = Table(self.spark, self.schema, spec, self._file_format)
         folder = f"{self.location}/{spec.name}"
-        if self.location and path_exists(self.spark, folder) and not table.exists():
+        if not table.exists() and path_exists(self.spark, folder):
             table.attach(folder)
         return table
 
@@ -70,8 +71,7 @@ class Warehouse:
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream that writes to this warehouse saves how far it has read."""
-        home = self.location or f"{shared_folder(self.spark)}/{self.schema}"
-        return f"{home}/_progress/{stream}"
+        return f"{self.location}/_progress/{stream}"
 
     def table_names(self) -> set[str]:
         """The schema's tables in lower case. Spark lists temporary views too; they are left out."""

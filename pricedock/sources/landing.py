@@ -1,6 +1,7 @@
 """The landing area: manifests and file contents as they arrived, one Parquet table for each."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,14 @@ def stream_landed(
     return reader.parquet(table_path(folder, name))
 
 
+def one_run(
+    spark: SparkSession, manifest: str, run_id: int, triggered_at: datetime | None = None
+) -> DataFrame:
+    """A row like those of ``load_runs``, for a run that a scheduler starts with its manifest."""
+    row = "SELECT bigint(?) AS run_id, ? AS triggered_at, string(?) AS manifest"
+    return spark.sql(row, [run_id, triggered_at or datetime.now(UTC), manifest])
+
+
 def read_stored(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """The snapshot ``stored_<target>`` of one of the four target tables."""
     schema = string_schema(*TARGET_COLUMNS[target])

@@ -9,9 +9,9 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
-from itertools import batched
 from threading import Lock
 from typing import NamedTuple
 from urllib.parse import quote, urlencode
@@ -74,7 +74,7 @@ class Store:
 
 def fetch_documents(store: Store, requests: DataFrame) -> DataFrame:
     """Add ``status`` and ``body`` to rows that name a ``path`` and the ``arguments`` to fill it."""
-    return _fetch(store, requests, lambda client, row: client.document(row["path"], row["arguments"]))
+    return _fetch(store, requests, _Client.document, ["path", "arguments"])
 
 
 def fetch_line_ranges(store: Store, requests: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def fetch_line_ranges(store: Store, requests: DataFrame) -> DataFrame:
 
     The body is the whole lines that begin in that range, so many tasks can share one large file.
     """
-    return _fetch(store, requests, lambda client, row: client.lines(row["link"], row["start"], row["end"]))
+    return _fetch(store, requests, _Client.lines, ["link", "start", "end"])
 
 
 class _Client:
@@ -153,17 +153,22 @@ class _Client:
         return response
 
 
-def _fetch(store: Store, requests: DataFrame, ask: Callable[[_Client, dict], Response]) -> DataFrame:
+def _fetch(
+    store: Store, requests: DataFrame, ask: Callable[..., Response], columns: list[str]
+) -> DataFrame:
+    """Call ``ask`` with a client and the ``columns`` of each request."""
+    # Bodies are large, so only a few are held at a time.
+    at_once = 2 * store.requests_per_task
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = _Client(store)
+        ask_store = partial(ask, _Client(store))
         with ThreadPoolExecutor(store.requests_per_task) as pool:
             for batch in batches:
-                # Bodies are large, so only a few are held at a time.
-                for places in batched(range(batch.num_rows), 2 * store.requests_per_task):
-                    asked = batch.slice(places[0], len(places))
-                    answers = list(pool.map(lambda row: ask(client, row), asked.to_pylist()))
-                    statuses = pa.array([int(answer.status) for answer in answers], pa.int32())
-                    bodies = pa.array([answer.body for answer in answers], pa.binary())
+                for offset in range(0, batch.num_rows, at_once):
+                    asked = batch.slice(offset, at_once)
+                    replies = list(pool.map(ask_store, *asked.select(columns).to_pydict().values()))
+                    statuses = pa.array([int(reply.status) for reply in replies], pa.int32())
+                    bodies = pa.array([reply.body for reply in replies], pa.binary())
                     yield asked.append_column("status", statuses).append_column("body", bodies)
 
     # Tasks then carry this module's code, and the package need not be installed on executors.

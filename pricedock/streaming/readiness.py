@@ -58,10 +58,10 @@ def track_readiness(
         by_item = batch.groupBy(*_ITEM_KEY, "run_id", "file_name", "run_month")
         news = JoinSide.of(by_item.agg(F.expr("max(seen_at) AS seen_at")))
         sightings.append(news.rows)
-        concerned = sightings.read().where("run_month != ''").join(news.hinted, _ITEM_KEY, "left_semi")
+        concerned = sightings.read().where("run_month != ''").transform(news.prefilter("item_id"))
         months = [month for (month,) in concerned.select("run_month").distinct().collect()]
         named, landed = sightings.read_partitions(months), sightings.read_partitions([""])
-        readiness.overwrite(_readiness(named, landed))
+        readiness.replace_partitions(_readiness(named, landed))
 
     stream = union_all(
         [
@@ -83,8 +83,9 @@ def track_readiness(
 def _readiness(named: DataFrame, landed: DataFrame) -> DataFrame:
     last_landed = landed.groupBy(*_ITEM_KEY).agg(F.expr("max(seen_at) AS landed_at"))
     files = named.join(splittable(last_landed), _ITEM_KEY, "left")
+    last_event = "max(greatest(seen_at, landed_at))"
     return files.groupBy("run_id", "run_month").agg(
         F.expr("bigint(size(collect_set(file_name))) AS n_files"),
         F.expr("sort_array(collect_set(if(landed_at IS NULL, file_name, NULL))) AS waiting_for"),
-        F.expr("if(every(landed_at IS NOT NULL), max(greatest(seen_at, landed_at)), NULL) AS ready_at"),
+        F.expr(f"if(every(landed_at IS NOT NULL), {last_event}, NULL) AS ready_at"),
     )

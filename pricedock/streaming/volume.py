@@ -25,7 +25,9 @@ def count_landings(
     def count(batch: DataFrame, batch_id: int) -> None:
         delivery = Delivery(LANDING_VOLUME.name, warehouse, batch, batch_id)
         delivery.add_unseen(seen, batch)
-        delivered = batch.selectExpr(*_FILE_HOUR, "1 AS n_deliveries", "0 AS n_lines", "0 AS n_bytes")
+        delivered = batch.selectExpr(
+            *_FILE_HOUR, "1 AS n_deliveries", "0 AS n_lines", "0 AS n_bytes"
+        )
         first_seen = seen.read_partitions([delivery.batch_id]).selectExpr(
             *_FILE_HOUR, "0 AS n_deliveries", "1 AS n_lines", "n_bytes"
         )
