@@ -122,7 +122,8 @@ def deviation_of(row):
 
 
 def identifier_fault(kind, text):
-    if not re.fullmatch("[0-9A-Z]{8}[0-9]" if kind == "cusip" else "[A-Z]{2}[0-9A-Z]{9}[0-9]", text):
+    shape = "[0-9A-Z]{8}[0-9]" if kind == "cusip" else "[A-Z]{2}[0-9A-Z]{9}[0-9]"
+    if not re.fullmatch(shape, text):
         return "shape"
     worths = [int(char, 36) for char in text[:-1]]
     if kind == "isin":
@@ -258,7 +259,8 @@ class Landed:
         for table, sheet in self.chosen_sheets(file.item_id).items():
             form, _, width = LOOKUPS[table]
             key = file.item_id, sheet, form
-            faults.add(self._shape_fault(self.grids[key], width) if key in self.grids else "missing")
+            has_landed = key in self.grids
+            faults.add(self._shape_fault(self.grids[key], width) if has_landed else "missing")
         return next((f for f in ("missing", "malformed", "width") if f in faults), None)
 
     @cached_property
@@ -442,6 +444,16 @@ class Expected(Landed):
     def csv_price_rows(self):
         return self.workbook_price_rows("csv")
 
+    def csv_folder_rows(self):
+        """In a real file lines have no numbers, so a gap moves the later ones up."""
+        for item_id, records in self.records.items():
+            rows = list(records.values())
+            if len(rows) >= 4 and None not in rows and not self._shape_fault(rows, 9):
+                yield from ((item_id, *row) for row in clean(rows[4:], 9))
+
+    def rejected_items(self, route):
+        return [(i, f) for (r, i), (f, _) in self.price_items.items() if f and r == route]
+
     def named_workbook_rows(self):
         for file in self.all_files:
             if file.route == "workbook":
@@ -495,7 +507,7 @@ class Expected(Landed):
         return [(*upload, fault) for upload, fault, _, _ in self._uploads() if fault]
 
     def load_csv_downloads(self):
-        accepted = [(price_type, rows) for _, fault, price_type, rows in self._uploads() if not fault]
+        accepted = [loaded for _, fault, *loaded in self._uploads() if not fault]
         types = {price_type for price_type, _ in accepted}
         kept = [row for row in self.prices if row[9] not in types]
         return kept + [row for _, rows in accepted for row in rows]
@@ -606,8 +618,8 @@ class Expected(Landed):
             for row_no, pair in enumerate(zip(*forms)):
                 for place in range(7 if row_no else 0):
                     loaded, shown = (at(cells, place) or "" for cells in pair)
-                    is_number = place >= 3 and number_of(loaded) is not None
-                    if loaded != shown and not (is_number and number_of(loaded) == number_of(shown)):
+                    value = number_of(loaded) if place >= 3 else None
+                    if loaded != shown and (value is None or value != number_of(shown)):
                         yield item_id, row_no, place + 1, loaded, shown
 
     def preamble_date_check(self):
@@ -736,7 +748,8 @@ class Expected(Landed):
         for key, deviations in found.items():
             known = [deviation for deviation in deviations if deviation is not None]
             n_breaches = sum(deviation > Fraction(3, 100) for deviation in known)
-            sizes = (sum(map(float, known)) / len(known), float(max(known))) if known else [None] * 2
+            floats = list(map(float, known))
+            sizes = (sum(floats) / len(floats), max(floats)) if known else (None, None)
             yield *key, len(deviations), len(known), n_breaches, *sizes
 
     def deviations_by_type(self):

@@ -1,11 +1,14 @@
-"""Compare results as multisets of rows."""
+"""Move rows in and out of Spark, and compare results as multisets of rows."""
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tests.odd_tables import COLUMNS
 
@@ -15,6 +18,26 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*frame.toArrow().to_pydict().values()))
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame that is held in the JVM, so that reading it starts no Python worker."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    columns = list(zip(*rows)) or [[]] * len(names)
+    return spark.createDataFrame(pa.table(dict(zip(names, map(list, columns)))), schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable) -> dict:
+    """What an expression over the string column ``value`` gives for each of ``values``."""
+    inputs = frame_of(spark, zip(values), "value string").repartition(4)
+    return dict(rows_of(inputs.select("value", expression.alias("result"))))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on ``frame``, as adaptive execution left it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB returns over the tables of a folder."""
     with duckdb.connect() as database:

@@ -11,13 +11,15 @@ from pricedock.session import CHECKPOINT_SETTING, build_session
 from pricedock.sinks.warehouse import Warehouse
 from tests.brute_force import Expected
 from tests.odd_tables import OddTables, write_tables
+from tests.small_landing import SmallLanding
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task that fails is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -54,6 +56,11 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def landed(spark, tmp_path) -> SmallLanding:
+    return SmallLanding(spark, tmp_path / "landing")
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at several scales."""

@@ -51,8 +51,10 @@ ODD_MANIFESTS = [
     *[None, "", "null", "[]", " [ ] ", "{}", '"a->b"', '["a->b"', '["a->b"] x', '["a->b"]]'],
     *['["a->b"],["c->d"]', "['a->b']", '["a->b",]', '["a\tb->c"]', "[NaN]", '﻿["a->b"]'],
     '[17, "17", null, ["a->b"], {"a":1,"a":"b->c"}, true, "a->b->c", "a->b->c", "", "s", "a->b"]',
-    '["->", "x-\\u003ey", "a-->b", " Price1.csv -> c1 ", "Lookup->l0", "lookup->l0", "Price.csv->"]',
-    '["RMBS - a - b.xlsx->w0", "RMBS.xlsx - a->w0", "RMBS-a->w0", "PricePriceǆ->c0", "Priceǆx->c0"]',
+    '["->", "x-\\u003ey", "a-->b", " Price1.csv -> c1 ",'
+    ' "Lookup->l0", "lookup->l0", "Price.csv->"]',
+    '["RMBS - a - b.xlsx->w0", "RMBS.xlsx - a->w0", "RMBS-a->w0",'
+    ' "PricePriceǆ->c0", "Priceǆx->c0"]',
     '["lookup b->none", "lookup a->l1", "lookup b->l0", "Priceaxcsv.csv.csv->c0", "PriceİI->c1"]',
 ]
 ODD_SHEET_LISTS = [
@@ -67,7 +69,8 @@ ODD_PAYLOADS = [
     *['{"values":[["a",["b"]]]}', '{"values":[[{}]]}', '{"values":"[[1]]"}', '{"values":["[1]"]}'],
     *['{"values":[[1]],"values":5}', '{"values":5,"values":[[1.50,"s"],[true,"[2]"]]}'],
     *['{"values":[[1]]} x', "{'values':[[1]]}", '{"values":[[NaN]]}', '[{"values":[[1]]}]'],
-    ' {"v\\u0061lues" : [ [ 101, 101.0, 99.50, 1E2, -0.25, 12345678901234567890123, "\\u00e9" ] ] }\n',
+    ' {"v\\u0061lues" : [ [ 101, 101.0, 99.50, 1E2, -0.25,'
+    ' 12345678901234567890123, "\\u00e9" ] ] }\n',
 ]
 ODD_LINES = [
     *[None, "", ",,,", '"",""', " ", "a;b", "﻿a", 'a"b,c"', '"a"b"c,d', '"a,""b""",', 'a\\,"\\"'],
@@ -84,12 +87,13 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 def add_rows(folder: Path, name: str, rows: list[tuple]) -> None:
-    """Add one file to a table."""
+    """Add one file to a table. It is hidden until it is whole, since a stream may be watching."""
     schema = pa.schema((column, _TYPES.get(column, pa.string())) for column in COLUMNS[name])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     home = Path(folder, f"{name}.parquet")
     home.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, home / f"part-{len(list(home.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), home / "_unfinished")
+    (home / "_unfinished").rename(home / f"part-{len(list(home.iterdir()))}.parquet")
 
 
 def csv_line(cells: list[str | None]) -> str:
@@ -190,6 +194,8 @@ class OddTables:
             for place, text in enumerate(lines, 1):
                 line_no = place if place < 8 else place * 5000
                 self.tables["csv_lines"].append((item_id, line_no, text, self._time()))
+        for item_id, numbers in {"no 2": [1, 3, 4, 5, 6], "no 4": [-1, 0, 1, 2, 3, 5]}.items():
+            self.tables["csv_lines"] += [(item_id, n, f"{n},,,,,,,,", START) for n in numbers]
 
     def _add_runs(self) -> None:
         def item(prefix: str, n_sound: int) -> str:
@@ -213,7 +219,7 @@ class OddTables:
         self.tables["load_runs"] = [(i, self._time(), m) for i, m in zip(run_ids, manifests)]
 
     def _add_uploads(self) -> None:
-        odd_bytes = [None, b"", b"\n", b"caf\xe9", b"\xed\xa0\x80", b"\xc0\x80", "a".encode("utf-16")]
+        odd_bytes = [None, b"", b"\n", b"caf\xe9", b"\xed\xa0\x80", b"\xc0\x80", b"\xff\xfea\0"]
         for number in range(24):
             item_id, link = f"u{number}", f"https://files.example/{number}"
             line_end = self._pick(["\r\n", "\n", "\r", "\x0b", "\x1e", "\x85", " "])
@@ -224,15 +230,17 @@ class OddTables:
             self.tables["csv_downloads"].append((link, self._time(), content))
             name = {3: 17, 4: "notes.csv"}.get(number, f"Price{TYPES[number % 7]}.csv")
             for age, target in ((0, link), (1, "https://files.example/0")):
-                payload = json.dumps({"@drive.downloadUrl": target, "name": name, "p": {"name": ""}})
+                members = {"@drive.downloadUrl": target, "name": name, "p": {"name": ""}}
+                payload = json.dumps(members)
                 self.tables["file_descriptors"].append((item_id, START - timedelta(age), payload))
-        odd = [None, "{", '{"@drive.downloadUrl":1}', '{"name":1,"name":"","@drive.downloadUrl":""}']
+        named_twice = '{"name":1,"name":"","@drive.downloadUrl":""}'
+        odd = [None, "{", '{"@drive.downloadUrl":1}', named_twice]
         for number, payload in enumerate(odd):
             self.tables["file_descriptors"].append((f"odd{number}", START, payload))
             self.tables["file_descriptors"].append((f"u{13 + number}", START, payload))
 
     def _add_stored(self) -> None:
-        types = [*(name.capitalize() for name in TYPES), "day1", "", "Never Final", "Only 0", " final"]
+        types = [*map(str.capitalize, TYPES), "day1", "", "Never Final", "Only 0", " final"]
         dates = [*MONTH_ENDS[:2] * 6, *ODD_DATES]
         prices = [(*self._price_row(), self._pick(types), self._pick(dates)) for _ in range(400)]
         for link in range(30):

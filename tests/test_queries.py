@@ -4,11 +4,13 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
+from pricedock.operators.joins import BROADCAST_SETTING
 from pricedock.queries import by_name, sql
 from tests.brute_force import Expected
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.odd_tables import write_tables
+from tests.odd_tables import OddTables, write_tables
 
 ESTIMATES = {
     "approx_deviation_quantiles",
@@ -17,15 +19,36 @@ ESTIMATES = {
     "predict_review_action",
 }
 EXACT = sorted(set(by_name()) - ESTIMATES)
+# With these settings small tables take the plans of large ones: no join side is small enough.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
+@pytest.fixture(scope="module", params=["odd", "sample", "empty", "as_if_large"])
+def case(request) -> str:
+    return request.param
 
-@pytest.fixture(scope="module", params=["odd", "sample", "empty"])
-def tables(request, tmp_path_factory) -> str:
-    if request.param == "odd":
-        return request.getfixturevalue("odd_folder")
-    if request.param == "sample":
+
+@pytest.fixture(scope="module")
+def tables(case, request, tmp_path_factory) -> str:
+    if case == "sample":
         return str(request.getfixturevalue("data_dir") / "sf0.01")
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    rows = {} if case == "empty" else OddTables(seed=0 if case == "odd" else 1).tables
+    return write_tables(tmp_path_factory.mktemp(case), **rows)
+
+
+@pytest.fixture(scope="module")
+def session(spark, case) -> SparkSession:
+    if case != "as_if_large":
+        return spark
+    separate = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        separate.conf.set(name, value)
+    return separate
 
 
 @pytest.fixture(scope="module")
@@ -34,11 +57,11 @@ def brute_force(tables) -> Expected:
 
 
 @pytest.fixture(scope="module")
-def results(spark, tables, request) -> Iterator[dict[str, Future]]:
+def results(session, tables, request) -> Iterator[dict[str, Future]]:
     """The columns and rows of the selected queries. One alone would leave most cores idle."""
 
     def run(name: str) -> tuple[list[str], list[tuple]]:
-        result = by_name()[name](spark, tables)
+        result = by_name()[name](session, tables)
         return result.columns, rows_of(result)
 
     selected = (test for test in request.session.items if test.module is request.module)
