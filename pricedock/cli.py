@@ -86,7 +86,7 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load one run given by its manifest, or all landed runs that are not finished."""
-    loader = Loader(Landing.at(spark, options.landing), _warehouse(spark, options), options.stages)
+    loader = Loader(_landing(spark, options), _warehouse(spark, options), options.stages)
     if options.manifest is None:
         totals = loader.load(loader.landing.load_runs)
     else:
@@ -103,14 +103,14 @@ def _uploads(spark: SparkSession, options: Namespace) -> None:
 
 def _correct(spark: SparkSession, options: Namespace) -> None:
     """Merge price files as corrections, replacing only the securities that they bring."""
-    warehouse, landing = _warehouse(spark, options), Landing.at(spark, options.landing)
+    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
     history.upsert_by_code(warehouse.prices, landing, _runs(spark, options))
     print(json.dumps(warehouse.totals(["prices"])))
 
 
 def _history(spark: SparkSession, options: Namespace) -> None:
     """Bring the price archive, the month-end history and the trader history up to date."""
-    history.update_histories(Landing.at(spark, options.landing), _warehouse(spark, options))
+    history.update_histories(_landing(spark, options), _warehouse(spark, options))
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
@@ -119,7 +119,7 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     stream = partial(stream_landed, spark, options.landing, files_per_batch=options.files_per_batch)
     match options.job:
         case "runs":
-            loader = Loader(Landing.at(spark, options.landing), warehouse, options.stages)
+            loader = Loader(_landing(spark, options), warehouse, options.stages)
             running = follow_runs(stream("load_runs"), loader, every)
         case "csv-lines":
             running = stage_csv_lines(stream("csv_lines"), warehouse, every)
@@ -156,6 +156,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(queries.by_name()[options.name](spark, options.landing), options)
 
 
+def _landing(spark: SparkSession, options: Namespace) -> Landing:
+    return Landing.at(spark, options.landing, options.join_lines)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.schema, options.location, options.format)
 
@@ -174,14 +178,15 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    landing, manifest, stages, warehouse, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    landing, lines, manifest, stages, warehouse, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     landing.add_argument("--landing", required=True, help="folder of the landed Parquet tables")
+    lines.add_argument("--join-lines", action="store_true", help="let quoted cells span lines")
     manifest.add_argument("--manifest", help='JSON array of "name->item id" (default: all runs)')
     stages.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     warehouse.add_argument("--schema", default="pricing", help="schema of the target tables")
-    warehouse.add_argument("--location", help="the schema's folder; needed without a metastore")
+    warehouse.add_argument("--location", help="its folder (default: in Spark's warehouse folder)")
     warehouse.add_argument("--format", choices=["parquet", "orc"], default="parquet")
     output.add_argument("--output", help="new folder for the whole result (default: a preview)")
 
@@ -200,15 +205,15 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--scope", default="", help="OAuth scope to ask for")
     fetch.add_argument("--link-member", default=LINK_MEMBER, help="where descriptors hold the link")
 
-    load = command("load", _load, landing, warehouse, manifest, stages)
+    load = command("load", _load, landing, lines, warehouse, manifest, stages)
     load.add_argument("--run-id", type=int, help="the manifest's run; give it again to retry")
     load.add_argument("--triggered-at", type=datetime.fromisoformat, help="ISO time (default: now)")
 
     command("uploads", _uploads, landing, warehouse)
-    command("correct", _correct, landing, warehouse, manifest)
-    command("history", _history, landing, warehouse)
+    command("correct", _correct, landing, lines, warehouse, manifest)
+    command("history", _history, landing, lines, warehouse)
 
-    follow = command("follow", _follow, landing, warehouse, stages)
+    follow = command("follow", _follow, landing, lines, warehouse, stages)
     follow.add_argument("job", choices=["runs", "csv-lines", "workbooks", "readiness", "volume"])
     follow.add_argument("--every", help='polling interval such as "1 minute" (default: drain once)')
     follow.add_argument("--files-per-batch", type=int, help="most landed files in one micro-batch")

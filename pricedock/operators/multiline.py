@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedock.functions.csv_text import closes_quote, is_unclosed, split_fields
+from pricedock.layout import HEADER_LINE
+from pricedock.operators.cleaning import union_all
 from pricedock.operators.joins import JoinSide
 from pricedock.operators.line_masks import BIT, WORD, line_masks
 from pricedock.session import checkpoint
@@ -26,6 +28,38 @@ def multiline_records(lines: DataFrame, block_words: int = BLOCK_WORDS) -> DataF
     The pieces of a cell are joined with nothing between them. If a file ends inside quotes, its
     last record keeps the text read so far and is marked ``unclosed``.
     """
+    records = _record_texts(lines, block_words)
+    closed = records.withColumn("text", F.expr("""if(unclosed, text || '"', text)"""))
+    return closed.withColumn("fields", split_fields("text")).select(
+        "item_id", "record_no", "first_line", "last_line", "fields", "unclosed"
+    )
+
+
+def spanning_files(lines: DataFrame) -> JoinSide:
+    """The files with a line that ends inside quotes, and no gap that would hide their header."""
+    is_top = F.expr(f"line_no BETWEEN 1 AND {HEADER_LINE}")
+    masks = line_masks(lines, ["item_id"], top=is_top, opening=is_unclosed("line_text"))
+    files = masks.groupBy("item_id").agg(
+        F.expr(f"bool_or(opening != 0) AND sum(bit_count(top)) = {HEADER_LINE} AS is_spanning")
+    )
+    return JoinSide.of(files.where("is_spanning").select("item_id"))
+
+
+def records_as_lines(lines: DataFrame, files: JoinSide) -> DataFrame:
+    """The lines of ``files``, joined and numbered anew so that each holds one whole record."""
+    records = _record_texts(lines.transform(files.prefilter("item_id")), BLOCK_WORDS)
+    as_lines = records.selectExpr("item_id", "record_no AS line_no", "text AS line_text")
+    return as_lines.join(files.hinted, "item_id", "left_semi")
+
+
+def join_spanning_lines(lines: DataFrame) -> DataFrame:
+    """All files with one record per line, so that those with spanning cells can be loaded too."""
+    files = spanning_files(lines)
+    others = lines.join(files.hinted, "item_id", "left_anti")
+    return union_all([others, records_as_lines(lines, files)])
+
+
+def _record_texts(lines: DataFrame, block_words: int) -> DataFrame:
     words = JoinSide.of(_settled_words(lines, block_words))
     numbered = (
         lines.withColumn("word", F.expr(WORD))
@@ -53,10 +87,8 @@ def multiline_records(lines: DataFrame, block_words: int = BLOCK_WORDS) -> DataF
             F.expr("concat_ws('', sort_array(collect_set(struct(line_no, text))).text) AS text"),
         )
         .withColumn("unclosed", is_unclosed("text"))
-        .withColumn("text", F.expr("""if(unclosed, text || '"', text)"""))
     )
-    records = single.unionByName(joined).withColumn("fields", split_fields("text"))
-    return records.select("item_id", "record_no", "first_line", "last_line", "fields", "unclosed")
+    return single.unionByName(joined)
 
 
 def _settled_words(lines: DataFrame, block_words: int) -> DataFrame:

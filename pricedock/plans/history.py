@@ -17,7 +17,6 @@ from pricedock.plans.stages import (
     sound_lookup_files,
     stage_order,
     stamped_rows,
-    stamped_rows_with_repeats,
     without_rows,
 )
 from pricedock.session import checkpoint
@@ -51,7 +50,7 @@ _SECURITY_KEY = ["geneva_sycode", "price_type"]
 
 
 def update_histories(landing: Landing, warehouse: Warehouse) -> None:
-    """Bring the archive, the month-end history and the trader history up to the landed runs."""
+    """Archive the new runs, and work out the month-end and trader histories from all runs."""
     archive_runs(warehouse.table(PRICE_ARCHIVE), landing, landing.load_runs)
     backfill_month_ends(warehouse.table(MONTH_END_HISTORY), landing)
     warehouse.table(TRADER_HISTORY).refresh(trader_assignments(landing))
@@ -91,8 +90,9 @@ def month_end_marks(history: DataFrame, landing: Landing) -> DataFrame:
     """The marks that :func:`backfill_month_ends` would leave, give or take repeated rows."""
     files = _last_files_per_month_end(landing)
     kept = history.join(files.hinted, _MONTH_END_KEY, "left_anti")
-    columns = *_MONTH_END_KEY, "geneva_sycode", "ag_mark"
-    return stamped_rows_with_repeats(landing, files).select(*columns).union(kept.select(*columns))
+    columns = ["geneva_sycode", "ag_mark"]
+    loaded = stamped_rows(landing, files, columns=columns).select(*columns, *_MONTH_END_KEY)
+    return loaded.union(kept.select(loaded.columns))
 
 
 def upsert_by_code(prices: Table, landing: Landing, runs: DataFrame | None = None) -> None:
@@ -102,7 +102,7 @@ def upsert_by_code(prices: Table, landing: Landing, runs: DataFrame | None = Non
     would hold all rows of a catch-all code in one task, so that stage is found by an aggregate.
     """
     files = JoinSide.of(_loaded_files(landing, runs).withColumn("stage", stage_order()))
-    by_security = stamped_rows_with_repeats(landing, files).groupBy(*_SECURITY_KEY)
+    by_security = stamped_rows(landing, files, columns=["geneva_sycode"]).groupBy(*_SECURITY_KEY)
     latest = JoinSide.of(by_security.agg(F.expr("max(stage) AS stage")))
     rows = stamped_rows(landing, files).join(latest.hinted, [*_SECURITY_KEY, "stage"], "left_semi")
     prices.merge(rows, latest, _SECURITY_KEY)

@@ -4,13 +4,13 @@ Replaying runs one by one would write most rows only to replace them again. Sinc
 its types entirely, only the last loaded stage of each type matters, and only its files are read.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedock.functions.file_names import stage_number
-from pricedock.layout import CSV, LOOKUP, PRICE_STAGES, STAGES, WORKBOOK
+from pricedock.layout import CSV, LOOKUP, PRICE_COLUMNS, PRICE_STAGES, STAGES, WORKBOOK
 from pricedock.operators.cleaning import union_all
 from pricedock.operators.csv_files import line_rows
 from pricedock.operators.joins import JoinSide, splittable
@@ -96,18 +96,17 @@ def item_rows(
 
 
 def stamped_rows(
-    landing: Landing, files: JoinSide, routes: Collection[str] = PRICE_STAGES
+    landing: Landing,
+    files: JoinSide,
+    routes: Collection[str] = PRICE_STAGES,
+    columns: Sequence[str] = PRICE_COLUMNS,
 ) -> DataFrame:
-    """The distinct rows of each of the sound ``files``, with the columns of that file.
+    """The distinct values of ``columns`` in each of the sound ``files``, beside that file's own.
 
-    An item is cleaned once, however many files name it.
+    Repeats go before the join, so an item is cleaned once however many files name it.
     """
-    return item_rows(landing, files, routes).distinct().join(files.hinted, ITEM_KEY)
-
-
-def stamped_rows_with_repeats(landing: Landing, files: JoinSide) -> DataFrame:
-    """:func:`stamped_rows` less one shuffle, for results that repeated rows cannot change."""
-    return item_rows(landing, files).join(files.hinted, ITEM_KEY)
+    rows = item_rows(landing, files, routes).select(*ITEM_KEY, *columns)
+    return rows.distinct().join(files.hinted, ITEM_KEY)
 
 
 def without_rows(files: DataFrame, key: str = "price_type") -> DataFrame:

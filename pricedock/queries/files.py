@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricedock.operators import csv_files, downloads, sheets
-from pricedock.operators.multiline import multiline_records
+from pricedock.operators import csv_files, downloads, multiline, sheets
 from pricedock.queries.scratch import set_aside
+from pricedock.session import checkpoint
 from pricedock.sources.landing import Landing
 
 
@@ -46,7 +46,14 @@ def csv_price_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_multiline_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every CSV file, with quoted cells allowed to run over several lines."""
-    return multiline_records(Landing.at(spark, folder).csv_lines)
+    return multiline.multiline_records(Landing.at(spark, folder).csv_lines)
+
+
+def recovered_price_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean price rows of the CSV files that are sound only once spanning cells are joined."""
+    lines = Landing.at(spark, folder).csv_lines
+    joined = multiline.records_as_lines(lines, multiline.spanning_files(lines))
+    return csv_files.csv_price_rows(checkpoint(joined))
 
 
 def download_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pricedock.plans.stages import (
     loaded_price_files,
     of_last_stage,
     stamped_rows,
-    stamped_rows_with_repeats,
 )
 from pricedock.session import checkpoint
 from pricedock.sources.landing import Landing
@@ -88,7 +87,7 @@ def workbook_csv_differences(landing: Landing) -> DataFrame:
         for route in (WORKBOOK, CSV)
     )
     return (
-        stamped_rows_with_repeats(landing, JoinSide.of(contested))
+        stamped_rows(landing, JoinSide.of(contested), columns=["geneva_sycode", "ag_mark"])
         .where("geneva_sycode != ''")
         .withColumn("mark", number("ag_mark"))
         .groupBy("geneva_sycode", "run_id", "price_type")

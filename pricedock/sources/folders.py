@@ -19,9 +19,10 @@ _PREFIX = "item="
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``source_file``, ``item_id``, ``line_no`` and ``line_text`` of the folder's CSV files.
 
-    Lines end in LF or CRLF, and blank ones count, which is why they are not read by Spark's CSV
-    source. A large file is read in splits by many tasks: each numbers its own lines, and the line
-    counts of the splits before it give its offset.
+    Files are taken to be UTF-8. Lines end in LF or CRLF, and blank ones count, which is why they
+    are not read by Spark's CSV source. A large file is read in splits by many tasks: each numbers
+    its own lines, and the line counts of the splits before it give its offset. The checkpoint fixes
+    those numbers, since a second scan might be split differently.
     """
     text = spark.read.schema("value string").text(
         folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True

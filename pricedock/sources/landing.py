@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedock.layout import TARGET_COLUMNS, string_schema
+from pricedock.operators.multiline import join_spanning_lines
 from pricedock.session import path_exists
 
 SCHEMAS = {
@@ -73,20 +74,22 @@ def read_stored(spark: SparkSession, folder: str, target: str) -> DataFrame:
 class Landing:
     """The landed tables. Each is opened on first use, so a job needs only those it reads.
 
-    The content of an item never changes, but any row may have been delivered more than once.
+    The content of an item never changes, but any row may have been delivered more than once. With
+    ``join_lines``, a quoted CSV cell may run over several lines, and its file is not malformed.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str], DataFrame], join_lines: bool = False):
         self._read = cache(read)
+        self._join_lines = join_lines
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "Landing":
+    def at(cls, spark: SparkSession, folder: str, join_lines: bool = False) -> "Landing":
         """The landing area kept in ``folder``."""
-        return cls(partial(read_landed, spark, folder))
+        return cls(partial(read_landed, spark, folder), join_lines)
 
     def through(self, narrow: Callable[[DataFrame], DataFrame]) -> "Landing":
         """The same area with ``narrow`` applied to every table that is read."""
-        return Landing(lambda name: narrow(self._read(name)))
+        return Landing(lambda name: narrow(self._read(name)), self._join_lines)
 
     def refresh(self) -> None:
         """Open the tables anew on their next use, to see what has landed since."""
@@ -106,7 +109,8 @@ class Landing:
 
     @property
     def csv_lines(self) -> DataFrame:
-        return self._read("csv_lines")
+        lines = self._read("csv_lines")
+        return join_spanning_lines(lines) if self._join_lines else lines
 
     @property
     def file_descriptors(self) -> DataFrame:

@@ -471,6 +471,14 @@ class Expected(Landed):
             for number, record in enumerate(read_records(lines), 1):
                 yield item_id, number, *record
 
+    def recovered_price_rows(self):
+        for item_id, by_line in self.records.items():
+            records = read_records(self.lines[item_id])
+            rows = [fields for _, _, fields, _ in records]
+            is_sound = not records[-1][3] and not self._shape_fault(rows, 9)
+            if is_sound and None in by_line.values() and by_line.keys() >= {1, 2, 3, 4}:
+                yield from ((item_id, *row) for row in clean(rows[4:], 9))
+
     def download_status(self):
         contents = {link: content for link, _, content in self.table("csv_downloads")}
         versions = grouped((i, (time, p or "")) for i, time, p in self.table("file_descriptors"))

@@ -188,6 +188,7 @@ class OddTables:
     def _add_csv_files(self) -> None:
         files = {f"c{number}": self._csv_file(number) for number in range(24)}
         files["twin"] = ["", "", "", csv_line(HEADER), "A1,,,,,,100"]
+        files["spanning"] = ['"two', 'lines"', *files["c2"][1:], 'B2,"over', None, '3, ""lines"""']
         for item_id in ("", "_x", ".a b+%41/é*@"):
             files[item_id] = files["c2"]
         for item_id, lines in files.items():

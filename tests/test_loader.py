@@ -7,6 +7,7 @@ import pytest
 from pricedock.plans.loader import Loader, RunFailed
 from pricedock.sinks.tables import Table
 from pricedock.sinks.warehouse import Warehouse
+from pricedock.sources.landing import Landing
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import START
 from tests.small_landing import codes_by_type, hour
@@ -139,6 +140,18 @@ def test_a_run_that_cannot_start_writes_no_target(landed, warehouse, manifest, m
     assert warehouse.table_names() == {"load_faults", "load_journal"}
 
 
+def test_cells_may_span_lines_if_asked_for(spark, landed, warehouse):
+    landed.lookup("L")
+    landed.csv("plain", "A")
+    landed.csv("spanning", '"B,', "", 'C",1', '"B,C",1', "D")
+    landing = Landing.at(spark, landed.folder, join_lines=True)
+
+    run = landed.run(1, "lookup->L", "PriceDay1.csv->plain", "PriceDay2.csv->spanning")
+    Loader(landing, warehouse, ["csv"]).apply(run)
+
+    assert codes_by_type(warehouse.prices) == {"Day1": ["A"], "Day2": ["B,C", "D"]}
+
+
 def test_a_retry_loads_the_file_that_was_missing(landed, warehouse, load):
     with pytest.raises(RunFailed, match="missing"):
         load(1, "PriceDay1.csv->slow")
