@@ -14,7 +14,7 @@ TASK_MAX_EDGES = 100_000
 def connected_components(edges: DataFrame, task_max_edges: int = TASK_MAX_EDGES) -> DataFrame:
     """A ``component`` for each ``node`` that an edge ``(a, b)`` links to another. Ids are strings.
 
-    The graph is contracted again and again: every node takes the name of the lowest-hashed node
+    The graph is shrunk again and again: every node takes the name of the lowest-hashed node
     among itself and its neighbours. That removes a fixed share of the nodes on average, so even a
     chain takes only logarithmically many passes, each smaller than the last. Once no more than
     ``task_max_edges`` are left, one task finishes them faster than further shuffles would.

@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 
 from pricedock.functions.file_names import price_type_of, route_of
 from pricedock.functions.json_values import string_elements
-from pricedock.layout import ARROW, CSV, LOOKUP, LOOKUP_PREFIX, WORKBOOK
+from pricedock.layout import ARROW, LOOKUP, LOOKUP_PREFIX, PRICE_STAGES
 
 _ARROWS = f"array_size(split(entry, '{ARROW}')) - 1"
+_SORTED_BY_NAME = f"""sort_array(transform(entries, (entry, pos) -> struct(
+    substring_index(entry, '{ARROW}', 1) AS file_name,
+    pos AS pos,
+    substring_index(entry, '{ARROW}', -1) AS item_id)))"""
+# Once sorted, equal names are neighbours. The first entry of each name is paired with its last.
+_ONE_PER_NAME = """zip_with(
+    filter(named, (file, i) -> NOT file.file_name <=> get(named, i - 1).file_name),
+    filter(named, (file, i) -> NOT file.file_name <=> get(named, i + 1).file_name),
+    (earliest, latest) -> struct(
+        earliest.file_name AS file_name, earliest.pos AS pos, latest.item_id AS item_id))"""
 
 
 def parse_manifests(runs: DataFrame) -> DataFrame:
@@ -25,35 +35,25 @@ def manifest_files(runs: DataFrame) -> DataFrame:
     A repeated name keeps the position of its first entry and the item of its last. Only the first
     lookup workbook of a run is read; further ones have ``is_read`` false.
     """
-    as_file = f"""(entry, pos) -> struct(
-        substring_index(entry, '{ARROW}', 1) AS file_name,
-        pos AS pos,
-        substring_index(entry, '{ARROW}', -1) AS item_id)"""
     is_lookup = f"transform(entries, entry -> startswith(entry, '{LOOKUP_PREFIX}'))"
-    by_name = parse_manifests(runs).selectExpr(
-        "run_id",
-        "triggered_at",
-        f"if(is_valid, sort_array(transform(entries, {as_file})), NULL) AS named",
-        f"array_position({is_lookup}, true) - 1 AS first_lookup",
-    )
-    files = by_name.selectExpr(
-        "run_id",
-        "triggered_at",
-        """inline(zip_with(
-            filter(named, (file, i) -> NOT file.file_name <=> get(named, i - 1).file_name),
-            filter(named, (file, i) -> NOT file.file_name <=> get(named, i + 1).file_name),
-            (earliest, latest) -> struct(
-                earliest.file_name AS file_name,
-                earliest.pos AS pos,
-                latest.item_id AS item_id,
-                earliest.pos = first_lookup AS is_read)))""",
-    )
-    price_type = F.when(F.expr(f"route = '{WORKBOOK}'"), price_type_of("file_name", WORKBOOK)).when(
-        F.expr(f"route = '{CSV}'"), price_type_of("file_name", CSV)
+    files = (
+        parse_manifests(runs)
+        .selectExpr(
+            "run_id",
+            "triggered_at",
+            f"if(is_valid, {_SORTED_BY_NAME}, NULL) AS named",
+            f"array_position({is_lookup}, true) - 1 AS first_lookup",
+        )
+        .selectExpr("* EXCEPT (named)", f"inline({_ONE_PER_NAME})")
+        .withColumn("route", route_of("file_name"))
     )
-    return files.withColumn("route", route_of("file_name")).withColumns(
-        {"price_type": price_type, "is_read": F.expr(f"is_read OR route != '{LOOKUP}'")}
+    types = (
+        F.when(F.expr(f"route = '{route}'"), price_type_of("file_name", route))
+        for route in PRICE_STAGES
     )
+    is_read = F.expr(f"route != '{LOOKUP}' OR pos = first_lookup")
+    described = files.withColumns({"price_type": F.coalesce(*types), "is_read": is_read})
+    return described.drop("first_lookup")
 
 
 def manifest_faults(runs: DataFrame) -> DataFrame:

@@ -39,13 +39,9 @@ def item_verdicts(
     Lookup workbooks also get their ``trader_sheet`` and ``calendar_row``: the row right below the
     calendar's header, which holds the current month end and its two due days.
     """
-    feeds = f"array(lookup_table, if(sheet_name = '{PRICE_SHEET}', 'prices', NULL))"
     widths = " ".join(f"WHEN '{table}' THEN {len(row)}" for table, row in _SHEET_COLUMNS.items())
     workbooks = (
-        sheet_shapes(sheet_ranges)
-        .join(lookup_sheets(sheet_lists), SHEET_KEY, "left")
-        .selectExpr("*", f"explode(array_compact({feeds})) AS target")
-        .selectExpr("*", f"if(target = 'prices', '{WORKBOOK}', '{LOOKUP}') AS route")
+        _needed_sheets(sheet_lists, sheet_ranges)
         .groupBy("route", "item_id")
         .agg(
             F.expr(f"""
@@ -69,11 +65,12 @@ def check_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     A stage is ``failed`` if one of its files has a fault, or if it loads prices and its run has no
     month end. Earlier stages of the run are ``loaded`` and later ones ``not_reached``.
     """
-    judged = files.join(splittable(verdicts), ["route", "item_id"], "left").selectExpr(
-        "* EXCEPT (fault, calendar_row)",
+    landed = splittable(verdicts).selectExpr("*", "true AS has_landed")
+    judged = files.join(landed, ["route", "item_id"], "left").selectExpr(
+        "* EXCEPT (fault, calendar_row, has_landed)",
         f"""CASE WHEN NOT is_read THEN NULL
                  WHEN route != '{LOOKUP}' AND price_type IS NULL THEN 'name'
-                 WHEN has_rows IS NULL THEN 'missing'
+                 WHEN has_landed IS NULL THEN 'missing'
                  ELSE fault
             END AS file_fault""",
         f"max(if(is_read, calendar_row, NULL)) {_OF_RUN} AS calendar_row",
@@ -138,3 +135,17 @@ def month_ends(sheet_lists: DataFrame, sheet_ranges: DataFrame) -> DataFrame:
     """``date_as_of`` of each lookup workbook that has one. Only calendars are parsed for it."""
     calendars = item_verdicts(sheet_lists, sheet_ranges.where(f"sheet_name = '{CALENDAR_SHEET}'"))
     return calendars.selectExpr("item_id", f"{_MONTH_END} AS date_as_of").dropna()
+
+
+def _needed_sheets(sheet_lists: DataFrame, sheet_ranges: DataFrame) -> DataFrame:
+    """The shape of each landed sheet, once for every ``target`` table that it could feed.
+
+    That may be two, since nothing keeps a trader mapping from bearing the price sheet's name.
+    """
+    targets = f"array(lookup_table, if(sheet_name = '{PRICE_SHEET}', 'prices', NULL))"
+    return (
+        sheet_shapes(sheet_ranges)
+        .join(lookup_sheets(sheet_lists), SHEET_KEY, "left")
+        .selectExpr("*", f"explode(array_compact({targets})) AS target")
+        .selectExpr("*", f"if(target = 'prices', '{WORKBOOK}', '{LOOKUP}') AS route")
+    )

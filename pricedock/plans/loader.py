@@ -25,7 +25,7 @@ from pricedock.operators.manifests import manifest_files
 from pricedock.operators.validation import all_faults
 from pricedock.plans.stages import checked_files, of_last_stage, stamped_rows, without_rows
 from pricedock.session import checkpoint, side_by_side
-from pricedock.sinks.tables import TableSpec, strings
+from pricedock.sinks.tables import TableSpec, if_storable, strings
 from pricedock.sinks.warehouse import Warehouse
 from pricedock.sources.landing import Landing, one_run
 
@@ -102,8 +102,9 @@ class Loader:
 
     def validate(self, runs: DataFrame) -> Validation:
         """Check the runs' unfinished stages and log their faults."""
-        files = JoinSide.of(self._unfinished_files(runs))
-        checked = checkpoint(checked_files(self.landing, files, self.stages))
+        # A type that cannot be stored counts as none, and fails its own stage and not the write.
+        named = self._unfinished_files(runs).withColumn("price_type", if_storable("price_type"))
+        checked = checkpoint(checked_files(self.landing, JoinSide.of(named), self.stages))
         faults = all_faults(runs, checked)
         self.fault_log.append(faults.subtract(self.fault_log.read()))
         log.info("faults are logged in %s", self.fault_log.name)

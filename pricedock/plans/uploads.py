@@ -11,7 +11,7 @@ from pricedock.operators.csv_files import clean_lines, csv_verdicts
 from pricedock.operators.downloads import download_records, download_status
 from pricedock.operators.joins import JoinSide, splittable
 from pricedock.plans.stages import run_dates, without_rows
-from pricedock.sinks.tables import TableSpec, strings
+from pricedock.sinks.tables import TableSpec, if_storable, strings
 from pricedock.sinks.warehouse import Warehouse
 from pricedock.sources.landing import Landing
 
@@ -44,11 +44,10 @@ def checked_uploads(landing: Landing, date_as_of: str | None) -> DataFrame:
     statuses = download_status(landing.file_descriptors, landing.csv_downloads)
     verdicts = csv_verdicts(download_records(landing.csv_downloads), "download_url")
     judged = splittable(statuses).join(splittable(verdicts), "download_url", "left")
-    stamped = judged.withColumns(
-        {
-            "price_type": price_type_of("file_name", CSV),
-            "date_as_of": F.lit(date_as_of).cast("string"),
-        }
+    stamped = (
+        judged.withColumn("price_type", price_type_of("file_name", CSV))
+        .withColumn("price_type", if_storable("price_type"))
+        .withColumn("date_as_of", F.lit(date_as_of).cast("string"))
     )
     fault = """
         CASE WHEN status != 'ok' THEN status

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedock.operators.joins import JoinSide
@@ -18,6 +18,9 @@ from pricedock.session import checkpoint
 _OVERWRITE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 # The folder name under which Spark stores an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark writes as three in a folder name, and the longest such name in bytes.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
+_MAX_NAME_BYTES = 255
 _DROPS_PER_STATEMENT = 200
 
 
@@ -35,6 +38,12 @@ def strings(*columns: str) -> dict[str, str]:
     return dict.fromkeys(columns, "string")
 
 
+def if_storable(key: str) -> Column:
+    """The value of a partition column, or null if no folder could be named after it."""
+    name_bytes = len(f"{key}=") + F.octet_length(key) + 2 * F.regexp_count(key, F.lit(_ESCAPED))
+    return F.when((name_bytes <= _MAX_NAME_BYTES) & ~F.contains(key, F.lit("\0")), F.col(key))
+
+
 class Table:
     """One table of a schema. Any write creates it if need be; until then it reads as empty."""
 

@@ -10,7 +10,8 @@ from pricedock.streaming.batches import for_each_batch
 def follow_runs(runs: DataFrame, loader: Loader, every: str | None = None) -> StreamingQuery:
     """Apply a stream of runs, which may come in any order and more than once.
 
-    The loader's journal keeps a late run from overwriting or refilling what a later one left.
+    The loader's journal keeps a late run from overwriting or refilling what a later one left. A run
+    that fails is logged, and tried again only if it is delivered again.
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:

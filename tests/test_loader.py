@@ -140,6 +140,20 @@ def test_a_run_that_cannot_start_writes_no_target(landed, warehouse, manifest, m
     assert warehouse.table_names() == {"load_faults", "load_journal"}
 
 
+def test_a_type_that_cannot_be_stored_stops_only_its_own_run(landed, warehouse):
+    landed.lookup("L")
+    landed.csv("C", "A")
+    longest = "%" * 40 + "é" * 62
+    for run_id, price_type in enumerate([longest, f"{longest}x", "a\0b"]):
+        landed.run(run_id, "lookup->L", f"Price{price_type}.csv->C")
+    loader = Loader(landed.landing, warehouse, ["csv"])
+
+    loader.apply(landed.landing.load_runs)
+
+    assert codes_by_type(warehouse.prices) == {longest: ["A"]}
+    assert_same_rows(loader.fault_log.read().select("run_id", "fault"), [(1, "name"), (2, "name")])
+
+
 def test_cells_may_span_lines_if_asked_for(spark, landed, warehouse):
     landed.lookup("L")
     landed.csv("plain", "A")
