@@ -62,7 +62,7 @@ class JoinSide:
         """
         keys = self.rows.select(key)
         if not self.is_small:
-            return _bloom_filter(keys, key)
+            return bloom_filter(keys)
         if self.max_bytes > _LITERALS_MAX_BYTES:
             return lambda table: table.join(F.broadcast(keys), key, "left_semi")
         is_wanted = F.col(key).isin([value for (value,) in keys.collect()])
@@ -74,9 +74,14 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def _bloom_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    word = f"pmod(shiftright(xxhash64({key}), 6), {_BLOOM_WORDS})"
-    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+def bloom_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps all rows that match one of ``keys`` and drops most others.
+
+    Columns are matched by name, and must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod(shiftright({hashed}, 6), {_BLOOM_WORDS})"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
     masks = keys.groupBy(F.expr(f"{word} AS bloom_word")).agg(F.expr(f"bit_or({bit}) AS bloom"))
     may_occur = F.expr(f"{word} = bloom_word AND (bloom & {bit}) != 0")
     return lambda table: table.join(F.broadcast(masks), may_occur, "left_semi")

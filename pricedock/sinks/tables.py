@@ -59,15 +59,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order; the catalog moves the partition column last."""
-        if not self.exists():
-            return self.spark.sql(_no_rows(self.spec.columns))
-        # An empty partition value is stored as if it were null.
-        columns = (f"coalesce({c}, '') AS {c}" if c == self._key else c for c in self.spec.columns)
-        return self.spark.table(self.name).selectExpr(*columns)
+        return self._read(F.lit(True))
 
     def read_partitions(self, values: Sequence[str]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        return self.read().where(F.col(self._key).isin(list(values)))
+        key = F.col(self._key)
+        is_wanted = key.isin(list(values))
+        return self._read((is_wanted | key.isNull()) if "" in values else is_wanted)
 
     def partitions(self, among: DataFrame | None = None) -> list[str]:
         """The stored partition values, or those of them that occur in ``among``.
@@ -134,9 +132,9 @@ class Table:
         self._insert(self._clustered(rows), overwrite=True)
         self._drop(cleared)
 
-    def write_partition(self, value: str, rows: DataFrame, overwrite: bool = False) -> None:
-        """Write ``rows`` to one partition, which takes no shuffle."""
-        self._insert(rows.withColumn(self._key, F.lit(value)), overwrite)
+    def write_partition(self, value: str, rows: DataFrame) -> None:
+        """Replace one partition by ``rows``, if there are any. That takes no shuffle."""
+        self._insert(rows.withColumn(self._key, F.lit(value)), overwrite=True)
 
     def merge(
         self, rows: DataFrame, keys: JoinSide, on: Sequence[str], rowless: DataFrame | None = None
@@ -162,6 +160,13 @@ class Table:
         elif self.exists():
             self._insert(self.spark.sql(_no_rows(self.spec.columns)), overwrite=True)
 
+    def _read(self, condition: Column) -> DataFrame:
+        if not self.exists():
+            return self.spark.sql(_no_rows(self.spec.columns))
+        # An empty partition value is stored as if it were null.
+        columns = (f"coalesce({c}, '') AS {c}" if c == self._key else c for c in self.spec.columns)
+        return self.spark.table(self.name).where(condition).selectExpr(*columns)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files for a small partition, and as many tasks as it takes for a large one."""
         return rows.hint("rebalance", self._key) if self._key else rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricedock.operators.joins import JoinSide
+from pricedock.operators.joins import JoinSide, bloom_filter, splittable
 from pricedock.sinks.tables import Table, TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
 
@@ -42,7 +42,10 @@ def for_each_batch(
 
 
 def batch_table(name: str, columns: dict[str, str]) -> TableSpec:
-    """A table partitioned by the micro-batch that brought each row."""
+    """A table partitioned by the micro-batch that brought each row.
+
+    Batches are numbered by the stream's saved progress, so the two must be kept or dropped as one.
+    """
     return TableSpec(name, {**columns, "batch_id": "string"}, partition_by="batch_id")
 
 
@@ -55,27 +58,41 @@ class Delivery:
     """
 
     def __init__(self, stream_name: str, warehouse: Warehouse, batch: DataFrame, batch_id: int):
-        self.batch_id = str(batch_id)
+        self._batch_id = str(batch_id)
         index = warehouse.table(TableSpec(f"{stream_name}_index", strings("item_id", "batch_id")))
         items = JoinSide.of(batch.select("item_id").distinct())
         self._of_these_items = items.prefilter("item_id")
-        touched = index.read().transform(self._of_these_items).select("batch_id").distinct()
-        self._partitions = [value for (value,) in touched.collect()]
-        # Indexed before any row is stored, so a batch that is run again finds its own partition.
-        index.append(items.rows.withColumn("batch_id", F.lit(self.batch_id)))
-
-    def add_unseen(self, table: Table, rows: DataFrame) -> None:
-        """Store each of the ``rows`` that the batch table lacks, once.
-
-        One aggregate over new and stored rows drops repeats and known rows in a single shuffle.
+        of_other_batches = index.read().where(F.col("batch_id") != self._batch_id)
+        self._earlier = of_other_batches.transform(self._of_these_items)
+        touched = self._earlier.select("batch_id").distinct()
+        self._earlier_batches = [value for (value,) in touched.collect()]
+        index.append(items.rows.withColumn("batch_id", F.lit(self._batch_id)))
+
+    def of_new_files(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose file no earlier batch had."""
+        known = self._earlier.select("item_id").distinct()
+        return rows.join(splittable(known), "item_id", "left_anti")
+
+    def earlier_rows(self, table: Table) -> DataFrame:
+        """At least what earlier batches stored in a batch table for the files of this one."""
+        return table.read_partitions(self._earlier_batches).transform(self._of_these_items)
+
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` that no earlier batch stored in the table, once.
+
+        A large file lands over many batches. Of its stored rows only those that may be among the
+        new ones are shuffled.
         """
         columns = rows.columns
-        stored = table.read_partitions(self._partitions).transform(self._of_these_items)
-        unseen = (
+        stored = self.earlier_rows(table).transform(bloom_filter(rows))
+        return (
             rows.selectExpr(*columns, "false AS is_stored")
             .union(stored.selectExpr(*columns, "true AS is_stored"))
             .groupBy(columns)
             .agg(F.expr("bool_or(is_stored) AS is_stored"))
             .where("NOT is_stored")
         )
-        table.write_partition(self.batch_id, unseen)
+
+    def store(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` this batch's partition of a batch table, also when it is run again."""
+        table.write_partition(self._batch_id, rows)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricedock.functions.times import utc_month
 from pricedock.layout import CSV
 from pricedock.operators.cleaning import union_all
-from pricedock.operators.joins import JoinSide, splittable
+from pricedock.operators.joins import JoinSide, bloom_filter, splittable
 from pricedock.operators.manifests import manifest_files
 from pricedock.sinks.tables import TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
@@ -60,7 +60,8 @@ def track_readiness(
         sightings.append(news.rows)
         concerned = sightings.read().where("run_month != ''").transform(news.prefilter("item_id"))
         months = [month for (month,) in concerned.select("run_month").distinct().collect()]
-        named, landed = sightings.read_partitions(months), sightings.read_partitions([""])
+        named = sightings.read_partitions(months)
+        landed = sightings.read_partitions([""]).transform(bloom_filter(named.select("item_id")))
         readiness.replace_partitions(_readiness(named, landed))
 
     stream = union_all(

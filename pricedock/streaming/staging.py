@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricedock.functions.csv_text import field_count
 from pricedock.layout import HEADER_LINE, PRICE_COLUMNS
 from pricedock.operators.csv_files import line_rows
-from pricedock.operators.sheets import price_sheets, sheet_price_rows, workbook_verdicts
+from pricedock.operators.sheets import price_sheets, workbook_price_rows, workbook_verdicts
 from pricedock.session import side_by_side
 from pricedock.sinks.tables import strings
 from pricedock.sinks.warehouse import Warehouse
@@ -39,10 +39,11 @@ def stage_csv_lines(
             "item_id", "line_no", "if(width IS NULL, 'unclosed', 'too_wide') AS reason", "line_text"
         )
         delivery = Delivery(CSV_STAGING.name, warehouse, data, batch_id)
+        rows = delivery.unseen(staging, line_rows(data.where(fits)))
         side_by_side(
             warehouse.spark,
-            partial(delivery.add_unseen, staging, line_rows(data.where(fits))),
-            partial(delivery.add_unseen, quarantine, bad),
+            partial(delivery.store, staging, rows),
+            partial(delivery.store, quarantine, delivery.unseen(quarantine, bad)),
         )
 
     return for_each_batch(CSV_STAGING.name, lines, warehouse, stage, every)
@@ -59,8 +60,8 @@ def stage_workbooks(
         delivery = Delivery(WORKBOOK_STAGING.name, warehouse, batch, batch_id)
         side_by_side(
             warehouse.spark,
-            partial(delivery.add_unseen, staging, sheet_price_rows(batch)),
-            partial(delivery.add_unseen, quarantine, bad),
+            partial(delivery.store, staging, delivery.of_new_files(workbook_price_rows(batch))),
+            partial(delivery.store, quarantine, delivery.of_new_files(bad)),
         )
 
     sheets = price_sheets(sheet_ranges)

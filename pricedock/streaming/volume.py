@@ -5,41 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricedock.functions.times import utc_hour
+from pricedock.operators.line_masks import BIT, WORD
 from pricedock.sinks.warehouse import Warehouse
 from pricedock.streaming.batches import Delivery, batch_table, for_each_batch
 
-_FILE_HOUR = {"hour_start": "timestamp", "item_id": "string"}
-_COUNTS = ("n_deliveries", "n_lines", "n_bytes")
+# What each batch added for each word of 64 lines. ``new_lines`` is a mask of the lines that it was
+# the first to deliver, and ``n_bytes`` their size.
+LANDING_VOLUME = batch_table(
+    "landing_volume",
+    {
+        "hour_start": "timestamp",
+        "item_id": "string",
+        **dict.fromkeys(["word", "n_deliveries", "new_lines", "n_bytes"], "bigint"),
+    },
+)
 
-SEEN_LINES = batch_table("seen_lines", {**_FILE_HOUR, "line_no": "bigint", "n_bytes": "bigint"})
-# What each batch added to the counts of each file and hour.
-LANDING_VOLUME = batch_table("landing_volume", {**_FILE_HOUR, **dict.fromkeys(_COUNTS, "bigint")})
+_WORD_KEY = ["item_id", "word"]
 
 
 def count_landings(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Count lines towards the hour they landed in, however late they are read."""
-    seen, volume = warehouse.table(SEEN_LINES), warehouse.table(LANDING_VOLUME)
+    volume = warehouse.table(LANDING_VOLUME)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         delivery = Delivery(LANDING_VOLUME.name, warehouse, batch, batch_id)
-        delivery.add_unseen(seen, batch)
-        delivered = batch.selectExpr(
-            *_FILE_HOUR, "1 AS n_deliveries", "0 AS n_lines", "0 AS n_bytes"
-        )
-        first_seen = seen.read_partitions([delivery.batch_id]).selectExpr(
-            *_FILE_HOUR, "0 AS n_deliveries", "1 AS n_lines", "n_bytes"
-        )
-        added = (
-            delivered.unionByName(first_seen)
-            .groupBy(*_FILE_HOUR)
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        )
-        volume.write_partition(delivery.batch_id, added, overwrite=True)
+        delivery.store(volume, _added(batch, delivery.earlier_rows(volume)))
 
     measured = lines.withColumn("hour_start", utc_hour("landed_at")).selectExpr(
-        *_FILE_HOUR, "line_no", "coalesce(octet_length(line_text), 0L) AS n_bytes"
+        "hour_start",
+        "item_id",
+        f"{WORD} AS word",
+        f"shiftleft(1L, {BIT}) AS bit",
+        "coalesce(octet_length(line_text), 0) AS n_bytes",
     )
     return for_each_batch(LANDING_VOLUME.name, measured, warehouse, count, every)
 
@@ -49,7 +48,23 @@ def hourly_volume(warehouse: Warehouse) -> DataFrame:
     added = warehouse.table(LANDING_VOLUME).read()
     return added.groupBy("hour_start").agg(
         F.expr("sum(n_deliveries) AS n_deliveries"),
-        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("sum(bit_count(new_lines)) AS n_lines"),
         F.expr("count(DISTINCT item_id) AS n_files"),
         F.expr("sum(n_bytes) AS n_bytes"),
     )
+
+
+def _added(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    seen = earlier.groupBy(_WORD_KEY).agg(F.expr("bit_or(new_lines) AS seen"))
+    return (
+        batch.groupBy(batch.columns)
+        .agg(F.expr("count(*) AS n_copies"))
+        .join(seen, _WORD_KEY, "left")
+        .selectExpr("*", "(coalesce(seen, 0) & bit) = 0 AS is_new")
+        .groupBy("hour_start", *_WORD_KEY)
+        .agg(
+            F.expr("sum(n_copies) AS n_deliveries"),
+            F.expr("bit_or(if(is_new, bit, 0)) AS new_lines"),
+            F.expr("sum(if(is_new, n_bytes, 0)) AS n_bytes"),
+        )
+    )
