@@ -20,11 +20,13 @@ from pricedock.operators.downloads import LINK_MEMBER
 from pricedock.plans import history
 from pricedock.plans.fetching import Fetcher
 from pricedock.plans.loader import Loader, RunFailed
+from pricedock.plans.stages import run_faults
 from pricedock.plans.uploads import load_uploads
 from pricedock.reports import quality, review
 from pricedock.session import build_session
 from pricedock.sinks.views import publish_views
 from pricedock.sinks.warehouse import TARGETS, Warehouse
+from pricedock.sources.folders import land_folder
 from pricedock.sources.landing import Landing, one_run, read_landed, stream_landed
 from pricedock.sources.store import Store
 from pricedock.streaming.readiness import track_readiness
@@ -84,6 +86,11 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
     outcomes.groupBy("kind", "outcome").count().show(truncate=False)
 
 
+def _land(spark: SparkSession, options: Namespace) -> None:
+    """Add a folder of CSV files and sheet payloads to the landing area."""
+    land_folder(spark, options.folder, options.landing)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load one run given by its manifest, or all landed runs that are not finished."""
     loader = Loader(_landing(spark, options), _warehouse(spark, options), options.stages)
@@ -104,7 +111,10 @@ def _uploads(spark: SparkSession, options: Namespace) -> None:
 def _correct(spark: SparkSession, options: Namespace) -> None:
     """Merge price files as corrections, replacing only the securities that they bring."""
     warehouse, landing = _warehouse(spark, options), _landing(spark, options)
-    history.upsert_by_code(warehouse.prices, landing, _runs(spark, options))
+    runs = _runs(spark, options)
+    if options.manifest is not None and (faults := run_faults(landing, runs).collect()):
+        raise RunFailed(faults)
+    history.upsert_by_code(warehouse.prices, landing, runs)
     print(json.dumps(warehouse.totals(["prices"])))
 
 
@@ -205,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--scope", default="", help="OAuth scope to ask for")
     fetch.add_argument("--link-member", default=LINK_MEMBER, help="where descriptors hold the link")
 
+    land = command("land", _land, landing)
+    land.add_argument("folder", help="holds <item id>.csv and <item id>@<sheet name>.json")
+
     load = command("load", _load, landing, lines, warehouse, manifest, stages)
     load.add_argument("--run-id", type=int, help="the manifest's run; give it again to retry")
     load.add_argument("--triggered-at", type=datetime.fromisoformat, help="ISO time (default: now)")

@@ -16,7 +16,7 @@ from pricedock.operators.joins import JoinSide
 from pricedock.operators.manifests import lookup_files, manifest_files
 from pricedock.operators.sheets import SHEET_KEY, sheet_catalog
 from pricedock.session import checkpoint
-from pricedock.sources.landing import append_landed, landed_so_far
+from pricedock.sources.landing import append_landed, landed_so_far, not_landed
 from pricedock.sources.store import (
     DESCRIPTOR_PATH,
     LOOKUP_SHEET_PATH,
@@ -87,7 +87,7 @@ class Fetcher:
         return union_all(logs).select("kind", "item_id", "sheet_name", "outcome", "n_bytes")
 
     def _fetch_sheet_lists(self, lookups: DataFrame) -> DataFrame:
-        wanted = self._not_landed(lookups, "sheet_lists", ["item_id"])
+        wanted = not_landed(lookups, self._folder, "sheet_lists", ["item_id"])
         answers = self._ask(_requests(wanted, SHEET_LIST_PATH, "item_id"))
         self._land(answers, "sheet_lists")
         return _log(answers, "sheet_list", "item_id")
@@ -99,13 +99,13 @@ class Fetcher:
         requests = _requests(listed, LOOKUP_SHEET_PATH, *SHEET_KEY).unionByName(
             _requests(priced, PRICE_SHEET_PATH, *SHEET_KEY)
         )
-        wanted = self._not_landed(requests.dropDuplicates(SHEET_KEY), "sheet_ranges", SHEET_KEY)
-        answers = self._ask(wanted)
+        wanted = not_landed(requests, self._folder, "sheet_ranges", SHEET_KEY)
+        answers = self._ask(wanted.dropDuplicates(SHEET_KEY))
         self._land(answers, "sheet_ranges")
         return _log(answers, "sheet_range", *SHEET_KEY)
 
     def _fetch_csv_files(self, csv_files: DataFrame) -> DataFrame:
-        wanted = self._not_landed(csv_files, "csv_lines", ["item_id"])
+        wanted = not_landed(csv_files, self._folder, "csv_lines", ["item_id"])
         answers = self._ask(_requests(wanted, DESCRIPTOR_PATH, "item_id"))
         self._land(answers, "csv_descriptors")
         links = answers.where("status = 200").select(
@@ -137,10 +137,6 @@ class Fetcher:
         append_landed(lines, self._folder, "csv_lines")
         return judged.rows.where("start = 0").select("item_id", "outcome", "n_bytes")
 
-    def _not_landed(self, wanted: DataFrame, name: str, key: list[str]) -> DataFrame:
-        landed = landed_so_far(wanted.sparkSession, self._folder, name)
-        return wanted.join(landed.select(key).distinct(), key, "left_anti")
-
     def _ask(self, requests: DataFrame) -> DataFrame:
         """The checkpoint keeps later reads of the answers from sending the requests again."""
         return checkpoint(fetch_documents(self._store, requests))

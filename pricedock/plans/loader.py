@@ -44,9 +44,9 @@ FAULT_LOG = TableSpec(
 class RunFailed(Exception):
     """A run was stopped by its manifest or by a file. Its earlier stages stand."""
 
-    def __init__(self, run_id: int, faults: Sequence[Row]):
+    def __init__(self, faults: Sequence[Row]):
         found = (f"{row.file_name or row.stage!r} ({row.fault})" for row in faults)
-        super().__init__(f"run {run_id} was stopped by {', '.join(sorted(found))}")
+        super().__init__(f"the run was stopped by {', '.join(sorted(found))}")
         self.faults = faults
 
 
@@ -85,7 +85,7 @@ class Loader:
         faults = self.apply(run).faults.collect()
         totals = self.totals()
         if faults:
-            raise RunFailed(run_id, faults)
+            raise RunFailed(faults)
         return totals
 
     def load(self, runs: DataFrame) -> dict[str, int]:

@@ -16,7 +16,7 @@ from pricedock.operators.csv_files import line_rows
 from pricedock.operators.joins import JoinSide, splittable
 from pricedock.operators.manifests import lookup_files, manifest_files
 from pricedock.operators.sheets import sheet_price_rows
-from pricedock.operators.validation import check_files, item_verdicts, month_ends
+from pricedock.operators.validation import all_faults, check_files, item_verdicts, month_ends
 from pricedock.sources.landing import Landing
 
 # One item may serve as a workbook in one manifest and as a CSV file in another.
@@ -49,6 +49,11 @@ def checked_files(
     return check_files(named, item_verdicts(landing.sheet_lists, landing.sheet_ranges, lines))
 
 
+def run_faults(landing: Landing, runs: DataFrame) -> DataFrame:
+    """All that would stop one of ``runs``."""
+    return all_faults(runs, checked_files(landing, JoinSide.of(manifest_files(runs))))
+
+
 def loaded_price_files(checked: DataFrame) -> DataFrame:
     """The files of the workbook and CSV stages that load."""
     return checked.where(f"status = 'loaded' AND route != '{LOOKUP}'").select(*PRICE_FILE_COLUMNS)

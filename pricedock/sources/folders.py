@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pricedock.layout import PRICE_COLUMNS, WORKBOOK
 from pricedock.operators.joins import JoinSide, splittable
-from pricedock.operators.sheets import workbook_price_rows, workbook_verdicts
+from pricedock.operators.sheets import SHEET_KEY, workbook_price_rows, workbook_verdicts
 from pricedock.session import checkpoint
+from pricedock.sources.landing import append_landed, not_landed
 
 _PREFIX = "item="
 
@@ -71,6 +72,15 @@ def read_sheet_payloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def land_folder(spark: SparkSession, folder: str, landing_folder: str) -> None:
+    """Add the folder's CSV files and sheet payloads to a landing area, unless it has them."""
+    for name, key, rows in [
+        ("csv_lines", ["item_id"], read_csv_lines(spark, folder)),
+        ("sheet_ranges", SHEET_KEY, read_sheet_payloads(spark, folder)),
+    ]:
+        append_landed(not_landed(rows, landing_folder, name, key), landing_folder, name)
+
+
 def named_workbook_rows(files: DataFrame, payloads: DataFrame) -> DataFrame:
     """The clean price rows of each workbook that a manifest names, by run and file name."""
     named = JoinSide.of(_workbooks(files))

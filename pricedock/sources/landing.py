@@ -1,6 +1,6 @@
 """The landing area: manifests and file contents as they arrived, one Parquet table for each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import cache, partial
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricedock.layout import TARGET_COLUMNS, string_schema
+from pricedock.operators.joins import splittable
 from pricedock.operators.multiline import join_spanning_lines
 from pricedock.session import path_exists
 
@@ -40,6 +41,12 @@ def landed_so_far(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
 
+def not_landed(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose ``key`` does not occur in a landed table."""
+    landed = landed_so_far(rows.sparkSession, folder, name).select(*key).distinct()
+    return rows.join(splittable(landed), list(key), "left_anti")
+
+
 def append_landed(rows: DataFrame, folder: str, name: str) -> None:
     """Add rows to a landed table, stamped with the time."""
     columns = StructType.fromDDL(SCHEMAS[name]).names

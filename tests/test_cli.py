@@ -21,7 +21,7 @@ def command(spark, landed, warehouse, capsys):
     def command(name: str, *arguments: str, exit_code: int = 0) -> str:
         if name not in ("status", "publish", "report"):
             arguments += "--landing", landed.folder
-        if name != "query":
+        if name not in ("query", "land"):
             arguments += "--schema", warehouse.schema
         assert cli.main([name, *arguments], spark) == exit_code
         return capsys.readouterr().out
@@ -46,11 +46,26 @@ def test_load_publish_and_report(spark, command, tmp_path):
     assert "estimated_mark" in command("report", "estimate_missing_marks")
 
 
-def test_a_failed_run_sets_the_exit_code_and_names_the_file(command, caplog):
-    command("load", "--manifest", '["PriceDay1.csv->lost"]', "--run-id", "1", exit_code=1)
+@pytest.mark.parametrize("arguments", ["load --run-id 1", "correct"])
+def test_a_failed_run_sets_the_exit_code_and_names_the_file(command, caplog, arguments):
+    command(*arguments.split(), "--manifest", '["PriceDay1.csv->lost"]', exit_code=1)
     assert "'PriceDay1.csv' (missing)" in caplog.text
 
 
+def test_land_adds_only_new_files(landed, command, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name in ("C.csv", "new.csv", "L@Map.json", "L@new.json"):
+        (folder / name).write_text("from the folder")
+
+    command("land", str(folder))
+
+    lines = landed.landing.csv_lines.where("line_text = 'from the folder'")
+    sheets = landed.landing.sheet_ranges.where("payload = 'from the folder'")
+    assert rows_of(lines.select("item_id", "line_no")) == [("new", 1)]
+    assert rows_of(sheets.select("item_id", "sheet_name")) == [("L", "new")]
+
+
 def test_an_upload_and_then_a_correction(landed, warehouse, command):
     landed.run(1, "lookup->L")
     descriptor = json.dumps({"name": "PriceDay1.csv", "@drive.downloadUrl": "link"})
