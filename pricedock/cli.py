@@ -80,8 +80,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Fetch the files that manifests name from the document store into the landing area."""
-    secret = os.environ[SECRET_VARIABLE]
-    store = Store(options.store_url, options.token_url, options.client_id, secret, options.scope)
+    store = Store(
+        base_url=options.store_url,
+        token_url=options.token_url,
+        client_id=options.client_id,
+        client_secret=os.environ[SECRET_VARIABLE],
+        scope=options.scope,
+        tasks=options.tasks,
+    )
     outcomes = Fetcher(store, options.landing, options.link_member).fetch(_runs(spark, options))
     outcomes.groupBy("kind", "outcome").count().show(truncate=False)
 
@@ -213,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--token-url", required=True, help="OAuth token endpoint")
     fetch.add_argument("--client-id", required=True, help=f"its secret is in {SECRET_VARIABLE}")
     fetch.add_argument("--scope", default="", help="OAuth scope to ask for")
+    fetch.add_argument("--tasks", type=int, default=Store.tasks, help="tasks that ask at once")
     fetch.add_argument("--link-member", default=LINK_MEMBER, help="where descriptors hold the link")
 
     land = command("land", _land, landing)

@@ -104,7 +104,10 @@ class _Client:
         return response
 
     def lines(self, link: str, start: int, end: int) -> Response:
-        """A link carries its own permission and may point anywhere, so it gets no token."""
+        """Read from the byte before ``start`` until the last line begun before ``end`` is whole.
+
+        A link carries its own permission and may point anywhere, so it gets no token.
+        """
         if not re.match("https?://", link):
             return Response(HTTPStatus.BAD_REQUEST)
         origin = max(start - 1, 0)
@@ -118,6 +121,9 @@ class _Client:
                 return response
             is_whole_file = response.status == HTTPStatus.OK
             content += response.body[first:] if is_whole_file else response.body
+            begins_no_line = start and content.find(b"\n", 0, end - 1 - origin) < 0
+            if begins_no_line:
+                return Response(HTTPStatus.OK)
             last_break = content.find(b"\n", end - 1 - origin)
             if is_whole_file or len(response.body) < wanted:
                 break

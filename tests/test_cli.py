@@ -1,11 +1,14 @@
 """The command line, from a first load to the reports on it."""
 
+import inspect
 import json
 
 import pytest
 
 from pricedock import cli
 from pricedock.plans import history
+from pricedock.plans.uploads import UPLOAD_QUARANTINE
+from pricedock.sinks.warehouse import TARGETS
 from pricedock.streaming.staging import WORKBOOK_STAGING
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import START
@@ -66,13 +69,19 @@ def test_land_adds_only_new_files(landed, command, tmp_path):
     assert rows_of(sheets.select("item_id", "sheet_name")) == [("L", "new")]
 
 
-def test_an_upload_and_then_a_correction(landed, warehouse, command):
-    landed.run(1, "lookup->L")
+def test_an_upload_waits_for_a_month_end_and_can_be_corrected(landed, warehouse, command):
     descriptor = json.dumps({"name": "PriceDay1.csv", "@drive.downloadUrl": "link"})
     landed.add("file_descriptors", ("U", START, descriptor))
     landed.add("csv_downloads", ("link", START, "\n".join([*PREAMBLE, "B", "B,1", "Z"]).encode()))
+    quarantine = warehouse.table(UPLOAD_QUARANTINE)
+
+    command("uploads")
+    assert rows_of(quarantine.read()) == [("U", "PriceDay1.csv", "link", "no_date")]
+    assert codes_by_type(warehouse.prices) == {}
 
+    landed.run(1, "lookup->L")
     command("uploads")
+    assert quarantine.read().isEmpty()
     assert codes_by_type(warehouse.prices) == {"Day1": ["B", "B", "Z"]}
 
     command("correct", "--manifest", json.dumps(["lookup->L", "PriceDay1.csv->C"]))
@@ -102,6 +111,12 @@ def test_follow_drains_a_stream(landed, warehouse, command):
     assert warehouse.table(WORKBOOK_STAGING).read().count() == 1
 
 
+def test_every_report_gets_all_that_it_needs_from_the_warehouse():
+    for name, report in cli.REPORTS.items():
+        parameters = inspect.signature(report).parameters.values()
+        assert {p.name for p in parameters if p.default is p.empty} <= TARGETS.keys(), name
+
+
 def test_query_shows_a_preview(command):
     assert "preamble" in command("query", "csv_records")
 
