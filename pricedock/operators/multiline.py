@@ -46,10 +46,14 @@ def spanning_files(lines: DataFrame) -> JoinSide:
 
 
 def records_as_lines(lines: DataFrame, files: JoinSide) -> DataFrame:
-    """The lines of ``files``, joined and numbered anew so that each holds one whole record."""
+    """The lines of ``files``, joined and numbered anew so that each holds one whole record.
+
+    Without the checkpoint, later steps would take over the join's partitioning by file, and with it
+    a task for the whole of a hot one.
+    """
     records = _record_texts(lines.transform(files.prefilter("item_id")), BLOCK_WORDS)
     as_lines = records.selectExpr("item_id", "record_no AS line_no", "text AS line_text")
-    return as_lines.join(files.hinted, "item_id", "left_semi")
+    return checkpoint(as_lines.join(files.hinted, "item_id", "left_semi"))
 
 
 def join_spanning_lines(lines: DataFrame) -> DataFrame:

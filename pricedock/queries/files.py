@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricedock.operators import csv_files, downloads, multiline, sheets
 from pricedock.queries.scratch import set_aside
-from pricedock.session import checkpoint
 from pricedock.sources.landing import Landing
 
 
@@ -53,7 +52,7 @@ def recovered_price_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The clean price rows of the CSV files that are sound only once spanning cells are joined."""
     lines = Landing.at(spark, folder).csv_lines
     joined = multiline.records_as_lines(lines, multiline.spanning_files(lines))
-    return csv_files.csv_price_rows(checkpoint(joined))
+    return csv_files.csv_price_rows(joined)
 
 
 def download_status(spark: SparkSession, folder: str) -> DataFrame:

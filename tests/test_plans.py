@@ -57,16 +57,20 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(skewed, configure):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_hot_file_is_split_when_it_is_stamped(skewed, configure):
+@pytest.mark.parametrize("join_lines", [False, True])
+def test_a_hot_file_is_split_when_it_is_stamped(skewed, configure, join_lines):
     configure(NO_BROADCAST | SPLIT_EARLY)
-    lines = skewed.selectExpr("key AS item_id", "int(value) + 5 AS line_no", "value AS line_text")
+    lines = skewed.selectExpr("key AS item_id", "int(value) + 5L AS line_no", "value AS line_text")
+    spanning = [("spanning", *line) for line in enumerate(['"', '"', "", ""], 1)]
+    lines = lines.union(frame_of(lines.sparkSession, spanning, "a string, b bigint, c string"))
     files = JoinSide.of(lines.selectExpr("'csv' AS route", "item_id").distinct())
 
-    rows = stamped_rows(Landing(lambda _: lines), files, ["csv"])
+    rows = stamped_rows(Landing(lambda _: lines, join_lines), files, ["csv"])
 
     assert rows.toArrow().num_rows == 200_000
-    joins = re.findall(r"SortMergeJoin\S*", plan_of(rows).partition("Initial Plan")[0])
-    assert joins and set(joins) == {"SortMergeJoin(skew=true)"}
+    final_plan = plan_of(rows).partition("Initial Plan")[0]
+    joins_of_hot_file = re.findall(r"(SortMergeJoin\S*) (?:Inner|LeftAnti)", final_plan)
+    assert joins_of_hot_file == ["SortMergeJoin(skew=true)"] * (1 + join_lines)
 
 
 def test_a_hot_partition_is_written_by_several_tasks(warehouse, skewed, configure):
