@@ -1,37 +1,36 @@
 """Connected components of a graph too large for one machine."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricedock.operators.joins import splittable
 from pricedock.session import checkpoint
 
-TASK_MAX_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, task_max_edges: int = TASK_MAX_EDGES) -> DataFrame:
-    """A ``component`` for each ``node`` that an edge ``(a, b)`` links to another. Ids are strings.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that an edge ``(a, b)`` links to another, with ``component`` and ``size``.
 
-    The graph is shrunk again and again: every node takes the name of the lowest-hashed node
-    among itself and its neighbours. That removes a fixed share of the nodes on average, so even a
-    chain takes only logarithmically many passes, each smaller than the last. Once no more than
-    ``task_max_edges`` are left, one task finishes them faster than further shuffles would.
+    A component is named after its smallest node. The graph is contracted until no edge is left:
+    every node takes the name of the lowest-ranked node among itself and its neighbours. The first
+    pass ranks by name, which folds a star around its smallest node at once. Later passes rank by
+    a fresh hash. That removes a fixed share of the nodes on average, so even a chain takes only
+    logarithmically many passes, each smaller than the last.
     """
     renamings = []
     edges = checkpoint(_without_loops(edges))
-    while edges.count() > task_max_edges:
+    while not renamings or not edges.isEmpty():
         leaders = checkpoint(_leaders(edges, seed=len(renamings)))
         renamings.append(leaders)
         edges = checkpoint(_without_loops(_renamed(_renamed(edges, "a", leaders), "b", leaders)))
-    components = _finish(edges)
+    members = renamings.pop()
     for leaders in reversed(renamings):
-        of_leader = components.withColumnRenamed("node", "leader")
-        components = leaders.join(of_leader, "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
+        members = leaders.join(members.toDF("leader", "root"), "leader", "left").selectExpr(
+            "node", "coalesce(root, leader) AS leader"
         )
-    return components
+    names = members.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return members.join(splittable(names), "leader").drop("leader")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -39,29 +38,13 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
+    rank = (f"xxhash64({seed}, {{}})" if seed else "{}").format
+    offers = edges.selectExpr(
+        "explode(array(a, b)) AS node", f"if({rank('a')} <= {rank('b')}, a, b) AS offer"
+    )
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {rank('offer')}) AS leader"))
 
 
 def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
     joined = edges.join(leaders.withColumnRenamed("node", end), end)
     return joined.drop(end).withColumnRenamed("leader", end)
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parents[root(a)] = root(b)
-        yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "component"])
-
-    return edges.coalesce(1).mapInPandas(union_find, "node string, component string")

@@ -8,7 +8,7 @@ from pricedock.functions.identifiers import cusip_fault, isin_fault
 from pricedock.layout import NUMBER_COLUMNS, PRICE_COLUMNS
 from pricedock.operators.cleaning import union_all
 from pricedock.operators.components import connected_components
-from pricedock.operators.joins import JoinSide, splittable
+from pricedock.operators.joins import splittable
 from pricedock.operators.sequences import number_rows
 from pricedock.session import checkpoint
 
@@ -130,19 +130,14 @@ def security_identity_groups(prices: DataFrame) -> DataFrame:
     hubs = claims.groupBy("identifier").agg(F.expr("min(node) AS b"), F.expr("count(*) AS n"))
     edges = claims.join(splittable(hubs.where("n > 1")), "identifier").selectExpr("node AS a", "b")
 
-    members = checkpoint(connected_components(edges))
-    groups = members.groupBy("component").agg(
-        F.expr("min(node) AS group_code"), F.expr("count(*) AS group_size")
-    )
-    grouped = members.join(JoinSide.of(groups).hinted, "component")
     return (
         coded.select("node")
         .distinct()
-        .join(grouped, "node", "left")
+        .join(connected_components(edges), "node", "left")
         .selectExpr(
             "node AS geneva_sycode",
-            "coalesce(group_code, node) AS group_code",
-            "coalesce(group_size, 1) AS group_size",
+            "coalesce(component, node) AS group_code",
+            "coalesce(size, 1) AS group_size",
         )
     )
 

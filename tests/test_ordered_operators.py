@@ -9,7 +9,7 @@ from pricedock.operators.components import connected_components
 from pricedock.operators.multiline import multiline_records
 from pricedock.operators.sequences import number_rows, number_stretches, with_previous
 from tests.brute_force import grouped, read_records
-from tests.comparing import assert_same_rows, frame_of, rows_of
+from tests.comparing import assert_same_rows, frame_of
 
 
 @pytest.fixture(autouse=True)
@@ -81,14 +81,17 @@ def test_rows_are_numbered_without_gaps(shuffled, series):
     assert_same_rows(number_rows(shuffled, ["key"], ["at"], "number"), expected)
 
 
-@pytest.mark.parametrize("task_max_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, task_max_edges):
+def test_components_of_a_chain_a_star_and_pairs(spark):
     chain = [f"chain {number * 37 % 200}" for number in range(200)]
     star = [f"star {number}" for number in range(150)]
     pairs = [(f"left {number}", f"right {number}") for number in range(10)]
     edges = [*zip(chain, chain[1:]), *((point, star[0]) for point in star), *pairs, *pairs]
 
-    found = connected_components(frame_of(spark, edges, "a string, b string"), task_max_edges)
+    found = connected_components(frame_of(spark, edges, "a string, b string"))
 
-    members = grouped((component, node) for node, component in rows_of(found))
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *pairs]))
+    groups = [chain, star, *pairs]
+    assert_same_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
+
+
+def test_a_graph_of_loops_has_no_components(spark):
+    assert connected_components(frame_of(spark, [(1, 1), (2, 2)], "a long, b long")).isEmpty()
