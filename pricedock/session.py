@@ -1,11 +1,14 @@
 """The Spark session, the shared folder that outlives executors, and side-by-side jobs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,6 +26,7 @@ _SETTINGS = {
     # Recording a Python call site for every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHIPPING = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,6 +35,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that it need not be installed there."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}.zip")
+    with _SHIPPING:
+        # A package that is itself imported from an archive came with ``--py-files``.
+        if package.is_dir() and not archive.exists():
+            archive.parent.mkdir(exist_ok=True)
+            with ZipFile(archive, "w", strict_timestamps=False) as modules:
+                for module in package.rglob("*.py"):
+                    modules.write(module, module.relative_to(package.parent))
+            spark.sparkContext.addPyFile(str(archive))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
