@@ -8,6 +8,8 @@ wherever ``"17"`` must be told from ``17``, or ``"[1]"`` from ``[1]``.
 Every reader gives null for invalid JSON or another shape. Of a repeated member the last counts.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ _STRICT = """map(
     'columnNameOfCorruptRecord', 'corrupt')"""
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _TAG = "s"
+# No document can know this name, so none can close the envelope and forge the rest of it.
+_SEAL = secrets.token_hex(8)
 _GRID = "array<array<string>>"
 
 
@@ -56,13 +60,16 @@ def _bind(name: str, value: str, body: str) -> str:
 
 
 def _parse(text: str, data_type: str) -> str:
-    envelope = f"""concat('{{"content":[', {text}, '],"complete":true}}')"""
-    schema = f"content array<{data_type}>, complete boolean, corrupt string"
-    is_whole = "parsed.corrupt IS NULL AND parsed.complete AND size(parsed.content) = 1"
+    """The envelope is read as a map, which shows every member that the document adds to it."""
+    envelope = f"""concat('{{"sealed":{{"<{_SEAL}":[', {text}, '],">{_SEAL}":[]}}}}')"""
+    schema = f"sealed map<string, array<{data_type}>>, corrupt string"
+    content = "map_values(parsed.sealed)[0]"
+    is_whole = f"""parsed.corrupt IS NULL
+        AND map_keys(parsed.sealed) = array('<{_SEAL}', '>{_SEAL}') AND size({content}) = 1"""
     return _bind(
         "parsed",
         f"from_json({envelope}, '{schema}', {_STRICT})",
-        f"if({is_whole}, parsed.content[0], NULL)",
+        f"if({is_whole}, {content}[0], NULL)",
     )
 
 

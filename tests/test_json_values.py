@@ -12,7 +12,9 @@ from tests.comparing import evaluate
 
 def damaged(document: str) -> set[str]:
     """The document, and every text that one cut, lost character or stray character makes of it."""
-    texts = {document}
+    # These try to close whatever the reader may have put around them.
+    tails = '],"x":[1', '],"complete":true}', ']},"sealed":{"a":['
+    texts = {document, *(document + tail for tail in tails)}
     for place in range(len(document) + 1):
         before, after = document[:place], document[place:]
         texts |= {before, before + after[1:], *(before + stray + after for stray in '"[]{},:\\0\t')}
