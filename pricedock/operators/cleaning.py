@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from pricedock.operators.joins import JoinSide
+
 # A row of cells that is not blank. A cell of spaces counts as filled.
 IS_FILLED = "concat_ws('', cells) != ''"
 
@@ -15,6 +17,15 @@ def by_position(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return rows.selectExpr(*keys, *cells)
 
 
+def without_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One of the large rows that share a ``key``. Only those that have a copy are shuffled."""
+    repeated = JoinSide.of(rows.groupBy(key).count().where("count > 1").select(key))
+    if not repeated.is_small:
+        return rows.dropDuplicates(key)
+    copies = rows.join(repeated.hinted, key, "left_semi")
+    return rows.join(repeated.hinted, key, "left_anti").union(copies.dropDuplicates(key))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

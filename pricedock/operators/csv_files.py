@@ -10,6 +10,7 @@ from pricedock.functions.csv_text import field_count, has_content, split_fields
 from pricedock.layout import HEADER_LINE, PRICE_COLUMNS
 from pricedock.operators.cleaning import by_position
 from pricedock.operators.joins import JoinSide
+from pricedock.operators.line_masks import line_masks
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
 
 def csv_verdicts(lines: DataFrame, key: str = "item_id") -> DataFrame:
-    """Per file its ``fault`` and ``has_rows``.
+    """Per file its ``fault``, whether it ``has_rows``, and ``max_rows``, a bound on how many.
 
     A file is ``malformed`` without a header line or with an unclosed quote, and has the fault
     ``width`` unless its longest line, preamble included, has exactly the nine price columns.
@@ -41,9 +42,30 @@ def csv_verdicts(lines: DataFrame, key: str = "item_id") -> DataFrame:
                  WHEN max(width) != {len(PRICE_COLUMNS)} THEN 'width'
             END AS fault"""),
         F.expr("bool_or(is_row) AS has_rows"),
+        F.expr("count(*) AS max_rows"),
     )
 
 
+def sound_line_counts(lines: DataFrame) -> DataFrame:
+    """For each file without a fault, its distinct data lines: ``n_read`` and ``n_filled``."""
+    is_data, n_columns = F.expr(f"line_no > {HEADER_LINE}"), len(PRICE_COLUMNS)
+    masks = line_masks(
+        lines.withColumn("width", field_count("line_text")),
+        ["item_id"],
+        header=F.expr(f"line_no = {HEADER_LINE}"),
+        full=F.expr(f"width = {n_columns}"),
+        bad=F.expr(f"(width <= {n_columns}) IS NOT TRUE"),
+        seen=is_data,
+        filled=_is_price_row(),
+    )
+    counted = masks.groupBy("item_id").agg(
+        F.expr("bool_or(header != 0) AND bool_or(full != 0) AND every(bad = 0) AS is_sound"),
+        F.expr("sum(bit_count(seen)) AS n_read"),
+        F.expr("sum(bit_count(filled)) AS n_filled"),
+    )
+    return counted.where("is_sound").drop("is_sound")
+
+
 def line_rows(lines: DataFrame, key: str = "item_id") -> DataFrame:
     """The price row of every data line that is not blank, repeats included."""
     rows = lines.where(_is_price_row()).withColumn("cells", split_fields("line_text"))
@@ -60,7 +82,7 @@ def clean_lines(lines: DataFrame, key: str = "item_id") -> DataFrame:
 
 def rejected_files(lines: DataFrame) -> JoinSide:
     """``item_id`` and ``fault`` of the files that :func:`csv_price_rows` leaves out."""
-    return JoinSide.of(csv_verdicts(lines).where("fault IS NOT NULL").drop("has_rows"))
+    return JoinSide.of(csv_verdicts(lines).select("item_id", "fault").dropna())
 
 
 def csv_price_rows(lines: DataFrame, rejected: JoinSide | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricedock.functions.csv_text import decode_utf8, split_lines, split_records
 from pricedock.functions.json_values import string_member
+from pricedock.operators.cleaning import without_copies
 from pricedock.operators.joins import splittable
 
 # The member of a descriptor that holds the link to the file's bytes.
@@ -45,7 +46,7 @@ def undecodable_downloads(downloads: DataFrame) -> DataFrame:
 
 def download_lines(downloads: DataFrame) -> DataFrame:
     """The numbered lines of each distinct download that is valid UTF-8."""
-    once = downloads.dropDuplicates(["download_url"])
+    once = without_copies(downloads, ["download_url"])
     return _numbered(once, split_lines(decode_utf8("file_bytes")))
 
 

@@ -4,7 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 that was just aggregated by the join key does not, and the hot key then stays in one task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from pricedock.session import checkpoint
 
 BROADCAST_SETTING = "spark.pricedock.broadcastMaxBytes"
 _BROADCAST_MAX_BYTES = 64 << 20
-_LITERALS_MAX_BYTES = 16 << 10
+# Up to this many keys are written into a filter, which a scan can use to skip row groups.
+LITERAL_KEYS = 1000
 # A Bloom filter has at most this many rows of two numbers, 32 MB in all, however many keys.
 _BLOOM_WORDS = 1 << 21
 
@@ -28,17 +29,19 @@ class JoinSide:
 
     rows: DataFrame
     max_bytes: int
+    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "JoinSide":
         """Checkpoint ``rows`` and measure them, as uncompressed JSON."""
         rows = checkpoint(rows)
-        (n_bytes,) = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()
-        return cls(rows, n_bytes or 0)
+        size = rows.selectExpr("sum(octet_length(to_json(struct(*))))", "count(*)")
+        n_bytes, n_rows = size.first()
+        return cls(rows, n_bytes or 0, n_rows)
 
     def reduced_to(self, rows: DataFrame) -> "JoinSide":
         """A filter, projection or aggregate of these rows, which needs no new measurement."""
-        return JoinSide(rows, self.max_bytes)
+        return JoinSide(rows, self.max_bytes, self.n_rows)
 
     def where(self, condition: Column | str) -> "JoinSide":
         return self.reduced_to(self.rows.where(condition))
@@ -56,19 +59,29 @@ class JoinSide:
     def prefilter(self, key: str) -> Callable[[DataFrame], DataFrame]:
         """A transformation that drops rows whose ``key`` does not occur here, without a shuffle.
 
-        A handful of keys, such as the files of one run, is pushed into the scan and skips row
+        The files of a run or a micro-batch are few enough to be pushed into the scan, and skip row
         groups there. Of keys too many to broadcast only a Bloom filter is, which lets some other
         rows pass: it saves work, but does not replace the join.
         """
         keys = self.rows.select(key)
         if not self.is_small:
             return bloom_filter(keys)
-        if self.max_bytes > _LITERALS_MAX_BYTES:
+        if self.n_rows > LITERAL_KEYS:
             return lambda table: table.join(F.broadcast(keys), key, "left_semi")
-        is_wanted = F.col(key).isin([value for (value,) in keys.collect()])
+        is_wanted = is_among(key, (value for (value,) in keys.collect()))
         return lambda table: table.where(is_wanted)
 
 
+def is_among(key: str, values: Iterable[str | int | None]) -> Column:
+    """Like ``isin``, but built in one call to Spark instead of one for each value."""
+    literals = (
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+        for value in sorted(set(values) - {None})
+    )
+    listed = ", ".join(literals)
+    return F.expr(f"{key} IN ({listed})" if listed else "false")
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """An aggregate, to be joined on its own key without being measured first."""
     return aggregate.hint("rebalance")

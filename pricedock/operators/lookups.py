@@ -56,7 +56,7 @@ def lookup_item_rows(
     sheets = workbooks.rows.selectExpr(
         "item_id", f"explode(map({fixed}, 'traders', trader_sheet)) AS (lookup_table, sheet_name)"
     )
-    wanted = workbooks.reduced_to(sheets.where(F.col("lookup_table").isin(*tables)).distinct())
+    wanted = JoinSide.of(sheets.where(F.col("lookup_table").isin(*tables)).distinct())
     keys = ["item_id", "lookup_table"]
     cells = [f"cell_{place}" for place in range(max(map(len, LOOKUP_COLUMNS.values())))]
     rows = by_position(filled_rows(sheet_ranges.join(wanted.hinted, SHEET_KEY)), keys, cells)

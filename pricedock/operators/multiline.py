@@ -28,7 +28,7 @@ def multiline_records(lines: DataFrame, block_words: int = BLOCK_WORDS) -> DataF
     The pieces of a cell are joined with nothing between them. If a file ends inside quotes, its
     last record keeps the text read so far and is marked ``unclosed``.
     """
-    records = _record_texts(lines, block_words)
+    records = _record_texts(lines, _settled_words(lines, block_words))
     closed = records.withColumn("text", F.expr("""if(unclosed, text || '"', text)"""))
     return closed.withColumn("fields", split_fields("text")).select(
         "item_id", "record_no", "first_line", "last_line", "fields", "unclosed"
@@ -45,26 +45,31 @@ def spanning_files(lines: DataFrame) -> JoinSide:
     return JoinSide.of(files.where("is_spanning").select("item_id"))
 
 
-def records_as_lines(lines: DataFrame, files: JoinSide) -> DataFrame:
-    """The lines of ``files``, joined and numbered anew so that each holds one whole record.
+def recover_files(lines: DataFrame) -> tuple[JoinSide, DataFrame]:
+    """The spanning files that end outside quotes, and their lines with one whole record in each.
 
-    Without the checkpoint, later steps would take over the join's partitioning by file, and with it
-    a task for the whole of a hot one.
+    The masks show how a file ends, so a quote that never closes joins no text. Without the
+    checkpoint, later steps would take over the join's partitioning by file, and with it a task for
+    the whole of a hot one.
     """
-    records = _record_texts(lines.transform(files.prefilter("item_id")), BLOCK_WORDS)
+    spanning = spanning_files(lines)
+    lines = lines.transform(spanning.prefilter("item_id"))
+    words = checkpoint(_settled_words(lines, BLOCK_WORDS))
+    ends = words.groupBy("item_id").agg(F.expr("max_by(bit_get(ends_quoted, 63), word) AS state"))
+    closed = JoinSide.of(spanning.rows.join(ends.where("state = 0"), "item_id", "left_semi"))
+    records = _record_texts(lines, words.join(closed.hinted, "item_id"))
     as_lines = records.selectExpr("item_id", "record_no AS line_no", "text AS line_text")
-    return checkpoint(as_lines.join(files.hinted, "item_id", "left_semi"))
+    return closed, checkpoint(as_lines)
 
 
 def join_spanning_lines(lines: DataFrame) -> DataFrame:
     """All files with one record per line, so that those with spanning cells can be loaded too."""
-    files = spanning_files(lines)
-    others = lines.join(files.hinted, "item_id", "left_anti")
-    return union_all([others, records_as_lines(lines, files)])
+    files, records = recover_files(lines)
+    return union_all([lines.join(files.hinted, "item_id", "left_anti"), records])
 
 
-def _record_texts(lines: DataFrame, block_words: int) -> DataFrame:
-    words = JoinSide.of(_settled_words(lines, block_words))
+def _record_texts(lines: DataFrame, settled_words: DataFrame) -> DataFrame:
+    words = JoinSide.of(settled_words)
     numbered = (
         lines.withColumn("word", F.expr(WORD))
         .join(words.hinted, ["item_id", "word"])

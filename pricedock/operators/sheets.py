@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricedock.functions.cells import column_name
 from pricedock.functions.json_values import scalar_grid, string_member_of_each
 from pricedock.layout import CALENDAR_SHEET, PRICE_COLUMNS, PRICE_SHEET
-from pricedock.operators.cleaning import IS_FILLED, by_position
+from pricedock.operators.cleaning import IS_FILLED, by_position, without_copies
 
 SHEET_KEY = ["item_id", "sheet_name"]
 DATA_ROWS = "slice(grid, 2, size(grid))"
@@ -32,20 +32,27 @@ def sheet_catalog(sheet_lists: DataFrame) -> DataFrame:
     )
 
 
-def sheet_rows(sheet_ranges: DataFrame) -> DataFrame:
-    """Every row of every readable sheet as an array of strings, once in each ``cell_form``."""
-    forms = _both_forms(sheet_ranges.dropDuplicates(SHEET_KEY))
+def sheet_forms(sheet_ranges: DataFrame) -> DataFrame:
+    """Each sheet once in each ``cell_form``, as a ``grid`` of strings; null if it is unreadable."""
+    forms = ["values", "text"]
+    grids = F.map_from_arrays(F.lit(forms), F.array([scalar_grid("payload", f) for f in forms]))
+    once = without_copies(sheet_ranges, SHEET_KEY)
+    return once.select(*SHEET_KEY, F.explode(grids).alias("cell_form", "grid"))
+
+
+def rows_of_forms(forms: DataFrame) -> DataFrame:
+    """Every row of the readable :func:`sheet_forms`, as an array of strings."""
     return forms.selectExpr(*SHEET_KEY, "cell_form", "posexplode(grid) AS (row_no, cells)")
 
 
-def unreadable_sheets(sheet_ranges: DataFrame) -> DataFrame:
-    """The sheets and forms for which :func:`sheet_rows` has no rows."""
-    return _both_forms(sheet_ranges).where("grid IS NULL").drop("grid").distinct()
+def unreadable_forms(forms: DataFrame) -> DataFrame:
+    """The :func:`sheet_forms` that have no rows to give."""
+    return forms.where("grid IS NULL").drop("grid")
 
 
 def cells_by_header(sheet_ranges: DataFrame) -> DataFrame:
     """Each filled cell of each sheet, under the name that the sheet's first row gives it."""
-    grids = sheet_ranges.dropDuplicates(SHEET_KEY).withColumn(
+    grids = without_copies(sheet_ranges, SHEET_KEY).withColumn(
         "grid", scalar_grid("payload", "values")
     )
     rows = grids.selectExpr(*SHEET_KEY, "grid[0] AS header", "grid").selectExpr(
@@ -88,6 +95,7 @@ def sheet_shapes(sheet_ranges: DataFrame) -> DataFrame:
         *SHEET_KEY,
         "array_max(transform(grid, cells -> size(cells))) AS width",
         f"exists({DATA_ROWS}, cells -> {IS_FILLED}) AS has_rows",
+        "bigint(array_size(grid)) AS max_rows",
         "get(grid, 1) AS first_row",
     )
     return measured.dropDuplicates(SHEET_KEY)
@@ -127,9 +135,3 @@ def sheet_price_rows(sheet_ranges: DataFrame) -> DataFrame:
 def workbook_price_rows(sheet_ranges: DataFrame) -> DataFrame:
     """The distinct price rows of every sound price workbook, by ``item_id``."""
     return sheet_price_rows(sheet_ranges).distinct()
-
-
-def _both_forms(sheet_ranges: DataFrame) -> DataFrame:
-    forms = ["values", "text"]
-    grids = F.map_from_arrays(F.lit(forms), F.array([scalar_grid("payload", f) for f in forms]))
-    return sheet_ranges.select(*SHEET_KEY, F.explode(grids).alias("cell_form", "grid"))

@@ -50,6 +50,7 @@ def item_verdicts(
                      WHEN bool_or(width != CASE target {widths} END) THEN 'width'
                 END AS fault"""),
             F.expr("bool_or(has_rows) IS TRUE AS has_rows"),
+            F.expr("max(max_rows) AS max_rows"),
             F.expr("max(sheet_name) FILTER (WHERE target = 'traders') AS trader_sheet"),
             F.expr("max(first_row) FILTER (WHERE target = 'pricing_days') AS calendar_row"),
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricedock.operators import csv_files, downloads, multiline, sheets
 from pricedock.queries.scratch import set_aside
+from pricedock.session import checkpoint
 from pricedock.sources.landing import Landing
 
 
@@ -14,13 +15,14 @@ def sheet_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every sheet row as typed values and as displayed text. Unreadable sheets are set aside."""
-    set_aside(unreadable_sheets(spark, folder), "unreadable-sheets")
-    return sheets.sheet_rows(Landing.at(spark, folder).sheet_ranges)
+    forms = checkpoint(sheets.sheet_forms(Landing.at(spark, folder).sheet_ranges))
+    set_aside(sheets.unreadable_forms(forms), "unreadable-sheets")
+    return sheets.rows_of_forms(forms)
 
 
 def unreadable_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The sheets whose values or text cannot be read, and so need fetching again."""
-    return sheets.unreadable_sheets(Landing.at(spark, folder).sheet_ranges)
+    return sheets.unreadable_forms(sheets.sheet_forms(Landing.at(spark, folder).sheet_ranges))
 
 
 def sheet_cells_by_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +52,7 @@ def csv_multiline_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def recovered_price_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The clean price rows of the CSV files that are sound only once spanning cells are joined."""
-    lines = Landing.at(spark, folder).csv_lines
-    joined = multiline.records_as_lines(lines, multiline.spanning_files(lines))
+    _, joined = multiline.recover_files(Landing.at(spark, folder).csv_lines)
     return csv_files.csv_price_rows(joined)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedock.functions.cells import column_name, displayed_date, iso_date, number
-from pricedock.functions.csv_text import first_field, has_content, split_fields
+from pricedock.functions.csv_text import first_field, split_fields
 from pricedock.functions.json_values import scalar_grid
 from pricedock.functions.times import utc_date
 from pricedock.layout import (
@@ -17,7 +17,7 @@ from pricedock.layout import (
     WORKBOOK,
 )
 from pricedock.operators.cleaning import IS_FILLED, union_all
-from pricedock.operators.csv_files import clean_lines, csv_verdicts
+from pricedock.operators.csv_files import clean_lines, sound_line_counts
 from pricedock.operators.joins import splittable
 from pricedock.operators.line_masks import line_masks
 from pricedock.operators.sheets import (
@@ -98,7 +98,7 @@ def cleaning_counts(sheet_ranges: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """For each sound price file, how many of its data rows were blank, repeats, or kept."""
     per_route = {
         WORKBOOK: (_workbook_rows_read(sheet_ranges), workbook_price_rows(sheet_ranges)),
-        CSV: (_csv_rows_read(csv_lines), clean_lines(csv_lines)),
+        CSV: (sound_line_counts(csv_lines), clean_lines(csv_lines)),
     }
     return union_all(
         read.join(kept.groupBy("item_id").count(), "item_id", "left")
@@ -205,13 +205,3 @@ def _workbook_rows_read(sheet_ranges: DataFrame) -> DataFrame:
         f"bigint(size(filter({DATA_ROWS}, cells -> {IS_FILLED}))) AS n_filled",
     )
     return counted.dropDuplicates(["item_id"])
-
-
-def _csv_rows_read(csv_lines: DataFrame) -> DataFrame:
-    data = csv_lines.where(f"line_no > {HEADER_LINE}")
-    counted = (
-        line_masks(data, ["item_id"], seen=F.lit(True), filled=has_content("line_text"))
-        .groupBy("item_id")
-        .agg(F.expr("sum(bit_count(seen)) AS n_read"), F.expr("sum(bit_count(filled)) AS n_filled"))
-    )
-    return csv_verdicts(csv_lines).where("fault IS NULL").join(counted, "item_id", "left")

@@ -83,12 +83,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 
-    Returns when all have ended, and raises the first failure.
+    Returns their results when all have ended, or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in started:
-        step.result()
+    return [step.result() for step in started]
