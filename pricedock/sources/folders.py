@@ -2,14 +2,21 @@
 
 A CSV file is named ``<item id>.csv`` and a sheet payload ``<item id>@<sheet name>.json``, both
 percent-encoded. Spark skips names that start with a dot or an underscore, so a name may begin with
-``item=``, which is not part of the id. Files without a single byte are not seen at all.
+``item=``, which is not part of the id.
 """
 
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedock.functions.csv_text import split_lines
 from pricedock.layout import PRICE_COLUMNS, WORKBOOK
+from pricedock.operators.cleaning import union_all
+from pricedock.operators.csv_files import csv_price_rows, rejected_files
 from pricedock.operators.joins import JoinSide, splittable
+from pricedock.operators.multiline import join_spanning_lines
 from pricedock.operators.sheets import SHEET_KEY, workbook_price_rows, workbook_verdicts
 from pricedock.session import checkpoint
 from pricedock.sources.landing import append_landed, not_landed
@@ -17,68 +24,99 @@ from pricedock.sources.landing import append_landed, not_landed
 _PREFIX = "item="
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file``, ``item_id``, ``line_no`` and ``line_text`` of the folder's CSV files.
+@dataclass(frozen=True)
+class CsvFolder:
+    """The ``lines`` of a folder's CSV files, and the files that are ``unreadable``.
 
-    Files are taken to be UTF-8. Lines end in LF or CRLF, and blank ones count, which is why they
-    are not read by Spark's CSV source. A large file is read in splits by many tasks: each numbers
-    its own lines, and the line counts of the splits before it give its offset. The checkpoint fixes
-    those numbers, since a second scan might be split differently.
+    Lines have ``source_file``, ``item_id``, ``line_no`` and ``line_text``. The other files have
+    ``item_id`` and a ``fault``: ``not_utf8``, or ``malformed`` if they have no line at all.
     """
-    text = spark.read.schema("value string").text(
-        folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    lines = checkpoint(
-        text.selectExpr(
-            "_metadata.file_path AS source_file",
-            "_metadata.file_size AS file_size",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value",
+
+    lines: DataFrame
+    unreadable: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, any_break: bool = False) -> "CsvFolder":
+        """Lines end in LF, CRLF or CR, and with ``any_break`` at every Unicode line break.
+
+        Blank lines count, which is why Spark's CSV source is not used. A large file is read by many
+        tasks, in splits that begin after an LF: each numbers its own lines, and the line counts of
+        the splits before it give its offset. The checkpoint fixes those numbers, since a second
+        scan might be split differently.
+        """
+        text = spark.read.schema("value string").text(
+            folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
         )
-    )
-    splits = lines.groupBy("source_file", "file_size", "split_start").agg(
-        F.expr("min(serial) AS first_serial"),
-        F.expr("count(*) AS n_lines"),
-        F.expr("sum(octet_length(value) + 1) AS n_bytes"),
-    )
-    # The text source swallows a byte order mark, which then shows as bytes unaccounted for.
-    offsets = splits.selectExpr(
-        "source_file",
-        "split_start",
-        """sum(n_lines) OVER (PARTITION BY source_file ORDER BY split_start)
-           - n_lines + 1 - first_serial AS shift""",
-        "file_size > sum(n_bytes) OVER (PARTITION BY source_file) AS had_mark",
-    ).withColumn("item_id", _name_part(r"([^/]*)\.csv"))
-    without_cr = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    return lines.join(JoinSide.of(offsets).hinted, ["source_file", "split_start"]).selectExpr(
-        "source_file",
-        "item_id",
-        "serial + shift AS line_no",
-        rf"if(had_mark AND serial + shift = 1, '\uFEFF', '') || {without_cr} AS line_text",
-    )
+        lines = checkpoint(
+            text.select(
+                F.col("_metadata.file_path").alias("source_file"),
+                "_metadata.file_size",
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.expr("octet_length(value) + 1 AS n_bytes"),
+                F.expr(r"endswith(value, '\r') AS ends_in_cr"),
+                F.posexplode_outer(_lines_of_value(any_break)).alias("place", "line_text"),
+            ).withColumn("serial", F.monotonically_increasing_id())
+        )
+        splits = JoinSide.of(_splits(lines))
+        numbered = (
+            lines.join(splits.where("is_utf8").hinted, ["source_file", "split_start"])
+            .withColumn("line_no", F.expr("serial + shift"))
+            .where("line_no <= last_line")
+            .withColumn("mark", F.expr(r"if(had_mark AND line_no = 1, '\uFEFF', '')"))
+            .selectExpr("source_file", "item_id", "line_no", "mark || line_text AS line_text")
+        )
+        unreadable = (
+            _listed_files(text)
+            .select(_csv_item())
+            .join(splits.rows, "item_id", "left")
+            .where("is_utf8 IS NOT TRUE")
+            .selectExpr("item_id", "nvl2(is_utf8, 'not_utf8', 'malformed') AS fault")
+        )
+        return cls(numbered, unreadable.distinct())
+
+
+def ingest_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every CSV file as people saved it: its clean price rows, or its ``fault``.
+
+    Any line break ends a line, and a quoted cell may run over several. No character is guessed.
+    """
+    files = CsvFolder.read(spark, folder, any_break=True)
+    records = join_spanning_lines(files.lines)
+    rejected = rejected_files(records)
+    return union_all([files.unreadable, rejected.rows, csv_price_rows(records, rejected)])
 
 
 def read_sheet_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file``, ``item_id``, ``sheet_name`` and ``payload`` of the folder's JSON files."""
-    text = spark.read.schema("value string").text(
-        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
-    return text.selectExpr("_metadata.file_path AS source_file", "value AS payload").select(
-        "source_file",
-        _name_part(r"([^/@]*)@[^/@]*\.json").alias("item_id"),
-        _name_part(r"[^/@]*@([^/@]*)\.json").alias("sheet_name"),
-        "payload",
-    )
+    """``source_file``, ``item_id``, ``sheet_name`` and ``payload`` of the folder's JSON files.
+
+    The payload of a file that is empty or not UTF-8 is null.
+    """
+
+    def named(files: DataFrame) -> DataFrame:
+        item, sheet = _name_part(r"([^/@]*)@[^/@]*\.json"), _name_part(r"[^/@]*@([^/@]*)\.json")
+        return files.withColumns({"item_id": item, "sheet_name": sheet})
+
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    payload = "try_validate_utf8(string(content)) AS payload"
+    filled = named(files.selectExpr("_metadata.file_path AS source_file", payload))
+    empty = named(_listed_files(files)).join(filled, SHEET_KEY, "left_anti")
+    return union_all([filled, empty]).select("source_file", *SHEET_KEY, "payload")
 
 
-def land_folder(spark: SparkSession, folder: str, landing_folder: str) -> None:
-    """Add the folder's CSV files and sheet payloads to a landing area, unless it has them."""
+def land_folder(spark: SparkSession, folder: str, landing_folder: str) -> DataFrame:
+    """Add the folder's CSV files and sheet payloads to a landing area, unless it has them.
+
+    Returns the ``item_id``, ``sheet_name`` and ``fault`` of the files that are empty or not UTF-8.
+    They are not landed, so they can be saved again under the same name.
+    """
+    files, sheets = CsvFolder.read(spark, folder), read_sheet_payloads(spark, folder)
     for name, key, rows in [
-        ("csv_lines", ["item_id"], read_csv_lines(spark, folder)),
-        ("sheet_ranges", SHEET_KEY, read_sheet_payloads(spark, folder)),
+        ("csv_lines", ["item_id"], files.lines),
+        ("sheet_ranges", SHEET_KEY, sheets.where("payload IS NOT NULL")),
     ]:
         append_landed(not_landed(rows, landing_folder, name, key), landing_folder, name)
+    refused = sheets.where("payload IS NULL").selectExpr(*SHEET_KEY, "'malformed' AS fault")
+    return union_all([refused, files.unreadable])
 
 
 def named_workbook_rows(files: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -97,10 +135,53 @@ def unusable_workbooks(files: DataFrame, payloads: DataFrame) -> DataFrame:
     ).where("fault IS NOT NULL")
 
 
+def _lines_of_value(any_break: bool) -> Column:
+    """The lines between two LFs, or null if those bytes are not UTF-8."""
+    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    at_cr = F.when(text.contains("\r"), F.split(text, "\r")).otherwise(F.array(text))
+    lines = split_lines(F.concat("value", F.lit("\n"))) if any_break else at_cr
+    return F.when(F.is_valid_utf8("value"), lines)
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split with the ``shift`` from its serials to line numbers, and facts about its file."""
+    of_file = "OVER (PARTITION BY source_file)"
+    splits = lines.groupBy("source_file", "file_size", "split_start").agg(
+        F.expr("min(serial) AS first_serial"),
+        F.expr("count(*) AS n_lines"),
+        F.expr("sum(n_bytes) FILTER (WHERE place = 0) AS n_bytes"),
+        F.expr("every(line_text IS NOT NULL) AS is_utf8"),
+        F.expr("max_by(line_text = '' AND NOT ends_in_cr, serial) AS needs_lf"),
+    )
+    # The text source swallows a byte order mark, and does not say whether the file ends in LF.
+    # Both show in the bytes that are unaccounted for: three more, and one fewer if there is no LF.
+    surplus = f"(file_size - sum(n_bytes) {of_file})"
+    last_line_is_void = f"{surplus} IN (-1, 2) AND max_by(needs_lf, split_start) {of_file}"
+    return splits.selectExpr(
+        "source_file",
+        "split_start",
+        """sum(n_lines) OVER (PARTITION BY source_file ORDER BY split_start)
+           - n_lines + 1 - first_serial AS shift""",
+        f"sum(n_lines) {of_file} - int({last_line_is_void}) AS last_line",
+        f"{surplus} > 0 AS had_mark",
+        f"every(is_utf8) {of_file} AS is_utf8",
+    ).select("*", _csv_item())
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """All files that Spark listed for a scan. Those without a byte give the scan no row."""
+    paths = pa.array(scan.inputFiles(), pa.string())
+    return scan.sparkSession.createDataFrame(pa.table({"source_file": paths}))
+
+
 def _workbooks(files: DataFrame) -> DataFrame:
     return files.where(f"route = '{WORKBOOK}'").select("run_id", "file_name", "item_id")
 
 
+def _csv_item() -> Column:
+    return _name_part(r"([^/]*)\.csv").alias("item_id")
+
+
 def _name_part(pattern: str) -> Column:
     """What ``pattern`` captures of the file's name. Spark encodes the encoded name once more."""
     part = F.regexp_extract(_decoded(F.col("source_file")), rf"/(?:{_PREFIX})?{pattern}\z", 1)

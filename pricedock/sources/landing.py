@@ -22,6 +22,8 @@ SCHEMAS = {
     "file_descriptors": "item_id string, fetched_at timestamp, payload string",
     "csv_downloads": "download_url string, landed_at timestamp, file_bytes binary",
 }
+# The tables that hold what the files of runs contain.
+CONTENTS = ("sheet_lists", "sheet_ranges", "csv_lines")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,10 +50,13 @@ def not_landed(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> D
 
 
 def append_landed(rows: DataFrame, folder: str, name: str) -> None:
-    """Add rows to a landed table, stamped with the time."""
+    """Add rows to a landed table, stamped with the time.
+
+    Sorted by item, each row group holds few items, and a scan for others skips it.
+    """
     columns = StructType.fromDDL(SCHEMAS[name]).names
     stamped = rows.withColumn("landed_at", F.current_timestamp()).select(columns)
-    stamped.write.parquet(table_path(folder, name), mode="append")
+    stamped.sortWithinPartitions("item_id").write.parquet(table_path(folder, name), mode="append")
 
 
 def stream_landed(

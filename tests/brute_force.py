@@ -523,7 +523,34 @@ class Expected(Landed):
     def load_all_runs(self):
         return self.replayed(self.prices, self.loaded())
 
-    resume_interrupted_load = load_all_runs
+    def withdraw_bad_runs(self):
+        misdated = {row[0] for row in self.preamble_date_check() if row[-1] == "mismatch"}
+        withdrawn = misdated & {stage.run_id for stage in self.loaded("csv")}
+        return self.replayed(self.prices, [s for s in self.loaded() if s.run_id not in withdrawn])
+
+    def price_change_feed(self):
+        stored = grouped((row[9], row) for row in self.prices)
+        for price_type, loads in self.loads_by_type().items():
+            before = Counter(stored[price_type])
+            for stage, files in loads:
+                after = Counter(self.stamped(stage, files))
+                for change, rows in [("insert", after - before), ("delete", before - after)]:
+                    yield from ((stage.run_id, stage.route, change, rows[r], *r) for r in rows)
+                before = after
+
+    def prices_with_runs(self):
+        runs = {row[0]: row[2] for row in self.type_lineage()}
+        return [(runs.get(row[9]), *row) for row in self.load_all_runs()]
+
+    def raw_file_rows(self):
+        for link, content in {link: data for link, _, data in self.table("csv_downloads")}.items():
+            records = read_records(enumerate((decoded(content) or "").splitlines()))
+            rows = [fields for _, _, fields, _ in records]
+            fault = self._shape_fault(rows if len(rows) >= 4 and not records[-1][3] else None, 9)
+            if not fault:
+                yield from ((link, None, *row) for row in clean(rows[4:], 9))
+            elif content is not None:
+                yield link, "not_utf8" if decoded(content) is None else fault, *[None] * 9
 
     def load_workbook_prices(self):
         return self.replayed(self.prices, self.loaded_alone("workbook"))

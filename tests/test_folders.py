@@ -24,6 +24,7 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, conf
         "large": ([*PREAMBLE, *(f"żółć {n}" * (n % 4) for n in range(100))], "\r\n"),
         "_a b+%41/é": (["﻿marked", "", "", "x" * 100, "﻿mid", "a b"], "\n"),
         "": (["", ""], "\r\n"),
+        "old mac": (["\ufeffa", "", "b", ""], "\r"),
     }
     for item_id, (lines, end) in files.items():
         content = "".join(line + end for line in lines).encode()
@@ -31,7 +32,7 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, conf
     (tmp_path / "no end 5%.csv").write_bytes("﻿a\nb".encode())
     (tmp_path / "notes.txt").write_text("not a price file")
 
-    found = folders.read_csv_lines(spark, str(tmp_path)).drop("source_file")
+    found = folders.CsvFolder.read(spark, str(tmp_path)).lines.drop("source_file")
 
     expected = [(i, *line) for i, (lines, _) in files.items() for line in enumerate(lines, 1)]
     assert_same_rows(found, [*expected, ("no end 5%", 1, "﻿a"), ("no end 5%", 2, "b")])
@@ -47,7 +48,7 @@ def test_faulty_csv_files_are_listed_and_give_no_rows(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(lines))
 
-    lines = folders.read_csv_lines(spark, str(tmp_path))
+    lines = folders.CsvFolder.read(spark, str(tmp_path)).lines
 
     rejected = rejected_files(lines)
     rows = csv_price_rows(lines, rejected).select("item_id", "geneva_sycode", "cusip")
@@ -56,6 +57,30 @@ def test_faulty_csv_files_are_listed_and_give_no_rows(spark, tmp_path):
     assert_same_rows(rejected.rows, faults.items())
 
 
+@pytest.mark.parametrize("split_bytes", [7, 128 << 20])
+def test_every_line_break_ends_a_line_if_asked_for(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    endings = ["", "\n", "\r", "\r\r", "\x85", "\u2028\n", "\x0b\r", "\n\x1c\x1d"]
+    texts = [mark + "a\x0cb\r\nc" + ending for mark in ("", "\ufeff") for ending in endings]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+
+    found = folders.CsvFolder.read(spark, str(tmp_path), any_break=True).lines.drop("source_file")
+
+    lines = [(str(n), *line) for n, t in enumerate(texts) for line in enumerate(t.splitlines(), 1)]
+    assert_same_rows(found, lines)
+
+
+def test_raw_files_give_their_rows_or_their_fault(spark, tmp_path, odd_expected):
+    for link, _, content in odd_expected.table("csv_downloads"):
+        if content is not None:
+            (tmp_path / f"{encoded(link)}.csv").write_bytes(content)
+
+    found = folders.ingest_csv_folder(spark, str(tmp_path))
+
+    assert_same_rows(found, odd_expected.raw_file_rows())
+
+
 def test_workbooks_are_matched_with_the_manifests(spark, tmp_path, landed):
     sheets = {
         ("a@b", "sheetname"): json.dumps({"values": [HEADER, ["A", 1], ["A", 1]]}, indent=1),
@@ -63,12 +88,13 @@ def test_workbooks_are_matched_with_the_manifests(spark, tmp_path, landed):
         ("unnamed", "sheetname"): json.dumps({"values": [HEADER, ["named by no run"]]}),
         ("narrow", "sheetname"): json.dumps({"values": [HEADER[:8], ["A"]]}),
         ("cut", "sheetname"): '{"values": [["Gen',
+        ("empty", "sheetname"): "",
     }
     folder = tmp_path / "sheets"
     folder.mkdir()
     for (item_id, sheet), payload in sheets.items():
         (folder / f"{encoded(item_id)}@{encoded(sheet)}.json").write_text(payload)
-    items = ["a@b", "a@b", "narrow", "cut", "lost"]
+    items = ["a@b", "a@b", "narrow", "cut", "empty", "lost"]
     files = manifest_files(landed.run(1, *(f"RMBS{n}->{item}" for n, item in enumerate(items))))
 
     payloads = folders.read_sheet_payloads(spark, str(folder))
@@ -76,4 +102,5 @@ def test_workbooks_are_matched_with_the_manifests(spark, tmp_path, landed):
     rows = folders.named_workbook_rows(files, payloads).select("file_name", "cusip")
     assert_same_rows(rows, [("RMBS0", "1"), ("RMBS1", "1")])
     unusable = folders.unusable_workbooks(files, payloads).select("item_id", "fault")
-    assert_same_rows(unusable, [("narrow", "width"), ("cut", "malformed"), ("lost", "missing")])
+    faults = {"narrow": "width", "cut": "malformed", "empty": "malformed", "lost": "missing"}
+    assert_same_rows(unusable, faults.items())
