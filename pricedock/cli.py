@@ -13,13 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricedock import queries
-from pricedock.layout import STAGES
+from pricedock.layout import REPORTING_NAMES, STAGES
 from pricedock.models import actions, marks
 from pricedock.models.holdout import Scored
 from pricedock.operators.downloads import LINK_MEMBER
 from pricedock.plans import history
+from pricedock.plans.changes import CHANGE_FEED, price_changes
 from pricedock.plans.fetching import Fetcher
 from pricedock.plans.loader import Loader, RunFailed
+from pricedock.plans.originals import keep_originals, original_rows, seed
 from pricedock.plans.stages import run_faults
 from pricedock.plans.uploads import load_uploads
 from pricedock.reports import quality, review
@@ -27,10 +29,10 @@ from pricedock.session import build_session
 from pricedock.sinks.views import publish_views
 from pricedock.sinks.warehouse import TARGETS, Warehouse
 from pricedock.sources.folders import land_folder
-from pricedock.sources.landing import Landing, one_run, read_landed, stream_landed
+from pricedock.sources.landing import CONTENTS, Landing, one_run, read_landed, stream_landed
 from pricedock.sources.store import Store
 from pricedock.streaming.readiness import track_readiness
-from pricedock.streaming.runs import follow_runs
+from pricedock.streaming.runs import follow_landing, follow_runs
 from pricedock.streaming.staging import stage_csv_lines, stage_workbooks
 from pricedock.streaming.volume import count_landings
 
@@ -66,8 +68,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = parser.parse_args(argv)
     if options.run is _load and options.manifest is not None and options.run_id is None:
         parser.error("--manifest needs --run-id")
-    if options.run is _fetch and SECRET_VARIABLE not in os.environ:
-        parser.error(f"set {SECRET_VARIABLE} to the client secret")
+    if options.run is _fetch or getattr(options, "store_url", None):
+        if not (options.store_url and options.token_url and options.client_id):
+            parser.error("fetching needs --store-url, --token-url and --client-id")
+        if SECRET_VARIABLE not in os.environ:
+            parser.error(f"set {SECRET_VARIABLE} to the client secret")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricedock").setLevel(logging.INFO)
     try:
@@ -80,26 +85,30 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Fetch the files that manifests name from the document store into the landing area."""
-    store = Store(
-        base_url=options.store_url,
-        token_url=options.token_url,
-        client_id=options.client_id,
-        client_secret=os.environ[SECRET_VARIABLE],
-        scope=options.scope,
-        tasks=options.tasks,
-    )
-    outcomes = Fetcher(store, options.landing, options.link_member).fetch(_runs(spark, options))
+    outcomes = _fetcher(options).fetch(_runs(spark, options))
     outcomes.groupBy("kind", "outcome").count().show(truncate=False)
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
-    """Add a folder of CSV files and sheet payloads to the landing area."""
-    land_folder(spark, options.folder, options.landing)
+    """Add a folder of CSV files and sheet payloads to the landing area; name those refused."""
+    for file in land_folder(spark, options.folder, options.landing).toLocalIterator():
+        print(json.dumps(file.asDict()))
+
+
+def _seed(spark: SparkSession, options: Namespace) -> None:
+    """Start from existing tables: keep their rows for undoing runs, and begin the histories."""
+    warehouse = _warehouse(spark, options)
+    if options.copy_from:
+        source = Warehouse(spark, options.schema, existing=_reporting_tables(options.copy_from))
+        seed(warehouse, {name: source.target(name).read() for name in TARGETS})
+    keep_originals(warehouse)
+    history.start_histories(warehouse, original_rows(warehouse, "prices"))
+    print(json.dumps(warehouse.totals()))
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load one run given by its manifest, or all landed runs that are not finished."""
-    loader = Loader(_landing(spark, options), _warehouse(spark, options), options.stages)
+    """Load one run given by its manifest, or all unfinished runs; with a store, fetch first."""
+    loader = _loader(spark, options)
     if options.manifest is None:
         totals = loader.load(loader.landing.load_runs)
     else:
@@ -107,6 +116,28 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(totals))
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Undo runs for good, giving back what they replaced."""
+    loader = Loader(_landing(spark, options), _warehouse(spark, options))
+    runs = spark.createDataFrame(list(zip(options.run_ids)), "run_id bigint")
+    print(json.dumps(loader.withdraw(runs)))
+
+
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Finish the merges whose commit was cut short, and name their tables."""
+    warehouse = _warehouse(spark, options)
+    for table in (warehouse.prices, warehouse.table(history.MONTH_END_HISTORY)):
+        if table.recover():
+            print(table.name)
+
+
+def _changes(spark: SparkSession, options: Namespace) -> None:
+    """Write the rows that each load inserted or deleted to the table price_changes."""
+    warehouse = _warehouse(spark, options)
+    changes = price_changes(_landing(spark, options), original_rows(warehouse, "prices"))
+    warehouse.table(CHANGE_FEED).refresh(changes)
+
+
 def _uploads(spark: SparkSession, options: Namespace) -> None:
     """Load the hand-uploaded CSV files, and quarantine those that cannot be read."""
     warehouse = _warehouse(spark, options)
@@ -134,9 +165,11 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     warehouse, every = _warehouse(spark, options), options.every
     stream = partial(stream_landed, spark, options.landing, files_per_batch=options.files_per_batch)
     match options.job:
+        case "runs" if options.store_url:
+            running = follow_runs(stream("load_runs"), _loader(spark, options), every)
         case "runs":
-            loader = Loader(_landing(spark, options), warehouse, options.stages)
-            running = follow_runs(stream("load_runs"), loader, every)
+            contents, loader = map(stream, CONTENTS), _loader(spark, options)
+            running = follow_landing(stream("load_runs"), contents, loader, every)
         case "csv-lines":
             running = stage_csv_lines(stream("csv_lines"), warehouse, every)
         case "workbooks":
@@ -177,7 +210,30 @@ def _landing(spark: SparkSession, options: Namespace) -> Landing:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.schema, options.location, options.format)
+    existing = _reporting_tables(options.tables_in) if options.tables_in else {}
+    existing |= dict(options.table)
+    return Warehouse(spark, options.schema, options.location, options.format, existing)
+
+
+def _reporting_tables(schema: str) -> dict[str, str]:
+    return {target: f"{schema}.{name}" for target, (name, _) in REPORTING_NAMES.items()}
+
+
+def _loader(spark: SparkSession, options: Namespace) -> Loader:
+    fetcher = _fetcher(options) if options.store_url else None
+    return Loader(_landing(spark, options), _warehouse(spark, options), options.stages, fetcher)
+
+
+def _fetcher(options: Namespace) -> Fetcher:
+    store = Store(
+        base_url=options.store_url,
+        token_url=options.token_url,
+        client_id=options.client_id,
+        client_secret=os.environ[SECRET_VARIABLE],
+        scope=options.scope,
+        tasks=options.tasks,
+    )
+    return Fetcher(store, options.landing, options.link_member)
 
 
 def _runs(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -194,8 +250,8 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    landing, lines, manifest, stages, warehouse, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    landing, lines, manifest, stages, warehouse, store, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     landing.add_argument("--landing", required=True, help="folder of the landed Parquet tables")
     lines.add_argument("--join-lines", action="store_true", help="let quoted cells span lines")
@@ -204,6 +260,21 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--schema", default="pricing", help="schema of the target tables")
     warehouse.add_argument("--location", help="its folder (default: in Spark's warehouse folder)")
     warehouse.add_argument("--format", choices=["parquet", "orc"], default="parquet")
+    warehouse.add_argument("--tables-in", metavar="SCHEMA", help="load its reporting tables")
+    warehouse.add_argument(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TARGET", "NAME"),
+        help="use an existing table of any name as a target",
+    )
+    store.add_argument("--store-url", help="address that item paths are added to")
+    store.add_argument("--token-url", help="OAuth token endpoint")
+    store.add_argument("--client-id", help=f"its secret is in {SECRET_VARIABLE}")
+    store.add_argument("--scope", default="", help="OAuth scope to ask for")
+    store.add_argument("--tasks", type=int, default=Store.tasks, help="tasks that ask at once")
+    store.add_argument("--link-member", default=LINK_MEMBER, help="where descriptors hold the link")
     output.add_argument("--output", help="new folder for the whole result (default: a preview)")
 
     parser = argparse.ArgumentParser(prog="pricedock", description=__doc__)
@@ -214,26 +285,28 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    fetch = command("fetch", _fetch, landing, manifest)
-    fetch.add_argument("--store-url", required=True, help="address that item paths are added to")
-    fetch.add_argument("--token-url", required=True, help="OAuth token endpoint")
-    fetch.add_argument("--client-id", required=True, help=f"its secret is in {SECRET_VARIABLE}")
-    fetch.add_argument("--scope", default="", help="OAuth scope to ask for")
-    fetch.add_argument("--tasks", type=int, default=Store.tasks, help="tasks that ask at once")
-    fetch.add_argument("--link-member", default=LINK_MEMBER, help="where descriptors hold the link")
+    command("fetch", _fetch, landing, manifest, store)
+
+    seeding = command("seed", _seed, warehouse)
+    seeding.add_argument("--copy-from", metavar="SCHEMA", help="first copy its reporting tables")
 
     land = command("land", _land, landing)
     land.add_argument("folder", help="holds <item id>.csv and <item id>@<sheet name>.json")
 
-    load = command("load", _load, landing, lines, warehouse, manifest, stages)
+    load = command("load", _load, landing, lines, warehouse, manifest, stages, store)
     load.add_argument("--run-id", type=int, help="the manifest's run; give it again to retry")
     load.add_argument("--triggered-at", type=datetime.fromisoformat, help="ISO time (default: now)")
 
+    withdraw = command("withdraw", _withdraw, landing, lines, warehouse)
+    withdraw.add_argument("run_ids", type=int, nargs="+", metavar="run_id")
+
+    command("recover", _recover, warehouse)
+    command("changes", _changes, landing, lines, warehouse)
     command("uploads", _uploads, landing, warehouse)
     command("correct", _correct, landing, lines, warehouse, manifest)
     command("history", _history, landing, lines, warehouse)
 
-    follow = command("follow", _follow, landing, lines, warehouse, stages)
+    follow = command("follow", _follow, landing, lines, warehouse, stages, store)
     follow.add_argument("job", choices=["runs", "csv-lines", "workbooks", "readiness", "volume"])
     follow.add_argument("--every", help='polling interval such as "1 minute" (default: drain once)')
     follow.add_argument("--files-per-batch", type=int, help="most landed files in one micro-batch")

@@ -45,6 +45,14 @@ LOOKUP_COLUMNS = {
 }
 TARGET_COLUMNS = {"prices": PRICE_TABLE_COLUMNS, **LOOKUP_COLUMNS}
 
+# Per target table: the name that risk reporting knows it by, and its columns there, in table order.
+REPORTING_NAMES = {
+    "prices": ("risksourcepricingfiles", (*PRICE_HEADERS.values(), "Type", "DateAsOf")),
+    "pricing_days": ("riskpricinglookupfilespricingdays", ("MEDate", "Day1", "Day2")),
+    "exclusions": ("riskpricinglookupfilessycodetoexclude", ("GenevaSycode", "Reason")),
+    "traders": ("riskpricinglookupfilestradermapping", ("Sycode", "Trader")),
+}
+
 
 def string_schema(*columns: str) -> str:
     """The DDL of a table whose columns are all strings."""

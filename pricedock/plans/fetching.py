@@ -1,9 +1,13 @@
 """Fetch what the manifests name from the document store into the landing area.
 
 Each item is asked for once, however many runs name it, and never again after it has landed. What
-the store does not deliver is not landed, so the next fetch asks for it again.
+the store does not deliver is not landed, so the next fetch asks for it again. Work goes in waves
+of bounded size, each landed before the next begins, so little is lost when a task or a fetch dies.
 """
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,9 @@ from pricedock.sources.store import (
 )
 
 RANGE_BYTES = 8 << 20
+WAVE_BYTES_PER_TASK = 256 << 20
+# What a request counts for in a wave if its size is not known, and at the least.
+_USUAL_BYTES = 128 << 10
 # A file whose descriptor states no size is asked for in one range.
 _NO_END = 1 << 62
 
@@ -62,11 +69,13 @@ class Fetcher:
         folder: str,
         link_member: str = LINK_MEMBER,
         range_bytes: int = RANGE_BYTES,
+        wave_bytes_per_task: int = WAVE_BYTES_PER_TASK,
     ):
         self._store = store
         self._folder = folder
         self._link_member = link_member
         self._range_bytes = range_bytes
+        self._wave_bytes = wave_bytes_per_task * store.tasks
 
     def fetch(self, runs: DataFrame) -> DataFrame:
         """Land what ``runs`` name, and return one row for each thing that was asked for.
@@ -74,8 +83,11 @@ class Fetcher:
         ``kind`` is ``sheet_list``, ``sheet_range``, ``descriptor`` or ``content``. ``outcome`` is
         ``landed``, ``http_<status>``, ``no_link``, ``wrong_size`` or ``not_utf8``.
         """
-        files = manifest_files(runs).where("is_read")
-        items = checkpoint(files.select("route", "item_id").distinct())
+        return self.fetch_files(manifest_files(runs))
+
+    def fetch_files(self, files: DataFrame) -> DataFrame:
+        """The same for manifest ``files``."""
+        items = checkpoint(files.where("is_read").select("route", "item_id").distinct())
         lookups, workbooks, csv_files = (
             items.where(f"route = '{route}'").select("item_id") for route in (LOOKUP, WORKBOOK, CSV)
         )
@@ -88,8 +100,7 @@ class Fetcher:
 
     def _fetch_sheet_lists(self, lookups: DataFrame) -> DataFrame:
         wanted = not_landed(lookups, self._folder, "sheet_lists", ["item_id"])
-        answers = self._ask(_requests(wanted, SHEET_LIST_PATH, "item_id"))
-        self._land(answers, "sheet_lists")
+        answers = self._land(_requests(wanted, SHEET_LIST_PATH, "item_id"), "sheet_lists")
         return _log(answers, "sheet_list", "item_id")
 
     def _fetch_sheet_ranges(self, lookups: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -100,21 +111,20 @@ class Fetcher:
             _requests(priced, PRICE_SHEET_PATH, *SHEET_KEY)
         )
         wanted = not_landed(requests, self._folder, "sheet_ranges", SHEET_KEY)
-        answers = self._ask(wanted.dropDuplicates(SHEET_KEY))
-        self._land(answers, "sheet_ranges")
+        answers = self._land(wanted.dropDuplicates(SHEET_KEY), "sheet_ranges")
         return _log(answers, "sheet_range", *SHEET_KEY)
 
     def _fetch_csv_files(self, csv_files: DataFrame) -> DataFrame:
         wanted = not_landed(csv_files, self._folder, "csv_lines", ["item_id"])
-        answers = self._ask(_requests(wanted, DESCRIPTOR_PATH, "item_id"))
-        self._land(answers, "csv_descriptors")
+        answers = self._land(_requests(wanted, DESCRIPTOR_PATH, "item_id"), "csv_descriptors")
         links = answers.where("status = 200").select(
             "item_id",
             string_member("string(body)", self._link_member).alias("link"),
             F.expr("try_cast(get_json_object(string(body), '$.size') AS bigint) AS size"),
         )
         unlinked = links.where("link IS NULL").selectExpr("item_id", "'no_link' AS outcome")
-        contents = union_all([self._fetch_contents(links.where("link IS NOT NULL")), unlinked])
+        waves = self._waves(links.where("link IS NOT NULL"), size="size")
+        contents = union_all([*map(self._fetch_contents, waves), unlinked])
         return _log(answers, "descriptor", "item_id").unionByName(
             contents.withColumn("kind", F.lit("content"))
         )
@@ -125,9 +135,8 @@ class Fetcher:
         ranges = links.selectExpr(
             "*", f"explode(sequence(0L, {last_start}, {self._range_bytes}L)) AS start"
         ).selectExpr("*", f"if(size IS NULL, {_NO_END}, start + {self._range_bytes}) AS end")
-        parts = checkpoint(fetch_line_ranges(self._store, ranges)).withColumn(
-            "lines", split_lines(decode_utf8("body"))
-        )
+        read = {"lines": split_lines(decode_utf8("body")), "part_bytes": F.length("body")}
+        parts = checkpoint(fetch_line_ranges(self._store, ranges).withColumns(read).drop("body"))
         judged = JoinSide.of(_judged_parts(parts))
         lines = (
             parts.join(judged.where("outcome = 'landed'").hinted, ["item_id", "start"])
@@ -137,21 +146,31 @@ class Fetcher:
         append_landed(lines, self._folder, "csv_lines")
         return judged.rows.where("start = 0").select("item_id", "outcome", "n_bytes")
 
-    def _ask(self, requests: DataFrame) -> DataFrame:
-        """The checkpoint keeps later reads of the answers from sending the requests again."""
-        return checkpoint(fetch_documents(self._store, requests))
+    def _land(self, requests: DataFrame, name: str) -> DataFrame:
+        """Land the documents that the store delivers, and return all its answers."""
 
-    def _land(self, answers: DataFrame, name: str) -> None:
-        delivered = answers.where("status = 200").withColumn("payload", F.expr("string(body)"))
-        append_landed(delivered, self._folder, name)
+        def land(wave: DataFrame) -> DataFrame:
+            # The checkpoint keeps later reads of the answers from sending the requests again.
+            answers = checkpoint(fetch_documents(self._store, wave))
+            delivered = answers.where("status = 200").withColumn("payload", F.expr("string(body)"))
+            append_landed(delivered, self._folder, name)
+            return answers
+
+        return union_all(map(land, self._waves(requests)))
+
+    def _waves(self, requests: DataFrame, size: str = "NULL") -> Iterator[DataFrame]:
+        """At least one wave. All requests for an item are in the same."""
+        requests = checkpoint(requests)
+        (n_bytes,) = requests.selectExpr(f"sum(greatest({size}, {_USUAL_BYTES}))").first()
+        n_waves = math.ceil((n_bytes or 1) / self._wave_bytes)
+        for wave in range(n_waves):
+            yield requests.where(f"pmod(xxhash64(item_id), {n_waves}) = {wave}")
 
 
 def _judged_parts(parts: DataFrame) -> DataFrame:
     """For each part of a download, the lines before it and the ``outcome`` of its whole file."""
     of_file = "OVER (PARTITION BY item_id)"
-    measured = parts.selectExpr(
-        "* EXCEPT (body, lines)", "length(body) AS part_bytes", "array_size(lines) AS n_lines"
-    )
+    measured = parts.selectExpr("* EXCEPT (lines)", "array_size(lines) AS n_lines")
     return measured.selectExpr(
         "item_id",
         "start",

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedock.functions.cells import displayed_date
-from pricedock.functions.times import utc_month
 from pricedock.layout import PRICE_TABLE_COLUMNS
 from pricedock.operators.joins import JoinSide
 from pricedock.operators.lookups import lookup_item_rows
 from pricedock.operators.manifests import manifest_files
 from pricedock.operators.sequences import number_stretches
+from pricedock.plans.originals import original_rows
 from pricedock.plans.stages import (
     checked_files,
     loaded_price_files,
@@ -24,12 +24,14 @@ from pricedock.sinks.tables import Table, TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
 from pricedock.sources.landing import Landing
 
-# Both price histories are partitioned by month, so a new load leaves earlier months untouched.
 PRICE_ARCHIVE = TableSpec(
     "price_archive",
-    {"run_id": "bigint", **strings("file_name", *PRICE_TABLE_COLUMNS, "run_month")},
-    partition_by="run_month",
+    {"run_id": "bigint", **strings("file_name", *PRICE_TABLE_COLUMNS, "delivery")},
+    partition_by="delivery",
 )
+# The runs of each delivery that the archive holds in full. The first has none.
+ARCHIVED_RUNS = TableSpec("archived_runs", {"run_id": "bigint", "delivery": "bigint"})
+# Partitioned by month, so a new load leaves earlier months untouched.
 MONTH_END_HISTORY = TableSpec(
     "month_end_history", strings(*PRICE_TABLE_COLUMNS, "month"), partition_by="month"
 )
@@ -51,24 +53,54 @@ _SECURITY_KEY = ["geneva_sycode", "price_type"]
 
 def update_histories(landing: Landing, warehouse: Warehouse) -> None:
     """Archive the new runs, and work out the month-end and trader histories from all runs."""
-    archive_runs(warehouse.table(PRICE_ARCHIVE), landing, landing.load_runs)
+    start_histories(warehouse, original_rows(warehouse, "prices"))
+    PriceArchive(warehouse).add_runs(landing, landing.load_runs)
     backfill_month_ends(warehouse.table(MONTH_END_HISTORY), landing)
     warehouse.table(TRADER_HISTORY).refresh(trader_assignments(landing))
 
 
-def start_archive(archive: Table, prices: DataFrame) -> None:
-    """Create the archive, unless it exists, from prices whose run and file are not known."""
-    unknown = "bigint(NULL) AS run_id", "string(NULL) AS file_name", "'' AS run_month"
-    archive.create_as(prices.selectExpr(*unknown, "*"))
+def start_histories(warehouse: Warehouse, prices: DataFrame) -> None:
+    """Begin both price histories, unless they are begun, with the prices from before any run."""
+    PriceArchive(warehouse).start(prices)
+    start_month_ends(warehouse.table(MONTH_END_HISTORY), prices)
 
 
-def archive_runs(archive: Table, landing: Landing, runs: DataFrame) -> None:
-    """Append all that ``runs`` load, skipping the runs that the archive already holds."""
-    run_month = {"run_month": utc_month("triggered_at")}
-    held = archive.read_partitions(archive.partitions(among=runs.withColumns(run_month)))
-    new_runs = runs.join(held.select("run_id").distinct(), "run_id", "left_anti")
-    files = _loaded_files(landing, new_runs).withColumns(run_month)
-    archive.append(stamped_rows(landing, JoinSide.of(files)))
+class PriceArchive:
+    """Every price row that was ever stored or loaded, exactly once.
+
+    Each delivery is a partition of its own, and is listed once it is whole. One that was cut short
+    is not listed, so the next delivery takes its number and its place.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.table(PRICE_ARCHIVE)
+        self._listed = warehouse.table(ARCHIVED_RUNS)
+
+    def read(self) -> DataFrame:
+        """The rows of all whole deliveries."""
+        return self.table.read().where(f"delivery != '{self._next_delivery()}'").drop("delivery")
+
+    def start(self, prices: DataFrame) -> None:
+        """Make prices whose run and file are not known the first delivery, unless there is one."""
+        if self._next_delivery() == 0:
+            rows = prices.selectExpr("bigint(NULL) AS run_id", "string(NULL) AS file_name", "*")
+            self._deliver(rows, prices.sparkSession.sql("SELECT bigint(NULL) AS run_id"))
+
+    def add_runs(self, landing: Landing, runs: DataFrame) -> None:
+        """Append all that ``runs`` load, skipping the runs that the archive already holds."""
+        new_runs = runs.join(self._listed.read(), "run_id", "left_anti")
+        files = JoinSide.of(_loaded_files(landing, new_runs).where("has_rows"))
+        self._deliver(stamped_rows(landing, files), files.rows.select("run_id").distinct())
+
+    def _deliver(self, rows: DataFrame, runs: DataFrame) -> None:
+        number = self._next_delivery()
+        self.table.delete_partitions(rows.sparkSession.sql(f"SELECT '{number}' AS delivery"))
+        self.table.write_partition(str(number), rows)
+        # As a single file, the list of a delivery's runs appears whole or not at all.
+        self._listed.append(runs.withColumn("delivery", F.lit(number)).repartition(1))
+
+    def _next_delivery(self) -> int:
+        return self._listed.read().selectExpr("coalesce(max(delivery) + 1, 0)").first()[0]
 
 
 def start_month_ends(history: Table, prices: DataFrame) -> None:
@@ -102,9 +134,9 @@ def upsert_by_code(prices: Table, landing: Landing, runs: DataFrame | None = Non
     would hold all rows of a catch-all code in one task, so that stage is found by an aggregate.
     """
     files = JoinSide.of(_loaded_files(landing, runs).withColumn("stage", stage_order()))
-    by_security = stamped_rows(landing, files, columns=["geneva_sycode"]).groupBy(*_SECURITY_KEY)
-    latest = JoinSide.of(by_security.agg(F.expr("max(stage) AS stage")))
-    rows = stamped_rows(landing, files).join(latest.hinted, [*_SECURITY_KEY, "stage"], "left_semi")
+    stamped = checkpoint(stamped_rows(landing, files).select(*PRICE_TABLE_COLUMNS, "stage"))
+    latest = JoinSide.of(stamped.groupBy(*_SECURITY_KEY).agg(F.expr("max(stage) AS stage")))
+    rows = stamped.join(latest.hinted, [*_SECURITY_KEY, "stage"], "left_semi")
     prices.merge(rows, latest, _SECURITY_KEY)
 
 

@@ -1,14 +1,16 @@
 """The loader: refresh the lookup tables, then replace prices by type from workbooks and CSV files.
 
-A journal records each stage once its rows are written. That one record serves three ends: a run
-offered again changes nothing, a load that was cut short redoes only its unfinished stages, and a
-run that arrives late cannot overwrite what a later run has loaded. Stages that failed are not
-recorded, so they are tried again whenever their run is offered; a missing file may have landed.
+A journal records each stage once its rows are written. That one record serves four ends: a run
+offered again changes nothing, a load that was cut short redoes only its unfinished stages, a run
+that arrives late cannot overwrite what a later run has loaded, and a run can be undone. Stages that
+failed are not recorded, so they are tried again whenever their run is offered; a missing file may
+have landed.
 
 One loader at a time may write to a warehouse.
 """
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,22 +25,17 @@ from pricedock.operators.joins import JoinSide
 from pricedock.operators.lookups import lookup_table_rows
 from pricedock.operators.manifests import manifest_files
 from pricedock.operators.validation import all_faults
-from pricedock.plans.stages import checked_files, of_last_stage, stamped_rows, without_rows
+from pricedock.plans.fetching import Fetcher
+from pricedock.plans.journal import Journal
+from pricedock.plans.originals import keep_originals, original_rows
+from pricedock.plans.stages import checked_files, of_last_stage, rows_by_type, without_rows
 from pricedock.session import checkpoint, side_by_side
-from pricedock.sinks.tables import TableSpec, if_storable, strings
 from pricedock.sinks.warehouse import Warehouse
 from pricedock.sources.landing import Landing, one_run
 
 log = logging.getLogger(__name__)
 
-# One row per finished stage and price type it named. For a lookup stage the type is null.
-JOURNAL = TableSpec(
-    "load_journal",
-    {"run_id": "bigint", "triggered_at": "timestamp", **strings("route", "price_type")},
-)
-FAULT_LOG = TableSpec(
-    "load_faults", {"run_id": "bigint", **strings("stage", "file_name", "item_id", "fault")}
-)
+_IS_LOOKUP = f"route = '{LOOKUP}'"
 
 
 class RunFailed(Exception):
@@ -62,24 +59,32 @@ class Loader:
     """Loads runs from a landing area into a warehouse.
 
     Files of other routes than ``stages`` are ignored, except that a run's lookup workbook is always
-    checked: it supplies the month end.
+    checked: it supplies the month end. With a ``fetcher``, what has not landed is fetched first.
     """
 
-    def __init__(self, landing: Landing, warehouse: Warehouse, stages: Sequence[str] = STAGES):
+    def __init__(
+        self,
+        landing: Landing,
+        warehouse: Warehouse,
+        stages: Sequence[str] = STAGES,
+        fetcher: Fetcher | None = None,
+    ):
         if not stages or not set(stages) <= set(STAGES):
             raise ValueError(f"stages must be some of {STAGES}, not {stages!r}")
         self.landing = landing
         self.warehouse = warehouse
         self.stages = tuple(stage for stage in STAGES if stage in stages)
-        self.journal = warehouse.table(JOURNAL)
-        self.fault_log = warehouse.table(FAULT_LOG)
+        self.journal = Journal(warehouse)
+        self.fault_log = self.journal.fault_log
+        self._fetcher = fetcher
 
     def load_manifest(
         self, manifest: str, run_id: int, triggered_at: datetime | None = None
     ) -> dict[str, int]:
         """Load one run, given its manifest; the id must be new unless the run is being retried.
 
-        Returns the row totals, or raises :class:`RunFailed` so that a scheduler notices.
+        A retry keeps the time at which the run was first offered. Returns the row totals, or
+        raises :class:`RunFailed` so that a scheduler notices.
         """
         run = one_run(self.warehouse.spark, manifest, run_id, triggered_at)
         faults = self.apply(run).faults.collect()
@@ -100,30 +105,64 @@ class Loader:
         self.record(validation.files)
         return validation
 
-    def validate(self, runs: DataFrame) -> Validation:
-        """Check the runs' unfinished stages and log their faults."""
-        # A type that cannot be stored counts as none, and fails its own stage and not the write.
-        named = self._unfinished_files(runs).withColumn("price_type", if_storable("price_type"))
-        checked = checkpoint(checked_files(self.landing, JoinSide.of(named), self.stages))
+    def reconsider(self, runs: DataFrame) -> None:
+        """Judge ``runs`` anew, finished stages too, because more of their files has landed.
+
+        A stage that still loads is written again, and one that now fails leaves no trace. If this
+        is cut short, call it again: it records what it may write before it writes.
+        """
+        keep_originals(self.warehouse)
+        files = self.validate(runs, from_scratch=True).files
+        recorded = self.journal.read().where(self.journal.scope(runs))
+        stale = checkpoint(recorded.join(runs, "run_id", "left_semi"))
+        others = self.journal.read().join(runs, "run_id", "left_anti")
+        self.record(files)
+        self._settle(files, stale, others)
+        self.journal.retractions.append(stale.select("run_id", "entry").dropna().distinct())
+
+    def withdraw(self, runs: DataFrame) -> dict[str, int]:
+        """Undo the runs with these ``run_id`` for good, and return the row totals.
+
+        What they were the last to replace gets the rows of the last remaining stage, or else its
+        original rows. Those must have been set aside by ``keep_originals`` before they were
+        replaced. Withdrawing a run again finishes an interrupted withdrawal and changes no more.
+        """
+        keep_originals(self.warehouse)
+        ids = checkpoint(runs.select("run_id").distinct())
+        new = ids.subtract(self.journal.withdrawn_runs())
+        self.journal.retractions.append(new.selectExpr("run_id", "string(NULL) AS entry"))
+        undone = self.journal.stage_files.read().join(ids, "run_id", "left_semi")
+        self._settle(undone.limit(0), undone, self.journal.read())
+        return self.totals()
+
+    def validate(self, runs: DataFrame, from_scratch: bool = False) -> Validation:
+        """Check the runs' unfinished stages, or all of them, and log their faults."""
+        scope = self.journal.scope(runs)
+        offered = self.journal.as_first_offered(runs, scope)
+        finished = self.journal.read().where(scope & F.lit(not from_scratch))
+        named, _ = side_by_side(
+            self.warehouse.spark,
+            partial(JoinSide.of, self._due_files(offered, finished)),
+            partial(self.journal.keep_times, runs, scope),
+        )
+        if self._fetcher:
+            self._fetcher.fetch_files(named.rows)
+            self.landing.refresh()
+        checked = checkpoint(checked_files(self.landing, named, self.stages))
         faults = all_faults(runs, checked)
-        self.fault_log.append(faults.subtract(self.fault_log.read()))
+        self.fault_log.append(faults.subtract(self.fault_log.read().where(scope)))
         log.info("faults are logged in %s", self.fault_log.name)
         return Validation(checked.where("is_due AND is_read AND status = 'loaded'"), faults)
 
     def write(self, files: DataFrame) -> None:
         """Write what no later stage supersedes, be it among ``files`` or in the journal."""
-        latest = of_last_stage(union_all([files, self.journal.read()]), "price_type")
-        needed = "route", "item_id", "price_type", "date_as_of", "has_rows", "trader_sheet"
-        current = JoinSide.of(latest.where("item_id IS NOT NULL").select(*needed))
-        side_by_side(
-            self.warehouse.spark,
-            partial(self._refresh_lookups, current.rows.where(f"route = '{LOOKUP}'")),
-            partial(self._replace_prices, current.where(f"route != '{LOOKUP}'")),
-        )
+        stages = union_all([files.withColumn("is_new", F.lit(True)), self.journal.read()])
+        self._write_files(of_last_stage(stages, "price_type").where("is_new"))
 
     def record(self, files: DataFrame) -> None:
-        """Mark the stages of ``files`` as finished."""
-        self.journal.append(files.select(*JOURNAL.columns).distinct())
+        """Mark the stages of ``files`` as finished. The rows of a run share one file."""
+        entry = files.withColumn("entry", F.lit(uuid.uuid4().hex))
+        self.journal.stage_files.append(entry.repartition("run_id"))
 
     def totals(self) -> dict[str, int]:
         """The row totals of the tables that this loader's stages write."""
@@ -132,18 +171,54 @@ class Loader:
             targets += LOOKUP_COLUMNS
         return self.warehouse.totals(targets)
 
-    def _unfinished_files(self, runs: DataFrame) -> DataFrame:
-        """The files that are due, and the lookup workbooks of their runs."""
-        finished = self.journal.read().groupBy("run_id").agg(F.expr("collect_set(route) AS done"))
-        files = manifest_files(runs.dropDuplicates(["run_id"])).join(finished, "run_id", "left")
+    def _due_files(self, runs: DataFrame, finished: DataFrame) -> DataFrame:
+        """The files of the stages that are not finished, and the lookup workbooks of their runs."""
+        done = finished.groupBy("run_id").agg(F.expr("collect_set(route) AS done"))
         is_open = F.expr("array_contains(done, route) IS NOT TRUE")
         return (
-            files.withColumn("is_due", is_open & F.col("route").isin(*self.stages))
+            manifest_files(runs)
+            .join(done, "run_id", "left")
+            .withColumn("is_due", is_open & F.col("route").isin(*self.stages))
             .selectExpr("*", "bool_or(is_due) OVER (PARTITION BY run_id) AS run_is_due")
-            .where(f"is_due OR (run_is_due AND route = '{LOOKUP}')")
+            .where(f"is_due OR (run_is_due AND {_IS_LOOKUP})")
             .drop("done", "run_is_due")
         )
 
+    def _settle(self, added: DataFrame, removed: DataFrame, others: DataFrame) -> None:
+        """Rewrite what an added or removed stage is the last to name, from the stages that remain.
+
+        Lookup stages all have the null type, so the lookup tables count as one more type.
+        """
+        ranked = union_all([union_all([added, removed]).withColumn("changes", F.lit(True)), others])
+        latest = of_last_stage(ranked, "price_type").where("changes")
+        concerned = checkpoint(latest.selectExpr("price_type AS concerned").distinct())
+        is_concerned = F.expr("price_type <=> concerned")
+        remaining = of_last_stage(union_all([added, others]), "price_type")
+        current = checkpoint(remaining.join(concerned, is_concerned, "left_semi"))
+        self._write_files(current)
+        self._restore(concerned.join(current, is_concerned, "left_anti").toDF("price_type"))
+
+    def _restore(self, types: DataFrame) -> None:
+        types = JoinSide.of(types)
+        if not types.n_rows:
+            return
+        if not types.rows.where("price_type IS NULL").isEmpty():
+            for name in LOOKUP_COLUMNS:
+                self.warehouse.target(name).refresh(original_rows(self.warehouse, name))
+        prices = original_rows(self.warehouse, "prices").transform(types.prefilter("price_type"))
+        rows = prices.join(types.hinted, "price_type", "left_semi")
+        emptied = types.rows.subtract(rows.select("price_type").distinct())
+        self.warehouse.prices.replace_partitions(rows, clear=emptied)
+
+    def _write_files(self, files: DataFrame) -> None:
+        columns = "route", "file_name", "item_id", "price_type", "date_as_of", "trader_sheet"
+        current = JoinSide.of(files.select(*columns, "has_rows", "max_rows"))
+        side_by_side(
+            self.warehouse.spark,
+            partial(self._refresh_lookups, current.rows.where(_IS_LOOKUP)),
+            partial(self._replace_prices, current.where(f"NOT {_IS_LOOKUP}")),
+        )
+
     def _refresh_lookups(self, files: DataFrame) -> None:
         """Only the last lookup stage counts, so ``files`` is a single workbook or none."""
         workbook = files.first()
@@ -160,5 +235,5 @@ class Loader:
     def _replace_prices(self, files: JoinSide) -> None:
         routes = {route for (route,) in files.rows.select("route").distinct().collect()}
         if routes:
-            rows = stamped_rows(self.landing, files, routes)
-            self.warehouse.prices.replace_partitions(rows, clear=without_rows(files.rows))
+            rows, rowless = rows_by_type(self.landing, files, routes), without_rows(files.rows)
+            self.warehouse.prices.replace_partitions(rows, clear=rowless, is_clustered=True)

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedock.functions.file_names import stage_number
-from pricedock.layout import CSV, LOOKUP, PRICE_COLUMNS, PRICE_STAGES, STAGES, WORKBOOK
+from pricedock.layout import (
+    CSV,
+    LOOKUP,
+    PRICE_COLUMNS,
+    PRICE_STAGES,
+    PRICE_TABLE_COLUMNS,
+    STAGES,
+    WORKBOOK,
+)
 from pricedock.operators.cleaning import union_all
 from pricedock.operators.csv_files import line_rows
 from pricedock.operators.joins import JoinSide, splittable
@@ -114,6 +122,29 @@ def stamped_rows(
     return rows.distinct().join(files.hinted, ITEM_KEY)
 
 
+def rows_by_type(
+    landing: Landing,
+    files: JoinSide,
+    routes: Collection[str] = PRICE_STAGES,
+    share_rows: int = 1_000_000,
+) -> DataFrame:
+    """The price rows of ``files``, which give each type from one stage, arranged for writing.
+
+    One shuffle both drops the repeats within a file and gathers each type. A large type is cut, by
+    a hash of the row, into shares of about ``share_rows``.
+    """
+    n_shares = f"int(ceil(sum(max_rows) OVER (PARTITION BY price_type) / {share_rows}))"
+    sized = files.reduced_to(files.rows.withColumn("n_shares", F.expr(n_shares)))
+    share = F.pmod(F.hash("file_name", *PRICE_COLUMNS), "n_shares").alias("share")
+    return (
+        item_rows(landing, files, routes)
+        .join(sized.hinted, ITEM_KEY)
+        .select("file_name", *PRICE_TABLE_COLUMNS, share)
+        .repartition("price_type", "share")
+        .distinct()
+    )
+
+
 def without_rows(files: DataFrame, key: str = "price_type") -> DataFrame:
     """The values of ``key`` that ``files`` name without bringing a single row."""
     named = files.groupBy(key).agg(F.expr("bool_or(has_rows) AS has_rows"))

@@ -11,24 +11,27 @@ from pricedock.operators.csv_files import clean_lines, csv_verdicts
 from pricedock.operators.downloads import download_records, download_status
 from pricedock.operators.joins import JoinSide, splittable
 from pricedock.plans.stages import run_dates, without_rows
-from pricedock.sinks.tables import TableSpec, if_storable, strings
+from pricedock.sinks.tables import TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
 from pricedock.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
-UPLOAD_QUARANTINE = TableSpec(
-    "upload_quarantine", strings("item_id", "file_name", "download_url", "reason")
-)
+_UPLOAD_KEY = ["item_id", "file_name", "download_url"]
+
+UPLOAD_JOURNAL = TableSpec("upload_journal", strings(*_UPLOAD_KEY))
+UPLOAD_QUARANTINE = TableSpec("upload_quarantine", strings(*_UPLOAD_KEY, "reason"))
 
 
 def load_uploads(landing: Landing, warehouse: Warehouse) -> None:
-    """Replace the price types of all readable uploads, stamped with the latest month end.
+    """Replace the price types of all new, readable uploads, stamped with the latest month end.
 
     Unlike the files of a run, uploads stand or fall one by one. The quarantine lists the items
-    that this load left out.
+    that this load left out. Each upload is loaded once, so it cannot overwrite later prices.
     """
-    uploads = JoinSide.of(checked_uploads(landing, latest_month_end(landing)))
+    journal = warehouse.table(UPLOAD_JOURNAL)
+    checked = checked_uploads(landing, latest_month_end(landing))
+    uploads = JoinSide.of(checked.join(journal.read(), _UPLOAD_KEY, "left_anti"))
     accepted, rejected = uploads.where("fault IS NULL"), uploads.where("fault IS NOT NULL")
     quarantine = warehouse.table(UPLOAD_QUARANTINE)
     quarantine.refresh(rejected.rows.withColumnRenamed("fault", "reason"))
@@ -37,6 +40,7 @@ def load_uploads(landing: Landing, warehouse: Warehouse) -> None:
     records = download_records(landing.csv_downloads.transform(accepted.prefilter("download_url")))
     rows = clean_lines(records, "download_url").join(accepted.hinted, "download_url")
     warehouse.prices.replace_partitions(rows, clear=without_rows(accepted.rows))
+    journal.append(accepted.rows.repartition("price_type"))
 
 
 def checked_uploads(landing: Landing, date_as_of: str | None) -> DataFrame:
@@ -44,10 +48,9 @@ def checked_uploads(landing: Landing, date_as_of: str | None) -> DataFrame:
     statuses = download_status(landing.file_descriptors, landing.csv_downloads)
     verdicts = csv_verdicts(download_records(landing.csv_downloads), "download_url")
     judged = splittable(statuses).join(splittable(verdicts), "download_url", "left")
-    stamped = (
-        judged.withColumn("price_type", price_type_of("file_name", CSV))
-        .withColumn("price_type", if_storable("price_type"))
-        .withColumn("date_as_of", F.lit(date_as_of).cast("string"))
+    month_end = F.lit(date_as_of).cast("string")
+    stamped = judged.withColumns(
+        {"price_type": price_type_of("file_name", CSV), "date_as_of": month_end}
     )
     fault = """
         CASE WHEN status != 'ok' THEN status

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pricedock.layout import CSV, LOOKUP, LOOKUP_COLUMNS, STAGES, WORKBOOK
 from pricedock.operators.manifests import manifest_files
 from pricedock.plans import history
+from pricedock.plans.changes import CHANGE_FEED, price_changes
 from pricedock.plans.loader import Loader
-from pricedock.plans.recovery import stop_midway
+from pricedock.plans.originals import keep_originals
 from pricedock.plans.uploads import UPLOAD_QUARANTINE, load_uploads
+from pricedock.queries.audits import preamble_date_check
 from pricedock.queries.scratch import copy_of_stored
 from pricedock.sinks.warehouse import Warehouse, table_totals
 from pricedock.sources.landing import Landing, read_stored
@@ -49,13 +51,22 @@ def load_into_empty_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The price table after a load that is stopped within a run and restarted from its files."""
-    stopped = copy_of_stored(spark, folder)
-    landing = Landing.at(spark, folder)
-    stop_midway(Loader(landing, stopped), landing.load_runs)
-    restarted = Warehouse(spark, f"{stopped.schema}_restarted", stopped.location)
-    return _load(restarted, folder, *STAGES).prices.read()
+def withdraw_bad_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table once the runs that loaded a CSV file from another month are withdrawn."""
+    warehouse = copy_of_stored(spark, folder)
+    keep_originals(warehouse)
+    loader = Loader(Landing.at(spark, folder), warehouse)
+    loaded = loader.apply(loader.landing.load_runs).files.where(f"route = '{CSV}'")
+    misdated = preamble_date_check(spark, folder).where("status = 'mismatch'")
+    loader.withdraw(loaded.join(misdated, "run_id", "left_semi"))
+    return warehouse.prices.read()
+
+
+def price_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that each load of a type inserted or deleted, and how many times."""
+    feed = Warehouse.scratch(spark).table(CHANGE_FEED)
+    feed.refresh(price_changes(Landing.at(spark, folder), read_stored(spark, folder, "prices")))
+    return feed.read()
 
 
 def load_fault_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,12 +108,12 @@ def upsert_prices_by_code(spark: SparkSession, folder: str) -> DataFrame:
 def append_price_archive(spark: SparkSession, folder: str) -> DataFrame:
     """An archive of the stored prices and all loaded rows, after two overlapping deliveries."""
     landing = Landing.at(spark, folder)
-    archive = Warehouse.scratch(spark).table(history.PRICE_ARCHIVE)
-    history.start_archive(archive, read_stored(spark, folder, "prices"))
+    archive = history.PriceArchive(Warehouse.scratch(spark))
+    archive.start(read_stored(spark, folder, "prices"))
     earlier_runs = landing.load_runs.where(F.col("triggered_at") < _FIRST_DELIVERY_UNTIL)
     for delivery in (earlier_runs, landing.load_runs):
-        history.archive_runs(archive, landing, delivery)
-    return archive.read().drop("run_month")
+        archive.add_runs(landing, delivery)
+    return archive.read()
 
 
 def month_end_history(spark: SparkSession, folder: str) -> DataFrame:

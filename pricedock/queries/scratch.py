@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricedock.session import scratch_path, side_by_side
+from pricedock.plans.originals import seed
+from pricedock.session import scratch_path
 from pricedock.sinks.warehouse import TARGETS, Warehouse
 from pricedock.sources.landing import read_stored
 
@@ -16,11 +16,7 @@ log = logging.getLogger(__name__)
 def copy_of_stored(spark: SparkSession, folder: str, targets: Iterable[str] = TARGETS) -> Warehouse:
     """A scratch warehouse whose ``targets`` hold the folder's snapshots of them."""
     warehouse = Warehouse.scratch(spark)
-
-    def copy(name: str) -> None:
-        warehouse.target(name).append(read_stored(spark, folder, name))
-
-    side_by_side(spark, *(partial(copy, name) for name in targets))
+    seed(warehouse, {name: read_stored(spark, folder, name) for name in targets})
     return warehouse
 
 

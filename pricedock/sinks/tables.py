@@ -2,25 +2,35 @@
 
 Every write goes through Spark's commit protocol: files are staged, and become visible only when
 all tasks have succeeded. A failed task or lost executor therefore never leaves part of a write.
+The application itself may still die while the files are being moved. Writes that could not then be
+repeated, because they carry over stored rows, go through a redo log: see :meth:`Table.merge`.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedock.operators.joins import JoinSide
-from pricedock.session import checkpoint
+from pricedock.operators.joins import JoinSide, is_among
+from pricedock.session import checkpoint, path_exists
 
 _OVERWRITE_SETTING = "spark.sql.sources.partitionOverwriteMode"
+_OVERWRITE_SETTING_IN_USE = Lock()
 # The folder name under which Spark stores an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The characters that Spark writes as three in a folder name, and the longest such name in bytes.
-_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
+_ESCAPED = r"""[\x01-\x1F"#%\x27*/:=?\[\\\]^{\x7F]"""
 _MAX_NAME_BYTES = 255
+# A value that no folder can be named after gets one named after its hash, with this prefix. Its
+# rows hold the value in the column ``_EXACT``. There an empty text marks a row that is none.
+_HASHED = "~sha256~"
+_EXACT = "exact_partition_value"
 _DROPS_PER_STATEMENT = 200
 
 
@@ -38,20 +48,30 @@ def strings(*columns: str) -> dict[str, str]:
     return dict.fromkeys(columns, "string")
 
 
-def if_storable(key: str) -> Column:
-    """The value of a partition column, or null if no folder could be named after it."""
-    name_bytes = len(f"{key}=") + F.octet_length(key) + 2 * F.regexp_count(key, F.lit(_ESCAPED))
-    return F.when((name_bytes <= _MAX_NAME_BYTES) & ~F.contains(key, F.lit("\0")), F.col(key))
+def names_a_folder(key: str) -> Column:
+    """Whether Spark can name a partition's folder after this column's value, and read it back."""
+    room = _MAX_NAME_BYTES - len(f"{key}=")
+    return F.expr(f"""
+        (octet_length({key}) <= {room // 3}
+         OR octet_length({key}) + 2 * regexp_count({key}, r'{_ESCAPED}') <= {room})
+        AND NOT (contains({key}, char(0)) OR startswith({key}, '{_HASHED}')
+                 OR {key} = '{_EMPTY_PARTITION}')""")
 
 
 class Table:
-    """One table of a schema. Any write creates it if need be; until then it reads as empty."""
+    """One table of the schema whose files lie in ``home``.
 
-    def __init__(self, spark: SparkSession, schema: str, spec: TableSpec, file_format: str):
+    Any write creates it if need be; until then it reads as empty. Its partition column may hold
+    any text.
+    """
+
+    def __init__(
+        self, spark: SparkSession, schema: str, home: str, spec: TableSpec, file_format: str
+    ):
         self.spark = spark
         self.spec = spec
         self.name = f"`{schema}`.`{spec.name}`"
-        self._file_format = file_format
+        self._schema, self._home, self._file_format = schema, home, file_format
         self._key = spec.partition_by
 
     def exists(self) -> bool:
@@ -61,14 +81,20 @@ class Table:
         """All rows, in the declared column order; the catalog moves the partition column last."""
         return self._read(F.lit(True))
 
+    def as_sql(self) -> str:
+        """What :meth:`read` returns, as a query to define views by."""
+        return " UNION ALL ".join(
+            f"SELECT {', '.join(columns)} FROM {self.name} WHERE {condition}"
+            for columns, condition in self._readings()
+        )
+
     def read_partitions(self, values: Sequence[str]) -> DataFrame:
-        """The rows of some partitions. The files of the others are not even listed."""
-        key = F.col(self._key)
-        is_wanted = key.isin(list(values))
-        return self._read((is_wanted | key.isNull()) if "" in values else is_wanted)
+        """The rows of some :meth:`partitions`. The files of the others are not even listed."""
+        is_wanted = is_among(self._key, values)
+        return self._read((is_wanted | F.isnull(self._key)) if "" in values else is_wanted)
 
     def partitions(self, among: DataFrame | None = None) -> list[str]:
-        """The stored partition values, or those of them that occur in ``among``.
+        """The names of the stored partitions, or of those whose value occurs in ``among``.
 
         They come from the catalog, so there are never more of them than it holds in any case.
         """
@@ -80,12 +106,14 @@ class Table:
             f"coalesce(nullif({value}, '{_EMPTY_PARTITION}'), '') AS {self._key}"
         )
         if among is not None:
-            stored = stored.join(among.select(self._key).distinct(), self._key, "left_semi")
+            named = self._as_stored(among.select(self._key).distinct())
+            stored = stored.join(named, self._key, "left_semi")
         return [value for (value,) in stored.collect()]
 
     def create(self, location: str | None = None) -> None:
         """Create the table without rows. If it exists already, nothing changes."""
-        columns = ", ".join(f"{name} {kind}" for name, kind in self.spec.columns.items())
+        kinds = {**self.spec.columns, **(strings(_EXACT) if self._key else {})}
+        columns = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self._file_format}",
             "OPTIONS (partitionOverwriteMode 'dynamic')",
@@ -98,7 +126,7 @@ class Table:
 
     def create_as(self, rows: DataFrame) -> None:
         """Create the table from ``rows``. If it exists already, nothing changes."""
-        self._clustered(rows.select(*self.spec.columns)).write.saveAsTable(
+        self._as_stored(self._clustered(rows.select(*self.spec.columns))).write.saveAsTable(
             self.name,
             format=self._file_format,
             mode="ignore",
@@ -106,15 +134,19 @@ class Table:
             partitionOverwriteMode="dynamic",
         )
 
-    def attach(self, folder: str) -> None:
-        """Register the files that an earlier session wrote for this table."""
-        self.create(location=folder)
-        if self._key:
-            self.spark.catalog.recoverPartitions(self.name)
+    def attached(self) -> "Table":
+        """This table, with any files that an earlier session wrote for it registered."""
+        folder = f"{self._home}/{self.spec.name}"
+        if not self.exists() and path_exists(self.spark, folder):
+            self.create(location=folder)
+            if self._key:
+                self.spark.catalog.recoverPartitions(self.name)
+        return self
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
-        self._insert(self._clustered(rows), overwrite=False)
+        self.recover()
+        self._insert(self._as_stored(self._clustered(rows)), overwrite=False)
 
     def refresh(self, rows: DataFrame) -> None:
         """Replace all rows of an unpartitioned table.
@@ -126,15 +158,19 @@ class Table:
             raise ValueError(f"{self.name} is partitioned, and is replaced partition by partition")
         self._insert(checkpoint(rows) if self.exists() else rows, overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, and delete those that ``clear`` names."""
-        cleared = [] if clear is None else self.partitions(among=clear)
-        self._insert(self._clustered(rows), overwrite=True)
-        self._drop(cleared)
+    def replace_partitions(
+        self, rows: DataFrame, clear: DataFrame | None = None, is_clustered: bool = False
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and delete the others that ``clear`` names.
+
+        With ``is_clustered``, the rows are written by the tasks that have them.
+        """
+        self.recover()
+        self._replace(rows if is_clustered else self._clustered(rows), clear)
 
     def write_partition(self, value: str, rows: DataFrame) -> None:
         """Replace one partition by ``rows``, if there are any. That takes no shuffle."""
-        self._insert(rows.withColumn(self._key, F.lit(value)), overwrite=True)
+        self.replace_partitions(rows.withColumn(self._key, F.lit(value)), is_clustered=True)
 
     def merge(
         self, rows: DataFrame, keys: JoinSide, on: Sequence[str], rowless: DataFrame | None = None
@@ -143,29 +179,101 @@ class Table:
 
         Only the partitions that ``keys`` name are read and rewritten. ``rowless`` names those of
         them in which none of ``rows`` falls, and which may therefore end up empty.
+
+        The kept rows exist nowhere else. So the partitions' new content is first stored in a table
+        of its own, and the intent to commit it in another. If the commit is cut short, the next
+        write, or :meth:`recover`, finishes it.
         """
+        self.recover()
         touched = self.read_partitions(self.partitions(among=keys.rows))
         kept = touched.join(keys.hinted, list(on), "left_anti")
-        emptied = None if rowless is None else rowless.subtract(kept.select(self._key).distinct())
-        self.replace_partitions(rows.select(*self.spec.columns).unionByName(kept), clear=emptied)
+        self._commit(self._clustered(rows.select(*self.spec.columns).unionByName(kept)), rowless)
+
+    def recover(self) -> bool:
+        """Finish a merge whose commit was cut short, and say whether there was one."""
+        if not path_exists(self.spark, f"{self._home}/{self.spec.name}_intent"):
+            return False
+        pending, intent = self._redo_log()
+        if intent.read().isEmpty():
+            return False
+        self._publish(pending.read(), intent.read().toDF(self.spec.partition_by).dropna())
+        intent.delete_all()
+        pending.delete_all()
+        return True
 
     def delete_partitions(self, keys: DataFrame) -> None:
         """Delete the partitions whose value occurs in ``keys``, without reading their rows."""
+        self.recover()
         self._drop(self.partitions(among=keys))
 
     def delete_all(self) -> None:
         """Delete every row and keep the table."""
+        self.recover()
         if self._key:
             self._drop(self.partitions())
         elif self.exists():
             self._insert(self.spark.sql(_no_rows(self.spec.columns)), overwrite=True)
 
+    def _commit(self, rows: DataFrame, rowless: DataFrame | None = None) -> None:
+        pending, intent = self._redo_log()
+        pending._insert(rows, overwrite=True)
+        emptied = self.spark.sql("SELECT string(NULL) AS emptied")
+        if rowless is not None:
+            emptied = emptied.union(rowless.subtract(pending.read().select(self._key).distinct()))
+        # As a single file, the intent appears whole or not at all.
+        intent.append(emptied.repartition(1))
+        self.recover()
+
+    def _redo_log(self) -> list["Table"]:
+        specs = [
+            TableSpec(f"{self.spec.name}_pending", self.spec.columns),
+            TableSpec(f"{self.spec.name}_intent", strings("emptied")),
+        ]
+        place = self.spark, self._schema, self._home
+        return [Table(*place, spec, self._file_format).attached() for spec in specs]
+
+    def _publish(self, rows: DataFrame, emptied: DataFrame) -> None:
+        self._replace(rows, emptied)
+
+    def _replace(self, rows: DataFrame, clear: DataFrame | None) -> None:
+        cleared = [] if clear is None else self.partitions(among=clear)
+        self._insert(self._as_stored(rows), overwrite=True)
+        self._drop(cleared)
+
     def _read(self, condition: Column) -> DataFrame:
         if not self.exists():
             return self.spark.sql(_no_rows(self.spec.columns))
+        stored = self._stored().where(condition)
+        parts = (stored.where(kept).selectExpr(*columns) for columns, kept in self._readings())
+        return reduce(DataFrame.union, parts)
+
+    def _readings(self) -> Iterator[tuple[list[str], str]]:
+        """The columns and the condition by which each kind of partition is read.
+
+        The hashed ones are read apart, so that a filter on the value still prunes all the others.
+        """
         # An empty partition value is stored as if it were null.
-        columns = (f"coalesce({c}, '') AS {c}" if c == self._key else c for c in self.spec.columns)
-        return self.spark.table(self.name).where(condition).selectExpr(*columns)
+        kinds = {f"coalesce({self._key}, '')": "true"}
+        if _EXACT in self._stored().columns:
+            is_plain = f"NOT startswith({self._key}, '{_HASHED}')"
+            kinds = {
+                self._key: f"{is_plain} AND {_EXACT} IS NULL",
+                f"coalesce({_EXACT}, '')": f"({is_plain}) IS NOT TRUE AND NOT {_EXACT} <=> ''",
+            }
+        for value, condition in kinds.items():
+            yield [f"{value} AS {c}" if c == self._key else c for c in self.spec.columns], condition
+
+    def _stored(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if not self._key:
+            return rows
+        value, is_hashed = F.col(self._key), ~names_a_folder(self._key)
+        folder_value = F.when(is_hashed, F.expr(f"'{_HASHED}' || sha2({self._key}, 256)"))
+        return rows.withColumns(
+            {self._key: folder_value.otherwise(value), _EXACT: F.when(is_hashed, value)}
+        )
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files for a small partition, and as many tasks as it takes for a large one."""
@@ -174,21 +282,27 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if not self.exists():
             self.create()
-        elif overwrite and self._key:
-            self._require_partition_overwrite()
-        by_position = rows.selectExpr(*self.spark.table(self.name).columns)
-        by_position.write.insertInto(self.name, overwrite=overwrite)
-
-    def _require_partition_overwrite(self) -> None:
+            overwrite = False
+        writer = rows.selectExpr(*self._stored().columns).write
+        if overwrite and self._key and not self._overwrites_by_partition():
+            with _overwriting_by_partition(self.spark):
+                writer.insertInto(self.name, overwrite=True)
+        else:
+            writer.insertInto(self.name, overwrite=overwrite)
+
+    def _overwrites_by_partition(self) -> bool:
         """A table created elsewhere may be set up so that an overwrite takes all of its rows."""
         description = self._description()
-        if [name.lower() for name in description.get("partition_columns", [])] != [self._key]:
+        if self._partition_columns(description) != [self._key]:
             raise ValueError(f"{self.name} must be partitioned by {self._key}")
         stored = description.get("storage_properties", {})
-        options = {name.lower(): value for name, value in stored.items()}
-        mode = options.get("partitionoverwritemode", self.spark.conf.get(_OVERWRITE_SETTING))
-        if mode.lower() != "dynamic":
-            raise ValueError(f"set {_OVERWRITE_SETTING}=dynamic to replace parts of {self.name}")
+        mode = {name.lower(): value for name, value in stored.items()}.get("partitionoverwritemode")
+        if mode and mode.lower() != "dynamic":
+            raise ValueError(f"{self.name} is set up to lose all its partitions in an overwrite")
+        return bool(mode)
+
+    def _partition_columns(self, description: dict) -> list[str]:
+        return [name.lower() for name in description.get("partition_columns", [])]
 
     def _description(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
@@ -196,22 +310,99 @@ class Table:
     def _drop(self, values: Sequence[str]) -> None:
         if not values:
             return
+        description = self._description()
+        [column] = description["partition_columns"]
         values = [value or _EMPTY_PARTITION for value in values]
-        if self._description()["type"] != "MANAGED":
-            self._overwrite_with_nothing(values)
+        if description["type"] != "MANAGED":
+            self._erase(column, values)
         for batch in batched(values, _DROPS_PER_STATEMENT):
             arguments = {f"value{place}": value for place, value in enumerate(batch)}
-            partitions = ", ".join(f"PARTITION ({self._key} = :{name})" for name in arguments)
+            partitions = ", ".join(f"PARTITION (`{column}` = :{name})" for name in arguments)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}", arguments)
 
-    def _overwrite_with_nothing(self, values: Sequence[str]) -> None:
-        """A dropped partition of an external table keeps its rows, and could be attached again."""
+    def _erase(self, column: str, values: Sequence[str]) -> None:
+        """A dropped partition of an external table keeps its rows, and could be attached again.
+
+        One job can overwrite many partitions only with rows, so each gets one that does not count.
+        """
         cells = {name: kind for name, kind in self.spec.columns.items() if name != self._key}
-        overwrite = f"INSERT OVERWRITE {self.name} PARTITION ({self._key} = :value)"
-        for value in values:
-            self.spark.sql(f"{overwrite} {_no_rows(cells)}", {"value": value})
+        if _EXACT in self._stored().columns:
+            keys = F.explode(F.from_json(F.lit(json.dumps(values)), "array<string>"))
+            void = self.spark.sql(f"SELECT {_nulls(cells)}, '' AS {_EXACT}")
+            self._insert(void.withColumn(self._key, keys), overwrite=True)
+        else:
+            overwrite = f"INSERT OVERWRITE {self.name} PARTITION (`{column}` = :value)"
+            for value in values:
+                self.spark.sql(f"{overwrite} {_no_rows(cells)}", {"value": value})
+
+
+class AdoptedTable(Table):
+    """A table that something else created, written in place under its own name and column names.
+
+    ``headings`` are its names for the columns of the table ``like``, in their order. If it is not
+    partitioned as that one would be, replacing some of its rows rewrites all, through the redo log.
+    If it is, it can hold only values that a folder can be named after, and a write with another
+    value fails before it changes anything.
+    """
+
+    def __init__(self, like: Table, name: str, headings: Sequence[str]):
+        super().__init__(like.spark, like._schema, like._home, like.spec, like._file_format)
+        self.name = name
+        kind = self.spark.catalog.getTable(name).tableType if self.exists() else None
+        if kind not in ("MANAGED", "EXTERNAL"):
+            raise ValueError(f"the catalog has no table {name}")
+        self._own_names = {h.lower(): column for h, column in zip(headings, like.spec.columns)}
+        self._own_names |= {column: column for column in like.spec.columns}
+        if sorted(self._stored().columns) != sorted(like.spec.columns):
+            raise ValueError(f"{name} must have exactly the columns {', '.join(headings)}")
+        partitioned_by = self._partition_columns(self._description())
+        if partitioned_by not in ([], [self._key]):
+            raise ValueError(f"{name} cannot be loaded while it is partitioned by {partitioned_by}")
+        self._key = self._key if partitioned_by else None
+
+    def replace_partitions(
+        self, rows: DataFrame, clear: DataFrame | None = None, is_clustered: bool = False
+    ) -> None:
+        if self._key:
+            super().replace_partitions(rows, clear, is_clustered)
+            return
+        self.recover()
+        key, rows = self.spec.partition_by, checkpoint(rows.select(*self.spec.columns))
+        replaced = rows.select(key) if clear is None else rows.select(key).union(clear.select(key))
+        kept = self.read().join(JoinSide.of(replaced.distinct()).hinted, key, "left_anti")
+        self._commit(rows.unionByName(kept))
+
+    def delete_partitions(self, keys: DataFrame) -> None:
+        self.replace_partitions(self.spark.sql(_no_rows(self.spec.columns)), clear=keys)
+
+    def _publish(self, rows: DataFrame, emptied: DataFrame) -> None:
+        self._replace(rows, emptied if self._key else None)
+
+    def _stored(self) -> DataFrame:
+        stored = self.spark.table(self.name)
+        return stored.toDF(*(self._own_names.get(name.lower(), name) for name in stored.columns))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _partition_columns(self, description: dict) -> list[str]:
+        return [self._own_names[name] for name in super()._partition_columns(description)]
+
+
+@contextmanager
+def _overwriting_by_partition(spark: SparkSession) -> Iterator[None]:
+    with _OVERWRITE_SETTING_IN_USE:
+        usual = spark.conf.get(_OVERWRITE_SETTING)
+        spark.conf.set(_OVERWRITE_SETTING, "dynamic")
+        try:
+            yield
+        finally:
+            spark.conf.set(_OVERWRITE_SETTING, usual)
+
+
+def _nulls(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
 
 
 def _no_rows(columns: Mapping[str, str]) -> str:
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-    return f"SELECT {nulls} WHERE false"
+    return f"SELECT {_nulls(columns)} WHERE false"

@@ -1,15 +1,7 @@
 """Views that show the four target tables under the names that risk reporting queries."""
 
-from pricedock.layout import PRICE_HEADERS
-from pricedock.sinks.warehouse import Warehouse
-
-# Per target table: the name of its view, and the names of its columns there, in table order.
-REPORTING_VIEWS = {
-    "prices": ("risksourcepricingfiles", (*PRICE_HEADERS.values(), "Type", "DateAsOf")),
-    "pricing_days": ("riskpricinglookupfilespricingdays", ("MEDate", "Day1", "Day2")),
-    "exclusions": ("riskpricinglookupfilessycodetoexclude", ("GenevaSycode", "Reason")),
-    "traders": ("riskpricinglookupfilestradermapping", ("Sycode", "Trader")),
-}
+from pricedock.layout import REPORTING_NAMES
+from pricedock.sinks.warehouse import TARGETS, Warehouse
 
 
 def publish_views(warehouse: Warehouse) -> list[str]:
@@ -18,11 +10,11 @@ def publish_views(warehouse: Warehouse) -> list[str]:
     They follow every later load, and a filter on ``Type`` still prunes partitions.
     """
     published = []
-    for target, (name, headings) in REPORTING_VIEWS.items():
-        table, view = warehouse.target(target), f"`{warehouse.schema}`.`{name}`"
+    for target, (name, headings) in REPORTING_NAMES.items():
+        table, view = warehouse.table(TARGETS[target]), f"`{warehouse.schema}`.`{name}`"
         table.create()
         columns = (f"{column} AS {to}" for column, to in zip(table.spec.columns, headings))
-        query = f"SELECT {', '.join(columns)} FROM {table.name}"
+        query = f"SELECT {', '.join(columns)} FROM ({table.as_sql()})"
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         published.append(view)
     return published

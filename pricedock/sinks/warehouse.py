@@ -5,15 +5,16 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import cached_property
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedock.layout import LOOKUP_COLUMNS, PRICE_TABLE_COLUMNS
+from pricedock.layout import LOOKUP_COLUMNS, PRICE_TABLE_COLUMNS, REPORTING_NAMES
 from pricedock.operators.cleaning import union_all
-from pricedock.session import path_exists, scratch_path
-from pricedock.sinks.tables import Table, TableSpec, strings
+from pricedock.session import scratch_path
+from pricedock.sinks.tables import AdoptedTable, Table, TableSpec, strings
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,8 @@ class Warehouse:
     """A schema of the session's catalog, created if absent.
 
     Tables found in its folder are attached on first use. So the warehouse carries on from its files
-    alone, also where the catalog does not outlive the session.
+    alone, also where the catalog does not outlive the session. ``existing`` gives, by target, the
+    catalog names of tables that are loaded in place of the warehouse's own.
     """
 
     def __init__(
@@ -36,12 +38,17 @@ class Warehouse:
         schema: str,
         location: str | None = None,
         file_format: str = "parquet",
+        existing: Mapping[str, str] | None = None,
     ):
         if not re.fullmatch(r"\w+", schema):
             raise ValueError(f"not a schema name: {schema!r}")
         self.spark = spark
         self.schema = schema
         self._file_format = file_format
+        self._existing = dict(existing or {})
+        self._attaching = Lock()
+        if unknown := self._existing.keys() - TARGETS.keys():
+            raise ValueError(f"the targets are {', '.join(TARGETS)}, not {', '.join(unknown)}")
         create = f"CREATE SCHEMA IF NOT EXISTS `{schema}`"
         if location:
             spark.sql(f"{create} LOCATION :location", {"location": location})
@@ -50,20 +57,22 @@ class Warehouse:
         self.location = unquote(spark.catalog.getDatabase(f"`{schema}`").locationUri)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared folder, for trial loads."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, existing: Mapping[str, str] | None = None) -> "Warehouse":
+        """A new warehouse in the shared folder, for trial loads."""
+        schema = f"scratch_{uuid.uuid4().hex}"
+        return cls(spark, schema, scratch_path(spark, "warehouse"), existing=existing)
 
     def table(self, spec: TableSpec) -> Table:
-        table = Table(self.spark, self.schema, spec, self._file_format)
-        folder = f"{self.location}/{spec.name}"
-        if not table.exists() and path_exists(self.spark, folder):
-            table.attach(folder)
-        return table
+        with self._attaching:
+            return Table(self.spark, self.schema, self.location, spec, self._file_format).attached()
 
     def target(self, name: str) -> Table:
         """One of ``prices``, ``pricing_days``, ``exclusions`` and ``traders``."""
-        return self.table(TARGETS[name])
+        own = self.table(TARGETS[name])
+        if name not in self._existing:
+            return own
+        _, headings = REPORTING_NAMES[name]
+        return AdoptedTable(own, self._existing[name], headings)
 
     @cached_property
     def prices(self) -> Table:
@@ -95,7 +104,7 @@ class Warehouse:
     def status(self) -> DataFrame:
         """Per target table: whether it exists, its row count, and what its next write must do."""
         counted = table_totals({name: self.target(name).read() for name in TARGETS})
-        listed = F.col("table_name").isin(sorted(self.table_names()))
+        listed = F.col("table_name").isin(sorted(self.table_names() | self._existing.keys()))
         return counted.withColumn("table_exists", listed).selectExpr(
             "table_name",
             "table_exists",

@@ -1,6 +1,6 @@
 """The jobs as Structured Streaming queries.
 
-Rows may arrive weeks late and none may be dropped, so no watermark could ever release state. The
-queries therefore keep nothing in the state store: what they must remember is in tables, and every
-micro-batch can be applied a second time without effect.
+What a query must remember is keyed state, so a micro-batch touches only the keys that it brings.
+Rows may arrive weeks late and none may be dropped, so no watermark ever releases that state. It is
+kept on disk, in RocksDB. Every micro-batch can be applied a second time without effect.
 """

@@ -1,15 +1,22 @@
-"""Run a function on each micro-batch, and tell new rows from those an earlier batch brought."""
+"""Run a function on each micro-batch, and store what a batch brings exactly once."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricedock.operators.joins import JoinSide, bloom_filter, splittable
-from pricedock.sinks.tables import Table, TableSpec, strings
+from pricedock.session import checkpoint
+from pricedock.sinks.tables import TableSpec
 from pricedock.sinks.warehouse import Warehouse
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves its changes to the state, not the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(
     name: str,
@@ -17,27 +24,33 @@ def for_each_batch(
     warehouse: Warehouse,
     handle: Callable[[DataFrame, int], None],
     every: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that saves its progress with the warehouse, and resumes from there.
 
     It polls at the interval ``every``, such as ``"1 minute"``. Without one it handles what has
-    arrived and then stops.
+    arrived and then stops. Each batch is computed once, however often ``handle`` reads it. A
+    session that has not chosen a state store is given RocksDB.
     """
     spark, view = warehouse.spark, f"{warehouse.schema}_{name}"
 
     def in_warehouse_session(batch: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own copy of the session, whose writes would leave the
         # file listings cached by the warehouse's session out of date. A global view hands it over.
-        batch.createOrReplaceGlobalTempView(view)
+        checkpoint(batch).createOrReplaceGlobalTempView(view)
         try:
             handle(spark.table(f"global_temp.`{view}`"), batch_id)
         finally:
             spark.catalog.dropGlobalTempView(view)
 
+    for setting, value in _STATE_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     writer = stream.writeStream.foreachBatch(in_warehouse_session)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start(
-        queryName=f"{warehouse.schema}.{name}", checkpointLocation=warehouse.progress_folder(name)
+        outputMode=output_mode,
+        queryName=f"{warehouse.schema}.{name}",
+        checkpointLocation=warehouse.progress_folder(name),
     )
 
 
@@ -47,52 +60,3 @@ def batch_table(name: str, columns: dict[str, str]) -> TableSpec:
     Batches are numbered by the stream's saved progress, so the two must be kept or dropped as one.
     """
     return TableSpec(name, {**columns, "batch_id": "string"}, partition_by="batch_id")
-
-
-class Delivery:
-    """One micro-batch of rows that belong to files, some of which earlier batches had as well.
-
-    A row can only repeat within its own file. An index of which batches touched which file thus
-    names the few partitions that can hold a repeat, however long ago they were written, and no
-    others are read.
-    """
-
-    def __init__(self, stream_name: str, warehouse: Warehouse, batch: DataFrame, batch_id: int):
-        self._batch_id = str(batch_id)
-        index = warehouse.table(TableSpec(f"{stream_name}_index", strings("item_id", "batch_id")))
-        items = JoinSide.of(batch.select("item_id").distinct())
-        self._of_these_items = items.prefilter("item_id")
-        of_other_batches = index.read().where(F.col("batch_id") != self._batch_id)
-        self._earlier = of_other_batches.transform(self._of_these_items)
-        touched = self._earlier.select("batch_id").distinct()
-        self._earlier_batches = [value for (value,) in touched.collect()]
-        index.append(items.rows.withColumn("batch_id", F.lit(self._batch_id)))
-
-    def of_new_files(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose file no earlier batch had."""
-        known = self._earlier.select("item_id").distinct()
-        return rows.join(splittable(known), "item_id", "left_anti")
-
-    def earlier_rows(self, table: Table) -> DataFrame:
-        """At least what earlier batches stored in a batch table for the files of this one."""
-        return table.read_partitions(self._earlier_batches).transform(self._of_these_items)
-
-    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Each of ``rows`` that no earlier batch stored in the table, once.
-
-        A large file lands over many batches. Of its stored rows only those that may be among the
-        new ones are shuffled.
-        """
-        columns = rows.columns
-        stored = self.earlier_rows(table).transform(bloom_filter(rows))
-        return (
-            rows.selectExpr(*columns, "false AS is_stored")
-            .union(stored.selectExpr(*columns, "true AS is_stored"))
-            .groupBy(columns)
-            .agg(F.expr("bool_or(is_stored) AS is_stored"))
-            .where("NOT is_stored")
-        )
-
-    def store(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` this batch's partition of a batch table, also when it is run again."""
-        table.write_partition(self._batch_id, rows)

@@ -1,45 +1,31 @@
 """Match arriving manifests with arriving files, to show which runs still wait for which files."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pricedock.functions.times import utc_month
 from pricedock.layout import CSV
-from pricedock.operators.cleaning import union_all
-from pricedock.operators.joins import JoinSide, bloom_filter, splittable
 from pricedock.operators.manifests import manifest_files
-from pricedock.sinks.tables import TableSpec, strings
+from pricedock.session import ship_library
 from pricedock.sinks.warehouse import Warehouse
-from pricedock.streaming.batches import for_each_batch
+from pricedock.streaming.batches import batch_table, for_each_batch
+from pricedock.streaming.sightings import sightings
 
-# Each row says either that a run names an item, or that part of an item has landed. Landings have
-# no run, and so lie in the partition with the empty month. Repeated rows do no harm.
-SIGHTINGS = TableSpec(
-    "item_sightings",
-    {
-        "is_csv": "boolean",
-        "item_id": "string",
-        "seen_at": "timestamp",
-        "run_id": "bigint",
-        **strings("file_name", "run_month"),
-    },
-    partition_by="run_month",
-)
-RUN_READINESS = TableSpec(
+# The state of each run after each batch that concerned it.
+RUN_READINESS = batch_table(
     "run_readiness",
     {
         "run_id": "bigint",
         "n_files": "bigint",
         "waiting_for": "array<string>",
         "ready_at": "timestamp",
-        "run_month": "string",
     },
-    partition_by="run_month",
 )
 
-_ITEM_KEY = ["is_csv", "item_id"]
-
 
 def track_readiness(
     runs: DataFrame,
@@ -50,43 +36,57 @@ def track_readiness(
 ) -> StreamingQuery:
     """Keep the readiness table current; a file may land any time before or after its manifest.
 
-    A batch rewrites only the months that have a run it concerns.
+    A batch looks up and writes only the runs that it concerns.
     """
-    sightings, readiness = warehouse.table(SIGHTINGS), warehouse.table(RUN_READINESS)
+    readiness = warehouse.table(RUN_READINESS)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        by_item = batch.groupBy(*_ITEM_KEY, "run_id", "file_name", "run_month")
-        news = JoinSide.of(by_item.agg(F.expr("max(seen_at) AS seen_at")))
-        sightings.append(news.rows)
-        concerned = sightings.read().where("run_month != ''").transform(news.prefilter("item_id"))
-        months = [month for (month,) in concerned.select("run_month").distinct().collect()]
-        named = sightings.read_partitions(months)
-        landed = sightings.read_partitions([""]).transform(bloom_filter(named.select("item_id")))
-        readiness.replace_partitions(_readiness(named, landed))
+    def store(changed: DataFrame, batch_id: int) -> None:
+        ready_at = F.expr("if(size(waiting_for) = 0, timestamp_micros(last_seen), NULL)")
+        readiness.write_partition(str(batch_id), changed.withColumn("ready_at", ready_at))
 
-    stream = union_all(
-        [
-            manifest_files(runs).select(
-                F.expr(f"route = '{CSV}' AS is_csv"),
-                "item_id",
-                F.expr("triggered_at AS seen_at"),
-                "run_id",
-                "file_name",
-                utc_month("triggered_at").alias("run_month"),
-            ),
-            sheet_ranges.selectExpr("false AS is_csv", "item_id", "landed_at AS seen_at"),
-            csv_lines.selectExpr("true AS is_csv", "item_id", "landed_at AS seen_at"),
-        ]
+    ship_library(warehouse.spark)
+    files = manifest_files(runs).selectExpr(
+        f"route = '{CSV}' AS is_csv", "item_id", "run_id", "triggered_at", "file_name"
     )
-    return for_each_batch(RUN_READINESS.name, stream, warehouse, update, every)
+    content = sheet_ranges.selectExpr("false AS is_csv", "item_id", "landed_at").union(
+        csv_lines.selectExpr("true AS is_csv", "item_id", "landed_at")
+    )
+    states = (
+        sightings(files, content, ["is_csv", "item_id"])
+        .selectExpr(
+            "run_id",
+            "file_name",
+            "landed_at IS NOT NULL AS has_landed",
+            "unix_micros(greatest(triggered_at, landed_at)) AS seen",
+        )
+        .groupBy("run_id")
+        .applyInPandasWithState(
+            _update_run,
+            "run_id bigint, n_files bigint, waiting_for array<string>, last_seen bigint",
+            "named array<string>, landed array<string>, last_seen bigint",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    return for_each_batch(RUN_READINESS.name, states, warehouse, store, every)
 
 
-def _readiness(named: DataFrame, landed: DataFrame) -> DataFrame:
-    last_landed = landed.groupBy(*_ITEM_KEY).agg(F.expr("max(seen_at) AS landed_at"))
-    files = named.join(splittable(last_landed), _ITEM_KEY, "left")
-    last_event = "max(greatest(seen_at, landed_at))"
-    return files.groupBy("run_id", "run_month").agg(
-        F.expr("bigint(size(collect_set(file_name))) AS n_files"),
-        F.expr("sort_array(collect_set(if(landed_at IS NULL, file_name, NULL))) AS waiting_for"),
-        F.expr(f"if(every(landed_at IS NOT NULL), {last_event}, NULL) AS ready_at"),
-    )
+def current_readiness(warehouse: Warehouse) -> DataFrame:
+    """Per run: its ``n_files``, those it is ``waiting_for``, and else since when it is ready."""
+    latest = F.expr("max_by(struct(n_files, waiting_for, ready_at), bigint(batch_id)) AS state")
+    by_run = warehouse.table(RUN_READINESS).read().groupBy("run_id")
+    return by_run.agg(latest).select("run_id", "state.*")
+
+
+def _update_run(
+    key: tuple[int], news: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    named, landed, last_seen = state.get if state.exists else ([], [], -(1 << 63))
+    named, landed = set(named), set(landed)
+    for rows in news:
+        named.update(rows.file_name)
+        landed.update(rows.file_name[rows.has_landed])
+        last_seen = max(last_seen, int(rows.seen.max()))
+    state.update((sorted(named), sorted(landed), last_seen))
+    row = *key, len(named), sorted(named - landed), last_seen
+    yield pd.DataFrame([row], columns=["run_id", "n_files", "waiting_for", "last_seen"])

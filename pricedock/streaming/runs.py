@@ -1,17 +1,24 @@
-"""Run the loader continuously, as manifests arrive."""
+"""Run the loader continuously, as manifests and their files arrive."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pricedock.operators.cleaning import union_all
+from pricedock.operators.joins import JoinSide
+from pricedock.operators.manifests import manifest_files
 from pricedock.plans.loader import Loader
 from pricedock.streaming.batches import for_each_batch
+from pricedock.streaming.sightings import sightings
 
 
 def follow_runs(runs: DataFrame, loader: Loader, every: str | None = None) -> StreamingQuery:
     """Apply a stream of runs, which may come in any order and more than once.
 
-    The loader's journal keeps a late run from overwriting or refilling what a later one left. A run
-    that fails is logged, and tried again only if it is delivered again.
+    This suits files that have landed before their run, or that the loader fetches. Its journal
+    keeps a late run from overwriting or refilling what a later one left. A run that fails is
+    logged, and tried again only if it is delivered again.
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
@@ -19,3 +26,27 @@ def follow_runs(runs: DataFrame, loader: Loader, every: str | None = None) -> St
         loader.apply(batch)
 
     return for_each_batch("_".join(["runs", *loader.stages]), runs, loader.warehouse, apply, every)
+
+
+def follow_landing(
+    runs: DataFrame, contents: Iterable[DataFrame], loader: Loader, every: str | None = None
+) -> StreamingQuery:
+    """Load runs while their files are still landing, taking each up again as more of them arrives.
+
+    The streams are those of the loader's own landing area: its runs, and as ``contents`` its sheet
+    lists, sheet ranges and CSV lines. They tell which runs a batch concerns, and only the files of
+    those runs are then read. A waiting run holds up no other and keeps its place in the order.
+    """
+
+    def reconsider(batch: DataFrame, _batch_id: int) -> None:
+        concerned = JoinSide.of(batch.distinct())
+        if concerned.n_rows:
+            loader.landing.refresh()
+            landed = loader.landing.load_runs.transform(concerned.prefilter("run_id"))
+            loader.reconsider(landed.join(concerned.hinted, "run_id", "left_semi"))
+
+    files = manifest_files(runs).where("is_read").select("item_id", "run_id")
+    # A refused manifest names no file, but its fault is to be logged too.
+    news = union_all([runs, sightings(files, union_all(contents), ["item_id"])]).select("run_id")
+    name = "_".join(["landing", *loader.stages])
+    return for_each_batch(name, news, loader.warehouse, reconsider, every)

@@ -3,16 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricedock.functions.csv_text import field_count
+from pricedock.functions.csv_text import split_fields
 from pricedock.layout import HEADER_LINE, PRICE_COLUMNS
-from pricedock.operators.csv_files import line_rows
+from pricedock.operators.cleaning import by_position
 from pricedock.operators.sheets import price_sheets, workbook_price_rows, workbook_verdicts
 from pricedock.session import side_by_side
 from pricedock.sinks.tables import strings
 from pricedock.sinks.warehouse import Warehouse
-from pricedock.streaming.batches import Delivery, batch_table, for_each_batch
+from pricedock.streaming.batches import batch_table, for_each_batch
 
 CSV_STAGING = batch_table("csv_staging", strings("item_id", *PRICE_COLUMNS))
 LINE_QUARANTINE = batch_table(
@@ -28,25 +29,35 @@ def stage_csv_lines(
     """Stage each file's distinct rows without waiting for the whole file.
 
     Each line is judged alone: one that is ``unclosed`` or ``too_wide`` is quarantined, and the
-    rest of its file is staged.
+    rest of its file is staged. The state is one digest for each row or bad line seen so far.
     """
     staging, quarantine = warehouse.table(CSV_STAGING), warehouse.table(LINE_QUARANTINE)
 
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        data = batch.where(f"line_no > {HEADER_LINE}").withColumn("width", field_count("line_text"))
-        fits = f"width <= {len(PRICE_COLUMNS)}"
-        bad = data.where(f"({fits}) IS NOT TRUE").selectExpr(
-            "item_id", "line_no", "if(width IS NULL, 'unclosed', 'too_wide') AS reason", "line_text"
-        )
-        delivery = Delivery(CSV_STAGING.name, warehouse, data, batch_id)
-        rows = delivery.unseen(staging, line_rows(data.where(fits)))
+    def stage(unseen: DataFrame, batch_id: int) -> None:
+        rows = unseen.where(F.isnull("line_fault") & (F.concat(*PRICE_COLUMNS) != ""))
+        bad = unseen.where("line_fault IS NOT NULL").withColumn("reason", F.col("line_fault"))
         side_by_side(
             warehouse.spark,
-            partial(delivery.store, staging, rows),
-            partial(delivery.store, quarantine, delivery.unseen(quarantine, bad)),
+            partial(staging.write_partition, str(batch_id), rows),
+            partial(quarantine.write_partition, str(batch_id), bad),
         )
 
-    return for_each_batch(CSV_STAGING.name, lines, warehouse, stage, every)
+    data = lines.where(f"line_no > {HEADER_LINE}").withColumn("cells", split_fields("line_text"))
+    judged = data.selectExpr(
+        "item_id",
+        "cells",
+        f"""CASE WHEN cells IS NULL THEN 'unclosed'
+                 WHEN size(cells) > {len(PRICE_COLUMNS)} THEN 'too_wide'
+            END AS line_fault""",
+        "nvl2(line_fault, line_no, NULL) AS line_no",
+        "nvl2(line_fault, line_text, NULL) AS line_text",
+    )
+    unseen = (
+        by_position(judged, ["item_id", "line_fault", "line_no", "line_text"], PRICE_COLUMNS)
+        .withColumn("digest", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
+        .dropDuplicates(["digest"])
+    )
+    return for_each_batch(CSV_STAGING.name, unseen, warehouse, stage, every)
 
 
 def stage_workbooks(
@@ -55,14 +66,13 @@ def stage_workbooks(
     """Stage the rows of each sound price sheet exactly once, and quarantine the other ones."""
     staging, quarantine = warehouse.table(WORKBOOK_STAGING), warehouse.table(SHEET_QUARANTINE)
 
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        bad = workbook_verdicts(batch).selectExpr("item_id", "fault AS reason").dropna()
-        delivery = Delivery(WORKBOOK_STAGING.name, warehouse, batch, batch_id)
+    def stage(unseen: DataFrame, batch_id: int) -> None:
+        bad = workbook_verdicts(unseen).selectExpr("item_id", "fault AS reason").dropna()
         side_by_side(
             warehouse.spark,
-            partial(delivery.store, staging, delivery.of_new_files(workbook_price_rows(batch))),
-            partial(delivery.store, quarantine, delivery.of_new_files(bad)),
+            partial(staging.write_partition, str(batch_id), workbook_price_rows(unseen)),
+            partial(quarantine.write_partition, str(batch_id), bad),
         )
 
-    sheets = price_sheets(sheet_ranges)
-    return for_each_batch(WORKBOOK_STAGING.name, sheets, warehouse, stage, every)
+    unseen = price_sheets(sheet_ranges).dropDuplicates(["item_id"])
+    return for_each_batch(WORKBOOK_STAGING.name, unseen, warehouse, stage, every)

@@ -7,20 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pricedock.functions.times import utc_hour
 from pricedock.operators.line_masks import BIT, WORD
 from pricedock.sinks.warehouse import Warehouse
-from pricedock.streaming.batches import Delivery, batch_table, for_each_batch
+from pricedock.streaming.batches import batch_table, for_each_batch
 
-# What each batch added for each word of 64 lines. ``new_lines`` is a mask of the lines that it was
-# the first to deliver, and ``n_bytes`` their size.
-LANDING_VOLUME = batch_table(
-    "landing_volume",
-    {
-        "hour_start": "timestamp",
-        "item_id": "string",
-        **dict.fromkeys(["word", "n_deliveries", "new_lines", "n_bytes"], "bigint"),
-    },
-)
+_WORD_KEY = {"hour_start": "timestamp", "item_id": "string", "word": "bigint"}
+_TOTALS = dict.fromkeys(["n_deliveries", "n_lines", "n_bytes"], "bigint")
 
-_WORD_KEY = ["item_id", "word"]
+# The totals of each word of 64 lines, after each batch that added to them. They only ever rise.
+LANDING_VOLUME = batch_table("landing_volume", _WORD_KEY | _TOTALS)
 
 
 def count_landings(
@@ -29,42 +22,31 @@ def count_landings(
     """Count lines towards the hour they landed in, however late they are read."""
     volume = warehouse.table(LANDING_VOLUME)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery(LANDING_VOLUME.name, warehouse, batch, batch_id)
-        delivery.store(volume, _added(batch, delivery.earlier_rows(volume)))
-
-    measured = lines.withColumn("hour_start", utc_hour("landed_at")).selectExpr(
-        "hour_start",
-        "item_id",
-        f"{WORD} AS word",
-        f"shiftleft(1L, {BIT}) AS bit",
-        "coalesce(octet_length(line_text), 0) AS n_bytes",
+    def store(changed: DataFrame, batch_id: int) -> None:
+        volume.write_partition(str(batch_id), changed)
+
+    # Copies of a line have the same size, so a word's state has at most 64 of these numbers.
+    size_and_place = f"64L * coalesce(octet_length(line_text), 0) + {BIT}"
+    totals = (
+        lines.withColumns({"hour_start": utc_hour("landed_at"), "word": F.expr(WORD)})
+        .groupBy(*_WORD_KEY)
+        .agg(F.expr("count(*) AS n_deliveries"), F.expr(f"collect_set({size_and_place}) AS seen"))
+        .selectExpr(
+            "* EXCEPT (seen)",
+            "bigint(size(seen)) AS n_lines",
+            "aggregate(seen, 0L, (total, line) -> total + line div 64) AS n_bytes",
+        )
     )
-    return for_each_batch(LANDING_VOLUME.name, measured, warehouse, count, every)
+    return for_each_batch(LANDING_VOLUME.name, totals, warehouse, store, every, "update")
 
 
 def hourly_volume(warehouse: Warehouse) -> DataFrame:
     """The exact totals per UTC hour, as far as :func:`count_landings` has read."""
-    added = warehouse.table(LANDING_VOLUME).read()
-    return added.groupBy("hour_start").agg(
+    words = warehouse.table(LANDING_VOLUME).read().groupBy(*_WORD_KEY)
+    latest = words.agg(*(F.max(total).alias(total) for total in _TOTALS))
+    return latest.groupBy("hour_start").agg(
         F.expr("sum(n_deliveries) AS n_deliveries"),
-        F.expr("sum(bit_count(new_lines)) AS n_lines"),
+        F.expr("sum(n_lines) AS n_lines"),
         F.expr("count(DISTINCT item_id) AS n_files"),
         F.expr("sum(n_bytes) AS n_bytes"),
     )
-
-
-def _added(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    seen = earlier.groupBy(_WORD_KEY).agg(F.expr("bit_or(new_lines) AS seen"))
-    return (
-        batch.groupBy(batch.columns)
-        .agg(F.expr("count(*) AS n_copies"))
-        .join(seen, _WORD_KEY, "left")
-        .selectExpr("*", "(coalesce(seen, 0) & bit) = 0 AS is_new")
-        .groupBy("hour_start", *_WORD_KEY)
-        .agg(
-            F.expr("sum(n_copies) AS n_deliveries"),
-            F.expr("bit_or(if(is_new, bit, 0)) AS new_lines"),
-            F.expr("sum(if(is_new, n_bytes, 0)) AS n_bytes"),
-        )
-    )

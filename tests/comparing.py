@@ -4,14 +4,13 @@ from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tests.odd_tables import COLUMNS
-
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """Timestamps come back in UTC, whatever the time zone of the machine."""
@@ -42,8 +41,8 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB returns over the tables of a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in COLUMNS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

@@ -46,10 +46,13 @@ REASONS = ["", "", None, "a, b", 'said "no"', "back\\", "[1]", '{"a":1}', "#1",
 MONTH_ENDS = ["1/31/2025", "2/28/2025", "02/28/2025", "3/31/2025", " 4/30/2025 ", "5/31/2025"]
 ODD_DATES = ["2/30/2025", "13/1/2025", "1/1/0000", "2025-01-31", "1/31/2025\n", " ", "", None]
 TYPES = ["day1", "oak DAY2", "Oak final", "oak prelim", "o'k 50% a+b=c/d day1", "éTÉ ", "007", "ßΣ"]
+# No folder can be named after these.
+TYPES += ["字" * 100, "nul\0 day2"]
 
 ODD_MANIFESTS = [
     *[None, "", "null", "[]", " [ ] ", "{}", '"a->b"', '["a->b"', '["a->b"] x', '["a->b"]]'],
     *['["a->b"],["c->d"]', "['a->b']", '["a->b",]', '["a\tb->c"]', "[NaN]", '﻿["a->b"]'],
+    *['["a->b"]],"x":[1', '["a->b"]],"complete":true}'],
     '[17, "17", null, ["a->b"], {"a":1,"a":"b->c"}, true, "a->b->c", "a->b->c", "", "s", "a->b"]',
     '["->", "x-\\u003ey", "a-->b", " Price1.csv -> c1 ",'
     ' "Lookup->l0", "lookup->l0", "Price.csv->"]',
@@ -69,6 +72,7 @@ ODD_PAYLOADS = [
     *['{"values":[["a",["b"]]]}', '{"values":[[{}]]}', '{"values":"[[1]]"}', '{"values":["[1]"]}'],
     *['{"values":[[1]],"values":5}', '{"values":5,"values":[[1.50,"s"],[true,"[2]"]]}'],
     *['{"values":[[1]]} x', "{'values':[[1]]}", '{"values":[[NaN]]}', '[{"values":[[1]]}]'],
+    '{"values":[[1]]}],"x":[',
     ' {"v\\u0061lues" : [ [ 101, 101.0, 99.50, 1E2, -0.25,'
     ' 12345678901234567890123, "\\u00e9" ] ] }\n',
 ]
@@ -229,7 +233,7 @@ class OddTables:
             content = (line_end.join(lines) + line_end * (number % 3)).encode()
             content = odd_bytes[number - 17] if number >= 17 else content
             self.tables["csv_downloads"].append((link, self._time(), content))
-            name = {3: 17, 4: "notes.csv"}.get(number, f"Price{TYPES[number % 7]}.csv")
+            name = {3: 17, 4: "notes.csv"}.get(number, f"Price{TYPES[-(number % 7)]}.csv")
             for age, target in ((0, link), (1, "https://files.example/0")):
                 members = {"@drive.downloadUrl": target, "name": name, "p": {"name": ""}}
                 payload = json.dumps(members)

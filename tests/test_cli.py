@@ -6,9 +6,11 @@ import json
 import pytest
 
 from pricedock import cli
+from pricedock.layout import REPORTING_NAMES
 from pricedock.plans import history
+from pricedock.plans.changes import CHANGE_FEED
 from pricedock.plans.uploads import UPLOAD_QUARANTINE
-from pricedock.sinks.warehouse import TARGETS
+from pricedock.sinks.warehouse import TARGETS, Warehouse
 from pricedock.streaming.staging import WORKBOOK_STAGING
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import START
@@ -22,7 +24,7 @@ def command(spark, landed, warehouse, capsys):
     landed.csv("C", "A,,,100,,,104", "B,,,100,,,101")
 
     def command(name: str, *arguments: str, exit_code: int = 0) -> str:
-        if name not in ("status", "publish", "report"):
+        if name not in ("status", "publish", "report", "seed", "recover"):
             arguments += "--landing", landed.folder
         if name not in ("query", "land"):
             arguments += "--schema", warehouse.schema
@@ -69,6 +71,54 @@ def test_land_adds_only_new_files(landed, command, tmp_path):
     assert rows_of(sheets.select("item_id", "sheet_name")) == [("L", "new")]
 
 
+def test_land_takes_any_line_end_and_names_what_it_refuses(landed, command, tmp_path):
+    # These files are made up, and all but the first are unreadable on purpose.
+    files = {"mac.csv": b"a\rb\r", "latin.csv": b"a\ncaf\xe9\n", "empty.csv": b"", "W@x.json": b""}
+    (tmp_path / "files").mkdir()
+    for name, content in files.items():
+        (tmp_path / "files" / name).write_bytes(content)
+
+    refused = map(json.loads, command("land", str(tmp_path / "files")).splitlines())
+
+    faults = {"latin": "not_utf8", "empty": "malformed", "W": "malformed"}
+    assert {file["item_id"]: file["fault"] for file in refused} == faults
+    lines = landed.landing.csv_lines.where("item_id != 'C'").drop("landed_at")
+    assert_same_rows(lines, [("mac", 1, "a"), ("mac", 2, "b")])
+
+
+def test_a_retried_run_keeps_its_place(landed, warehouse, command):
+    landed.lookup("February", "2/29/2024")
+    january = json.dumps(["lookup->L", "PriceDay1.csv->slow", "PriceOwn.csv->slow"])
+    command("load", "--run-id", "17", "--manifest", january, exit_code=1)
+    command("load", "--run-id", "18", "--manifest", '["lookup->February", "PriceDay1.csv->C"]')
+    landed.csv("slow", "old")
+
+    command("load", "--run-id", "17", "--manifest", january)
+
+    assert codes_by_type(warehouse.prices) == {"Day1": ["A", "B"], "Own": ["old"]}
+    assert warehouse.target("pricing_days").read().first().me_date == "2/29/2024"
+
+
+def test_seeded_prices_reach_the_histories_and_return_on_withdrawal(
+    spark, landed, warehouse, command
+):
+    theirs = Warehouse.scratch(spark).schema
+    for name, headings in REPORTING_NAMES.values():
+        cells = ", ".join(f"'{'Day1' if h == 'Type' else 'stored'}' AS {h}" for h in headings)
+        spark.sql(f"SELECT {cells}").write.saveAsTable(f"{theirs}.{name}")
+    landed.run(1, "lookup->L", "PriceDay1.csv->C")
+
+    command("seed", "--copy-from", theirs)
+    for name in ("load", "history", "changes"):
+        command(name)
+    command("withdraw", "1")
+
+    for spec in (history.PRICE_ARCHIVE, history.MONTH_END_HISTORY, CHANGE_FEED):
+        assert codes_by_type(warehouse.table(spec)) == {"Day1": ["A", "B", "stored"]}
+    assert codes_by_type(warehouse.prices) == {"Day1": ["stored"]}
+    assert command("recover") == "" and "create" not in command("status", "--tables-in", theirs)
+
+
 def test_an_upload_waits_for_a_month_end_and_can_be_corrected(landed, warehouse, command):
     descriptor = json.dumps({"name": "PriceDay1.csv", "@drive.downloadUrl": "link"})
     landed.add("file_descriptors", ("U", START, descriptor))
@@ -85,6 +135,7 @@ def test_an_upload_waits_for_a_month_end_and_can_be_corrected(landed, warehouse,
     assert codes_by_type(warehouse.prices) == {"Day1": ["B", "B", "Z"]}
 
     command("correct", "--manifest", json.dumps(["lookup->L", "PriceDay1.csv->C"]))
+    command("uploads")
     assert codes_by_type(warehouse.prices) == {"Day1": ["A", "B", "Z"]}
 
 

@@ -7,6 +7,7 @@ import urllib.request
 from dataclasses import dataclass, field
 from email.message import Message
 from io import BytesIO
+from unittest.mock import Mock, patch
 from urllib.parse import parse_qs
 from urllib.response import addinfourl
 
@@ -27,7 +28,7 @@ from pricedock.sources.store import (
 )
 from tests.comparing import assert_same_rows, frame_of, rows_of
 from tests.odd_tables import HEADER
-from tests.small_landing import PREAMBLE, codes_by_type
+from tests.small_landing import PREAMBLE, codes_by_type, hour
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -106,6 +107,28 @@ def test_fetched_files_load_and_are_not_fetched_again(spark, tmp_path, warehouse
     assert rows_of(warehouse.target("traders").read()) == [("A", "Ann")]
 
 
+def test_one_call_fetches_and_loads_and_survives_a_broken_fetch(spark, landed, warehouse):
+    landed.lookup("L")
+    items = [f"C{number}" for number in range(6)]
+    resources = {}
+    for item in items:
+        resources |= csv_file(item, "\n".join([*PREAMBLE, item]).encode())
+    manifest = json.dumps(["lookup->L", *(f"{item} PriceDay1.csv->{item}" for item in items)])
+    fetcher = Fetcher(store_of(StandIn(resources)), landed.folder, wave_bytes_per_task=200_000)
+    loader = Loader(landed.landing, warehouse, ["csv"], fetcher)
+    waves = iter([fetcher._fetch_contents, Mock(side_effect=InterruptedError)])
+
+    with patch.object(fetcher, "_fetch_contents", lambda links: next(waves)(links)):
+        with pytest.raises(InterruptedError):
+            loader.load_manifest(manifest, 1, hour(1))
+    assert 0 < landed.landing.csv_lines.count() < 5 * len(items)
+    loader.load_manifest(manifest, 1)
+
+    assert landed.landing.csv_lines.count() == 5 * len(items)
+    assert codes_by_type(warehouse.prices) == {"Day1": items}
+    assert set(rows_of(loader.journal.read().select("triggered_at"))) == {(hour(1),)}
+
+
 def test_what_does_not_arrive_whole_is_not_landed(spark, tmp_path):
     resources = {
         **csv_file("latin", b"sound\n" * 20 + b"caf\xe9\n"),

@@ -5,10 +5,11 @@ import json
 import pytest
 
 from pricedock.plans.loader import Loader, RunFailed
-from pricedock.plans.recovery import stop_midway
+from pricedock.plans.originals import keep_originals
 from pricedock.sinks.tables import Table
 from pricedock.sinks.warehouse import Warehouse
 from pricedock.sources.landing import Landing
+from tests.brute_force import PRICE_NAMES
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import START
 from tests.small_landing import codes_by_type, hour
@@ -138,21 +139,21 @@ def test_a_run_that_cannot_start_writes_no_target(landed, warehouse, manifest, m
     with pytest.raises(RunFailed, match=message):
         Loader(landed.landing, warehouse).load_manifest(manifest, 1)
 
-    assert warehouse.table_names() == {"load_faults", "load_journal"}
+    assert warehouse.table_names() == {"load_faults", "load_journal", "load_run_times"}
 
 
-def test_a_type_that_cannot_be_stored_stops_only_its_own_run(landed, warehouse):
+def test_any_text_can_be_a_type(landed, warehouse):
     landed.lookup("L")
     landed.csv("C", "A")
-    longest = "%" * 40 + "é" * 62
-    for run_id, price_type in enumerate([longest, f"{longest}x", "a\0b"]):
-        landed.run(run_id, "lookup->L", f"Price{price_type}.csv->C")
+    longest_folder_name = "%" * 40 + "é" * 62
+    types = [longest_folder_name, f"{longest_folder_name}x", "A\0b", "Day1"]
+    run = landed.run(1, "lookup->L", *(f"Price{price_type}.csv->C" for price_type in types))
     loader = Loader(landed.landing, warehouse, ["csv"])
 
-    loader.apply(landed.landing.load_runs)
+    loader.apply(run)
 
-    assert codes_by_type(warehouse.prices) == {longest: ["A"]}
-    assert_same_rows(loader.fault_log.read().select("run_id", "fault"), [(1, "name"), (2, "name")])
+    assert codes_by_type(warehouse.prices) == dict.fromkeys(types, ["A"])
+    assert loader.fault_log.read().isEmpty()
 
 
 def test_cells_may_span_lines_if_asked_for(spark, landed, warehouse):
@@ -198,24 +199,27 @@ def test_a_load_that_dies_at_any_write_can_be_finished(landed, warehouse, monkey
     assert rows_of(restarted.target("traders").read()) == [("SY1", "Ann")]
 
 
-def test_the_restart_drill_stops_inside_the_middle_run(landed, warehouse):
-    for run_id, trader in enumerate(["Ann", "Bo", "Cy"]):
+def test_withdrawn_runs_give_back_what_they_replaced(spark, landed, warehouse):
+    blank = ", ".join(f"string(NULL) AS {column}" for column in PRICE_NAMES[1:])
+    stored = f"SELECT 'stored' geneva_sycode, {blank}, 'All' price_type, 'then' date_as_of"
+    warehouse.prices.append(spark.sql(f"{stored} FROM range(2)"))
+    warehouse.target("traders").append(spark.sql("SELECT 'SY1' AS sycode, 'Zed' AS trader"))
+    keep_originals(warehouse)
+    for run_id, trader in enumerate(["Ann", "Bo"]):
         landed.lookup(trader, SY1=trader)
-        landed.csv(f"C{run_id}", trader)
-        landed.run(run_id, f"lookup->{trader}", f"PriceAll->C{run_id}", f"Price{trader}->C{run_id}")
+        landed.csv(trader, trader)
+        landed.run(run_id, f"lookup->{trader}", f"PriceAll->{trader}", f"Price{trader}->{trader}")
     loader, runs = Loader(landed.landing, warehouse), landed.landing.load_runs
+    loader.apply(runs)
 
-    stop_midway(loader, runs)
-    assert codes_by_type(warehouse.prices) == {"Ann": ["Ann"]}
-    finished = loader.journal.read().select("run_id", "route").distinct()
-    assert_same_rows(finished, [(0, "lookup"), (0, "csv"), (1, "lookup")])
-    written_before = set(warehouse.prices.read().inputFiles())
-
-    Loader(landed.landing, warehouse).apply(runs)
-    each_own = {trader: [trader] for trader in ("Ann", "Bo", "Cy")}
-    assert codes_by_type(warehouse.prices) == {"All": ["Cy"], **each_own}
-    assert rows_of(warehouse.target("traders").read()) == [("SY1", "Cy")]
-    assert written_before < set(warehouse.prices.read().inputFiles())
+    loader.withdraw(runs.where("run_id = 1"))
+    loader.apply(runs)
+    assert codes_by_type(warehouse.prices) == {"All": ["Ann"], "Ann": ["Ann"]}
+    assert rows_of(warehouse.target("traders").read()) == [("SY1", "Ann")]
+
+    loader.withdraw(runs)
+    assert codes_by_type(warehouse.prices) == {"All": ["stored", "stored"]}
+    assert rows_of(warehouse.target("traders").read()) == [("SY1", "Zed")]
 
 
 def test_unknown_stages_are_refused(landed, warehouse):

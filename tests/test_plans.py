@@ -5,7 +5,8 @@ import re
 import pytest
 
 from pricedock.operators.joins import BROADCAST_SETTING, JoinSide, splittable
-from pricedock.plans.stages import stamped_rows
+from pricedock.plans.history import upsert_by_code
+from pricedock.plans.stages import rows_by_type, stamped_rows
 from pricedock.queries import by_name
 from pricedock.sinks.tables import TableSpec, strings
 from pricedock.sinks.views import publish_views
@@ -91,6 +92,43 @@ def test_the_files_of_one_run_are_picked_by_the_scan(spark, odd_folder):
     assert "landed_at" not in plan
 
 
+def test_the_files_of_a_large_batch_are_picked_by_the_scan_too(spark, odd_folder):
+    files = spark.range(500).selectExpr("if(id < 400, 'csv', 'workbook') route", "uuid() item_id")
+
+    plan = plan_of(stamped_rows(Landing.at(spark, odd_folder), JoinSide.of(files)))
+
+    assert len(re.findall(r"PushedFilters: .*In\(item_id", plan)) == 2
+
+
+def test_one_shuffle_drops_repeats_and_splits_a_hot_type(spark, skewed):
+    lines = skewed.selectExpr("key AS item_id", "int(value) + 5L AS line_no", "value AS line_text")
+    file = "'csv' route, 'hot' item_id, 'a' file_name, 'Day1' price_type, 'today' date_as_of"
+    files = JoinSide.of(spark.sql(f"SELECT {file}, 200000 AS max_rows"))
+
+    rows = rows_by_type(Landing(lambda _: lines.union(lines)), files, ["csv"], share_rows=50_000)
+
+    assert len(re.findall(r"\) Exchange\nInput .*ag_mark", plan_of(rows))) == 1
+    shares = [n for _, n in rows_of(rows.groupBy("share").count())]
+    assert sum(shares) == 100_000 and len(shares) == 4 and max(shares) < 30_000
+
+
+def test_an_upsert_reads_the_lines_twice(spark, odd_folder, warehouse):
+    tables, n_read = Landing.at(spark, odd_folder), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted(name: str):
+        table = getattr(tables, name)
+        return table.mapInArrow(count, table.schema) if name == "csv_lines" else table
+
+    upsert_by_code(warehouse.prices, Landing(counted))
+
+    assert n_read.value == 2 * tables.csv_lines.count()
+
+
 @pytest.mark.parametrize(
     "name, pushed, n_shuffles",
     [
@@ -120,4 +158,5 @@ def test_a_filter_on_the_reporting_view_prunes_partitions(spark, warehouse):
     plan = plan_of(spark.sql(f"SELECT AGMark FROM {prices_view} WHERE Type = 'Day1'"))
 
     assert re.search(r"PartitionFilters: .*price_type#\d+ = Day1", plan)
-    assert "ReadSchema: struct<ag_mark:string>" in plan
+    assert len(re.findall(r"PartitionFilters: .*StartsWith\(price_type#\d+, ~sha256~", plan)) == 2
+    assert plan.count("ReadSchema: struct<ag_mark:string,exact_partition_value:string>") == 2

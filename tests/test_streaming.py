@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from pricedock.plans.loader import Loader
+from pricedock.sinks.tables import Table
 from pricedock.sinks.warehouse import TARGETS, Warehouse
-from pricedock.sources.landing import Landing, read_stored, stream_landed
+from pricedock.sources.landing import CONTENTS, Landing, read_stored, stream_landed
 from pricedock.streaming import readiness, staging, volume
-from pricedock.streaming.runs import follow_runs
+from pricedock.streaming.runs import follow_landing, follow_runs
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import START, add_rows
 from tests.small_landing import codes_by_type, hour
@@ -63,6 +64,63 @@ def test_runs_in_any_order_leave_what_one_batch_load_leaves(
     assert_same_rows(loader(loaded).fault_log.read(), odd_expected.load_fault_log())
 
 
+def test_files_may_land_in_pieces_before_or_after_their_runs(
+    spark, warehouse, replay, odd_folder, odd_expected, tmp_path
+):
+    for name in TARGETS:
+        warehouse.target(name).append(read_stored(spark, odd_folder, name))
+
+    def start(runs, *others) -> StreamingQuery:
+        *contents, target = others
+        return follow_landing(runs, contents, Loader(Landing.at(spark, str(tmp_path)), target))
+
+    loaded = replay(start, "load_runs", *CONTENTS)
+
+    assert_same_rows(loaded.prices.read(), odd_expected.load_all_runs())
+    assert_same_rows(loaded.lookup_rows(), odd_expected.load_lookup_tables())
+
+
+def test_a_late_line_that_fails_a_stage_leaves_no_trace(spark, landed, warehouse):
+    def follow() -> dict[str, list[str]]:
+        runs, *contents = (stream_landed(spark, landed.folder, n) for n in ("load_runs", *CONTENTS))
+        loader = Loader(landed.landing, warehouse, ["csv"])
+        follow_landing(runs, contents, loader).awaitTermination()
+        return codes_by_type(warehouse.prices)
+
+    landed.lookup("L")
+    landed.csv("old", "old")
+    landed.csv("new", "new")
+    landed.run(1, "lookup->L", "PriceDay1.csv->old")
+    landed.run(2, "lookup->L", "PriceDay1.csv->new", "PriceDay2.csv->new")
+    landed.run(3, "lookup->L", "PriceLate.csv->late")
+    assert follow() == {"Day1": ["new"], "Day2": ["new"]}
+
+    landed.add("csv_lines", ("new", 6, '"never closed', START))
+    landed.csv("late", "late")
+    assert follow() == {"Day1": ["old"], "Late": ["late"]}
+
+
+@pytest.mark.parametrize(
+    "start", [staging.stage_csv_lines, volume.count_landings, readiness.track_readiness]
+)
+def test_a_batch_costs_the_same_however_many_came_before(
+    spark, configure, monkeypatch, landed, warehouse, start
+):
+    configure({"spark.sql.shuffle.partitions": 1})
+    landed.run(1, "PriceDay1.csv->C")
+    for first in range(64, 21 * 64, 64):
+        landed.add("csv_lines", *(("C", n, f"code {n}", START) for n in range(first, first + 64)))
+    names = ["load_runs", "sheet_ranges"] * (start is readiness.track_readiness) + ["csv_lines"]
+    monkeypatch.setattr(Table, "_read", lambda *_: pytest.fail("earlier batches were read"))
+
+    running = start(*(stream_landed(spark, landed.folder, name, 1) for name in names), warehouse)
+    running.awaitTermination()
+
+    batches = running.recentProgress[-19:]
+    work = {(b.numInputRows, *(step.numRowsUpdated for step in b.stateOperators)) for b in batches}
+    assert len(batches) == 19 and len(work) == 1 and max(*work) == 64
+
+
 def test_csv_lines_are_staged_or_quarantined_once(replay, odd_expected):
     staged = replay(staging.stage_csv_lines, "csv_lines")
 
@@ -84,7 +142,7 @@ def test_workbooks_are_staged_or_quarantined_once(replay, odd_expected):
 def test_manifests_and_files_meet_in_any_order(replay, odd_expected):
     tracked = replay(readiness.track_readiness, "load_runs", "sheet_ranges", "csv_lines")
 
-    rows = tracked.table(readiness.RUN_READINESS).read().drop("run_month")
+    rows = readiness.current_readiness(tracked)
     assert_same_rows(rows, odd_expected.run_readiness())
 
 
@@ -99,7 +157,7 @@ def test_a_waiting_run_becomes_ready_when_its_file_lands(spark, landed, warehous
         names = "load_runs", "sheet_ranges", "csv_lines"
         streams = (stream_landed(spark, landed.folder, name) for name in names)
         readiness.track_readiness(*streams, warehouse).awaitTermination()
-        return rows_of(warehouse.table(readiness.RUN_READINESS).read().drop("run_month"))
+        return rows_of(readiness.current_readiness(warehouse))
 
     landed.lookup("L")
     landed.run(1, "lookup->L", "PriceDay1.csv->C")

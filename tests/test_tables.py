@@ -6,13 +6,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pricedock.operators.joins import JoinSide
-from pricedock.sinks.tables import TableSpec, strings
+from pricedock.sinks.tables import AdoptedTable, Table, TableSpec, strings
 from pricedock.sinks.warehouse import Warehouse
 from tests.comparing import assert_same_rows, frame_of
 
 BY_KIND = TableSpec("by_kind", strings("code", "kind", "day"), partition_by="kind")
 PLAIN = TableSpec("plain", strings("code", "kind", "day"))
-ODD_KINDS = ["", "a", "A", "a ", "007", "o'k\\", '" OR 1=1 --', "50% a+b=c/d", "%41", "été", ".."]
+STATIC_OVERWRITE = "OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY (kind)"
+ODD_KINDS = ["", "a", "A", "a ", "007", "o'k\\", '" OR 1=1 --', "50% a+b=c/d", "%41", "été"]
+ODD_KINDS += ["x" * 300, "'" * 90, "a\0", "__HIVE_DEFAULT_PARTITION__", "~sha256~", "${a}", ".."]
 
 
 @pytest.fixture
@@ -61,7 +63,8 @@ def test_partition_values_are_plain_text(warehouse, rows):
     table = warehouse.table(BY_KIND)
     stored = [("1", kind, "x") for kind in ODD_KINDS]
     table.append(rows(*stored))
-    assert sorted(table.partitions()) == sorted(ODD_KINDS)
+    assert set(table.partitions()) >= set(ODD_KINDS[:10]) and len(table.partitions()) == len(stored)
+    assert_same_rows(table.read_partitions(table.partitions(among=rows(*stored[::2]))), stored[::2])
 
     table.delete_partitions(rows(*stored[::2], ("1", None, "x"), ("1", "unknown", "x")))
     assert_same_rows(table.read(), stored[1::2])
@@ -82,6 +85,66 @@ def test_merge_replaces_keys_and_drops_what_it_empties(warehouse, rows):
     assert_same_rows(table.read(), new + kept)
 
 
+@pytest.mark.parametrize("dies_at", ["by_kind_pending", "by_kind_intent", "by_kind"])
+def test_a_merge_that_dies_in_a_commit_loses_no_row(warehouse, rows, monkeypatch, dies_at):
+    kept = [("2", "a", "old"), (None, "a", "old"), ("2", "x" * 300, "old"), ("1", "d", "old")]
+    old = [("1", "a", "old"), ("1", "b", "old"), *kept]
+    new = [("1", "a", "new"), ("1", "x" * 300, "new")]
+    warehouse.table(BY_KIND).append(rows(*old))
+    keys, insert = JoinSide.of(rows(*new, ("1", "b", ""))), Table._insert
+
+    def merge(table: Table) -> None:
+        table.merge(rows(*new), keys, ["code", "kind"], rows(("", "b", "")).select("kind"))
+
+    def lose_the_kept_rows(table, written, overwrite):
+        is_cut = table.spec.name == dies_at and "day" in written.columns
+        insert(table, written.where("day = 'new'") if is_cut else written, overwrite)
+        if table.spec.name == dies_at:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_insert", lose_the_kept_rows)
+        merge(warehouse.table(BY_KIND))
+
+    restarted = reopened(warehouse).table(BY_KIND)
+    was_begun = restarted.recover()
+    assert was_begun == (dies_at != "by_kind_pending") and not restarted.recover()
+    assert_same_rows(restarted.read(), new + kept if was_begun else old)
+    merge(restarted)
+    assert_same_rows(restarted.read(), new + kept)
+
+
+def test_clearing_many_attached_partitions_takes_few_jobs(spark, warehouse, rows):
+    stored = rows(*(("1", f"kind {number}", "x") for number in range(40)))
+    warehouse.table(BY_KIND).append(stored)
+    second = reopened(warehouse)
+    table = second.table(BY_KIND)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", warehouse.schema)
+    table.delete_partitions(stored)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(warehouse.schema)) < 10
+    assert reopened(second).table(BY_KIND).read().isEmpty()
+
+
+@pytest.mark.parametrize("partition_by", ["Sort", None])
+def test_an_existing_table_is_written_in_place(spark, warehouse, rows, partition_by):
+    name, headings = f"{warehouse.schema}.theirs", ["Id", "Sort", "When"]
+    stored = rows(("1", "kept", "x"), (None, "", None), ("2", "replaced", "x"), ("3", "gone", "x"))
+    stored.toDF(*headings).write.saveAsTable(name, partitionBy=partition_by)
+    table = AdoptedTable(warehouse.table(BY_KIND), name, headings)
+
+    table.replace_partitions(rows(("4", "replaced", "y")), clear=rows(("", "gone", "")))
+
+    expected = [("1", "kept", "x"), (None, "", None), ("4", "replaced", "y")]
+    assert_same_rows(spark.table(name).select("Id", F.nvl("Sort", F.lit("")), "When"), expected)
+    assert sorted(spark.table(name).columns) == headings and not warehouse.table(BY_KIND).exists()
+    for wrong_name, wrong_headings in [("absent", headings), (name, ["Id", "Sort", "Other"])]:
+        with pytest.raises(ValueError, match=wrong_name):
+            AdoptedTable(warehouse.table(BY_KIND), wrong_name, wrong_headings)
+
+
 def test_a_warehouse_carries_on_from_its_files(spark, tmp_path, rows):
     first = Warehouse(spark, "carried_on", str(tmp_path / "a b%20"))
     stored = [("1", kind, "x") for kind in ODD_KINDS]
@@ -92,7 +155,7 @@ def test_a_warehouse_carries_on_from_its_files(spark, tmp_path, rows):
     assert_same_rows(reopened(second).table(BY_KIND).read(), [*stored[1::2], ("2", "..", "y")])
 
 
-@pytest.mark.parametrize("layout", ["PARTITIONED BY (kind)", ""])
+@pytest.mark.parametrize("layout", [STATIC_OVERWRITE, ""])
 def test_a_table_that_would_lose_all_rows_is_refused(spark, warehouse, rows, configure, layout):
     table = warehouse.table(BY_KIND)
     columns = "code string, day string, kind string"
