@@ -2,7 +2,8 @@
 
 Two words are alike if the same three characters occur in both in the same order, adjacent or not.
 Each skipped character multiplies the weight of an occurrence by ``_DECAY``, so ``stuupid`` stays
-close to ``stupid``. Word ends count as characters.
+close to ``stupid``. Word ends count as characters. The kernel is the cube of the cosine, which
+makes less of the syllables that unrelated words have in common.
 """
 
 from collections.abc import Iterator
@@ -18,9 +19,7 @@ from pricedock.llm.words import spell
 _DECAY = 0.7
 # An occurrence spans at most this many characters, which keeps the cost linear in a word's length.
 _MAX_SPAN = 6
-# A power of a kernel is a kernel. This one makes less of what words merely have in common.
-_POWER = 3
-_CHARACTERS_AT_ONCE = 40_000
+_CHARACTERS_AT_ONCE = 12_000
 # An occurrence is sorted as one number: its word, a hash of its characters, and its gaps.
 _HASH_BITS, _GAP_BITS = 44, 3
 
@@ -45,14 +44,16 @@ class Landmarks:
             entry = pc.index_in(subsequence, self._subsequences).fill_null(-1).to_numpy()
             hit = np.flatnonzero(entry >= 0)
             counts = self._counts[entry[hit]]
-            postings, hit = ranges(self._starts[entry[hit]], counts), np.repeat(hit, counts)
-            cells = word[hit] * shape[1] + self._landmark[postings]
-            cosines = np.bincount(cells, weight[hit] * self._weight[postings], shape[0] * shape[1])
-            yield (cosines.astype(np.float32) ** _POWER).reshape(shape)
+            postings = ranges(self._starts[entry[hit]], counts)
+            cells = np.repeat(word[hit] * shape[1], counts) + self._landmark[postings]
+            products = np.repeat(weight[hit], counts) * self._weight[postings]
+            cosines = np.bincount(cells, products, shape[0] * shape[1])
+            cosines = cosines.astype(np.float32).reshape(shape)
+            yield cosines * cosines * cosines
 
     def weighted(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """The kernel matrix of words by landmarks times ``weights``, a vector or a matrix."""
-        blocks = [rows @ weights for rows in self.kernel_rows(words)]
+        blocks = [rows @ weights.astype(np.float32) for rows in self.kernel_rows(words)]
         return np.concatenate([np.zeros((0, *weights.shape[1:])), *blocks])
 
     def whitening(self) -> np.ndarray:

@@ -1,12 +1,13 @@
 """Score texts for toxicity with a string-kernel support vector machine over their sentences.
 
-The kernel of two sentences is the sum of the subsequence kernels of their words. With Nyström
-landmarks the machine is linear: every distinct word gets one value, and a sentence's margin is the
+The kernel of two sentences is the sum of the subsequence kernels of their distinct words. With
+Nyström landmarks the machine is linear: every word gets one value, and a sentence's margin is the
 sum over its words. A logistic curve turns the margins of a text's sentences into a probability.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from pricedock.llm.arrays import flat_lists, list_array, offsets_of, ranges, ranks_in_runs
 from pricedock.llm.frames import per_text, valid_text
+from pricedock.llm.shingles import shingle_sets
 from pricedock.llm.string_kernel import Landmarks
+from pricedock.llm.word_cache import WordCache
 from pricedock.llm.words import Sentences
 from pricedock.session import checkpoint
 
@@ -30,7 +33,7 @@ _N_EVIDENCE = 5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' kernels with the landmarks, by ``weights``."""
+    """A sentence's margin is ``bias`` plus its words' weighted kernels with the landmarks."""
 
     landmarks: Landmarks
     weights: np.ndarray
@@ -84,11 +87,15 @@ class ToxicityModel:
         return per_text(_unspaced(text), probabilities, "double")
 
     def _margins(self, sentences: Sentences) -> np.ndarray:
-        return sentences.sum(self.landmarks.weighted(sentences.vocabulary, self.weights)) + self.bias
+        return sentences.sum(self._word_values(sentences.vocabulary).to_numpy()) + self.bias
+
+    @cached_property
+    def _word_values(self) -> WordCache:
+        return WordCache(lambda words: pa.array(self.landmarks.weighted(words, self.weights)))
 
     def _evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: 1, its two highest margins, the excess of all its margins, and its length."""
-        sentences = Sentences.of(texts, _SENTENCE_WORDS)
+        sentences = _sentences(texts)
         margins = self._margins(sentences).clip(-1, 1) + 1
         worst, rank = _highest(margins, sentences.text, 2)
         evidence = np.zeros((len(texts), _N_EVIDENCE))
@@ -104,7 +111,7 @@ class ToxicityModel:
 
     def _suspects(self, texts: pa.Array) -> pa.Array:
         """Per text, the kernel rows of its highest-scoring sentences, each followed by a 1."""
-        sentences = Sentences.of(texts, _SENTENCE_WORDS)
+        sentences = _sentences(texts)
         chosen, _ = _highest(self._margins(sentences), sentences.text, _SUSPECTS)
         lengths, width = sentences.lengths[chosen], len(self.weights) + 1
         words = sentences.words[ranges(sentences.starts[chosen], lengths)]
@@ -114,7 +121,12 @@ class ToxicityModel:
             among, firsts = np.unique(owners[done : done + len(block)], return_index=True)
             rows[among, :-1] += np.add.reduceat(block, firsts)
             done += len(block)
-        return list_array(rows.ravel(), width * np.bincount(sentences.text[chosen], None, len(texts)))
+        n_chosen = np.bincount(sentences.text[chosen], minlength=len(texts))
+        return list_array(rows.ravel(), width * n_chosen)
+
+
+def _sentences(texts: pa.Array) -> Sentences:
+    return Sentences.of(texts, _SENTENCE_WORDS).without_repeats()
 
 
 def _unspaced(text: Column | str) -> Column:
@@ -122,7 +134,10 @@ def _unspaced(text: Column | str) -> Column:
 
 
 def _sample(documents: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """The training texts, and for how many labelled texts one of each class stands."""
+    """The training texts, and for how many labelled texts one of each class stands.
+
+    Near copies count once, or every word of a much-copied text would seem to decide its label.
+    """
     labelled = checkpoint(
         labels.join(documents.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
@@ -137,12 +152,20 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int) -> tuple[DataFra
     texts = (
         documents.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(_unspaced(F.max("text")).alias("text"))
+        .groupBy("toxic", per_text("text", _smallest_shingles, "long").alias("family"))
+        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
+        .select("toxic", "first.doc_id", _unspaced("first.text").alias("text"))
+        .repartition(documents.sparkSession.sparkContext.defaultParallelism)
     )
     return checkpoint(texts), totals / totals.clip(1, size)
 
 
+def _smallest_shingles(texts: pa.Array) -> pa.Array:
+    shingles, sizes = shingle_sets(texts, 5)
+    smallest = np.append(shingles.view(np.int64), 0)[offsets_of(sizes)[:-1]]
+    return pa.array(smallest, mask=sizes == 0)
+
+
 def _choose_landmarks(sample: DataFrame, n_landmarks: int) -> tuple[Landmarks, np.ndarray]:
     """Landmarks, with first weights that say how suspicious each is.
 
@@ -178,7 +201,7 @@ def _choose_landmarks(sample: DataFrame, n_landmarks: int) -> tuple[Landmarks, n
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    sentences = Sentences.of(texts, _SENTENCE_WORDS)
+    sentences = _sentences(texts)
     pairs = np.unique(np.repeat(sentences.text, sentences.lengths) << 32 | sentences.words)
     words = sentences.vocabulary.take(pairs & 0xFFFFFFFF)
     return list_array(words, np.bincount(pairs >> 32, minlength=len(texts)))

@@ -1,12 +1,12 @@
 """Texts as sentences of words, with every distinct word spelled out only once."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricedock.llm.arrays import offsets_of, owners_of, ranks_in_runs
+from pricedock.llm.arrays import offsets_of, owners_of, ranks_in_runs, runs_of
 
 _CLOSES_SENTENCE = r"[.!?…。！？]\P{L}*$"
 
@@ -44,6 +44,12 @@ class Sentences:
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.words))
 
+    def without_repeats(self) -> "Sentences":
+        """Each sentence with each of its words once."""
+        pairs = np.sort(owners_of(self.lengths) << 32 | self.words)
+        pairs = pairs[runs_of(pairs)[0]]
+        return replace(self, words=pairs & 0xFFFFFFFF, starts=runs_of(pairs >> 32)[0])
+
     def sum(self, per_word: np.ndarray) -> np.ndarray:
         """Add up, sentence by sentence, a value or a row of values for each distinct word."""
         return np.add.reduceat(per_word[self.words], self.starts)
