@@ -33,12 +33,13 @@ class BoostedTrees:
         shape = n_trees, 1 << depth
         model = cls(np.zeros(shape, np.intp), np.zeros(shape, np.float32), np.zeros(shape))
         random, scores = np.random.default_rng(0), np.zeros(len(labels))
+        n_usable = int(np.ceil(_FEATURE_SHARE * len(examples)))
         for tree in range(n_trees):
             chance = 1 / (1 + np.exp(-scores))
             slope, curvature = chance - labels, chance * (1 - chance)
             inclusion = np.clip(2 * np.abs(slope), _EASY_ROW_SHARE, 1)
             rows = np.flatnonzero(random.random(len(labels)) < inclusion)
-            usable = random.permutation(len(examples))[: int(np.ceil(_FEATURE_SHARE * len(examples)))]
+            usable = random.permutation(len(examples))[:n_usable]
             derivatives = np.stack([slope[rows], curvature[rows]]) / inclusion[rows]
             feature, last_bin, leaves = _grow(bins[usable][:, rows], derivatives, depth)
             model.features[tree], model.leaves[tree] = usable[feature], rate * leaves
@@ -67,12 +68,13 @@ def _grow(bins: np.ndarray, derivatives: np.ndarray, depth: int) -> tuple[np.nda
 
     feature, last_bin = np.zeros((2, 1 << depth), np.intp)
     node, columns = np.ones(bins.shape[1], np.intp), np.arange(bins.shape[1])
-    for width in (1 << level for level in range(depth)):
+    for width in 1 << np.arange(depth):
         cells = (node - width) * _BINS + bins
-        sums = [[np.bincount(row, values, width * _BINS) for row in cells] for values in derivatives]
+        sums = [[np.bincount(row, d, width * _BINS) for row in cells] for d in derivatives]
         left = np.reshape(sums, (2, len(bins), width, _BINS)).cumsum(axis=-1)
         gains = (gain(left) + gain(left[..., -1:] - left)).swapaxes(0, 1).reshape(width, -1)
-        feature[width : 2 * width], last_bin[width : 2 * width] = divmod(gains.argmax(axis=1), _BINS)
+        level = slice(width, 2 * width)
+        feature[level], last_bin[level] = divmod(gains.argmax(axis=1), _BINS)
         node = 2 * node + (bins[feature[node], columns] > last_bin[node])
     slope, curvature = (np.bincount(node - (1 << depth), d, 1 << depth) for d in derivatives)
     return feature, last_bin, -slope / (curvature + _RIDGE)

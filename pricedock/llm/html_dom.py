@@ -164,7 +164,7 @@ class _TreeBuilder(HTMLParser):
         if tag == "body" and self.open_tags["title"]:
             self.handle_endtag("title")
         is_block = tag in _KINDS or "-" in tag
-        while is_block and (self.stack[-1].tag == "p" or self.stack[-1].tag in _ENDED_BY.get(tag, ())):
+        while is_block and self.stack[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
             self._close_innermost()
         inside, given = self.stack[-1].node, dict(attrs)
         if inside is None or tag in _NOT_PROSE or (given and _is_hidden(given)):

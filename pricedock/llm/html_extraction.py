@@ -38,13 +38,15 @@ class MainTextExtractor:
         def of_pages(texts: pa.Array) -> pa.Array:
             forest = Forest(texts.to_pylist())
             is_main = (forest.above(forest.has(Cue.ARTICLE)) > 0) & (furniture_depth(forest) == 0)
-            return _examples(forest, is_main & (forest.chars > 0), max_nodes)
+            is_main &= forest.chars > 0
+            return _examples(forest, is_main, forest.below(is_main)[forest.roots] > 0, max_nodes)
 
         def of_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 forest = Forest(Layout(seed).html() for seed in batch["id"].to_pylist())
                 is_main = np.array([ARTICLE_LETTER in text for text in forest.text])
-                yield batch.append_column("example", _examples(forest, is_main, max_nodes))
+                examples = _examples(forest, is_main, np.ones(len(batch), bool), max_nodes)
+                yield batch.append_column("example", examples)
 
         lot = F.xxhash64("page_id")
         sample = (
@@ -77,8 +79,8 @@ class MainTextExtractor:
         forest = Forest(pages.to_pylist())
         kept = decode_tree(forest.parent, self.trees.log_odds(node_features(forest)))
         blocks = [text if is_kept else "" for text, is_kept in zip(forest.text, kept)]
-        texts = ("\n\n".join(filter(None, blocks[root : forest.end[root]])) for root in forest.roots)
-        return pa.array(texts, pa.string())
+        by_page = (filter(None, blocks[root : forest.end[root]]) for root in forest.roots)
+        return pa.array(map("\n\n".join, by_page), pa.string())
 
 
 def decode_tree(parents: np.ndarray, log_odds: np.ndarray) -> list[bool]:
@@ -96,11 +98,11 @@ def decode_tree(parents: np.ndarray, log_odds: np.ndarray) -> list[bool]:
     return kept
 
 
-def _examples(forest: Forest, is_main: np.ndarray, max_nodes: int) -> pa.Array:
-    """Per page that has main text, the labels and features of evenly spaced nodes."""
+def _examples(forest: Forest, is_main: np.ndarray, usable: np.ndarray, max_nodes: int) -> pa.Array:
+    """Per page that is ``usable``, the labels and features of evenly spaced nodes."""
     labels, root = forest.below(is_main) > 0, forest.roots[forest.page]
     step = -(-(forest.end[root] - root) // max_nodes)
-    chosen = np.flatnonzero(labels[root] & ((np.arange(len(forest)) - root) % step == 0))
+    chosen = np.flatnonzero(usable[forest.page] & ((np.arange(len(forest)) - root) % step == 0))
     counts = np.bincount(forest.page[chosen], minlength=len(forest.roots))
     features = node_features(forest)[:, chosen]
     return struct_array(

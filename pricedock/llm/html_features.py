@@ -106,7 +106,8 @@ def _headlines(forest: Forest) -> np.ndarray:
         opens_title[node] = forest.titles[forest.page[node]].startswith(forest.text[node])
     in_content = forest.above(forest.has(Cue.CONTENT)) > 0
     is_clear = forest.above(forest.has(FURNITURE)) == 0
-    merit = 3 * opens_title + 2 * is_top + 2 * in_content + 2 * is_clear - 2 * (forest.link_chars > 0)
+    is_link = forest.link_chars > 0
+    merit = 3 * opens_title + 2 * is_top + 2 * in_content + 2 * is_clear - 2 * is_link
     return _best_per_page(forest, merit * (is_heading & (is_clear | is_top | opens_title)))
 
 

@@ -39,6 +39,9 @@ class Layout:
     def html(self) -> str:
         if self._chance(0.06):
             return self.random.choice(["{}", "<html><body>{}</body></html>"]).format(self._body())
+        if self._chance(0.05):
+            parts = self._menu, self._notice, self._advert, self._form, self._sidebar, self._footer
+            return self._marked(lambda: self._wrapped(self._some(0.5, *parts)))
         after = self._some(0.35, self._comments, self._teasers, self._advert, self._form)
         main = self._maybe(0.2, self._menu()) + self._article() + after
         if self._chance(0.5):
@@ -111,7 +114,8 @@ class Layout:
     def _header(self) -> str:
         name = self.random.choice(["<h1>{}</h1>", "<h1><a href>{}</a></h1>", "<div>{}</div>", "{}"])
         motto = self._maybe(0.4, f"<p>{self._prose(9)}</p>")
-        return self._part("header", name.format(self._words(2)) + motto + self._some(0.5, self._menu))
+        menu = self._some(0.5, self._menu)
+        return self._part("header", name.format(self._words(2)) + motto + menu)
 
     def _menu(self) -> str:
         return self._part("menu", self._links(1))
@@ -136,14 +140,16 @@ class Layout:
         return self._part("sidebar", self._heading() + "".join(teasers))
 
     def _comments(self) -> str:
-        author = self.random.choice(["<div>{}</div>", "<a href>{}</a>", "<h4>{}</h4>", "<b>{}</b>", ""])
+        authors = "<div>{}</div>", "<a href>{}</a>", "<h4>{}</h4>", "<b>{}</b>", ""
+        author = self.random.choice(authors)
         reply = self._maybe(0.4, f"<a href>{self._words(1)}</a>")
         shell, words = self._part("comment", "{}"), self.random.choice([12, 40, 90])
         comments = (
             shell.format(author.format(self._words(3)) + self._paragraphs(words) + reply)
             for _ in range(self._count(3))
         )
-        return self._part("comments", self._heading() + "".join(comments) + self._some(0.2, self._form))
+        form = self._some(0.2, self._form)
+        return self._part("comments", self._heading() + "".join(comments) + form)
 
     def _advert(self) -> str:
         form = self.random.choice(["{}", "{}", "<a href>{}</a>", "<p>{}</p>"])
@@ -180,7 +186,8 @@ class Layout:
 
     def _wrapped(self, content: str) -> str:
         name = self.random.choice(["page", "container", "content", "has-sidebar", "ad-free"])
-        forms = ["{}", f'<div class="{name}">{{}}</div>', "<div><div>{}</div></div>", "<form>{}</form>"]
+        named = f'<div class="{name}">{{}}</div>'
+        forms = "{}", named, "<div><div>{}</div></div>", "<form>{}</form>"
         return self.random.choices(forms, [10, 6, 2, 1])[0].format(content)
 
     def _links(self, words: int) -> str:
