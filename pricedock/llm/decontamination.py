@@ -196,7 +196,8 @@ class _Index:
             some = slice(some.start, np.searchsorted(places, places[some.stop - 1] + gap))
             postings = ranges(firsts[some], counts[some])
             diagonals = np.repeat(spaced[some], counts[some]) - self.position[postings]
-            strips = np.sort(self.passage[postings].astype(np.int64) << 32 | diagonals // self.strip)
+            passages = self.passage[postings].astype(np.int64)
+            strips = np.sort(passages << 32 | diagonals // self.strip)
             starts, hits = runs_of(strips)
             strips = strips[starts]
             hits[:-1] += hits[1:] * (np.diff(strips) == 1)
@@ -251,5 +252,5 @@ def _code_points(texts: pa.Array) -> np.ndarray:
 @cache
 def _folding() -> np.ndarray:
     """For each code point, its lower case if it is a letter or digit, and else a space."""
-    characters = map(chr, range(0x110000))
-    return np.fromiter((ord(c.lower()[0]) if c.isalnum() else _SPACE for c in characters), np.uint32)
+    folded = (c.lower()[0] if c.isalnum() else " " for c in map(chr, range(0x110000)))
+    return np.fromiter(map(ord, folded), np.uint32)

@@ -112,9 +112,8 @@ class LanguageModel:
         ranked = np.argsort(-shares, axis=1, kind="stable")
         shares = np.take_along_axis(shares, ranked, axis=1).clip(max=1)
         selected = shares > 0
-        n_seen, n_grams = (
-            np.bincount(spans.text, per_span(flags), len(texts)) for flags in (self.seen[slot], None)
-        )
+        n_seen = np.bincount(spans.text, per_span(self.seen[slot]), len(texts))
+        n_grams = np.bincount(spans.text, per_span(None), len(texts))
         mixture = struct_array(lang=names.take(ranked[selected]), share=shares[selected])
         return struct_array(
             lang=names.take(np.where(selected[:, 0], ranked[:, 0], len(self.languages))),

@@ -110,7 +110,8 @@ class _Files:
     def distinct_words(self) -> pa.Array:
         """For each file, the template words that it has."""
         pairs = np.unique(self.file_at(self.positions) << 32 | self.words[self.positions])
-        return list_array(pairs.astype(np.int32), np.bincount(pairs >> 32, None, len(self.bounds) - 1))
+        counts = np.bincount(pairs >> 32, minlength=len(self.bounds) - 1)
+        return list_array(pairs.astype(np.int32), counts)
 
     def matches(self, pattern: _Pattern, min_score: float, slack: int) -> tuple[np.ndarray, ...]:
         """Where the pattern's first key phrase starts in each match, and the scores."""
@@ -127,7 +128,9 @@ class _Files:
             places, scores = places[scores >= min_score], scores[scores >= min_score]
         return places - pattern.anchor + pattern.key_phrases[0].start, scores
 
-    def _holds(self, pattern: _Pattern, phrase: range, anchors: np.ndarray, slack: int) -> np.ndarray:
+    def _holds(
+        self, pattern: _Pattern, phrase: range, anchors: np.ndarray, slack: int
+    ) -> np.ndarray:
         """Whether the phrase stands where each anchor implies, give or take, in the same file."""
         file = self.file_at(anchors)[:, None]
         starts = anchors[:, None] - pattern.anchor + phrase.start + np.arange(-slack, slack + 1)

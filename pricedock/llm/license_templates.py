@@ -54,7 +54,7 @@ NOTICES = (
         "[Permission to use, copy, modify], and/or distribute this software for any purpose "
         "[with or without fee] is hereby granted",
     ),
-    Template("unlicense", "This is [free and unencumbered software] released into the public domain"),
+    Template("unlicense", "[free and unencumbered software] released into the public domain"),
     Template("cc0", "[CC0 1.0]"),
     Template("cc-by", "[CC BY 4.0]"),
     Template("cc-by", "under a [Creative Commons Attribution 4.0] International License"),

@@ -75,7 +75,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the three-line windows that occurred earlier in the corpus."""
     return dedup_lines(table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
         "document.*",
-        "aggregate(removed_spans, 0L, (n, span) -> n + span.last - span.first + 1) AS lines_removed",
+        "reduce(removed_spans, 0L, (n, span) -> n + span.last - span.first + 1) AS lines_removed",
         "removed_spans",
     )
 
@@ -116,8 +116,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
-    return pack_documents(table(spark, folder, "documents"), word_encoder(), 4096).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = pack_documents(table(spark, folder, "documents"), word_encoder(), 4096)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 

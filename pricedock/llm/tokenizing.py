@@ -11,15 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pricedock.llm.arrays import flat_lists, list_array, mixed, offsets_of, ranges
+from pricedock.llm.arrays import flat_lists, list_array, offsets_of
+from pricedock.llm.word_cache import WordCache
 
-_KNOWN_WORDS = 1_500_000
-_SLOT_BITS = 23
+_ID_LISTS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 2_000
 _LETTER_AND_MARK = "([A-Za-z])([!#$%&)*,.:;?])"
 # In lower case, such a pair may compose into one character where the capital does not.
 _CAPITAL_AND_ACCENT = r"[A-Z]\pM"
-_PLACE_FACTORS = mixed(np.arange(1, 65, dtype=np.uint64))
 # Shows whether a tokenizer ignores case and ASCII white space, and parts words from their marks.
 _PROBE = " It's 12  o'clock,\tÉmile -\n- \u0301x\r\n(3 4)\x0b'll\x0c. . New YORK, of the etc.?! "
 
@@ -51,25 +50,24 @@ def id_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 class _RememberingTokenizer:
     """Where a tokenizer treats each word on its own, it is asked only about words not seen yet.
 
-    ``Word``, ``word,`` and ``word.`` then count as one. Frequent words come early, so the first
-    ones seen are the ones kept. A hash leads to a word's row, and the spelling there confirms it.
+    ``Word``, ``word,`` and ``word.`` then count as one.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words, self.ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
-        self.row_by_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.remembered = WordCache(self._ids_of_words)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.case_matters = "|".join([_CAPITAL_AND_ACCENT, *(f"(?i:{re.escape(t)})" for t in added)])
+        in_any_case = (f"(?i:{re.escape(token)})" for token in added)
+        self.case_matters = "|".join([_CAPITAL_AND_ACCENT, *in_any_case])
         probe = " ".join([_PROBE, *added])
         self.is_wordwise = self._by_words(pa.array([probe]))[0].tolist() == self._ids_of(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.is_wordwise:
             return self._by_words(texts.cast(pa.string()))
-        ids, lengths = flat_lists(pa.array(map(self._ids_of, texts.to_pylist()), self.ids.type))
+        ids, lengths = flat_lists(pa.array(map(self._ids_of, texts.to_pylist()), _ID_LISTS))
         return ids, lengths.astype(np.int64)
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,38 +76,19 @@ class _RememberingTokenizer:
         texts = pc.replace_substring_regex(texts, _LETTER_AND_MARK, r"\1 \2")
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids, per_word = flat_lists(self._look_up(words.dictionary).take(words.indices))
+        ids, per_word = flat_lists(self.remembered(words.dictionary).take(words.indices))
         return ids, np.diff(offsets_of(per_word)[split.offsets.to_numpy()])
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        slots = _slots(words)
-        rows = self.row_by_slot[slots]
-        unseen = np.flatnonzero(pc.not_equal(self.words.take(rows), words))
-        rows[unseen] = len(self.words) + np.arange(len(unseen))
-        learned = map(self._ids_of_words, batched(words.take(unseen).to_pylist(), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self.ids, *learned])
-        if len(ids) <= _KNOWN_WORDS:
-            self.words, self.ids = pa.concat_arrays([self.words, words.take(unseen)]), ids
-            free = unseen[self.row_by_slot[slots[unseen]] == 0]
-            self.row_by_slot[slots[free]] = rows[free]
-        return ids.take(rows)
-
     def _ids_of(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _ids_of_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return list_array(np.array(found.ids, np.uint32), lengths)
-
-
-def _slots(words: pa.Array) -> np.ndarray:
-    _, offsets, content = words.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(words) + 1)
-    factors = _PLACE_FACTORS[ranges(0, np.diff(bounds)) % len(_PLACE_FACTORS)]
-    terms = np.frombuffer(content, np.uint8, bounds[-1]) * factors
-    hashes = np.diff(np.cumulative_sum(terms, include_initial=True)[bounds])
-    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        lists = [pa.array([], _ID_LISTS)]
+        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
+            lists.append(list_array(np.array(found.ids, np.uint32), lengths))
+        return pa.concat_arrays(lists)
 
 
 @lru_cache(maxsize=1)

@@ -67,10 +67,11 @@ def top_k(
     each_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
 
     def search(visits: DataFrame, among: DataFrame) -> DataFrame:
+        among = among.select("shard", each_block, "vec_id", "vector")
         return (
             visits.select("shard", block, "vec_id", "vector", "floor")
             .groupBy("shard", "block")
-            .cogroup(among.select("shard", each_block, "vec_id", "vector").groupBy("shard", "block"))
+            .cogroup(among.groupBy("shard", "block"))
             .applyInArrow(
                 lambda block, shard: search_shard(block, shard, k),
                 f"query_id long, vec_id long, score {number}",
