@@ -3,6 +3,7 @@
 import heapq
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedock.llm.arrays import list_array, offsets_of, owners_of, ranges, runs_of
+from pricedock.llm.arrays import list_array, offsets_of, ranges, runs_of
 from pricedock.llm.frames import one_row_per_id, portions, shard_count, valid_text
 from pricedock.llm.tokenizing import TextEncoder, id_bytes
 
@@ -45,12 +46,21 @@ def pack_documents(
             for rows in (batch[portion] for portion in portions(batch["text"])):
                 ids, lengths = encoder.encode(rows["text"])
                 whole = {"doc_id": rows["doc_id"], "start": 0 * lengths, "length": lengths}
-                limits = np.full(len(rows), capacity)
-                yield from _cut(pa.table(whole | {"doc_tokens": lengths}), ids, limits).to_batches()
+                n_parts = -(-lengths // capacity)
+                cuts = np.repeat(offsets_of(lengths)[:-1], n_parts) + capacity * ranges(0, n_parts)
+                pieces, _ = _cut(pa.table(whole | {"doc_tokens": lengths}), ids, cuts)
+                yield from pieces.to_batches()
 
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         pieces = pieces.drop("shard").sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        pieces, windows = _fill_windows(pieces, capacity, max_padding)
+        lengths = pieces["length"].to_numpy()
+        windows = _assign(lengths, capacity, max_padding)
+        cuts, targets = _shed_overflow(np.bincount(windows, lengths).astype(np.int64), capacity)
+        pieces = pieces.take(np.argsort(windows, kind="stable"))
+        ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), "<u4")
+        pieces, starts = _cut(pieces, ids, cuts)
+
+        windows = targets[np.searchsorted(cuts, starts, "right") - 1]
         order = np.argsort(windows, kind="stable")
         pieces, windows = pieces.take(order), windows[order]
         before = offsets_of(pieces["length"].to_numpy())[:-1]
@@ -121,47 +131,54 @@ def balance(lengths: list[int], n_windows: int) -> np.ndarray:
     return windows
 
 
-def _fill_windows(
-    pieces: pa.Table, capacity: int, max_padding: float
-) -> tuple[pa.Table, np.ndarray]:
-    """Balance the pieces over the fewest windows, and over one more whenever a window overflows.
+def _assign(lengths: np.ndarray, capacity: int, max_padding: float) -> np.ndarray:
+    """Balance over the fewest windows, and over more while one overflows and padding allows.
 
-    When more windows would pad too much, pieces are halved, the longest first and twice as many
-    each time. Pieces that fill a window by themselves take no part.
+    Pieces that fill a window by themselves take no part.
     """
-    total = pieces["length"].to_numpy().sum()
-    fewest = math.ceil(total / capacity)
-    most = max(fewest, math.floor(total / capacity / (1 - max_padding)))
-    n_halved = math.ceil(len(pieces) / 32)
+    full, partial = np.flatnonzero(lengths == capacity), np.flatnonzero(lengths < capacity)
+    n_windows = math.ceil(lengths[partial].sum() / capacity)
+    most = math.floor(lengths.sum() / capacity / (1 - max_padding)) - len(full)
+    windows = np.empty(len(lengths), np.int64)
+    windows[full] = np.arange(len(full))
     while True:
-        lengths = pieces["length"].to_numpy()
-        full, partial = np.flatnonzero(lengths == capacity), np.flatnonzero(lengths < capacity)
-        windows = np.empty(len(pieces), np.int64)
-        windows[full] = np.arange(len(full))
-        for n_windows in range(fewest, most + 1):
-            windows[partial] = len(full) + balance(lengths[partial].tolist(), n_windows - len(full))
-            if np.bincount(windows, lengths).max() <= capacity:
-                return pieces, windows
-        longest = partial[np.argsort(-lengths[partial], kind="stable")[:n_halved]]
-        limits = lengths.copy()
-        limits[longest] = (lengths[longest] + 1) // 2
-        pieces = _cut(pieces, np.frombuffer(b"".join(pieces["ids"].to_pylist()), "<u4"), limits)
-        n_halved *= 2
-
-
-def _cut(pieces: pa.Table, ids: np.ndarray, limits: np.ndarray) -> pa.Table:
-    """Cut each piece after every so many ids as its limit says; ``ids`` are those of all pieces."""
-    lengths = pieces["length"].to_numpy()
-    n_parts = -(-lengths // limits)
-    owner = owners_of(n_parts)
-    skipped = ranges(0, n_parts) * limits[owner]
-    part_lengths = np.minimum(lengths[owner] - skipped, limits[owner])
-    return pa.table(
-        {
-            "doc_id": pieces["doc_id"].take(owner),
-            "start": pieces["start"].to_numpy()[owner] + skipped,
-            "length": part_lengths,
-            "doc_tokens": pieces["doc_tokens"].take(owner),
-            "ids": id_bytes(ids, part_lengths),
-        }
-    )
+        windows[partial] = len(full) + balance(lengths[partial].tolist(), n_windows)
+        fullest = np.bincount(windows, lengths).max()
+        if fullest <= capacity or n_windows >= most:
+            return windows
+        n_windows = min(most, math.ceil(n_windows * fullest / capacity))
+
+
+def _shed_overflow(loads: np.ndarray, capacity: int) -> np.ndarray:
+    """Move what windows have too much to those with the most room.
+
+    With the windows' ids laid end to end, returns where each stretch starts and its new window.
+    """
+    rooms = [(load - capacity, window) for window, load in enumerate(loads.tolist())]
+    heapq.heapify(rooms)
+    stretches = []
+    for window, (start, end) in enumerate(pairwise(offsets_of(loads).tolist())):
+        stretches.append((start, window))
+        start += capacity
+        while start < end:
+            lack, emptiest = rooms[0]
+            moved = min(-lack, end - start)
+            heapq.heapreplace(rooms, (lack + moved, emptiest))
+            stretches.append((start, emptiest))
+            start += moved
+    return np.array(stretches).T
+
+
+def _cut(pieces: pa.Table, ids: np.ndarray, cuts: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """Cut the pieces at these places in their ``ids``, which lie end to end; and all the starts."""
+    bounds = offsets_of(pieces["length"].to_numpy())
+    starts = np.union1d(bounds[:-1], cuts)
+    owner, lengths = np.searchsorted(bounds, starts, "right") - 1, np.diff(starts, append=len(ids))
+    parts = {
+        "doc_id": pieces["doc_id"].take(owner),
+        "start": pieces["start"].to_numpy()[owner] + starts - bounds[owner],
+        "length": lengths,
+        "doc_tokens": pieces["doc_tokens"].take(owner),
+        "ids": id_bytes(ids, lengths),
+    }
+    return pa.table(parts), starts
