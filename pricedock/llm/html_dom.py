@@ -86,6 +86,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The standard parser raises on these two. Browsers read a replacement character and a comment.
+_ENDLESS_REFERENCE, _MARKED_SECTION = re.compile(r"&#[0-9]{1000,};?"), "<!["
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -153,8 +155,7 @@ class _TreeBuilder(HTMLParser):
 
     def read(self, html: str) -> str:
         """Returns the page's title."""
-        # Browsers take a marked section for a comment; the standard parser may refuse it.
-        self.feed(html.replace("<![", "<!"))
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace(_MARKED_SECTION, "<!"))
         self.close()
         while self.stack:
             self._close_innermost()

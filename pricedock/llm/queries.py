@@ -148,5 +148,19 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    top_inner_products,
+    toxicity_scores,
+    benchmark_contamination,
+    deduplicated_lines,
+    page_texts,
+    token_stream_digests,
+    shingle_components,
+    document_languages,
+    packed_pieces,
+    license_findings,
+)
+
+
 def _held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 4 = 2").alias("held_out")

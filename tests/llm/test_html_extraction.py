@@ -54,7 +54,7 @@ def blocks(html: str) -> list[str]:
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
-        ("<p> a&amp;b &#233;\n\t<i>c</i>d&nbsp;e </p>", ["a&b é cd e"]),
+        ("<p> a&amp;b &#233;\n\t<i>c</i>d&nbsp;e </p>&#" + "9" * 5000, ["a&b é cd e", "\ufffd"]),
         ("<p><b>one<br><p>two<br>lines<br> <br>three", ["one", "two lines", "three"]),
         ("<div>a<p>b</p>c</span></div></div>d", ["a", "b", "c", "d"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- c -->a', ["a"]),

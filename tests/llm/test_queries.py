@@ -9,21 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricedock.llm import queries, statements
+from pricedock.llm.__main__ import main
+from pricedock.llm.queries import QUERIES
 from tests.comparing import assert_same_rows, run_sql
 
 TABLES = ["documents", "labels", "benchmark", "pages", "embeddings"]
-QUERIES = [
-    queries.top_inner_products,
-    queries.toxicity_scores,
-    queries.benchmark_contamination,
-    queries.deduplicated_lines,
-    queries.page_texts,
-    queries.token_stream_digests,
-    queries.shingle_components,
-    queries.document_languages,
-    queries.packed_pieces,
-    queries.license_findings,
-]
 
 
 def run_all(spark, folder: str) -> dict:
@@ -102,3 +92,8 @@ def test_empty_tables_give_no_rows_and_the_same_columns(spark, results, sample,
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     for query, found in run_all(spark, str(tmp_path)).items():
         assert len(found) == 0 and found.schema.types == results[query].schema.types
+
+
+def test_the_command_writes_a_result(spark, results, sample, tmp_path):
+    main(["license_findings", "--tables", sample, "--output", f"{tmp_path}/out"], spark)
+    assert len(pq.read_table(tmp_path / "out")) == len(results[queries.license_findings])
