@@ -7,9 +7,10 @@ repeated, because they carry over stored rows, go through a redo log: see :meth:
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
 from threading import Lock
@@ -346,7 +347,9 @@ class AdoptedTable(Table):
     """
 
     def __init__(self, like: Table, name: str, headings: Sequence[str]):
-        super().__init__(like.spark, like._schema, like._home, like.spec, like._file_format)
+        # Its redo log is named after it, and lies with the warehouse.
+        spec = replace(like.spec, name=re.sub(r"[^a-z0-9]+", "_", f"adopted {name.lower()}"))
+        super().__init__(like.spark, like._schema, like._home, spec, like._file_format)
         self.name = name
         kind = self.spark.catalog.getTable(name).tableType if self.exists() else None
         if kind not in ("MANAGED", "EXTERNAL"):
