@@ -3,10 +3,13 @@
 import html
 import re
 from concurrent.futures import ThreadPoolExecutor
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from pricedock.llm import queries, statements
 from pricedock.llm.__main__ import main
@@ -56,10 +59,12 @@ def test_held_out_languages(beside):
     assert len(held_out) > 200 and (held_out.lang_pred == held_out.lang).mean() > 0.97
 
 
-def test_held_out_toxicity(beside):
-    held_out = beside(queries.toxicity_scores, "labels").query("held_out")
-    flagged = held_out.groupby("toxic").predicted.mean()
-    assert flagged[0] < 0.05 and flagged[1] > 0.7
+def test_held_out_toxicity(spark, data_dir):
+    # The smaller sample has too few toxic texts to show the insults of most of its languages.
+    scores = queries.toxicity_scores(spark, f"{data_dir}/sf0.1").where("held_out").toArrow()
+    labelled = scores.to_pandas().merge(pd.read_parquet(f"{data_dir}/sf0.1/labels.parquet"))
+    flagged = labelled.groupby("toxic").predicted.mean()
+    assert flagged[0] < 0.02 and flagged[1] > 0.9
 
 
 def test_exact_quotes_are_all_found_and_little_else(beside, sample):
@@ -77,13 +82,20 @@ def test_page_texts_are_their_articles(beside):
         assert (page.text, page.n_chars) == ("\n\n".join(filter(None, parts)), len(page.text))
 
 
-def test_token_files_and_packing_agree(results):
-    stream = results[queries.token_stream_digests].to_pandas().sort_values("doc_id")
+def test_token_files_and_pieces_hold_the_tokenizers_ids(results, beside, encoder):
+    stream = beside(queries.token_stream_digests, "documents").sort_values("doc_id")
     pieces = results[queries.packed_pieces].to_pandas()
-    whole = pieces.query("length == doc_tokens").merge(stream, on="doc_id")
+    encoded = Tokenizer.from_str(encoder.definition).encode_batch_fast(list(stream.text))
+    ids = {key: np.array([*one.ids, 2], "<u4") for key, one in zip(stream.doc_id, encoded)}
+
+    assert list(stream.n_tokens) == list(map(len, ids.values()))
+    assert list(stream.ids_crc32) == list(map(crc32, ids.values()))
     assert (stream.start == stream.n_tokens.cumsum() - stream.n_tokens).all()
-    assert (whole.ids_crc32_x == whole.ids_crc32_y).all() and len(whole) > 0.95 * len(stream)
-    assert stream.n_tokens.sum() == pieces.length.sum() > 0.99 * 4096 * pieces.sequence_id.nunique()
+    for piece in pieces.itertuples():
+        assert piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length])
+    n_sequences = pieces.sequence_id.nunique()
+    assert stream.n_tokens.sum() == pieces.length.sum() > 0.99 * 4096 * n_sequences
+    assert len(pieces) < len(stream) + n_sequences
 
 
 def test_empty_tables_give_no_rows_and_the_same_columns(spark, results, sample, tmp_path):
