@@ -100,7 +100,7 @@ class Forest:
 
     def __init__(self, pages: Iterable[str]):
         nodes: list[_Node] = []
-        self.titles = [_TreeBuilder(nodes).read(html) for html in pages]
+        titles = [_TreeBuilder(nodes).read(html) for html in pages]
         self.text = [node.text for node in nodes]
         numbers = [
             (n.parent, n.end, n.depth, n.kind, n.cues, n.style, n.link_chars, n.tags) for n in nodes
@@ -111,6 +111,8 @@ class Forest:
         self.chars = np.fromiter(map(len, self.text), np.int64, len(nodes))
         self.roots = np.flatnonzero(self.depth == 0)
         self.page = np.cumsum(self.depth == 0) - 1
+        opens = (titles[page].startswith(text) for page, text in zip(self.page.tolist(), self.text))
+        self.opens_title = np.fromiter(opens, bool, len(nodes)) & (self.chars > 0)
 
     def __len__(self) -> int:
         return len(self.text)
@@ -239,7 +241,7 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 def _describe(tag: str, names: str) -> tuple[int, int, int]:
     """An element's kind, cues and style."""
     tokens = [token.lower() for token in _NAME_TOKEN.findall(f"{tag} {names}")]
-    cues = int(Cue.ARTICLE) if tag in ("article", "main") else 0
+    cues = int(Cue.ARTICLE) if tag == "article" else 0
     # The classes of a whole page describe its layout, not what its content is.
     for token in [] if tag in ("html", "body") else tokens:
         cues |= _CUES.get(token, 0) | _CUES.get(token.removesuffix("s"), 0)

@@ -30,16 +30,17 @@ class MainTextExtractor:
     ) -> "MainTextExtractor":
         """Learn from ``(page_id, html)`` without labels, and from ``n_layouts`` generated layouts.
 
-        Of at most ``max_pages`` pages, chosen by a hash of their ids, those that have an
-        ``article`` or ``main`` element label themselves. No page gives more than ``max_nodes``
-        examples. Without any page, the layouts alone are learned.
+        Of at most ``max_pages`` pages, chosen by a hash of their ids, those that have exactly
+        one ``article`` element label themselves. No page gives more than ``max_nodes`` examples.
+        Without any page, the layouts alone are learned.
         """
 
         def of_pages(texts: pa.Array) -> pa.Array:
             forest = Forest(texts.to_pylist())
             is_main = (forest.above(forest.has(Cue.ARTICLE)) > 0) & (furniture_depth(forest) == 0)
             is_main &= forest.chars > 0
-            return _examples(forest, is_main, forest.below(is_main)[forest.roots] > 0, max_nodes)
+            is_clear = (forest.below(forest.has(Cue.ARTICLE)) == 1) & (forest.below(is_main) > 0)
+            return _examples(forest, is_main, is_clear[forest.roots], max_nodes)
 
         def of_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -19,6 +19,7 @@ def node_features(forest: Forest) -> np.ndarray:
         *(forest.kind == kind for kind in Kind),
         forest.kind[forest.parent],
         forest.depth,
+        forest.opens_title,
         chars,
         link_density,
         page_share,
@@ -99,16 +100,14 @@ def _position(forest: Forest, landmarks: np.ndarray) -> list[np.ndarray]:
 
 def _headlines(forest: Forest) -> np.ndarray:
     """Each page's likeliest headline, or its root."""
-    is_top = forest.kind == Kind.TOP_HEADING
-    is_heading = (is_top | (forest.kind == Kind.HEADING)) & (forest.chars > 0)
-    opens_title = np.zeros(len(forest), bool)
-    for node in np.flatnonzero(is_heading).tolist():
-        opens_title[node] = forest.titles[forest.page[node]].startswith(forest.text[node])
+    is_top, opens_title = forest.kind == Kind.TOP_HEADING, forest.opens_title
+    is_heading = is_top | (forest.kind == Kind.HEADING)
     in_content = forest.above(forest.has(Cue.CONTENT)) > 0
     is_clear = forest.above(forest.has(FURNITURE)) == 0
     is_link = forest.link_chars > 0
     merit = 3 * opens_title + 2 * is_top + 2 * in_content + 2 * is_clear - 2 * is_link
-    return _best_per_page(forest, merit * (is_heading & (is_clear | is_top | opens_title)))
+    may_be = is_top | (is_heading & opens_title) | (is_clear & (is_heading | opens_title))
+    return _best_per_page(forest, (merit + 2 * is_heading) * may_be)
 
 
 def _cores(forest: Forest, in_furniture: np.ndarray, headlines: np.ndarray) -> np.ndarray:

@@ -42,26 +42,40 @@ class Layout:
         if self._chance(0.05):
             parts = self._menu, self._notice, self._advert, self._form, self._sidebar, self._footer
             return self._marked(lambda: self._wrapped(self._some(0.5, *parts)))
+        page = self._wrapped(self._table() if self._chance(0.08) else self._boxes())
+        title = self._maybe(0.7, self.headline) + self._maybe(0.5, " | " + self._words(2))
+        return f"<html><head><title>{title}</title></head><body>{page}</body></html>"
+
+    def _boxes(self) -> str:
         after = self._some(0.35, self._comments, self._teasers, self._advert, self._form)
         main = self._maybe(0.2, self._menu()) + self._article() + after
         if self._chance(0.5):
             main = self._part("main", main)
         columns = [main, *(self._sidebar() for _ in range(self.random.choice([0, 1, 1, 2])))]
         self.random.shuffle(columns)
-        if self._chance(0.1):
+        if self._chance(0.05):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
-        page = (
+        return (
             self._some(0.55, self._header, self._menu, self._notice, self._advert)
             + self._wrapped("".join(columns))
             + self._some(0.2, self._notice, self._advert, self._form, self._comments)
             + self._maybe(0.85, self._footer())
         )
-        title = self._maybe(0.7, self.headline) + self._maybe(0.5, " | " + self._words(2))
-        return f"<html><head><title>{title}</title></head><body>{self._wrapped(page)}</body></html>"
+
+    def _table(self) -> str:
+        def filler() -> str:
+            return "<td>" + self.random.choice([self._links(2), self._prose(12), self._sidebar()])
+
+        above, left, right, below = (self._some(0.6, filler) for _ in range(4))
+        article = self._article() if self._chance(0.3) else self._headline() + self._body()
+        return f"<table><tr>{above}<tr>{left}<td>{article}</td>{right}<tr>{below}</table>"
+
+    def _headline(self) -> str:
+        (tag,) = self.random.choices(["h1", "h2", "div"], [14, 4, 2])
+        return self._maybe(0.88, f'<{tag} class="title">{self.headline}</{tag}>')
 
     def _article(self) -> str:
-        level = self.random.choice([1, 1, 1, 2])
-        headline = self._maybe(0.88, f"<h{level}>{self.headline}</h{level}>")
+        headline = self._headline()
         if self._chance(0.2):
             byline = f'<div class="byline">{self._words(5)}</div>'
             headline = self._part("header", headline + self._maybe(0.4, byline))
@@ -128,7 +142,7 @@ class Layout:
             return self._heading() + self._links(5)
 
         content = self._some(0.5, about, links, self._advert, self._teasers)
-        return self._part("sidebar", content or links())
+        return self._part("sidebar", content or self.random.choice([links(), self._prose(25)]))
 
     def _teasers(self) -> str:
         tag, has_summary = self.random.choice(["article", "div", "li"]), self._chance(0.6)
