@@ -49,6 +49,13 @@ class Journal:
         files = self.stage_files.read().join(self.withdrawn_runs(), "run_id", "left_anti")
         return files.join(self.retractions.read(), ["run_id", "entry"], "left_anti")
 
+    def not_before(self, files: DataFrame) -> DataFrame:
+        """The stages that could supersede one of ``files``. The scan skips the earlier ones."""
+        if not self.stage_files.exists():
+            return self.read()
+        (earliest,) = files.selectExpr("min(unix_micros(triggered_at))").first()
+        return self.read().where(F.col("triggered_at") >= F.timestamp_micros(F.lit(earliest or 0)))
+
     def last_runs(self) -> DataFrame:
         """Each ``price_type`` that a run has replaced, with the ``run_id`` of the last to do so."""
         latest = of_last_stage(self.read().where("price_type IS NOT NULL"), "price_type")

@@ -156,7 +156,7 @@ class Loader:
 
     def write(self, files: DataFrame) -> None:
         """Write what no later stage supersedes, be it among ``files`` or in the journal."""
-        stages = union_all([files.withColumn("is_new", F.lit(True)), self.journal.read()])
+        stages = union_all([files.selectExpr("*", "true is_new"), self.journal.not_before(files)])
         self._write_files(of_last_stage(stages, "price_type").where("is_new"))
 
     def record(self, files: DataFrame) -> None:

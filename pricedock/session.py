@@ -19,6 +19,8 @@ _SETTINGS = {
     # Hot files and hot price types are split at run time, in joins and in writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scans can skip row groups by times of this type, but not by those of Spark's default.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams checkpoint in every micro-batch; Spark removes what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load compiles a few hundred pieces of code, and every micro-batch needs them again.

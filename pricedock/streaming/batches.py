@@ -15,6 +15,8 @@ _STATE_SETTINGS = {
     ),
     # A batch then saves its changes to the state, not the state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each of a query's many stores reserves megabytes of disk, however empty it is.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
