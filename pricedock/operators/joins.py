@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 that was just aggregated by the join key does not, and the hot key then stays in one task.
 """
 
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -74,11 +75,7 @@ class JoinSide:
 
 def is_among(key: str, values: Iterable[str | int | None]) -> Column:
     """Like ``isin``, but built in one call to Spark instead of one for each value."""
-    literals = (
-        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
-        for value in sorted(set(values) - {None})
-    )
-    listed = ", ".join(literals)
+    listed = ", ".join(map(_literal, sorted(set(values) - {None})))
     return F.expr(f"{key} IN ({listed})" if listed else "false")
 
 
@@ -98,3 +95,10 @@ def bloom_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     masks = keys.groupBy(F.expr(f"{word} AS bloom_word")).agg(F.expr(f"bit_or({bit}) AS bloom"))
     may_occur = F.expr(f"{word} = bloom_word AND (bloom & {bit}) != 0")
     return lambda table: table.join(F.broadcast(masks), may_occur, "left_semi")
+
+
+def _literal(value: str | int) -> str:
+    if not isinstance(value, str):
+        return f"{value:d}L"
+    is_plain = re.fullmatch(r"[\w .-]*", value)
+    return f"'{value}'" if is_plain else f"string(X'{value.encode().hex()}')"

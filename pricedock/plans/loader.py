@@ -11,7 +11,7 @@ One loader at a time may write to a warehouse.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -100,8 +100,8 @@ class Loader:
 
     def apply(self, runs: DataFrame) -> Validation:
         """Leave the tables as if these and all earlier ``runs`` had been applied in order."""
-        validation = self.validate(runs)
-        self.write(validation.files)
+        validation, log_faults = self._check(runs)
+        side_by_side(self.warehouse.spark, log_faults, partial(self.write, validation.files))
         self.record(validation.files)
         return validation
 
@@ -137,22 +137,9 @@ class Loader:
 
     def validate(self, runs: DataFrame, from_scratch: bool = False) -> Validation:
         """Check the runs' unfinished stages, or all of them, and log their faults."""
-        scope = self.journal.scope(runs)
-        offered = self.journal.as_first_offered(runs, scope)
-        finished = self.journal.read().where(scope & F.lit(not from_scratch))
-        named, _ = side_by_side(
-            self.warehouse.spark,
-            partial(JoinSide.of, self._due_files(offered, finished)),
-            partial(self.journal.keep_times, runs, scope),
-        )
-        if self._fetcher:
-            self._fetcher.fetch_files(named.rows)
-            self.landing.refresh()
-        checked = checkpoint(checked_files(self.landing, named, self.stages))
-        faults = all_faults(runs, checked)
-        self.fault_log.append(faults.subtract(self.fault_log.read().where(scope)))
-        log.info("faults are logged in %s", self.fault_log.name)
-        return Validation(checked.where("is_due AND is_read AND status = 'loaded'"), faults)
+        validation, log_faults = self._check(runs, from_scratch)
+        log_faults()
+        return validation
 
     def write(self, files: DataFrame) -> None:
         """Write what no later stage supersedes, be it among ``files`` or in the journal."""
@@ -171,6 +158,31 @@ class Loader:
             targets += LOOKUP_COLUMNS
         return self.warehouse.totals(targets)
 
+    def _check(
+        self, runs: DataFrame, from_scratch: bool = False
+    ) -> tuple[Validation, Callable[[], None]]:
+        """The validation, and a step that logs its faults, which no write has to wait for."""
+        scope = self.journal.scope(runs)
+        offered = self.journal.as_first_offered(runs, scope)
+        finished = self.journal.read().where(scope & F.lit(not from_scratch))
+        named, _ = side_by_side(
+            self.warehouse.spark,
+            partial(JoinSide.of, self._due_files(offered, finished)),
+            partial(self.journal.keep_times, runs, scope),
+        )
+        if self._fetcher:
+            self._fetcher.fetch_files(named.rows)
+            self.landing.refresh()
+        checked = checkpoint(checked_files(self.landing, named, self.stages))
+        faults = all_faults(runs, checked)
+
+        def log_faults() -> None:
+            self.fault_log.append(faults.subtract(self.fault_log.read().where(scope)))
+            log.info("faults are logged in %s", self.fault_log.name)
+
+        loading = checked.where("is_due AND is_read AND status = 'loaded'")
+        return Validation(loading, faults), log_faults
+
     def _due_files(self, runs: DataFrame, finished: DataFrame) -> DataFrame:
         """The files of the stages that are not finished, and the lookup workbooks of their runs."""
         done = finished.groupBy("run_id").agg(F.expr("collect_set(route) AS done"))
