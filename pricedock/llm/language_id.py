@@ -6,6 +6,7 @@ of its short spans of words is drawn from one language, in proportions of the do
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,11 @@ _EM_TOLERANCE = 1e-3
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities by language and hashed n-gram, and which n-grams were seen at all."""
+    """Log probabilities by language and hashed n-gram, and which n-grams are common."""
 
     languages: list[str]
     log_probabilities: np.ndarray
-    seen: np.ndarray
+    is_common: np.ndarray
 
     @classmethod
     def fit(cls, documents: DataFrame) -> "LanguageModel":
@@ -76,10 +77,11 @@ class LanguageModel:
         counts.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
         learned = counts.any(axis=1)
         shares = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
-        seen = counts.any(axis=0)
-        background = np.where(seen, shares.sum(axis=0) / max(1, len(shares)), 1)
+        average = shares.sum(axis=0) / max(1, len(shares))
+        background = np.where(average > 0, average, 1)
         logs = np.log((1 - _SMOOTHING) * shares + _SMOOTHING * background).astype(np.float32)
-        return cls([name for name, has_words in zip(languages, learned) if has_words], logs, seen)
+        # A large corpus leaves no slot unused, but most stay far below an even share.
+        return cls(list(compress(languages, learned)), logs, average * len(average) >= 1)
 
     def identify(self, text: Column | str, penalty: float = 2.0) -> Column:
         """A struct that describes the languages of the whole text. It needs no shuffle.
@@ -87,14 +89,14 @@ class LanguageModel:
         ``mixture`` lists the selected languages with their ``share``, largest first and ties by
         name; ``lang`` is the first and ``score`` its share. A further language is selected only if
         it raises the log likelihood by more than ``penalty * log(1 + spans)``. ``familiarity`` is
-        the share of the text's n-grams that were seen in training. A text that is null or has no
+        the share of the text's n-grams that were common in training. A text that is null or has no
         letter, and any text if no language was learned, is ``und`` with zeros and no mixture.
         """
         return per_text(text, lambda texts: self._identify(texts, penalty), _RESULT)
 
     def _identify(self, texts: pa.Array, penalty: float) -> pa.Array:
         spans = Sentences.of(texts, _SPAN_WORDS)
-        word, slot = _grams(spans.vocabulary, len(self.seen))
+        word, slot = _grams(spans.vocabulary, len(self.is_common))
 
         def per_span(per_gram: np.ndarray | None) -> np.ndarray:
             return spans.sum(np.bincount(word, per_gram, len(spans.vocabulary)))
@@ -112,31 +114,30 @@ class LanguageModel:
         ranked = np.argsort(-shares, axis=1, kind="stable")
         shares = np.take_along_axis(shares, ranked, axis=1).clip(max=1)
         selected = shares > 0
-        n_seen = np.bincount(spans.text, per_span(self.seen[slot]), len(texts))
+        n_common = np.bincount(spans.text, per_span(self.is_common[slot]), len(texts))
         n_grams = np.bincount(spans.text, per_span(None), len(texts))
         mixture = struct_array(lang=names.take(ranked[selected]), share=shares[selected])
         return struct_array(
             lang=names.take(np.where(selected[:, 0], ranked[:, 0], len(self.languages))),
             score=shares[:, 0],
-            familiarity=n_seen / np.maximum(n_grams, 1),
+            familiarity=n_common / np.maximum(n_grams, 1),
             mixture=list_array(mixture, selected.sum(axis=1)),
         )
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_share: float = 0.4, min_familiarity: float = 0.5
+    documents: DataFrame, model: LanguageModel, min_share: float = 0.4, min_familiarity: float = 0.3
 ) -> DataFrame:
     """The rows, unchanged, whose text is recognisably and mainly in one learned language.
 
     Null texts and texts without letters go, as do those in an unknown script and those in which no
-    language has ``min_share``.
+    language has ``min_share``. A model without any language has no ground to reject words.
     """
-
-    def accepted(found: Column) -> Column:
-        is_clear = (found["score"] >= min_share) & (found["familiarity"] >= min_familiarity)
-        return is_clear & (F.size(found["mixture"]) > 0)
-
-    return documents.where(accepted(model.identify("text")))
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = model.identify("text")
+    is_clear = (found["score"] >= min_share) & (found["familiarity"] >= min_familiarity)
+    return documents.where(is_clear & (F.size(found["mixture"]) > 0))
 
 
 def _select(likelihoods: np.ndarray, n_spans: np.ndarray, penalty: float) -> np.ndarray:

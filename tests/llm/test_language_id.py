@@ -1,9 +1,10 @@
 import random
+import re
 
 import pytest
 
 from pricedock.llm.language_id import LanguageModel, keep_identified
-from tests.comparing import evaluate, frame_of
+from tests.comparing import evaluate, frame_of, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose
 
 # Three made-up languages, whose alphabets overlap.
@@ -52,9 +53,13 @@ def test_unknown_scripts_and_even_mixtures_are_rejected(spark, model):
     jumble = "\n".join(spoken(name, 300) for name in ALPHABETS)
     texts = [spoken("bb", 30), jumble, "совсем другой язык", "1 2 3", None]
     documents = documents_of(spark, enumerate(texts), "score", "mixture")
-    assert keep_identified(documents, model).collect() == documents.where("doc_id = 0").collect()
+    kept = keep_identified(documents, model)
+    assert len(re.findall(r"of_texts\(", plan_of(kept))) == 1
+    assert kept.collect() == documents.where("doc_id = 0").collect()
 
 
 def test_without_training_text_nothing_is_determined(spark):
     model = LanguageModel.fit(frame_of(spark, [], "text string, lang string"))
     assert evaluate(spark, model.identify("value")["lang"], ["words"]) == {"words": "und"}
+    kept = keep_identified(documents_of(spark, enumerate(["words", "1 2", None])), model)
+    assert [row.text for row in kept.collect()] == ["words"]
