@@ -1,9 +1,16 @@
+"""A session whose executors have the library, the sample tables and the tokenizer."""
+
 import pytest
+from hypothesis import HealthCheck, settings
 
 from pricedock.llm.queries import word_encoder
 from pricedock.llm.tokenizing import TextEncoder
 from pricedock.session import ship_library
 
+# Examples run beside a busy JVM, so their time says nothing.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(spark):

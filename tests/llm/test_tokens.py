@@ -27,7 +27,7 @@ def tokenizer(encoder) -> Tokenizer:
     return Tokenizer.from_str(encoder.definition)
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200)
 @given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85'sltLJÿÉ,!Σ́e1.<|>"), min_size=1, max_size=5))
 def test_word_by_word_equals_whole_texts(encoder, tokenizer, texts):
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
@@ -56,7 +56,7 @@ def test_a_tokenizer_that_keeps_spaces_sees_whole_texts():
     assert encoder.encode(pa.array([text, ""]))[0].tolist() == [*expected, 50256, 50256]
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=150)
 @given(RUNS, st.sampled_from([None, 0, 1, 1023, 2**32 - 1]))
 def test_coding_round_trip_in_whole_and_by_block(runs, escape):
     generator = np.random.default_rng(0)

@@ -49,7 +49,7 @@ def test_a_shard_is_searched_exactly(dimensions, sigma):
     assert_same_rows(searched(queries, items, 10), expected)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60)
 @given(st.lists(st.lists(st.integers(-2, 2), max_size=3), max_size=200), st.integers(1, 4))
 def test_ties_zeros_and_negative_scores(vectors, k):
     items = dict(enumerate(vectors * 3))
