@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pricedock.llm.arrays import bounded_slices
@@ -66,3 +66,9 @@ def shard_count(documents: DataFrame, max_bytes: int, max_rows: int) -> int:
     """Into how many even shares the documents must be dealt to keep within both bounds."""
     n_bytes, n_rows = documents.selectExpr("sum(octet_length(text))", "count(*)").first()
     return max(1, math.ceil((n_bytes or 0) / max_bytes), math.ceil(n_rows / max_rows))
+
+
+def evenly_grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by an int from 0 up, and deal the groups in turn: hashing would pile them up."""
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, number).groupBy(number)

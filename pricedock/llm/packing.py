@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedock.llm.arrays import list_array, offsets_of, ranges, runs_of
-from pricedock.llm.frames import one_row_per_id, portions, shard_count, valid_text
+from pricedock.llm.frames import evenly_grouped, one_row_per_id, portions, shard_count, valid_text
 from pricedock.llm.tokenizing import TextEncoder, id_bytes
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -70,13 +70,13 @@ def pack_documents(
 
     documents = one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text"))
     n_shards = shard_count(documents, shard_bytes, shard_rows)
-    return (
+    dealt = (
         documents.withColumn("text", valid_text("text"))
         .mapInArrow(tokenize, _PIECES)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_shards)))
-        .groupBy("shard")
-        .applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
+        .withColumn("shard", F.expr(f"int(pmod(xxhash64(doc_id, start), {n_shards}))"))
     )
+    shards = evenly_grouped(dealt, "shard", n_shards)
+    return shards.applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

@@ -23,7 +23,7 @@ from pricedock.llm.arrays import (
     ranges,
     runs_of,
 )
-from pricedock.llm.frames import shard_count, valid_text
+from pricedock.llm.frames import evenly_grouped, shard_count, valid_text
 
 _SLAB_BYTES_PER_ROW = 128
 
@@ -54,11 +54,11 @@ def ordered_sets(
         cells = np.sort(cells_of(shingle_sets(slab["text"].combine_chunks(), shingle_words)[0]))
         firsts, counts = runs_of(cells)
         cells = cells[firsts]
-        buckets = (cells >> np.uint64(32)).astype(np.int64)
+        buckets = (cells >> np.uint64(32)).astype(np.int32)
         starts, sizes = runs_of(buckets)
         return pa.table(
             {
-                "slab": np.full(len(starts), slab["slab"][0].as_py()),
+                "slab": np.full(len(starts), slab["slab"][0].as_py(), np.int32),
                 "bucket": buckets[starts],
                 "keys": list_array(cells.astype(np.int32), sizes),
                 "counts": list_array(np.minimum(counts, 127).astype(np.int8), sizes),
@@ -71,14 +71,13 @@ def ordered_sets(
         levels = levels[np.unique(cells_of(shingles), return_inverse=True)[1]]
         return pa.table({"doc_id": slab["doc_id"]} | _ordered(shingles, sizes, levels, threshold))
 
-    slab = F.pmod(F.xxhash64("doc_id"), F.lit(n_slabs)).alias("slab")
-    slabs = documents.select(slab, "doc_id", valid_text("text").alias("text")).groupBy("slab")
-    answers = (
-        slabs.applyInArrow(ask, "slab long, bucket long, keys array<int>, counts array<byte>")
-        .groupBy("bucket")
-        .applyInArrow(_answer, "slab long, bucket long, levels array<byte>")
-    )
-    return slabs.cogroup(answers.groupBy("slab")).applyInArrow(
+    slab = F.expr(f"int(pmod(xxhash64(doc_id), {n_slabs})) AS slab")
+    texts = documents.select(slab, "doc_id", valid_text("text").alias("text"))
+    slabs = evenly_grouped(texts, "slab", n_slabs)
+    questions = slabs.applyInArrow(ask, "slab int, bucket int, keys array<int>, counts array<byte>")
+    buckets = evenly_grouped(questions, "bucket", n_slabs)
+    answers = buckets.applyInArrow(_answer, "slab int, bucket int, levels array<byte>")
+    return slabs.cogroup(evenly_grouped(answers, "slab", n_slabs)).applyInArrow(
         order, "doc_id long, size long, digest binary, prefix_size int, shared array<long>"
     )
 

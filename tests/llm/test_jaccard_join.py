@@ -5,7 +5,8 @@ from itertools import combinations
 import pytest
 
 from pricedock.llm.jaccard_join import similarity_classes
-from tests.comparing import assert_same_rows
+from pricedock.llm.shingles import ordered_sets
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
@@ -67,3 +68,12 @@ def test_equals_brute_force(spark, size, threshold, bounds):
 def test_a_threshold_must_be_a_similarity(spark):
     with pytest.raises(ValueError, match="threshold"):
         similarity_classes(documents_of(spark, []), threshold=0)
+
+
+def test_the_text_is_shuffled_once(spark, sample):
+    documents = spark.read.parquet(f"{sample}/documents.parquet")
+    sets = ordered_sets(documents, 5, Fraction(4, 5), slab_bytes=100_000)
+
+    assert sets.toArrow().num_rows == documents.count()
+    final_plan = plan_of(sets).partition("Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == 1 and final_plan.count("- Exchange") == 3
