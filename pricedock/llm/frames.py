@@ -12,7 +12,7 @@ from pricedock.llm.arrays import bounded_slices
 from pricedock.operators.joins import JoinSide
 
 # Python works on this much text at a time, whatever the size of the batches that Spark sends.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 
 def valid_text(text: Column | str) -> Column:
@@ -22,7 +22,9 @@ def valid_text(text: Column | str) -> Column:
 
 def portions(texts: pa.Array) -> Iterator[slice]:
     """Slices of about ``PORTION_BYTES``. No text is cut: a longer one is a portion by itself."""
-    return bounded_slices(pc.binary_length(texts).to_numpy() + 64, PORTION_BYTES)
+    yield from bounded_slices(pc.binary_length(texts).to_numpy() + 64, PORTION_BYTES)
+    # A worker outlives its task, and Arrow would keep for it all that the portions have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:

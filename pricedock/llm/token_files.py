@@ -3,7 +3,7 @@
 The folder holds two Parquet tables, so that Spark can write and split them on any file system:
 
 ``frames``
-    One row for a few megabytes of consecutive documents: their ``doc_ids`` and ``lengths``, and
+    One row for about a megabyte of consecutive documents: their ``doc_ids`` and ``lengths``, and
     the ``words``, ``block_offsets`` and ``escape`` of their ids (see ``simple8b``). Files and rows
     are in stream order; ``start_in_part`` counts the ids before a frame in its ``part``.
 ``parts``

@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 
 from pricedock.llm.arrays import mixed, ranges
 
-_SLOT_BITS = 23
+_SLOT_BITS = 22
+# A word whose slot holds another tries the next ones.
+_PROBES = 4
 _PLACE_FACTORS = mixed(np.arange(1, 65, dtype=np.uint64))
 
 
@@ -19,7 +21,7 @@ class WordCache:
     word's row, and the spelling there confirms it.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_words: int = 1_500_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_words: int = 1_000_000):
         self._compute, self._max_words = compute, max_words
         self._words = pa.array([""])
         self._values = compute(self._words)
@@ -28,11 +30,14 @@ class WordCache:
     def __call__(self, words: pa.Array) -> pa.Array:
         if self._row_by_slot is None:
             # Made on first use, so that it is not sent along with a task.
-            self._row_by_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+            self._row_by_slot = np.zeros((1 << _SLOT_BITS) + _PROBES, np.int32)
         words = words.cast(pa.string())
-        slots = _slots(words)
-        rows = self._row_by_slot[slots]
-        unseen = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        slots, rows, unseen = _slots(words), np.zeros(len(words), np.int32), np.arange(len(words))
+        for _ in range(_PROBES):
+            rows[unseen] = self._row_by_slot[slots[unseen]]
+            differs = pc.not_equal(self._words.take(rows[unseen]), words.take(unseen))
+            unseen = unseen[differs.to_numpy(zero_copy_only=False)]
+            slots[unseen] += rows[unseen] > 0
         rows[unseen] = len(self._words) + np.arange(len(unseen))
         values = pa.concat_arrays([self._values, self._compute(words.take(unseen))])
         if len(values) <= self._max_words:
