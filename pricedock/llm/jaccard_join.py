@@ -8,8 +8,12 @@ Pairs never become rows. Each group lives at its *anchor*, the prefix shingle th
 theirs, which brings near copies together. It also visits every more popular anchor with whose
 residents it shares a prefix shingle. So any two candidates meet exactly once. A crowded anchor is
 cut into tiles of bounded size, and a tile reports one row for each linked set.
+
+Counting links takes every tile. Classes alone do not: once a first row of tiles has united a crowd
+of near copies, its members need only meet the sets outside it.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -36,6 +40,7 @@ def similarity_classes(
     threshold: float = 0.8,
     slab_bytes: int = 6 << 20,
     tile_shingles: int = 400_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -44,6 +49,9 @@ def similarity_classes(
     ``n_links`` counts direct links, copies included. ``slab_bytes`` of text and twice
     ``tile_shingles`` are about the most that a task holds; neither changes the result.
 
+    Without ``count_links`` the classes are the same but ``n_links`` is left out. The work on a
+    crowd of near copies then grows with their number, and not with the number of their pairs.
+
     A null text or one without words has the empty set and no link. Rows without ``doc_id`` are
     left out, rows that share one count once, and other columns are ignored.
     """
@@ -54,29 +62,29 @@ def similarity_classes(
     sets = checkpoint(ordered_sets(documents, shingle_words, ratio, slab_bytes))
     linkable = sets.where("digest IS NOT NULL")
     distinct = checkpoint(_distinct_sets(linkable))
-    found = checkpoint(
-        linkable.select("doc_id", "size", "prefix_size", "shared")
-        .join(_tiles(distinct, ratio, tile_shingles), "doc_id")
-        .groupBy("anchor", "row", "column")
-        .applyInArrow(lambda tile: _join_tile(tile, ratio), "a long, b long, n_links long")
-    )
-
-    components = connected_components(found).selectExpr("node AS doc_id", "component")
-    n_links = found.groupBy(F.col("a").alias("doc_id")).agg(F.sum("n_links").alias("n_links"))
-    classes = (
-        distinct.join(components, "doc_id", "left")
-        .join(n_links, "doc_id", "left")
-        .selectExpr(
-            "digest",
-            "coalesce(component, doc_id) AS component_id",
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
+    present = checkpoint(distinct.join(_stays(distinct, ratio), "group").drop("digest", "prefix"))
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        return checkpoint(
+            linkable.select("doc_id", "size", "prefix_size", "shared")
+            .join(_tiles(dealt), "doc_id")
+            .groupBy("anchor", "row", "column")
+            .applyInArrow(lambda tile: _join_tile(tile, ratio), "a long, b long, n_links long")
         )
+
+    dealt = _dealt(present.withColumn("is_united", F.lit(False)), tile_shingles)
+    found = compare(dealt) if count_links else _uniting_links(dealt, compare, tile_shingles)
+    classes = _with_components(distinct, connected_components(found))
+    columns = ["doc_id", "size AS n_shingles", "component AS component_id"]
+    if count_links:
+        n_links = found.groupBy(F.col("a").alias("doc_id")).agg(F.sum("n_links").alias("n_links"))
+        classes = classes.join(n_links, "doc_id", "left")
+        columns.append("coalesce(n_links, 0) + copies - 1 AS n_links")
+    linked = linkable.join(classes.drop("doc_id", "size"), "digest").selectExpr(*columns)
+    alone = sets.where("digest IS NULL").selectExpr(
+        "doc_id", "size AS n_shingles", "doc_id AS component_id", "0L AS n_links"
     )
-    return (
-        linkable.join(classes, "digest")
-        .selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
-        .union(sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id", "0L"))
-    )
+    return linked.union(alone.select(*linked.columns))
 
 
 def drop_near_duplicates(
@@ -84,7 +92,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the ``similarity_classes``, the row with the smallest ``doc_id``, unchanged."""
     documents = one_row_per_id(documents)
-    classes = similarity_classes(documents, shingle_words, threshold)
+    classes = similarity_classes(documents, shingle_words, threshold, count_links=False)
     return without(documents, JoinSide.of(classes.where("doc_id != component_id").select("doc_id")))
 
 
@@ -130,26 +138,72 @@ def _stays(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     return visits.union(housed.selectExpr("group", "home.shingle", "true"))
 
 
-def _tiles(distinct: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    """Each distinct set with the tiles ``(anchor, row, column)`` that need it, and its ``part``.
+def _uniting_links(
+    dealt: DataFrame, compare: Callable[[DataFrame], DataFrame], tile_shingles: int
+) -> DataFrame:
+    """Edges ``(a, b)`` that give the same components as all links would.
 
-    An anchor's residents and then its guests are dealt into numbered parts. The rows of its tiles
-    are the residents' parts, and the columns all parts from the row onwards.
+    The first part of each anchor meets all the others, which settles every anchor that has no more
+    residents. At the rest, only the pairs within the largest component so far are skipped.
     """
-    present = checkpoint(
-        distinct.join(_stays(distinct, threshold), "group").drop("digest", "prefix")
+    first_row = dealt.withColumn("last_partner", F.expr("if(part = 0, last_partner, 0)"))
+    early = compare(first_row).select("a", "b")
+    waiting = checkpoint(dealt.where("part > 0 AND resident_parts > 1"))
+    if waiting.isEmpty():
+        return early
+    components = checkpoint(connected_components(early))
+    waiting = _with_components(waiting, components)
+    largest = (
+        waiting.groupBy("anchor", "component")
+        .count()
+        .groupBy("anchor")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     )
+    marked = waiting.join(splittable(largest), "anchor").withColumn(
+        "is_united", F.col("component") == F.col("largest")
+    )
+    late = compare(_dealt(checkpoint(marked), tile_shingles))
+    return late.select("a", "b").union(components.select("node", "component"))
+
+
+def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets with their ``component``, which for a set without links is its own ``doc_id``."""
+    known = sets.join(components.selectExpr("node AS doc_id", "component"), "doc_id", "left")
+    return known.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _dealt(present: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each set at each anchor, with its ``part`` and the range of parts that it must meet.
+
+    Two guests need not meet, and nor need two sets that are united already. Parts are numbered in
+    the order united residents, other residents, other guests, united guests, so that the partners
+    of each kind are consecutive.
+    """
+    kind = "if(is_resident, if(is_united, 0, 1), if(is_united, 3, 2))"
     share = f"least(greatest(size, {_MIN_WEIGHT}) / {tile_shingles}, 1)"
-    parts = present.groupBy("anchor").agg(
-        F.expr(f"ceil(sum(if(is_resident, {share}, 0))) AS own"),
-        F.expr(f"ceil(sum(if(is_resident, 0, {share}))) AS visiting"),
-        F.count("*").alias("sets"),
+    parts = (
+        present.groupBy("anchor")
+        .agg(
+            F.count("*").alias("sets"),
+            *(F.expr(f"ceil(sum(if({kind} = {k}, {share}, 0))) AS n{k}") for k in range(4)),
+        )
+        .where("sets > 1")
+        .selectExpr("anchor", "array(0, n0, n0 + n1, n0 + n1 + n2, n0 + n1 + n2 + n3) AS bounds")
+    )
+    return present.join(splittable(parts), "anchor").selectExpr(
+        *("doc_id", "group", "size", "copies", "anchor", "is_resident"),
+        f"bounds[{kind}] + pmod(xxhash64(doc_id), bounds[{kind} + 1] - bounds[{kind}]) AS part",
+        "bounds[int(is_united)] AS first_partner",
+        "bounds[if(is_resident, 4 - int(is_united), 2)] - 1 AS last_partner",
+        "bounds[2] AS resident_parts",
     )
-    part = "if(is_resident, 0, own) + pmod(xxhash64(doc_id), if(is_resident, own, visiting))"
-    partners = "sequence(0, own + if(is_resident, visiting, 0) - 1)"
+
+
+def _tiles(dealt: DataFrame) -> DataFrame:
+    """Each set once for every tile ``(anchor, row, column)`` in which its part meets a partner."""
     return (
-        present.join(splittable(parts.where("sets > 1")), "anchor")
-        .selectExpr("*", f"{part} AS part", f"explode({partners}) AS partner")
+        dealt.where("first_partner <= last_partner")
+        .selectExpr("*", "explode(sequence(first_partner, last_partner)) AS partner")
         .withColumns({"row": F.least("part", "partner"), "column": F.greatest("part", "partner")})
         .select("doc_id", "group", "copies", "part", "anchor", "row", "column")
     )

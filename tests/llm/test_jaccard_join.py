@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from pricedock.llm import jaccard_join
 from pricedock.llm.jaccard_join import similarity_classes
 from pricedock.llm.shingles import ordered_sets
 from tests.comparing import assert_same_rows, plan_of
@@ -65,6 +66,34 @@ def test_equals_brute_force(spark, size, threshold, bounds):
     assert_same_rows(found, brute_force(texts | ODD_ROWS_SETTLED, size, threshold))
 
 
+@pytest.mark.parametrize(("size", "threshold"), [(3, "0.9"), (5, "0.8")])
+def test_classes_without_link_counts_equal_brute_force(spark, size, threshold):
+    texts = dict(enumerate(tangled_texts(random.Random(size))))
+    documents = documents_of(spark, texts.items())
+    found = similarity_classes(
+        documents, size, float(threshold), tile_shingles=1600, count_links=False
+    )
+    assert_same_rows(found, [row[:3] for row in brute_force(texts, size, threshold)])
+
+
+def test_a_crowd_of_near_copies_is_united_without_meeting_pair_by_pair(spark, monkeypatch):
+    tiled, tiles_of = [], jaccard_join._tiles
+
+    def recording(dealt):
+        tiled.append(tiles_of(dealt))
+        return tiled[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", recording)
+    original = " ".join(words(random.Random(0), 60))
+    crowd = documents_of(spark, [(number, f"{original} {number}") for number in range(3000)])
+
+    found = similarity_classes(crowd, tile_shingles=20_000, count_links=False)
+
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 3000)])
+    # Counting links would send each set to 60 tiles.
+    assert sum(tiles.count() for tiles in tiled) < 3 * 3000
+
+
 def test_a_threshold_must_be_a_similarity(spark):
     with pytest.raises(ValueError, match="threshold"):
         similarity_classes(documents_of(spark, []), threshold=0)
