@@ -35,8 +35,9 @@ def ordered_sets(
 
     ``shared`` are its shingles, as 64-bit hashes and rarest first, without those that are known to
     occur nowhere else. The first ``prefix_size`` of them lie in its prefix, the part in which any
-    similar set must meet it. ``digest`` is the same for equal sets. A document whose prefix has no
-    shared shingle is similar to no other, and has no ``digest`` and no ``shared`` shingles.
+    similar set must meet it. Sets with the same ``digest`` are similar to each other and to just
+    the same others. A document whose prefix has no shared shingle is similar to no other, and has
+    no ``digest`` and no ``shared`` shingles.
 
     A task holds one slab, of about ``slab_bytes`` of text, or one bucket of a like size. The
     arrays between them get shorter as the corpus grows, so give slabs what memory allows.
@@ -135,9 +136,14 @@ def _ordered(
     may_link = prefix_sizes > 0
     kept = np.flatnonzero(np.repeat(may_link, sizes) & (levels > 0))
     kept = kept[np.lexsort((levels[kept], owners_of(n_shared * may_link)))]
+    # Texts from one template differ only in shingles that occur nowhere else. If the rest is
+    # enough to link two of them, it matters only how many such shingles they have.
+    like_copies = threshold.denominator * n_shared >= threshold.numerator * (2 * sizes - n_shared)
+    matters = (levels > 0) | np.repeat(may_link & ~like_copies, sizes)
+    telling, places = shingles[matters], offsets_of(matters)[bounds]
     digests = [
-        xxhash.xxh3_128_digest(shingles[start:end]) if wanted else None
-        for start, end, wanted in zip(bounds, bounds[1:], may_link)
+        xxhash.xxh3_128_digest(telling[start:end], seed=size) if wanted else None
+        for start, end, size, wanted in zip(places, places[1:], sizes.tolist(), may_link)
     ]
     return {
         "size": sizes,

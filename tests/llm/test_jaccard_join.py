@@ -1,4 +1,5 @@
 import random
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import combinations
 
@@ -76,22 +77,45 @@ def test_classes_without_link_counts_equal_brute_force(spark, size, threshold):
     assert_same_rows(found, [row[:3] for row in brute_force(texts, size, threshold)])
 
 
-def test_a_crowd_of_near_copies_is_united_without_meeting_pair_by_pair(spark, monkeypatch):
-    tiled, tiles_of = [], jaccard_join._tiles
+@pytest.fixture
+def tile_rows(monkeypatch) -> Callable[[], int]:
+    """Tells how many rows the joins of this test have sent to tiles."""
+    sent, tiles_of = [], jaccard_join._tiles
 
     def recording(dealt):
-        tiled.append(tiles_of(dealt))
-        return tiled[-1]
+        sent.append(tiles_of(dealt))
+        return sent[-1]
 
     monkeypatch.setattr(jaccard_join, "_tiles", recording)
-    original = " ".join(words(random.Random(0), 60))
-    crowd = documents_of(spark, [(number, f"{original} {number}") for number in range(3000)])
+    return lambda: sum(tiles.count() for tiles in sent)
 
+
+def test_a_crowd_of_near_copies_is_united_without_meeting_pair_by_pair(spark, tile_rows):
+    generator, texts = random.Random(0), []
+    original = words(generator, 200)
+    for number in range(3000):
+        edited = dict.fromkeys(generator.sample(range(200), 2), str(number))
+        texts.append(" ".join(edited.get(place, word) for place, word in enumerate(original)))
+
+    crowd = documents_of(spark, enumerate(texts))
     found = similarity_classes(crowd, tile_shingles=20_000, count_links=False)
 
     assert_same_rows(found.groupBy("component_id").count(), [(0, 3000)])
-    # Counting links would send each set to 60 tiles.
-    assert sum(tiles.count() for tiles in tiled) < 3 * 3000
+    # Counting links would send each set to some 60 tiles.
+    assert tile_rows() < 3 * 3000
+
+
+def test_texts_from_one_template_count_their_links_like_copies(spark, tile_rows):
+    template = " ".join(words(random.Random(0), 60))
+    texts = [f"{template} {number}" for number in range(3000)]
+    # Each of these links with those 3000, but they have too much of their own for each other.
+    texts += [template + "".join(f" {name}{n}" for n in range(10)) for name in ("x", "y")]
+
+    found = similarity_classes(documents_of(spark, enumerate(texts)), tile_shingles=20_000)
+
+    counted = found.groupBy("component_id", "n_links").count()
+    assert_same_rows(counted, [(0, 3001, 3000), (0, 3000, 2)])
+    assert tile_rows() == 3
 
 
 def test_a_threshold_must_be_a_similarity(spark):
