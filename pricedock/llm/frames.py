@@ -13,6 +13,8 @@ from pricedock.operators.joins import JoinSide
 
 # Python works on this much text at a time, whatever the size of the batches that Spark sends.
 PORTION_BYTES = 1 << 20
+# A task gets at most this many slabs or shards, which bounds what a lost executor must redo.
+_GROUPS_PER_TASK = 32
 
 
 def valid_text(text: Column | str) -> Column:
@@ -72,5 +74,6 @@ def shard_count(documents: DataFrame, max_bytes: int, max_rows: int) -> int:
 
 def evenly_grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
     """Group by an int from 0 up, and deal the groups in turn: hashing would pile them up."""
-    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(n_groups, usual), math.ceil(n_groups / _GROUPS_PER_TASK))
     return rows.repartitionById(n_tasks, number).groupBy(number)
