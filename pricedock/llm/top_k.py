@@ -92,9 +92,12 @@ def top_k(
         .where(F.col("shard") != first)
         .where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("floor"))
     )
+    # Shards get shorter, so those after the last visited one need not be sent to any block.
+    (last,) = visits.agg(F.coalesce(F.max("shard"), first)).first()
+    visited = shards.where((F.col("shard") > first) & (F.col("shard") <= last))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        early.union(search(visits, shards.where(F.col("shard") != first)))
+        early.union(search(visits, visited))
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
