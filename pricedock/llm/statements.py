@@ -44,3 +44,52 @@ SELECT doc_id, size AS n_shingles, min(other) AS component_id,
        (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, size
 """
+
+# The leading columns of ``deduplicated_lines``, with windows compared by their text.
+LINES_KEPT = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+), filled AS (
+    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
+    FROM lines WHERE content != ''
+), windows AS (
+    SELECT doc_id, number AS opening, lead(number, 2) OVER w AS closing,
+           [content, lead(content) OVER w, lead(content, 2) OVER w] AS contents
+    FROM filled WINDOW w AS (PARTITION BY doc_id ORDER BY number) QUALIFY closing IS NOT NULL
+), later AS (
+    FROM windows QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, opening) > 1
+), covered AS (
+    SELECT DISTINCT doc_id, unnest(range(opening, closing + 1)) AS number, true AS goes FROM later
+), rebuilt AS (
+    SELECT doc_id, count(goes) AS n_gone,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '') AS rest
+    FROM lines LEFT JOIN covered USING (doc_id, number) GROUP BY doc_id
+)
+SELECT doc_id, rest AS text, coalesce(n_gone, 0) AS lines_removed
+FROM documents LEFT JOIN rebuilt USING (doc_id)
+"""
+
+# The leading columns of ``license_findings``: where the bare names of licences stand.
+LICENSE_NAMES = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split
+), labelled AS (
+    SELECT doc_id, place,
+           CASE WHEN word IN ('mit', 'apache') AND lead(word) OVER w = 'license' THEN word
+                WHEN word = 'general' AND lead(word) OVER w = 'public'
+                     AND lead(word, 2) OVER w = 'license' THEN 'gpl'
+           END AS label
+    FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(place) AS n_words, count(label) AS n_base,
+       min(place) FILTER (label IS NOT NULL) AS first_word,
+       max(place) FILTER (label IS NOT NULL) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM documents LEFT JOIN labelled USING (doc_id) GROUP BY doc_id
+"""

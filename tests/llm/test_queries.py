@@ -54,6 +54,21 @@ def test_query_equals_its_sql(results, sample, query, sql):
     assert_same_rows(zip(*results[query].to_pydict().values()), rows)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.deduplicated_lines, statements.LINES_KEPT),
+        (queries.license_findings, statements.LICENSE_NAMES),
+    ],
+    ids=["lines", "licences"],
+)
+def test_leading_columns_equal_their_sql(results, sample, query, sql):
+    columns, rows = run_sql(sql, sample)
+    assert results[query].column_names[: len(columns)] == columns
+    assert any(count for _, _, count, *_ in rows)
+    assert_same_rows(zip(*results[query].select(columns).to_pydict().values()), rows)
+
+
 def test_held_out_languages(beside):
     held_out = beside(queries.document_languages, "documents").query("held_out")
     assert len(held_out) > 200 and (held_out.lang_pred == held_out.lang).mean() > 0.97
