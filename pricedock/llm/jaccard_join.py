@@ -97,7 +97,7 @@ def drop_near_duplicates(
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """Sets of one digest become one, under their smallest ``doc_id``, and learn their ``group``."""
+    """Sets of one digest become one, under their smallest ``doc_id``, and get a ``group``."""
     return (
         sets.selectExpr("doc_id", "digest", "size", "slice(shared, 1, prefix_size) AS prefix")
         .groupBy("digest", "size")
