@@ -2,7 +2,8 @@
 
 An edit destroys at most q of a passage's q-grams. A match of a passage of w characters with at most
 k edits therefore keeps w + 1 - q(k + 1) of them, and they lie on k + 1 adjacent diagonals of the
-alignment matrix. Only bands of diagonals with that many hits are aligned, and no match is missed.
+alignment matrix. Items are indexed whole, and hits are counted in a window that slides along each
+band of diagonals. Alignments grow from the hits that open a full window, so no match is missed.
 """
 
 import math
@@ -16,21 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedock.llm.arrays import (
-    bounded_slices,
-    offsets_of,
-    owners_of,
-    ranges,
-    ranks_in_runs,
-    runs_of,
-)
+from pricedock.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, runs_of
 from pricedock.llm.frames import one_row_per_id, per_text, portions, valid_text, without
 from pricedock.operators.joins import JoinSide
 from pricedock.session import checkpoint
 
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 4096
+_SEEDS_AT_ONCE = 4096
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -39,36 +33,32 @@ class MatchRule:
     """What counts as quoting a benchmark item.
 
     Texts are compared by their letters and digits, in lower case, with one space for whatever
-    stands between. An item is cut into passages of ``passage_chars`` that overlap by half, and a
-    shorter one is a single passage. Under ``min_chars`` it would match ordinary prose, and is not
+    stands between. Any stretch of an item is a passage if it has at least ``passage_chars``, and a
+    shorter item is a single passage. Under ``min_chars`` it would match ordinary prose, and is not
     looked for. A passage matches with up to ``error_rate`` edits per character.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 60
     min_chars: int = 32
     error_rate: float = 0.08
     q: int = 9
 
     def __post_init__(self):
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if not len(lengths) or self.least_hits(lengths).min() < 1:
+        lengths = np.arange(self.min_chars, self.window + 1)
+        if self.min_chars > self.passage_chars or self.least_hits(lengths).min() < 1:
             raise ValueError("a match might share no q-gram: lower q or the error rate")
 
+    @property
+    def window(self) -> int:
+        """The longest passage that must be tried: if a longer one matches, so does a half of it."""
+        return 2 * self.passage_chars - 1
+
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         return np.floor(length * self.error_rate + 1e-9).astype(np.int64)
 
     def least_hits(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.budget(length) + 1)
 
-    def passages(self, texts: pa.Array) -> pa.Array:
-        """For each text, the list of its passages."""
-        points, bounds = _normalized(texts)
-        joined, size, found = points.tobytes().decode("utf-32-le"), self.passage_chars, []
-        for item in (joined[start:end].strip() for start, end in zip(bounds, bounds[1:])):
-            starts = [*range(0, len(item) - size, size // 2), max(0, len(item) - size)]
-            found.append([item[at : at + size] for at in starts if len(item) >= self.min_chars])
-        return pa.array(found, pa.list_(pa.string()))
-
 
 def find_contamination(
     documents: DataFrame,
@@ -78,25 +68,27 @@ def find_contamination(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` that it quotes: ``n_passages`` matched, and fewest ``edits``.
 
-    A passage that several items share is credited to the smallest ``item_id``. Null and empty texts
+    ``n_passages`` counts the offsets in the item where a match of up to ``rule.window`` characters
+    begins. Items with the same text are credited to the smallest ``item_id``. Null and empty texts
     match nothing, rows that share an id give one result, and other columns are ignored.
 
-    No text of the corpus is shuffled. The benchmark's passages are counted and broadcast in blocks
+    No text of the corpus is shuffled. The benchmark's items are measured and broadcast in blocks
     of about ``block_chars``, and the corpus is read once for each block.
     """
-    passages = checkpoint(
+    items = checkpoint(
         benchmark.select(
-            F.col("item_id").cast("long"),
-            F.explode(per_text("text", rule.passages, "array<string>")).alias("passage"),
+            F.col("item_id").cast("long"), per_text("text", _comparable, "string").alias("text")
         )
-        .groupBy("passage")
+        .where(F.length("text") >= rule.min_chars)
+        .groupBy("text")
         .agg(F.min("item_id").alias("item_id"))
     )
-    n_blocks = max(1, math.ceil(passages.count() * rule.passage_chars / block_chars))
+    (n_chars,) = items.selectExpr("sum(length(text))").first()
+    n_blocks = max(1, math.ceil((n_chars or 0) / block_chars))
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
 
     def search(block: int) -> DataFrame:
-        in_block = passages.where(F.pmod(F.xxhash64("passage"), F.lit(n_blocks)) == block)
+        in_block = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
         index = texts.sparkSession.sparkContext.broadcast(_Index(in_block.toArrow(), rule))
 
         def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,25 +123,29 @@ def decontaminate(
 
 
 class _Index:
-    """Where each q-gram occurs in the passages, by a hash. Collisions only add hits."""
+    """Where each q-gram occurs in the items, by a hash. Collisions only add hits.
+
+    Items and texts each lie end to end. A position counts through the items, a place through the
+    texts, and a hit is a place and a position with the same q-gram.
+    """
 
-    def __init__(self, passages: pa.Table, rule: MatchRule):
-        passages = passages.sort_by("item_id").combine_chunks()
+    def __init__(self, items: pa.Table, rule: MatchRule):
+        items = items.sort_by("item_id").combine_chunks()
         self.rule = rule
-        self.items = passages["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        points = _code_points(passages["passage"])
-        self.lengths = pc.utf8_length(passages["passage"]).to_numpy().astype(np.int64)
-        self.spelled = np.zeros((len(passages), rule.passage_chars), np.uint32)
-        self.spelled[np.arange(rule.passage_chars) < self.lengths[:, None]] = points
-        # A band is two strips of diagonals, so bands overlap by all that a match can drift.
-        self.strip = int(rule.budget(rule.passage_chars)) + 1
-
-        n_grams = self.lengths - rule.q + 1
-        self.bits = min(24, int(n_grams.sum()).bit_length() + 5)
-        slots = self._slots(points)[ranges(offsets_of(self.lengths)[:-1], n_grams)]
-        order = np.argsort(slots, kind="stable")
-        self.passage = owners_of(n_grams)[order].astype(np.int32)
-        self.position = ranges(0, n_grams)[order].astype(np.int32)
+        self.items = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self.points = _code_points(items["text"])
+        lengths = pc.utf8_length(items["text"]).to_numpy().astype(np.int64)
+        self.bounds = offsets_of(lengths)
+        self.shortest = np.minimum(lengths, rule.passage_chars)
+        self.max_edits = int(rule.budget(rule.window))
+        of_any_passage = rule.least_hits(np.arange(rule.passage_chars, rule.window + 1)).min()
+        least = np.where(lengths > rule.passage_chars, of_any_passage, rule.least_hits(lengths))
+        self.least_hits = least.astype(np.int32)[owners_of(lengths)]
+
+        positions = ranges(self.bounds[:-1], lengths - rule.q + 1)
+        self.bits = min(24, len(positions).bit_length() + 5)
+        slots = self._slots(self.points)[positions]
+        self.position = positions[np.argsort(slots, kind="stable")].astype(np.int32)
         self.first_posting = np.zeros((1 << self.bits) + 1, np.int32)
         np.add.at(self.first_posting, slots + 1, 1)
         self.is_used = self.first_posting[1:] > 0
@@ -158,19 +154,19 @@ class _Index:
     def search(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         points, bounds = _normalized(documents["text"])
         found = [np.zeros((3, 0), np.int64)]
-        for text, passage, diagonal in self._bands(points, bounds):
-            edits = self._align(points, bounds[text], bounds[text + 1], passage, diagonal)
-            within = edits <= self.rule.budget(self.lengths[passage])
-            found.append(np.stack([text, passage, edits])[:, within])
-        text, passage, edits = np.unique(np.concatenate(found, axis=1), axis=1)
-        is_best = ranks_in_runs(text << 32 | passage) == 0
-        text, edits, item = text[is_best], edits[is_best], self.items.take(passage[is_best])
-        firsts, counts = runs_of(text << 32 | item.indices.to_numpy())
+        for hits in self._hits(points):
+            seeds = self._seeds(points, bounds, *self._opening(*hits))
+            for first in range(0, seeds.shape[1], _SEEDS_AT_ONCE):
+                some = seeds[:, first : first + _SEEDS_AT_ONCE]
+                found.append(_merged(self._matches(points, bounds, *some)))
+        start, stop, edits = _merged(np.concatenate(found, axis=1))
+        text, item = start >> 32, self.items.take(_owner(self.bounds, start & 0xFFFFFFFF))
+        firsts, _ = runs_of(text << 32 | item.indices.to_numpy())
         return pa.record_batch(
             {
                 "doc_id": documents["doc_id"].take(text[firsts]),
                 "item_id": item.take(firsts).dictionary_decode(),
-                "n_passages": counts,
+                "n_passages": np.add.reduceat(stop - start, firsts),
                 "edits": np.minimum.reduceat(edits, firsts),
             }
         )
@@ -182,57 +178,129 @@ class _Index:
             hashes *= _HASH_FACTOR
         return hashes >> np.uint32(32 - self.bits)
 
-    def _bands(self, points: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """Text, passage and first diagonal of the bands with enough hits, a few at a time."""
+    def _hits(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and positions, a few at a time, in slices that overlap by the longest match."""
         slots = self._slots(points)
         places = np.flatnonzero(self.is_used[slots])
         firsts = self.first_posting[slots[places]]
         counts = self.first_posting[slots[places] + 1] - firsts
-        # Diagonals are numbered through all texts, with a gap before each that no band can span.
-        gap = self.rule.passage_chars + 2 * self.strip
-        origins = bounds[:-1] + gap * np.arange(1, len(bounds))
-        spaced = places + gap * np.searchsorted(bounds, places, "right")
+        overlap = self.rule.window + self.max_edits
         for some in bounded_slices(counts, _HITS_AT_ONCE):
-            some = slice(some.start, np.searchsorted(places, places[some.stop - 1] + gap))
+            some = slice(some.start, np.searchsorted(places, places[some.stop - 1] + overlap))
             postings = ranges(firsts[some], counts[some])
-            diagonals = np.repeat(spaced[some], counts[some]) - self.position[postings]
-            passages = self.passage[postings].astype(np.int64)
-            strips = np.sort(passages << 32 | diagonals // self.strip)
-            starts, hits = runs_of(strips)
-            strips = strips[starts]
-            hits[:-1] += hits[1:] * (np.diff(strips) == 1)
-            strips = strips[hits >= self.rule.least_hits(self.lengths)[strips >> 32]]
-            diagonal = (strips & 0xFFFFFFFF) * self.strip
-            text = np.searchsorted(origins - gap, diagonal, "right") - 1
-            bands = np.stack([text, strips >> 32, diagonal - origins[text]])
-            for first in range(0, len(strips), _BANDS_AT_ONCE):
-                yield bands[:, first : first + _BANDS_AT_ONCE]
-
-    def _align(
+            yield np.repeat(places[some], counts[some]), self.position[postings]
+
+    def _opening(self, place: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hits that enough others follow, in one band and window, to be a match's first."""
+        # A band is two strips of diagonals, so bands overlap by all that a match can drift.
+        strip = self.max_edits + 1
+        strips, opens = (place - position) // strip, np.zeros(len(place), bool)
+        for shift in (0, 1):
+            keys = (strips + shift) >> 1 << 32 | position
+            order = np.argsort(keys)
+            keys = keys[order]
+            last = np.arange(len(keys)) + self.least_hits[position[order]] - 1
+            is_near = keys.take(last, mode="clip") - keys <= self.rule.window - self.rule.q
+            opens[order[is_near & (last < len(keys))]] = True
+        return place[opens], position[opens]
+
+    def _seeds(
+        self, points: np.ndarray, bounds: np.ndarray, place: np.ndarray, position: np.ndarray
+    ) -> np.ndarray:
+        """Place, position and length of the exact matches that runs of true hits make up."""
+        text, q = _owner(bounds, place), self.rule.q
+        is_true = place + q <= bounds[text + 1]
+        for step in range(q):
+            is_true &= points[place + step] == self.points[position + step]
+        hits = np.stack([position, place - position, text, _owner(self.bounds, position)])
+        hits = hits[:, is_true]
+        hits = hits[:, np.lexsort(hits[:2])]
+        is_first = np.ones(hits.shape[1], bool)
+        is_first[1:] = (np.diff(hits[0]) != 1) | np.diff(hits[1:]).any(axis=0)
+        position, diagonal = hits[:2, is_first]
+        n_hits = np.diff(np.flatnonzero(is_first), append=len(is_first))
+        return np.stack([position + diagonal, position, n_hits + q - 1])
+
+    def _matches(
+        self,
+        points: np.ndarray,
+        bounds: np.ndarray,
+        place: np.ndarray,
+        position: np.ndarray,
+        length: np.ndarray,
+    ) -> np.ndarray:
+        """Where matches through the seeds begin: spans of ``text << 32 | position``, with edits."""
+        text, item, end = _owner(bounds, place), _owner(self.bounds, position), position + length
+        before = self._reach(points, place - 1, bounds[text] - 1, position - 1, -1)
+        after = self._reach(points, place + length, bounds[text + 1], end, 1)
+        starts = np.maximum(position - before, self.bounds[item])
+        ends = np.minimum(end + after, self.bounds[item + 1])
+        # Every number of edits, shared out in every way between the two sides of the seed.
+        edits, left = np.tril_indices(self.max_edits + 1)
+        affording = np.searchsorted(self.rule.budget(np.arange(self.rule.window + 1)), edits)
+        stops = ends[edits - left] - np.maximum(affording[:, None], self.shortest[item]) + 1
+        way, seed = np.nonzero(starts[left] < stops)
+        origin = text[seed] << 32
+        return np.stack([origin + starts[left[way], seed], origin + stops[way, seed], edits[way]])
+
+    def _reach(
         self,
         points: np.ndarray,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        passage: np.ndarray,
-        diagonal: np.ndarray,
+        place: np.ndarray,
+        outside: np.ndarray,
+        position: np.ndarray,
+        step: int,
     ) -> np.ndarray:
-        """The fewest edits that turn each passage into some stretch of its text, near its band.
+        """For 0, 1, ... edits, how many characters from each position align from each place on.
 
-        Hits lie on the best path, but need not mark its edges, so a strip is added on both sides.
+        ``step`` gives the direction, and the text ends just before the place ``outside``.
         """
-        lanes = np.arange(4 * self.strip, dtype=np.int16)[:, None]
-        places = np.arange(len(lanes) + self.rule.passage_chars)[:, None] - self.strip
-        places = places + starts + diagonal
-        region = np.where((places >= starts) & (places < ends), points.take(places, mode="clip"), 0)
-        costs = np.zeros((len(lanes), len(passage)), np.int16)
-        edits, lengths = np.zeros(len(passage), np.int64), self.lengths[passage]
-        for row, wanted in enumerate(self.spelled[passage].T[: lengths.max()]):
-            skipped = costs[1:] + 1
-            costs += region[row : row + len(lanes)] != wanted
-            np.minimum(costs[:-1], skipped, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - lanes) + lanes
-            edits[lengths == row + 1] = costs[:, lengths == row + 1].min(axis=0)
-        return edits
+        most = self.max_edits
+        lanes = np.arange(-most, most + 1, dtype=np.int16)[:, None]
+        reach, alive = np.zeros((most + 1, len(place)), np.int64), np.arange(len(place))
+        costs = np.repeat(np.where(lanes < 0, most + 1, lanes), len(place), axis=1)
+        room = (outside - place) * step
+        # Unrelated text uses up the edits within so many rows, and is then dropped.
+        n_rows = most + 4
+        for first in range(0, self.rule.window, n_rows):
+            rows = first + np.arange(n_rows)[:, None]
+            columns = first + np.arange(-most, most + n_rows)[:, None]
+            region = points.take(place[alive] + step * columns, mode="clip")
+            region[columns >= room[alive]] = 0
+            spelled = self.points.take(position[alive] + step * rows, mode="clip")
+            gained = np.zeros((most + 1, len(alive)), np.int16)
+            for row, wanted in enumerate(spelled):
+                skipped = costs[1:] + 1
+                costs += region[row : row + len(lanes)] != wanted
+                np.minimum(costs[:-1], skipped, out=costs[:-1])
+                costs = np.minimum.accumulate(costs - lanes) + lanes
+                gained += costs.min(axis=0) <= lanes[most:]
+            reach[:, alive] += gained
+            goes_on = gained[-1] == n_rows
+            alive, costs = alive[goes_on], costs.compress(goes_on, axis=1)
+        return reach
+
+
+def _owner(bounds: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return np.searchsorted(bounds, at, "right") - 1
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """Starts, stops and edits in order. Spans that overlap become one, with their fewest edits."""
+    start, stop, edits = spans[:, np.argsort(spans[0])]
+    is_first = np.ones(len(start), bool)
+    is_first[1:] = start[1:] >= np.maximum.accumulate(stop)[:-1]
+    firsts = np.flatnonzero(is_first)
+    return np.stack(
+        [start[firsts], np.maximum.reduceat(stop, firsts), np.minimum.reduceat(edits, firsts)]
+    )
+
+
+def _comparable(texts: pa.Array) -> pa.Array:
+    points, bounds = _normalized(texts)
+    joined = points.tobytes().decode("utf-32-le")
+    stripped = [joined[start:end].strip() for start, end in zip(bounds, bounds[1:])]
+    return pa.array(stripped, pa.string())
 
 
 def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

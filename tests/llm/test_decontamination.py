@@ -1,4 +1,5 @@
 import random
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,23 +13,33 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ODD_ROWS_SETTLED, ODD_TEXTS, d
 SMALL_RULE = MatchRule(passage_chars=40, min_chars=16, error_rate=0.15, q=4)
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The whole alignment matrix, in which the match may begin and end anywhere."""
-    characters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for wanted in passage:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (characters != wanted), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+def fewest_edits(item: str, text: str) -> Iterator[np.ndarray]:
+    """For lengths from 1 up, the edits of the stretch at each offset, from whole matrices."""
+    spelled, characters = np.array(list(item), "U1"), np.array(list(text), "U1")
+    steps = np.arange(len(text) + 1)
+    rows = np.zeros((len(item) + 1, len(steps)), int)
+    for done in range(len(item)):
+        replaced = rows[:-1, :-1] + (characters != spelled[done:, None])
+        rows = rows[:-1] + 1
+        rows[:, 1:] = np.minimum(rows[:, 1:], replaced)
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        yield rows.min(axis=1)
 
 
 def brute_force(texts: list[str], items: list[str], rule: MatchRule) -> list[tuple]:
     found = []
-    for item_id, passages in enumerate(rule.passages(pa.array(items)).to_pylist()):
+    for item_id, item in enumerate(items):
+        shortest = max(rule.min_chars, min(len(item), rule.passage_chars))
         for doc_id, text in enumerate(texts):
-            edits = [(fewest_edits(one, text), rule.budget(len(one))) for one in set(passages)]
-            if within := [n for n, budget in edits if n <= budget]:
-                found.append((doc_id, item_id, len(within), min(within)))
+            within = [
+                (edits[offset], offset, length)
+                for length, edits in enumerate(fewest_edits(item, text), 1)
+                if length >= shortest
+                for offset in np.flatnonzero(edits <= rule.budget(length))
+            ]
+            if within:
+                offsets = {offset for _, offset, length in within if length <= rule.window}
+                found.append((doc_id, item_id, len(offsets), min(within)[0]))
     return found
 
 
@@ -64,8 +75,11 @@ def test_equals_full_alignment_over_several_blocks(spark):
 def test_hits_may_be_counted_a_few_at_a_time(monkeypatch, seed):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
     texts, items = edited_quotes(seed)
-    cut = enumerate(SMALL_RULE.passages(pa.array(items)).to_pylist())
-    rows = [{"item_id": item_id, "passage": one} for item_id, own in cut for one in set(own)]
+    rows = [
+        {"item_id": item_id, "text": item}
+        for item_id, item in enumerate(items)
+        if len(item) >= SMALL_RULE.min_chars
+    ]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     found = decontamination._Index(pa.Table.from_pylist(rows), SMALL_RULE).search(batch)
     assert_same_rows(zip(*found.to_pydict().values()), brute_force(texts, items, SMALL_RULE))
@@ -93,6 +107,30 @@ def test_quotes_go_and_everything_else_stays(spark):
     assert_same_rows(kept, [(*row, "extra") for row in expected.items()])
 
 
+def test_excerpts_of_13_to_30_words_are_found_at_every_offset(spark):
+    generator = random.Random(5)
+    split = prose(generator, 70).split()
+    excerpts = [" ".join(split[at : at + n]) for n in range(13, 31) for at in range(71 - n)]
+    texts = [f"{prose(generator, 20)} {excerpt} {prose(generator, 20)}" for excerpt in excerpts]
+    benchmark = frame_of(spark, [(7, " ".join(split))], "item_id long, text string")
+
+    found = find_contamination(documents_of(spark, enumerate(texts)), benchmark)
+
+    assert_same_rows(found.select("doc_id", "item_id"), [(n, 7) for n in range(len(texts))])
+
+
+def test_a_long_passage_matches_although_none_of_the_shortest_does(spark):
+    # A made-up item, corrupted on purpose with five edits in every 60 characters.
+    item = "".join(random.Random(6).choices("abcdefgh", k=128))
+    text = "".join("z" if at % 12 == 11 else letter for at, letter in enumerate(item))
+    benchmark = frame_of(spark, [(0, item)], "item_id long, text string")
+
+    found = find_contamination(documents_of(spark, [(0, text)]), benchmark)
+
+    assert found.count() == 1
+    assert_same_rows(found, brute_force([text], [item], MatchRule()))
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     benchmark = frame_of(spark, [], "item_id long, text string")
     assert find_contamination(documents_of(spark, enumerate(ODD_TEXTS)), benchmark).collect() == []
