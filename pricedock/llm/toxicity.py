@@ -3,6 +3,8 @@
 The kernel of two sentences is the sum of the subsequence kernels of their distinct words. With
 Nyström landmarks the machine is linear: every word gets one value, and a sentence's margin is the
 sum over its words. A logistic curve turns the margins of a text's sentences into a probability.
+
+Every two neighbouring words also count as one, so a blank, as in ``stu pid``, hides no insult.
 """
 
 from collections.abc import Callable
@@ -126,7 +128,7 @@ class ToxicityModel:
 
 
 def _sentences(texts: pa.Array) -> Sentences:
-    return Sentences.of(texts, _SENTENCE_WORDS).without_repeats()
+    return Sentences.of(texts, _SENTENCE_WORDS, pairs=True).without_repeats()
 
 
 def _unspaced(text: Column | str) -> Column:
@@ -201,7 +203,7 @@ def _choose_landmarks(sample: DataFrame, n_landmarks: int) -> tuple[Landmarks, n
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    sentences = _sentences(texts)
+    sentences = Sentences.of(texts, _SENTENCE_WORDS)
     pairs = np.unique(np.repeat(sentences.text, sentences.lengths) << 32 | sentences.words)
     words = sentences.vocabulary.take(pairs & 0xFFFFFFFF)
     return list_array(words, np.bincount(pairs >> 32, minlength=len(texts)))

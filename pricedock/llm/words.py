@@ -23,8 +23,11 @@ class Sentences:
     text: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, max_words: int) -> "Sentences":
-        """A sentence ends at a closing mark, at the end of a line, or after ``max_words``."""
+    def of(cls, texts: pa.Array, max_words: int, pairs: bool = False) -> "Sentences":
+        """A sentence ends at a closing mark, at the end of a line, or after ``max_words``.
+
+        With ``pairs``, every two neighbours also count as one word, even across ``max_words``.
+        """
         lines = pc.split_pattern(texts, "\n")
         split = pc.utf8_split_whitespace(lines.flatten())
         tokens = split.flatten().dictionary_encode()
@@ -38,7 +41,18 @@ class Sentences:
         sentence = line + offsets_of(closes.to_numpy(zero_copy_only=False)[token])[:-1]
         starts = np.flatnonzero(ranks_in_runs(sentence[is_word]) % max_words == 0)
         text = owners_of(lines.value_lengths().to_numpy())[line[is_word][starts]]
-        return cls(spelled.dictionary, spelled.indices.to_numpy()[token[is_word]], starts, text)
+        plain = cls(spelled.dictionary, spelled.indices.to_numpy()[token[is_word]], starts, text)
+        return plain._joining(np.flatnonzero(np.diff(sentence[is_word]) == 0)) if pairs else plain
+
+    def _joining(self, firsts: np.ndarray) -> "Sentences":
+        """After each of the words ``firsts``, add that word and the next written as one."""
+        vocabulary = self.vocabulary.cast(pa.string())
+        left, right = (vocabulary.take(self.words[firsts + step]) for step in (0, 1))
+        joined = pc.binary_join_element_wise(left, right, "")
+        spelled = pa.concat_arrays([vocabulary, joined]).dictionary_encode()
+        words = np.insert(self.words, firsts + 1, spelled.indices.to_numpy()[len(vocabulary) :])
+        starts = self.starts + np.searchsorted(firsts, self.starts)
+        return replace(self, vocabulary=spelled.dictionary, words=words, starts=starts)
 
     @property
     def lengths(self) -> np.ndarray:

@@ -72,6 +72,15 @@ def test_disguised_insults_are_caught(spark, model):
     assert min(scores.values()) >= 0.3, scores
 
 
+def test_insults_split_by_a_blank_are_caught(spark, model):
+    split = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    texts = [sentence(3000, halves) for halves in split]
+    # A long sentence is scored in parts, and the blank may fall between two of them.
+    texts += [" ".join([*VOCABULARY[:at], "stu pid", *VOCABULARY[at:20]]) for at in range(20)]
+    scores = evaluate(spark, model.score("value"), texts)
+    assert min(scores.values()) >= 0.3, scores
+
+
 def test_odd_texts_are_harmless_and_long_ones_are_read_to_the_end(spark, model):
     long = " ".join(map(sentence, range(4000, 4300)))
     scores = evaluate(spark, model.score("value"), [*ODD_TEXTS, long, f"{long} Stupid idiot."])
