@@ -17,8 +17,6 @@ BROADCAST_SETTING = "spark.pricedock.broadcastMaxBytes"
 _BROADCAST_MAX_BYTES = 64 << 20
 # Up to this many keys are written into a filter, which a scan can use to skip row groups.
 LITERAL_KEYS = 1000
-# A Bloom filter has at most this many rows of two numbers, 32 MB in all, however many keys.
-_BLOOM_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -58,15 +56,14 @@ class JoinSide:
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
     def prefilter(self, key: str) -> Callable[[DataFrame], DataFrame]:
-        """A transformation that drops rows whose ``key`` does not occur here, without a shuffle.
+        """A transformation that drops rows whose ``key`` does not occur here.
 
         The files of a run or a micro-batch are few enough to be pushed into the scan, and skip row
-        groups there. Of keys too many to broadcast only a Bloom filter is, which lets some other
-        rows pass: it saves work, but does not replace the join.
+        groups there. Only keys too many to broadcast are joined by shuffle.
         """
         keys = self.rows.select(key)
         if not self.is_small:
-            return bloom_filter(keys)
+            return lambda table: table.join(keys.hint("merge"), key, "left_semi")
         if self.n_rows > LITERAL_KEYS:
             return lambda table: table.join(F.broadcast(keys), key, "left_semi")
         is_wanted = is_among(key, (value for (value,) in keys.collect()))
@@ -84,19 +81,6 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def bloom_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that keeps all rows that match one of ``keys`` and drops most others.
-
-    Columns are matched by name, and must have the same types on both sides.
-    """
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = f"pmod(shiftright({hashed}, 6), {_BLOOM_WORDS})"
-    bit = f"shiftleft(1L, int({hashed} & 63))"
-    masks = keys.groupBy(F.expr(f"{word} AS bloom_word")).agg(F.expr(f"bit_or({bit}) AS bloom"))
-    may_occur = F.expr(f"{word} = bloom_word AND (bloom & {bit}) != 0")
-    return lambda table: table.join(F.broadcast(masks), may_occur, "left_semi")
-
-
 def _literal(value: str | int) -> str:
     if not isinstance(value, str):
         return f"{value:d}L"

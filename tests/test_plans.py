@@ -50,6 +50,24 @@ def test_a_prefilter_keeps_all_keys_and_hardly_any_other(spark, configure, n_key
     assert len(kept) == len(set(kept)) <= n_keys * 1.01
 
 
+def test_a_prefilter_too_large_to_broadcast_keeps_exactly_its_keys(spark, configure):
+    configure(NO_BROADCAST)
+    side = JoinSide.of(spark.range(0, 100_000, 2))
+
+    kept = spark.range(100_000).transform(side.prefilter("id"))
+
+    assert kept.selectExpr("count(*)", "sum(id % 2)").first() == (50_000, 0)
+    assert "Broadcast" not in plan_of(kept)
+
+
+def test_a_hot_key_is_split_in_a_prefilter(skewed, configure):
+    configure(NO_BROADCAST | SPLIT_EARLY)
+    kept = skewed.transform(JoinSide.of(skewed.select("key").distinct()).prefilter("key"))
+
+    assert kept.toArrow().num_rows == 200_000
+    assert "skew=true" in plan_of(kept)
+
+
 def test_a_hot_key_is_split_in_a_join_with_an_aggregate(skewed, configure):
     configure(NO_BROADCAST | SPLIT_EARLY)
     joined = skewed.join(splittable(skewed.groupBy("key").count()), "key", "left")
