@@ -1,7 +1,7 @@
 """The gap-weighted subsequence kernel between words (Lodhi et al., 2002), against landmarks.
 
 Two words are alike if the same three characters occur in both in the same order, adjacent or not.
-Each skipped character multiplies the weight of an occurrence by ``_DECAY``, so ``stuupid`` stays
+Each skipped character multiplies the weight of an occurrence by ``DECAY``, so ``stuupid`` stays
 close to ``stupid``. Word ends count as characters. The kernel is the cube of the cosine, which
 makes less of the syllables that unrelated words have in common.
 """
@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pricedock.llm.arrays import bounded_slices, mixed, owners_of, ranges, runs_of
 from pricedock.llm.words import spell
 
-_DECAY = 0.7
+DECAY = 0.7
 # An occurrence spans at most this many characters, which keeps the cost linear in a word's length.
-_MAX_SPAN = 6
+MAX_SPAN = 6
 _CHARACTERS_AT_ONCE = 12_000
 # An occurrence is sorted as one number: its word, a hash of its characters, and its gaps.
 _HASH_BITS, _GAP_BITS = 44, 3
@@ -56,6 +56,14 @@ class Landmarks:
         blocks = [rows @ weights.astype(np.float32) for rows in self.kernel_rows(words)]
         return np.concatenate([np.zeros((0, *weights.shape[1:])), *blocks])
 
+    def postings(self) -> tuple[np.ndarray, ...]:
+        """Each subsequence's code points and number of landmarks; then those, and their weights."""
+        occurrences = _occurrences(pa.array(self.words, pa.string()))
+        spelled = np.concatenate([found for _, found, _ in occurrences])
+        spelled = spelled[np.unique(_hashed(spelled), return_index=True)[1]]
+        points = spelled.view(np.int64)[:, None] >> np.array([42, 21, 0]) & ((1 << 21) - 1)
+        return points, self._counts, self._landmark, self._weight
+
     def whitening(self) -> np.ndarray:
         """The matrix that turns kernel rows into features whose products approximate the kernel."""
         own = self.weighted(pa.array(self.words, pa.string()), np.eye(len(self.words)))
@@ -63,19 +71,29 @@ class Landmarks:
         return vectors[:, values > 1e-5] / np.sqrt(values[values > 1e-5])
 
 
-def _embed(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words as sparse vectors of length 1: word number, subsequence and weight."""
+def _occurrences(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each way to skip characters: word numbers, three code points in one number, and gaps."""
     points, lengths = spell(words)
     word = owners_of(lengths).astype(np.uint64)
-    occurrences = []
-    for middle, last in combinations(range(1, _MAX_SPAN), 2):
+    for middle, last in combinations(range(1, MAX_SPAN), 2):
         first = np.flatnonzero(word[last:] == word[:-last])
         spelled = points[first] << 42 | points[first + middle] << 21 | points[first + last]
-        key = word[first] << _HASH_BITS | mixed(spelled) >> (64 - _HASH_BITS)
-        occurrences.append(key << _GAP_BITS | (last - 2))
+        yield word[first], spelled, last - 2
+
+
+def _hashed(spelled: np.ndarray) -> np.ndarray:
+    return mixed(spelled) >> (64 - _HASH_BITS)
+
+
+def _embed(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words as sparse vectors of length 1: word number, subsequence and weight."""
+    occurrences = [
+        (word << _HASH_BITS | _hashed(spelled)) << _GAP_BITS | gaps
+        for word, spelled, gaps in _occurrences(words)
+    ]
     occurrences = np.sort(np.concatenate(occurrences)).view(np.int64)
     keys, gaps = occurrences >> _GAP_BITS, occurrences & ((1 << _GAP_BITS) - 1)
     firsts, _ = runs_of(keys)
-    weight = np.add.reduceat((_DECAY ** np.arange(_MAX_SPAN))[gaps], firsts)
+    weight = np.add.reduceat((DECAY ** np.arange(MAX_SPAN))[gaps], firsts)
     word, subsequence = keys[firsts] >> _HASH_BITS, keys[firsts] & ((1 << _HASH_BITS) - 1)
     return word, subsequence, weight / np.sqrt(np.bincount(word, weight**2))[word]

@@ -9,7 +9,7 @@ Every two neighbouring words also count as one, so a blank, as in ``stu pid``, h
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from pricedock.llm.arrays import flat_lists, list_array, offsets_of, ranges, ranks_in_runs
 from pricedock.llm.frames import per_text, valid_text
+from pricedock.llm.pair_kernel import PairKernel
 from pricedock.llm.shingles import shingle_sets
 from pricedock.llm.string_kernel import Landmarks
-from pricedock.llm.word_cache import WordCache
+from pricedock.llm.word_cache import PairCache
 from pricedock.llm.words import Sentences
 from pricedock.session import checkpoint
 
@@ -89,11 +90,14 @@ class ToxicityModel:
         return per_text(_unspaced(text), probabilities, "double")
 
     def _margins(self, sentences: Sentences) -> np.ndarray:
-        return sentences.sum(self._word_values(sentences.vocabulary).to_numpy()) + self.bias
+        # A word alone is joined with the empty word, which is put before all others.
+        single = sentences.vocabulary[: sentences.halves.max(initial=-1) + 1]
+        words = pa.concat_arrays([pa.array([""]), single])
+        return sentences.sum(self._pair_values(words, sentences.halves + 1)) + self.bias
 
     @cached_property
-    def _word_values(self) -> WordCache:
-        return WordCache(lambda words: pa.array(self.landmarks.weighted(words, self.weights)))
+    def _pair_values(self) -> PairCache:
+        return _pair_cache(tuple(self.landmarks.words), tuple(self.weights))
 
     def _evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: 1, its two highest margins, the excess of all its margins, and its length."""
@@ -127,6 +131,12 @@ class ToxicityModel:
         return list_array(rows.ravel(), width * n_chosen)
 
 
+@lru_cache(maxsize=1)
+def _pair_cache(landmarks: tuple[str, ...], weights: tuple[float, ...]) -> PairCache:
+    """A worker keeps a model's values from one task to the next."""
+    return PairCache(PairKernel(Landmarks(list(landmarks)), np.array(weights)))
+
+
 def _sentences(texts: pa.Array) -> Sentences:
     return Sentences.of(texts, _SENTENCE_WORDS, pairs=True).without_repeats()
 

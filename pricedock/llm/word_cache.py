@@ -47,6 +47,47 @@ class WordCache:
         return values.take(rows)
 
 
+class PairCache:
+    """Calls ``compute`` only for pairs of words whose value it does not hold.
+
+    A pair is known by the numbers given to its two words, and takes its slot from any earlier one.
+    """
+
+    def __init__(
+        self, compute: Callable[[pa.Array, np.ndarray], np.ndarray], slot_bits: int = _SLOT_BITS
+    ):
+        self._compute, self._slot_bits = compute, slot_bits
+        self._forget()
+
+    def __call__(self, words: pa.Array, pairs: np.ndarray) -> np.ndarray:
+        """A value for each row of ``pairs``, two places in ``words``."""
+        if self._numbering.last + len(words) >= 1 << 32:
+            self._forget()
+        left, right = self._numbers(words).to_numpy()[pairs.T]
+        keys = left << 32 | right
+        slots = (mixed(keys) >> (64 - self._slot_bits)).view(np.int64)
+        held = self._held.take(slots)
+        unseen = np.flatnonzero(held["key"] != keys)
+        held["key"], held["value"][unseen] = keys, self._compute(words, pairs.take(unseen, axis=0))
+        self._held.put(slots[unseen], held.take(unseen))
+        return held["value"]
+
+    def _forget(self) -> None:
+        self._numbering = _Numbering()
+        self._numbers = WordCache(self._numbering)
+        self._held = np.zeros(1 << self._slot_bits, [("key", np.uint64), ("value", np.float64)])
+
+
+class _Numbering:
+    """Gives every word it is shown a new number, from 1."""
+
+    last = 0
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        first, self.last = self.last + 1, self.last + len(words)
+        return pa.array(np.arange(first, self.last + 1, dtype=np.uint64))
+
+
 def _slots(words: pa.Array) -> np.ndarray:
     _, offsets, content = words.buffers()
     bounds = np.frombuffer(offsets, np.int32)[words.offset :][: len(words) + 1]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricedock.llm.arrays import offsets_of, owners_of, ranks_in_runs, runs_of
+from pricedock.llm.arrays import list_array, offsets_of, owners_of, ranks_in_runs, runs_of
 
 _CLOSES_SENTENCE = r"[.!?…。！？]\P{L}*$"
 
@@ -21,6 +21,8 @@ class Sentences:
     # Per sentence: its first word, and the number of its text.
     starts: np.ndarray
     text: np.ndarray
+    # With pairs: the two words that make each entry of the vocabulary. One alone has -1 as second.
+    halves: np.ndarray | None = None
 
     @classmethod
     def of(cls, texts: pa.Array, max_words: int, pairs: bool = False) -> "Sentences":
@@ -47,12 +49,16 @@ class Sentences:
     def _joining(self, firsts: np.ndarray) -> "Sentences":
         """After each of the words ``firsts``, add that word and the next written as one."""
         vocabulary = self.vocabulary.cast(pa.string())
-        left, right = (vocabulary.take(self.words[firsts + step]) for step in (0, 1))
-        joined = pc.binary_join_element_wise(left, right, "")
+        left, right = self.words[firsts], self.words[firsts + 1]
+        joined = pc.binary_join_element_wise(vocabulary.take(left), vocabulary.take(right), "")
         spelled = pa.concat_arrays([vocabulary, joined]).dictionary_encode()
-        words = np.insert(self.words, firsts + 1, spelled.indices.to_numpy()[len(vocabulary) :])
+        entries = spelled.indices.to_numpy()[len(vocabulary) :]
+        halves = np.empty((len(spelled.dictionary), 2), np.int64)
+        halves[entries, 0], halves[entries, 1] = left, right
+        halves[: len(vocabulary), 0], halves[: len(vocabulary), 1] = np.arange(len(vocabulary)), -1
+        words = np.insert(self.words, firsts + 1, entries)
         starts = self.starts + np.searchsorted(firsts, self.starts)
-        return replace(self, vocabulary=spelled.dictionary, words=words, starts=starts)
+        return Sentences(spelled.dictionary, words, starts, self.text, halves)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -71,6 +77,7 @@ class Sentences:
 
 def spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the words, each between two spaces of its own, and how many each has."""
-    joined = "".join(pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "").to_pylist())
+    spaced = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
+    joined = pc.binary_join(list_array(spaced, [len(spaced)]), "")[0].as_py()
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64)
     return points, pc.utf8_length(words).to_numpy().astype(np.int64) + 2

@@ -8,8 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pricedock.llm import pair_kernel, string_kernel
+from pricedock.llm.pair_kernel import PairKernel
 from pricedock.llm.string_kernel import Landmarks
 from pricedock.llm.toxicity import ToxicityModel
+from pricedock.llm.word_cache import PairCache
+from pricedock.llm.words import Sentences
 from tests.comparing import evaluate, frame_of
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents_of, words
 
@@ -53,6 +57,48 @@ def test_kernel_equals_its_definition():
     assert rows == pytest.approx(np.array(expected), abs=1e-5)
 
 
+@pytest.mark.parametrize("letters", ["ab", "stupidé字𐐨", "".join(map(chr, range(0x4E00, 0x4F00)))])
+def test_the_kernel_of_a_pair_equals_that_of_the_joined_word(letters, monkeypatch):
+    generator = random.Random(1)
+    lengths = [*range(9), 21, 22, 23, 44, 70] * 3
+    some = ["".join(generator.choices(letters, k=n)) for n in lengths] + ["a" * 22, "zz"]
+    landmarks = Landmarks(sorted({*some[:-1], "a" * 44}))
+    weights = np.random.default_rng(0).normal(size=len(landmarks.words))
+    pairs = np.array(list(np.ndindex(len(some), len(some))))
+    monkeypatch.setattr(pair_kernel, "_PRODUCTS_OF_WORDS", 30 * len(weights))
+
+    values = PairKernel(landmarks, weights)(pa.array(some), pairs)
+
+    joined = pa.array([some[left] + some[right] for left, right in pairs])
+    assert values == pytest.approx(landmarks.weighted(joined, weights), abs=1e-5)
+
+
+def test_all_pairs_count_without_being_embedded_one_by_one(monkeypatch):
+    landmarks, weights = Landmarks(INSULTS + VOCABULARY[:21]), np.linspace(1, -1, 25)
+    sentences = Sentences.of(pa.array(map(sentence, range(2000))), 16, pairs=True)
+    expected = sentences.sum(landmarks.weighted(sentences.vocabulary, weights))
+    embedded, embed = [], string_kernel._embed
+    monkeypatch.setattr(string_kernel, "_embed", lambda some: embedded.extend(some) or embed(some))
+
+    margins = ToxicityModel(landmarks, weights)._margins(sentences)
+
+    assert margins == pytest.approx(expected, abs=1e-5)
+    assert len(embedded) <= len(VOCABULARY) < len(sentences.vocabulary) / 20
+
+
+@pytest.mark.parametrize("slot_bits", [2, 22])
+def test_remembered_pairs_keep_their_own_values(slot_bits):
+    def compute(some: pa.Array, pairs: np.ndarray) -> np.ndarray:
+        n_asked.append(len(pairs))
+        return some.cast(pa.int64()).to_numpy()[pairs] @ [10, 1]
+
+    n_asked, pairs, cache = [], np.array(list(np.ndindex(10, 10))), PairCache(compute, slot_bits)
+
+    assert cache(pa.array(list("0123456789")), pairs).tolist() == list(range(100))
+    assert cache(pa.array(list("9876543210")), pairs).tolist() == list(range(99, -1, -1))
+    assert n_asked == [100, max(100 - 2**slot_bits, 0)]
+
+
 def test_whitened_features_reproduce_the_kernel_on_the_landmarks():
     landmarks = Landmarks(["stupid", "stupidity", "idiot", "idiom"])
     kernel = landmarks.weighted(pa.array(landmarks.words), np.eye(4))
