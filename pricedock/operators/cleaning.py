@@ -9,6 +9,7 @@ from pricedock.operators.joins import JoinSide
 
 # A row of cells that is not blank. A cell of spaces counts as filled.
 IS_FILLED = "concat_ws('', cells) != ''"
+_BETWEEN_CELLS, _ESCAPE = "\x1f", "\x1b"
 
 
 def by_position(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -17,6 +18,26 @@ def by_position(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return rows.selectExpr(*keys, *cells)
 
 
+def packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace non-null string ``columns`` by one, ``packed``, which is much less to shuffle."""
+    cells = ", ".join(
+        f"replace(replace({name}, '{_ESCAPE}', '{_ESCAPE}0'), '{_BETWEEN_CELLS}', '{_ESCAPE}1')"
+        for name in columns
+    )
+    return rows.selectExpr("*", f"concat_ws('{_BETWEEN_CELLS}', {cells}) AS packed").drop(*columns)
+
+
+def unpacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo :func:`packed`."""
+    cells = (
+        f"""replace(replace(cells[{place}], '{_ESCAPE}1', '{_BETWEEN_CELLS}'),
+                    '{_ESCAPE}0', '{_ESCAPE}') AS {name}"""
+        for place, name in enumerate(columns)
+    )
+    split = rows.selectExpr("* EXCEPT (packed)", f"split(packed, '{_BETWEEN_CELLS}') AS cells")
+    return split.selectExpr("* EXCEPT (cells)", *cells)
+
+
 def without_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     """One of the large rows that share a ``key``. Only those that have a copy are shuffled."""
     repeated = JoinSide.of(rows.groupBy(key).count().where("count > 1").select(key))

@@ -12,6 +12,7 @@ from pricedock.operators.sequences import number_stretches
 from pricedock.plans.originals import original_rows
 from pricedock.plans.stages import (
     checked_files,
+    late_rows,
     loaded_price_files,
     of_last_stage,
     sound_lookup_files,
@@ -114,8 +115,11 @@ def backfill_month_ends(history: Table, landing: Landing, runs: DataFrame | None
     ``runs`` default to all landed ones. Pass only those since the last backfill to keep it current.
     """
     files = _last_files_per_month_end(landing, runs)
+    label = _merge_label(files, _MONTH_END_KEY)
+    if history.resume(label):
+        return
     rowless = without_rows(files.rows, "month")
-    history.merge(stamped_rows(landing, files), files, _MONTH_END_KEY, rowless)
+    history.merge(stamped_rows(landing, files), files, _MONTH_END_KEY, rowless, label)
 
 
 def month_end_marks(history: DataFrame, landing: Landing) -> DataFrame:
@@ -133,11 +137,14 @@ def upsert_by_code(prices: Table, landing: Landing, runs: DataFrame | None = Non
     Each security of a type gets all its rows from the last stage of ``runs`` that has any. A window
     would hold all rows of a catch-all code in one task, so that stage is found by an aggregate.
     """
-    files = JoinSide.of(_loaded_files(landing, runs).withColumn("stage", stage_order()))
-    stamped = checkpoint(stamped_rows(landing, files).select(*PRICE_TABLE_COLUMNS, "stage"))
+    files = JoinSide.of(_loaded_files(landing, runs))
+    label = _merge_label(files, _SECURITY_KEY)
+    if prices.resume(label):
+        return
+    stamped = checkpoint(late_rows(landing, files))
     latest = JoinSide.of(stamped.groupBy(*_SECURITY_KEY).agg(F.expr("max(stage) AS stage")))
     rows = stamped.join(latest.hinted, [*_SECURITY_KEY, "stage"], "left_semi")
-    prices.merge(rows, latest, _SECURITY_KEY)
+    prices.merge(rows, latest, _SECURITY_KEY, label=label)
 
 
 def trader_assignments(landing: Landing) -> DataFrame:
@@ -166,7 +173,13 @@ def trader_assignments(landing: Landing) -> DataFrame:
 
 def _loaded_files(landing: Landing, runs: DataFrame | None) -> DataFrame:
     named = None if runs is None else JoinSide.of(manifest_files(runs))
-    return loaded_price_files(checked_files(landing, named))
+    return loaded_price_files(checked_files(landing, named), "max_rows")
+
+
+def _merge_label(files: JoinSide, key: list[str]) -> str:
+    """The same for merges of the same files. Items never change, but their lines may land late."""
+    digest = files.rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38)))").first()
+    return " ".join(map(str, [*key, *digest]))
 
 
 def _last_files_per_month_end(landing: Landing, runs: DataFrame | None = None) -> JoinSide:

@@ -19,7 +19,7 @@ from pricedock.layout import (
     STAGES,
     WORKBOOK,
 )
-from pricedock.operators.cleaning import union_all
+from pricedock.operators.cleaning import packed, union_all, unpacked
 from pricedock.operators.csv_files import line_rows
 from pricedock.operators.joins import JoinSide, splittable
 from pricedock.operators.manifests import lookup_files, manifest_files
@@ -40,6 +40,7 @@ PRICE_FILE_COLUMNS = (
     "date_as_of",
     "has_rows",
 )
+_SHARE_ROWS = 200_000
 
 
 def checked_files(
@@ -52,7 +53,7 @@ def checked_files(
     if files is None:
         named = manifest_files(landing.load_runs)
     else:
-        named, landing = files.rows, landing.through(files.prefilter("item_id"))
+        named, landing = files.rows, _narrowed(landing, files)
     lines = landing.csv_lines if CSV in routes else None
     return check_files(named, item_verdicts(landing.sheet_lists, landing.sheet_ranges, lines))
 
@@ -62,9 +63,10 @@ def run_faults(landing: Landing, runs: DataFrame) -> DataFrame:
     return all_faults(runs, checked_files(landing, JoinSide.of(manifest_files(runs))))
 
 
-def loaded_price_files(checked: DataFrame) -> DataFrame:
+def loaded_price_files(checked: DataFrame, *more_columns: str) -> DataFrame:
     """The files of the workbook and CSV stages that load."""
-    return checked.where(f"status = 'loaded' AND route != '{LOOKUP}'").select(*PRICE_FILE_COLUMNS)
+    loaded = checked.where(f"status = 'loaded' AND route != '{LOOKUP}'")
+    return loaded.select(*PRICE_FILE_COLUMNS, *more_columns)
 
 
 def sound_lookup_files(landing: Landing) -> JoinSide:
@@ -99,7 +101,7 @@ def item_rows(
     landing: Landing, files: JoinSide, routes: Collection[str] = PRICE_STAGES
 ) -> DataFrame:
     """The price rows of at least the items that the sound ``files`` name, repeats included."""
-    landing = landing.through(files.prefilter("item_id"))
+    landing = _narrowed(landing, files)
     by_route = {}
     if WORKBOOK in routes:
         by_route[WORKBOOK] = sheet_price_rows(landing.sheet_ranges)
@@ -116,10 +118,45 @@ def stamped_rows(
 ) -> DataFrame:
     """The distinct values of ``columns`` in each of the sound ``files``, beside that file's own.
 
-    Repeats go before the join, so an item is cleaned once however many files name it.
+    Repeats go before the join, so an item is cleaned once however many files name it. If the files
+    give their ``max_rows``, large items are cut into shares, and one shuffle serves both steps.
     """
     rows = item_rows(landing, files, routes).select(*ITEM_KEY, *columns)
-    return rows.distinct().join(files.hinted, ITEM_KEY)
+    if "max_rows" not in files.rows.columns:
+        return rows.distinct().join(files.hinted, ITEM_KEY)
+    sized, share_key = _with_shares(files.rows), [*ITEM_KEY, "share"]
+    large = F.broadcast(sized.where("n_shares > 1").select(*ITEM_KEY, "n_shares").distinct())
+    shares = sized.selectExpr("* EXCEPT (n_shares)", "explode(sequence(0, n_shares - 1)) AS share")
+    stamped = (
+        packed(rows, columns)
+        .join(large, ITEM_KEY, "left")
+        .selectExpr(*ITEM_KEY, "pmod(xxhash64(packed), coalesce(n_shares, 1)) AS share", "packed")
+        .repartition(*share_key)
+        .distinct()
+        .join(files.reduced_to(shares).hinted, share_key)
+    )
+    return unpacked(stamped.drop("share"), columns)
+
+
+def late_rows(landing: Landing, files: JoinSide) -> DataFrame:
+    """Stamped rows with their ``stage``: all of each security's last, and few of earlier ones.
+
+    Spark discards lower ranks before the shuffle. The shares of a large file are ranked apart, so
+    that a catch-all code does not fill one task; only there can rows of earlier stages remain.
+    """
+    code, *others = PRICE_COLUMNS
+    stamps = ["file_name", "price_type", "date_as_of", stage_order().alias("stage")]
+    share = F.pmod(F.xxhash64("packed"), "n_shares").alias("share")
+    latest_first = Window.partitionBy("price_type", code, "share").orderBy(F.desc("stage"))
+    late = (
+        packed(item_rows(landing, files), others)
+        .join(files.reduced_to(_with_shares(files.rows)).hinted, ITEM_KEY)
+        .select(code, "packed", share, *stamps)
+        .withColumn("age", F.rank().over(latest_first))
+        .where("age = 1")
+        .distinct()
+    )
+    return unpacked(late, others).select(*PRICE_TABLE_COLUMNS, "stage")
 
 
 def rows_by_type(
@@ -149,3 +186,12 @@ def without_rows(files: DataFrame, key: str = "price_type") -> DataFrame:
     """The values of ``key`` that ``files`` name without bringing a single row."""
     named = files.groupBy(key).agg(F.expr("bool_or(has_rows) AS has_rows"))
     return named.where("NOT has_rows").select(key)
+
+
+def _narrowed(landing: Landing, files: JoinSide) -> Landing:
+    """Leave out other items, unless that takes a shuffle, which would gather each in one task."""
+    return landing.through(files.prefilter("item_id")) if files.is_small else landing
+
+
+def _with_shares(files: DataFrame) -> DataFrame:
+    return files.withColumn("n_shares", F.expr(f"greatest(ceil(max_rows / {_SHARE_ROWS}), 1)"))

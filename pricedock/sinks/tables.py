@@ -174,7 +174,12 @@ class Table:
         self.replace_partitions(rows.withColumn(self._key, F.lit(value)), is_clustered=True)
 
     def merge(
-        self, rows: DataFrame, keys: JoinSide, on: Sequence[str], rowless: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: JoinSide,
+        on: Sequence[str],
+        rowless: DataFrame | None = None,
+        label: str | None = None,
     ) -> None:
         """Replace the stored rows that match one of ``keys`` on the columns ``on`` by ``rows``.
 
@@ -183,24 +188,21 @@ class Table:
 
         The kept rows exist nowhere else. So the partitions' new content is first stored in a table
         of its own, and the intent to commit it in another. If the commit is cut short, the next
-        write, or :meth:`recover`, finishes it.
+        write, or :meth:`recover`, finishes it. By its ``label``, :meth:`resume` knows it again.
         """
         self.recover()
         touched = self.read_partitions(self.partitions(among=keys.rows))
         kept = touched.join(keys.hinted, list(on), "left_anti")
-        self._commit(self._clustered(rows.select(*self.spec.columns).unionByName(kept)), rowless)
+        merged = rows.select(*self.spec.columns).unionByName(kept)
+        self._commit(self._clustered(merged), rowless, label)
 
     def recover(self) -> bool:
         """Finish a merge whose commit was cut short, and say whether there was one."""
-        if not path_exists(self.spark, f"{self._home}/{self.spec.name}_intent"):
-            return False
-        pending, intent = self._redo_log()
-        if intent.read().isEmpty():
-            return False
-        self._publish(pending.read(), intent.read().toDF(self.spec.partition_by).dropna())
-        intent.delete_all()
-        pending.delete_all()
-        return True
+        return self._finish() is not None
+
+    def resume(self, label: str) -> bool:
+        """Like :meth:`recover`, but say whether that merge had ``label``, and so needs no rerun."""
+        return (self._finish() or {}).get("label") == label
 
     def delete_partitions(self, keys: DataFrame) -> None:
         """Delete the partitions whose value occurs in ``keys``, without reading their rows."""
@@ -215,20 +217,37 @@ class Table:
         elif self.exists():
             self._insert(self.spark.sql(_no_rows(self.spec.columns)), overwrite=True)
 
-    def _commit(self, rows: DataFrame, rowless: DataFrame | None = None) -> None:
+    def _commit(
+        self, rows: DataFrame, rowless: DataFrame | None = None, label: str | None = None
+    ) -> None:
         pending, intent = self._redo_log()
         pending._insert(rows, overwrite=True)
         emptied = self.spark.sql("SELECT string(NULL) AS emptied")
         if rowless is not None:
             emptied = emptied.union(rowless.subtract(pending.read().select(self._key).distinct()))
         # As a single file, the intent appears whole or not at all.
-        intent.append(emptied.repartition(1))
+        intent.append(emptied.withColumn("label", F.lit(label)).repartition(1))
         self.recover()
 
+    def _finish(self) -> dict | None:
+        """Commit what the redo log holds, if anything, and return a row of its intent."""
+        if not path_exists(self.spark, f"{self._home}/{self.spec.name}_intent"):
+            return None
+        pending, intent = self._redo_log()
+        # Read as stored, since the catalog may hold an intent table from before there were labels.
+        intended = intent._stored()
+        if (found := intended.first()) is None:
+            return None
+        emptied = intended.select("emptied").toDF(self.spec.partition_by).dropna()
+        self._publish(pending.read(), emptied)
+        intent.delete_all()
+        pending.delete_all()
+        return found.asDict()
+
     def _redo_log(self) -> list["Table"]:
         specs = [
             TableSpec(f"{self.spec.name}_pending", self.spec.columns),
-            TableSpec(f"{self.spec.name}_intent", strings("emptied")),
+            TableSpec(f"{self.spec.name}_intent", strings("emptied", "label")),
         ]
         place = self.spark, self._schema, self._home
         return [Table(*place, spec, self._file_format).attached() for spec in specs]
