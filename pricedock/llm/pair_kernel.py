@@ -5,6 +5,7 @@ or across their seam, so only the seam has to be looked up for each pair. Produc
 landmarks are added up as whole numbers, which makes them the same wherever the seam lies.
 """
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from pricedock.llm.arrays import offsets_of, owners_of, ranges, runs_of
+from pricedock.llm.arrays import offsets_of, owners_of, ranges, ranks_in_runs, runs_of
 from pricedock.llm.string_kernel import DECAY, MAX_SPAN, Landmarks
 from pricedock.llm.words import spell
 
@@ -21,11 +22,15 @@ _GAP_WEIGHTS = DECAY ** np.arange(MAX_SPAN - 2)
 # Products of pairs up to this length fit in 32 bits. Longer pairs are spelled out instead.
 _UNIT, _MAX_LETTERS = 1 << 23, 44
 _MAX_TABLE_KEYS = 1 << 22
-_PRODUCTS_OF_WORDS = 1 << 24
+# A worker keeps at most 192 MB of its words' products.
+_PRODUCTS_OF_WORDS, _MAX_WORDS = 3 << 23, 1 << 16
+# With every call, earlier uses of a word count this much less, so that a new vocabulary gets in.
+_FADING = 0.95
 # A cell of 64 bits holds two products. A chunk is four cells, whose places fill 64 bits as well.
 _CHUNK, _CELLS_AT_ONCE = 4, 1 << 16
 _TO_EACH_PLACE = 0x0001_0001_0001_0001
-_COMPARISONS_AT_ONCE = 1 << 18
+_SLICES_AT_ONCE = 32
+_COMPARISONS_AT_ONCE = 1 << 19
 
 
 class PairKernel:
@@ -36,43 +41,84 @@ class PairKernel:
         self._index = _Index(landmarks)
         self._weight_by_column = np.zeros(2 * self._index.n_cells, np.float32)
         self._weight_by_column[self._index.columns] = weights
-        self._rows_at_once = _CELLS_AT_ONCE // self._index.n_cells
+        n_words = _PRODUCTS_OF_WORDS // len(self._weight_by_column)
+        self._parts = _Parts(self._index, min(n_words, _MAX_WORDS))
 
     def __call__(self, words: pa.Array, pairs: np.ndarray) -> np.ndarray:
         """A value for each row of ``pairs``, two places in ``words``. A word may be empty."""
         words = words.cast(pa.string())
-        is_long = pc.utf8_length(words).to_numpy()[pairs.T].sum(axis=0) > _MAX_LETTERS
+        is_long = np.add(*pc.utf8_length(words).to_numpy().take(pairs).T) > _MAX_LETTERS
         values = np.empty(len(pairs), np.float32)
         joined = pc.binary_join_element_wise(*map(words.take, pairs[is_long].T), "")
         values[is_long] = self._landmarks.weighted(joined, self._weights)
         short = np.flatnonzero(~is_long)
-        short = short[np.argsort(np.maximum(*pairs[short].T))]
-        values[short] = self._of_short(words, pairs[short])
+        short = short[np.argsort(np.maximum(*pairs.T)[short])]
+        values[short] = self._of_short(words, pairs.take(short, axis=0))
         return values
 
     def _of_short(self, words: pa.Array, pairs: np.ndarray) -> np.ndarray:
         if len(pairs) == 0:
             return np.zeros(0)
-        used = pa.array(pairs.ravel()).dictionary_encode()
-        if len(used.dictionary) * len(self._weights) > _PRODUCTS_OF_WORDS:
-            return np.hstack([self._of_short(words, half) for half in np.array_split(pairs, 2)])
-        left, right = used.indices.to_numpy().reshape(-1, 2).T.astype(np.int64, order="C")
-        points, lengths = spell(words.take(used.dictionary))
-        heads, tails, endings, beginnings = self._parts(points, lengths)
-        sums = np.empty(len(pairs))
-        for some in _slices(len(pairs), self._rows_at_once):
-            products = heads.take(left[some], axis=0)
-            products += tails.take(right[some], axis=0)
-            seams = np.hstack([endings.take(left[some], 0), beginnings.take(right[some], 0)])
-            self._index.add(products, seams, self._index.across)
+        sums = np.hstack([self._sums(*slots.T) for slots in self._parts.slots(words, pairs)])
+        return sums / (_UNIT * _joined_norms(*spell(words), *pairs.T)) ** 3
+
+    def _sums(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The weighted cubes of the products with the landmarks, for pairs of slots."""
+        index, parts = self._index, self._parts
+        seams = np.hstack([parts.endings.take(left, 0), parts.beginnings.take(right, 0)])
+        sums = np.empty(len(seams))
+        for some in _slices(len(seams), index.rows_at_once):
+            products = parts.heads.take(left[some], axis=0)
+            products += parts.tails.take(right[some], axis=0)
+            index.add(products, seams[some], index.across)
             products = products.astype(np.float32)
-            cubes = products * products
-            cubes *= products
-            sums[some] = cubes @ self._weight_by_column
-        return sums / (_UNIT * _joined_norms(points, lengths, left, right)) ** 3
+            products *= np.square(products)
+            sums[some] = products @ self._weight_by_column
+        return sums
+
+
+class _Parts:
+    """A word's products as the first and as the second of a pair, and its seam letters.
+
+    There is a fixed number of slots. A new word takes that of the least used one, so frequent
+    words are worked out only once.
+    """
+
+    def __init__(self, index: "_Index", n_slots: int):
+        self._index, self._uses = index, np.zeros(n_slots)
+        self._words, self._word_by_slot = pa.nulls(1, pa.string()), np.zeros(n_slots, np.int64)
+        self.heads, self.tails = np.empty((2, n_slots, 2 * index.n_cells), np.int32)
+        self.endings, self.beginnings = np.empty((2, n_slots, _REACH))
+
+    def slots(self, words: pa.Array, pairs: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of ``pairs`` with slots in place of words. Each is valid until the next."""
+        n_slots = len(self._uses)
+        held = self._words.take(self._word_by_slot)
+        known = pa.concat_arrays([held, words]).dictionary_encode(null_encoding="encode")
+        numbers = known.indices.to_numpy().astype(np.int64)
+        self._words, self._word_by_slot = known.dictionary, numbers[:n_slots]
+        pairs = numbers[n_slots:].take(pairs)
+        slot_by_word = np.full(len(self._words), -1)
+        slot_by_word[self._word_by_slot] = np.arange(n_slots)
+        uses = np.bincount(pairs.ravel(), minlength=len(self._words))
+        self._uses = _FADING * self._uses + uses[self._word_by_slot]
+
+        at_once = min(n_slots // 2, _SLICES_AT_ONCE * self._index.rows_at_once)
+        for some in _slices(len(pairs), at_once):
+            slots = slot_by_word.take(pairs[some])
+            new = pc.unique(pairs[some][slots < 0]).to_numpy()
+            worth = self._uses.copy()
+            worth[slots[slots >= 0]] = np.inf
+            freed = np.sort(np.argpartition(worth, len(new) - 1)[: len(new)])
+            self._fill(freed, self._words.take(new))
+            slot_by_word[self._word_by_slot[freed]], slot_by_word[new] = -1, freed
+            self._word_by_slot[freed], self._uses[freed] = new, uses[new]
+            yield slot_by_word.take(pairs[some])
 
-    def _parts(self, points: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each word's products as the first and as the second of a pair, and its seam letters."""
+    def _fill(self, slots: np.ndarray, words: pa.Array) -> None:
+        if len(words) == 0:
+            return
+        points, lengths = spell(words)
         index, n_letters = self._index, lengths - 2
         opening = offsets_of(lengths + _REACH)[:-1] + _REACH
         closing = opening + lengths - 1
@@ -80,24 +126,29 @@ class PairKernel:
         letters[ranges(opening, lengths)] = index.letters_of(points)
         windows, blank = sliding_window_view(letters, MAX_SPAN), letters[opening[0]]
         letters[closing] = 0
-        first, endings = windows[opening], windows[closing - _REACH, :-1]
+        first, self.endings[slots] = windows[opening], windows[closing - _REACH, :-1]
         letters[opening], letters[closing] = 0, blank
-        last, beginnings = windows[closing - _REACH], windows[opening, 1:]
+        last, self.beginnings[slots] = windows[closing - _REACH], windows[opening, 1:]
         letters[closing] = 0
 
         n_inner = (n_letters - 2).clip(0)
-        heads, tails = np.zeros((2, len(lengths), 2 * index.n_cells), np.int32)
-        for some in _slices(len(lengths), self._rows_at_once):
+        for some in _slices(len(words), index.rows_at_once):
+            heads = np.zeros((len(slots[some]), 2 * index.n_cells), np.int32)
             inner = windows[ranges(opening[some] + 1, n_inner[some])]
-            index.add(heads[some], inner, index.from_first, owners_of(n_inner[some]))
-            tails[some] = heads[some]
-            index.add(heads[some], first[some], index.from_first)
-            index.add(tails[some], last[some], index.to_last)
-        return heads, tails, endings, beginnings
+            index.add(heads, inner, index.from_first, owners_of(n_inner[some]))
+            tails = heads.copy()
+            index.add(heads, first[some], index.from_first)
+            index.add(tails, last[some], index.to_last)
+            self.heads[slots[some]], self.tails[slots[some]] = heads, tails
 
 
 class _Index:
-    """The landmarks by subsequence and number of gaps. Letters that they lack all count as 0."""
+    """The landmarks by subsequence and number of gaps. Letters that they lack all count as 0.
+
+    Layer n holds the nth chunk of every subsequence that has one. Subsequences with more chunks
+    come first, so among sorted occurrences those that reach into a layer are the first ones.
+    An occurrence is one number: its chunk in a layer and, in the low 16 bits, its row's first cell.
+    """
 
     def __init__(self, landmarks: Landmarks):
         spellings, counts, landmark, weight = landmarks.postings()
@@ -105,16 +156,18 @@ class _Index:
         self._base = len(alphabet) + 1
         self._letter_by_point = np.zeros(alphabet.max(initial=0) + 2, np.int64)
         self._letter_by_point[alphabet] = np.arange(1, self._base)
-        self._keys = self.letters_of(spellings) @ self._base ** np.arange(3)
-        self._entry_by_key = None
-        if self._base**3 <= _MAX_TABLE_KEYS:
-            self._entry_by_key = np.full(self._base**3, -1, np.int32)
-            self._entry_by_key[self._keys] = np.arange(len(self._keys))
 
         # Neighbours in the alphabet share many subsequences, and so are put in one cell.
         self.columns = np.argsort(np.argsort(landmarks.words))
         self.n_cells = max(1, (len(self.columns) + 1) // 2)
+        self.rows_at_once = _CELLS_AT_ONCE // self.n_cells
         self._fill(owners_of(counts), self.columns[landmark], weight)
+
+        self._keys = self.letters_of(spellings) @ self._base ** np.arange(3)
+        self._code_by_key = None
+        if self._base**3 <= _MAX_TABLE_KEYS:
+            self._code_by_key = np.full(self._base**3, self._codes[-1])
+            self._code_by_key[self._keys] = self._codes[:-1]
         self.from_first = self._shapes(MAX_SPAN, 1)
         self.to_last = self._shapes(MAX_SPAN, _REACH)
         self.across = self._shapes(2 * _REACH, _REACH)
@@ -127,21 +180,20 @@ class _Index:
     ) -> None:
         """Add the products of the occurrences in each window to its own row, or its owner's."""
         factors, shifts = shapes
-        keys = (windows @ factors).astype(np.int64).ravel()
-        if self._entry_by_key is None:
-            entries = pc.index_in(keys, pa.array(self._keys)).fill_null(-1).to_numpy()
+        keys = (windows @ factors).astype(np.int64)
+        if self._code_by_key is None:
+            entries = pc.index_in(keys.ravel(), pa.array(self._keys)).fill_null(-1).to_numpy()
+            codes = self._codes.take(entries).reshape(keys.shape)
         else:
-            entries = self._entry_by_key.take(keys)
-        hits = np.flatnonzero(entries >= 0)
-        entries, window = entries.take(hits).astype(np.int64), hits // len(shifts)
-        row = window if owners is None else owners.take(window)
-        # One repeat serves for both the chunk and, in the low bits, its row's first cell.
-        counts = self._n_chunks.take(entries)
-        firsts = self._first_chunk.take(entries) + shifts.take(hits - window * len(shifts))
-        chunks = np.repeat((firsts + counts - counts.cumsum()) << 16 | row * self.n_cells, counts)
-        places = (chunks & 0xFFFF) * _TO_EACH_PLACE
+            codes = self._code_by_key.take(keys)
+        codes += shifts[: len(codes)] if owners is None else shifts.take(owners, axis=0)
+        codes = codes.ravel()
+        codes.sort()
+        layers = zip(codes.searchsorted(self._layer_sizes).tolist(), self._layer_starts)
+        chunks = np.concatenate([codes[:n] + start for n, start in layers]).astype(np.int64)
+        places = chunks & 0xFFFF
+        places *= _TO_EACH_PLACE
         chunks >>= 16
-        chunks += np.arange(len(chunks))
         places += self._places.take(chunks)
         cells = rows.reshape(-1).view(np.int64)
         added = self._cells.take(chunks, axis=0).ravel()
@@ -150,25 +202,36 @@ class _Index:
     def _fill(self, entry: np.ndarray, column: np.ndarray, weight: np.ndarray) -> None:
         """Lay out each subsequence's cells in chunks, once for every number of gaps."""
         used, cell = np.unique(entry * self.n_cells + column // 2, return_inverse=True)
-        counts = np.bincount(used // self.n_cells)
-        self._n_chunks = -(-counts // _CHUNK)
-        self._first_chunk = offsets_of(self._n_chunks)
-        slot = ranges(self._first_chunk[:-1] * _CHUNK, counts)[cell]
-        places = np.zeros((len(_GAP_WEIGHTS), self._first_chunk[-1] * _CHUNK), np.uint16)
+        owner = used // self.n_cells
+        layer, in_chunk = np.divmod(ranks_in_runs(owner), _CHUNK)
+        n_gaps = len(_GAP_WEIGHTS)
+        first_chunks = n_gaps * np.argsort(np.argsort(-np.bincount(owner)))
+        sizes = n_gaps * np.bincount(layer[in_chunk == 0], minlength=1)
+        starts = offsets_of(sizes)
+        code_type = np.min_scalar_type((starts[-1] + n_gaps) << 16)
+        # The last code, beyond every layer, is that of subsequences which no landmark has.
+        self._codes = (np.append(first_chunks, sizes[0]) << 16).astype(code_type)
+        self._layer_sizes = (sizes << 16).astype(code_type)
+        self._layer_starts = list((starts[:-1] << 16).astype(code_type))
+
+        chunk = (starts[layer] + first_chunks[owner])[cell] + np.arange(n_gaps)[:, None]
+        places = np.zeros((starts[-1], _CHUNK), np.uint16)
         products = np.zeros((*places.shape, 2), np.int32)
-        places[:, slot] = column // 2
-        products[:, slot, column % 2] = np.rint(np.outer(_UNIT * _GAP_WEIGHTS, weight))
+        places[chunk, in_chunk[cell]] = column // 2
+        rounded = np.rint(np.outer(_UNIT * _GAP_WEIGHTS, weight))
+        products[chunk, in_chunk[cell], column % 2] = rounded
         self._places = places.ravel().view(np.int64)
         self._cells = products.ravel().view(np.int64).reshape(-1, _CHUNK)
 
     def _shapes(self, width: int, cut: int) -> tuple[np.ndarray, np.ndarray]:
-        """The occurrences that straddle ``cut`` in a window: key factors, and shifts for gaps."""
+        """The occurrences that straddle ``cut`` in a window: key factors, and shifts by row."""
         places = np.array(list(combinations(range(width), 3)))
         first, _, last = places.T
         chosen = (first < cut) & (cut <= last) & (last - first <= _REACH)
         factors = np.zeros((width, chosen.sum()))
         np.put_along_axis(factors, places[chosen].T, self._base ** np.arange(3)[:, None], axis=0)
-        return factors, (last - first - 2)[chosen] * self._first_chunk[-1]
+        first_cells = self.n_cells * np.arange(self.rows_at_once)[:, None]
+        return factors, ((last - first - 2)[chosen] << 16 | first_cells).astype(self._codes.dtype)
 
 
 def _joined_norms(

@@ -11,6 +11,8 @@ from pricedock.llm.arrays import mixed, ranges
 _SLOT_BITS = 22
 # A word whose slot holds another tries the next ones.
 _PROBES = 4
+# Pairs have 64 MB of slots, in buckets of four.
+_PAIR_BITS, _WAY_BITS = 23, 2
 _PLACE_FACTORS = mixed(np.arange(1, 65, dtype=np.uint64))
 
 
@@ -48,34 +50,52 @@ class WordCache:
 
 
 class PairCache:
-    """Calls ``compute`` only for pairs of words whose value it does not hold.
+    """Calls ``compute`` only for pairs of words whose value, a 32-bit float, it does not hold.
 
-    A pair is known by the numbers given to its two words, and takes its slot from any earlier one.
+    A pair is known by the numbers given to its two words. A slot keeps their low 32 bits as a tag,
+    and its bucket tells the rest. An earlier pair gives way only when the bucket is full.
     """
 
     def __init__(
-        self, compute: Callable[[pa.Array, np.ndarray], np.ndarray], slot_bits: int = _SLOT_BITS
+        self, compute: Callable[[pa.Array, np.ndarray], np.ndarray], slot_bits: int = _PAIR_BITS
     ):
         self._compute, self._slot_bits = compute, slot_bits
+        self._word_bits = (32 + slot_bits - _WAY_BITS) // 2
         self._forget()
 
     def __call__(self, words: pa.Array, pairs: np.ndarray) -> np.ndarray:
         """A value for each row of ``pairs``, two places in ``words``."""
-        if self._numbering.last + len(words) >= 1 << 32:
+        if len(words) + 1 >= 1 << self._word_bits:
+            return self._compute(words, pairs).astype(float)
+        if self._numbering.last + len(words) >= 1 << self._word_bits:
             self._forget()
         left, right = self._numbers(words).to_numpy()[pairs.T]
-        keys = left << 32 | right
-        slots = (mixed(keys) >> (64 - self._slot_bits)).view(np.int64)
-        held = self._held.take(slots)
-        unseen = np.flatnonzero(held["key"] != keys)
-        held["key"], held["value"][unseen] = keys, self._compute(words, pairs.take(unseen, axis=0))
-        self._held.put(slots[unseen], held.take(unseen))
-        return held["value"]
+        keys = left << self._word_bits | right
+        tags = keys.astype(np.uint32)
+        homes = (mixed(keys & 0xFFFFFFFF) >> (64 - self._slot_bits)) ^ (keys >> 32 << _WAY_BITS)
+        homes = homes.view(np.int64)
+        buckets = self._held.take(homes >> _WAY_BITS, axis=0)
+        matches = np.flatnonzero(buckets["tag"] == tags[:, None])
+        values = np.full(len(pairs), np.nan, np.float32)
+        values[matches >> _WAY_BITS] = buckets.take(matches)["value"]
+        unseen = np.flatnonzero(np.isnan(values))
+        values[unseen] = self._compute(words, pairs.take(unseen, axis=0))
+        self._keep(homes[unseen], tags[unseen], values[unseen])
+        return values.astype(float)
+
+    def _keep(self, homes: np.ndarray, tags: np.ndarray, values: np.ndarray) -> None:
+        """Each pair goes to a free slot of its bucket or, if there is none, to its home slot."""
+        slots, crowded = homes.copy(), np.arange(len(homes))
+        for way in reversed(range(1 << _WAY_BITS)):
+            crowded = crowded[self._held.take(slots[crowded])["tag"] != 0]
+            slots[crowded] = homes[crowded] ^ way
+        self._held.put(slots, np.rec.fromarrays([tags, values], self._held.dtype))
 
     def _forget(self) -> None:
         self._numbering = _Numbering()
         self._numbers = WordCache(self._numbering)
-        self._held = np.zeros(1 << self._slot_bits, [("key", np.uint64), ("value", np.float64)])
+        slots = np.zeros(1 << self._slot_bits, [("tag", np.uint32), ("value", np.float32)])
+        self._held = slots.reshape(-1, 1 << _WAY_BITS)
 
 
 class _Numbering:

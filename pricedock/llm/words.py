@@ -49,12 +49,15 @@ class Sentences:
     def _joining(self, firsts: np.ndarray) -> "Sentences":
         """After each of the words ``firsts``, add that word and the next written as one."""
         vocabulary = self.vocabulary.cast(pa.string())
-        left, right = self.words[firsts], self.words[firsts + 1]
-        joined = pc.binary_join_element_wise(vocabulary.take(left), vocabulary.take(right), "")
+        neighbours = np.column_stack([self.words[firsts], self.words[firsts + 1]])
+        # The neighbours lie end to end, so dropping every other bound joins them.
+        _, bounds, content = vocabulary.take(neighbours.ravel()).buffers()
+        bounds = np.frombuffer(bounds, np.int32, neighbours.size + 1)[::2].copy()
+        joined = pa.StringArray.from_buffers(len(firsts), pa.py_buffer(bounds), content)
         spelled = pa.concat_arrays([vocabulary, joined]).dictionary_encode()
         entries = spelled.indices.to_numpy()[len(vocabulary) :]
         halves = np.empty((len(spelled.dictionary), 2), np.int64)
-        halves[entries, 0], halves[entries, 1] = left, right
+        halves[:, 0][entries], halves[:, 1][entries] = neighbours.T
         halves[: len(vocabulary), 0], halves[: len(vocabulary), 1] = np.arange(len(vocabulary)), -1
         words = np.insert(self.words, firsts + 1, entries)
         starts = self.starts + np.searchsorted(firsts, self.starts)

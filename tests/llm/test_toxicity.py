@@ -99,6 +99,68 @@ def test_remembered_pairs_keep_their_own_values(slot_bits):
     assert n_asked == [100, max(100 - 2**slot_bits, 0)]
 
 
+def test_frequent_words_are_worked_out_once_while_rare_ones_come_and_go(monkeypatch):
+    def counting(index, rows, windows, *others):
+        n_windows.append(len(windows))
+        add(index, rows, windows, *others)
+
+    landmarks, weights = Landmarks(INSULTS + VOCABULARY[:20]), np.linspace(1, -1, 24)
+    n_windows, add = [], pair_kernel._Index.add
+    monkeypatch.setattr(pair_kernel._Index, "add", counting)
+    monkeypatch.setattr(pair_kernel, "_PRODUCTS_OF_WORDS", 16 * len(weights))
+    kernel = PairKernel(landmarks, weights)
+    pairs = np.array([(n % 4, n) for n in range(24)])
+    for start in range(0, 200, 10):
+        some = INSULTS + VOCABULARY[start : start + 20]
+        expected = landmarks.weighted(pa.array([some[a] + some[b] for a, b in pairs]), weights)
+        assert kernel(pa.array(some), pairs) == pytest.approx(expected, abs=1e-5)
+
+    n_windows.clear()
+    pairs = np.array(list(np.ndindex(4, 4)))
+    kernel(pa.array(INSULTS[::-1]), pairs)
+
+    assert sum(n_windows) == len(pairs), "only the seams are looked up"
+
+
+def test_landmarks_may_have_very_many_subsequences():
+    letters = [chr(point) for point in range(0x4E00, 0x5E00)]
+    halves = ["".join(letters[start : start + 16]) for start in range(0, len(letters), 16)]
+    pairs = np.arange(len(halves)).reshape(-1, 2)
+    landmarks = Landmarks([halves[left] + halves[right] for left, right in pairs])
+    weights = np.linspace(1, -1, len(pairs))
+
+    values = PairKernel(landmarks, weights)(pa.array(halves), pairs)
+
+    assert values == pytest.approx(weights, abs=1e-5)
+
+
+def test_hardly_a_pair_is_forgotten_while_there_is_room():
+    def compute(some: pa.Array, pairs: np.ndarray) -> np.ndarray:
+        n_asked.append(len(pairs))
+        return pairs @ [100, 1]
+
+    n_asked, pairs, cache = [], np.array(list(np.ndindex(100, 100))), PairCache(compute, 16)
+    some = pa.array(map(str, range(100)))
+    for batch in np.split(pairs, 100):
+        cache(some, batch)
+
+    assert cache(some, pairs).tolist() == list(range(10_000))
+    assert n_asked[-1] < 100
+
+
+@pytest.mark.parametrize("slot_bits", [2, 4])
+def test_pairs_keep_their_own_values_when_word_numbers_run_out(slot_bits):
+    def compute(some: pa.Array, pairs: np.ndarray) -> np.ndarray:
+        return some.cast(pa.int64()).to_numpy()[pairs] @ [10, 1]
+
+    cache, start = PairCache(compute, slot_bits), 0
+    for n_words in [40_000, 40_000, 140_000, 60_000, 60_000]:
+        some, start = pa.array(map(str, range(start, start + n_words))), start + n_words
+        pairs = np.column_stack([np.arange(n_words), np.zeros(n_words, int)])
+        for _ in range(2):
+            assert np.array_equal(cache(some, pairs), compute(some, pairs))
+
+
 def test_whitened_features_reproduce_the_kernel_on_the_landmarks():
     landmarks = Landmarks(["stupid", "stupidity", "idiot", "idiom"])
     kernel = landmarks.weighted(pa.array(landmarks.words), np.eye(4))
